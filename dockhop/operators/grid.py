@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import number
 from dockhop.functions.geo import MILES_PER_DEGREE, Point
@@ -70,13 +69,14 @@ class Grid:
         middle = math.radians(self.area.min_lat + self.area.max_lat) / 2
         return self._axis(self.area.min_lon, self.area.max_lon, math.cos(middle))
 
-    def _cell(self, row: str, column: str):
-        return F.expr(f"{row} * {self.max_cells + 1} + {column}")
+    def _cell(self, row: str, column: str) -> str:
+        # Declared never null, so that no null check on the whole formula is pushed into the scans.
+        return f"nvl({row} * {self.max_cells + 1} + {column}, 0) AS cell"
 
     def place(self, points: DataFrame, at: Point) -> DataFrame:
         """Add the ``cell`` that holds each point."""
-        cell = self._cell(self._rows.index(at.lat), self._columns.index(at.lon))
-        return points.withColumn("cell", cell)
+        row, column = self._rows.index(at.lat), self._columns.index(at.lon)
+        return points.selectExpr("*", self._cell(row, column))
 
     def cover(self, routes: DataFrame, start: Point, end: Point, miles: str) -> DataFrame:
         """Repeat each row for every ``cell`` that a drive of ``miles`` from start to end can visit.
@@ -95,13 +95,14 @@ class Grid:
 
         lat_reach = reach(f"({end.lon} - {start.lon}) * lon_scale")
         lon_reach = f"if(lon_scale > 0, {reach(f'({end.lat} - {start.lat})')} / lon_scale, 360D)"
+        rows = f"{self._rows.span(mid_lat, lat_reach)} AS cell_row"
+        columns = f"{self._columns.span(mid_lon, lon_reach)} AS cell_column"
+        cell = self._cell("cell_row", "cell_column")
         return (
-            routes.withColumn("half", F.expr(half))
-            .withColumn("lon_scale", F.expr(scale))
-            .withColumn("cell_row", F.expr(self._rows.span(mid_lat, lat_reach)))
-            .withColumn("cell_column", F.expr(self._columns.span(mid_lon, lon_reach)))
-            .withColumn("cell", self._cell("cell_row", "cell_column"))
-            .drop("half", "cell_row", "cell_column")
+            routes.selectExpr("*", f"{half} AS half")
+            .selectExpr("*", f"{scale} AS lon_scale")
+            .selectExpr("*", rows, columns)
+            .selectExpr("* EXCEPT (half, cell_row, cell_column)", cell)
         )
 
     def around(self, points: DataFrame, at: Point, miles: float | str) -> DataFrame:

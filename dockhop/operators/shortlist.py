@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dockhop.functions.expressions import named, number
 from dockhop.functions.tours import RESOLUTION, ROLES, TOUR_KEY, TOUR_ORDER, WINDOW, in_billionths
 from dockhop.operators.skew import count_below, lookup_join, measured_bytes
-from dockhop.operators.stations import by_station
+from dockhop.operators.stations import by_station, listed_pairs
 from dockhop.operators.tours import TourSearch, in_hash_sample
 from dockhop.runtime import materialize
 
@@ -39,15 +39,15 @@ def keep_best(tours: DataFrame, depth: int, keys: Sequence[str] = WINDOW) -> Dat
     return tours.selectExpr("*", *ranks).where(f"least(surplus_rank, deficit_rank) <= {depth}")
 
 
-def _limit_pairs(search: TourSearch, cutoffs: DataFrame, otherwise: str) -> DataFrame:
-    """Lower each pair's detour limit to the larger ``cutoff`` of its two stations."""
-    pairs = search.pairs
-    for role in ROLES:
+def _bounded_pairs(search: TourSearch, cutoffs: DataFrame, otherwise: str) -> DataFrame:
+    """The pairs, each with the larger ``cutoff`` of its two stations as its ``bound``."""
+    pairs = listed_pairs(search.lists)
+    for role in reversed(ROLES):
         side = cutoffs.selectExpr(*search.keys, f"station_id AS {role}_id", f"cutoff AS {role}_cut")
         pairs = pairs.join(side, [*search.keys, f"{role}_id"], "left")
-    needed = f"greatest(coalesce(surplus_cut, {otherwise}), coalesce(deficit_cut, {otherwise}))"
-    limit = f"least(detour_limit, {needed} + {number(2 * RESOLUTION)})"
-    return pairs.withColumn("detour_limit", F.expr(limit)).drop("surplus_cut", "deficit_cut")
+    larger = f"greatest(nvl(surplus_cut, {otherwise}), nvl(deficit_cut, {otherwise}))"
+    bound = f"{larger} + {number(2 * RESOLUTION)} AS bound"
+    return pairs.selectExpr("* EXCEPT (surplus_cut, deficit_cut)", bound)
 
 
 def _cutoffs(search: TourSearch, depth: int) -> DataFrame:
@@ -77,10 +77,10 @@ def _is_dense(search: TourSearch, depth: int) -> bool:
 
 def _contenders(search: TourSearch, depth: int) -> DataFrame:
     """A bounded number of tours per window, among them all that make the shortlist."""
-    pairs = search.pairs
+    pairs = None
     if _is_dense(search, depth):
-        pairs = _limit_pairs(search, materialize(_cutoffs(search, depth)), "detour_limit")
-    tours = search.candidates(pairs=pairs)
+        pairs = _bounded_pairs(search, materialize(_cutoffs(search, depth)), "double('inf')")
+    tours = search.candidates(bounded_pairs=pairs)
     if not search.crowded:
         return tours
     # Spark applies a rank filter to each task's rows before it shuffles them, so that neither a
@@ -131,7 +131,7 @@ def _deep_ranks(search: TourSearch, kept: DataFrame, depth: int) -> DataFrame:
     )
     total, longest = marks.selectExpr("sum(size(marks))", "max(size(marks))").first()
 
-    rivals = search.candidates(pairs=_limit_pairs(search, marks, "-1D"))
+    rivals = search.candidates(bounded_pairs=_bounded_pairs(search, marks, "-1D"))
     located = lookup_join(
         by_station(rivals.selectExpr("*", position), *search.keys, "position"),
         marks.drop("cutoff"),

@@ -119,23 +119,40 @@ def station_pairs(
     """Each surplus station with each deficit station of its window at most ``max_miles`` away.
 
     Only stations in neighbouring grid cells meet. ``max_miles`` may name a column of ``targets``.
+    The surplus station's ``cell`` is kept, so that ``partner_lists`` needs no further shuffle.
     """
 
-    def side(role: str, placed: DataFrame, *more: str) -> DataFrame:
+    def side(role: str, *more: str) -> DataFrame:
         renamed = (f"station_id AS {role}_id", f"lat AS {role}_lat", f"lon AS {role}_lon")
-        return placed.where(f"{role} > 0").selectExpr(*keys, "cell", role, *renamed, *more)
+        return targets.where(f"{role} > 0").selectExpr(*keys, role, *renamed, *more)
 
-    reaching = grid.around(targets, STATION, max_miles)
-    givers = side("surplus", reaching, f"{number(max_miles)} AS radius")
-    takers = side("deficit", grid.place(targets, STATION))
+    givers = grid.place(side("surplus", f"{number(max_miles)} AS radius"), SURPLUS)
+    takers = grid.around(side("deficit", f"{number(max_miles)} AS reach"), DEFICIT, "reach")
     return (
         givers.join(takers, [*keys, "cell"])
-        .withColumn("distance", F.expr(miles_between(SURPLUS, DEFICIT)))
+        .selectExpr("* EXCEPT (reach)", f"{miles_between(SURPLUS, DEFICIT)} AS distance")
         .where("distance <= radius")
-        .drop("cell", "radius")
+        .drop("radius")
     )
 
 
+def partner_lists(pairs: DataFrame, *more: str) -> DataFrame:
+    """Pairs in compact form: one row per surplus station, listing its ``partners``.
+
+    A list is no longer than the number of stations within the pair radius. ``more`` names further
+    columns that differ from pair to pair.
+    """
+    per_pair = ("deficit_id", "deficit", *DEFICIT, "distance", *more)
+    per_station = [name for name in pairs.columns if name not in per_pair]
+    listed = named(partners=f"collect_list(struct({', '.join(per_pair)}))")
+    return pairs.groupBy(*per_station).agg(*listed).drop("cell")
+
+
+def listed_pairs(lists: DataFrame) -> DataFrame:
+    """The pairs of ``partner_lists``, one per row again."""
+    return lists.selectExpr("* EXCEPT (partners)", "inline(partners)")
+
+
 def by_station(rows: DataFrame, *keep: str) -> DataFrame:
     """Each pair or tour twice, once for either ``role``, with that ``station_id`` and ``quota``."""
     both = rows.selectExpr("*", "explode(array(true, false)) AS gives")

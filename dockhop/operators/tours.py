@@ -9,15 +9,18 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import named, number
 from dockhop.functions.geo import DEFICIT, DROPOFF, PICKUP, SURPLUS, miles_between
 from dockhop.functions.tours import WINDOW
 from dockhop.operators.grid import SLACK_MILES, Grid, flat_miles
-from dockhop.operators.skew import lookup_join, measured_bytes
+from dockhop.operators.skew import lookup_join
+from dockhop.operators.stations import listed_pairs, partner_lists
 from dockhop.runtime import TRIPS_PER_TASK, knob
 
+# The most that a pair takes in a partner list: seven words for itself, eleven for a row of its own.
+_BYTES_PER_PAIR = 8 * 18
+
 
 class Workload(NamedTuple):
     """The size of a search. Trips count only where their window has pairs."""
@@ -28,11 +31,11 @@ class Workload(NamedTuple):
     busiest_window: int
 
 
-def window_workloads(trips: DataFrame, pairs: DataFrame, keys: Sequence[str] = WINDOW) -> DataFrame:
+def window_workloads(trips: DataFrame, lists: DataFrame, keys: Sequence[str] = WINDOW) -> DataFrame:
     """The number of ``trips`` and ``pairs`` in each window that has either."""
     return (
         trips.selectExpr(*keys, "1 AS trips", "0 AS pairs")
-        .union(pairs.selectExpr(*keys, "0", "1"))
+        .union(lists.selectExpr(*keys, "0", "size(partners)"))
         .groupBy(*keys)
         .agg(*named(trips="sum(trips)", pairs="sum(pairs)"))
     )
@@ -47,25 +50,25 @@ class TourSearch:
     """The tours of some trips over the station pairs of their windows.
 
     ``trips`` need ``trip_id``, both ends and ``orig_distance``; their other columns are carried
-    along. ``pairs`` are read more than once and should be materialized. ``max_detour`` is a number,
-    or the name of a column that both frames have. The inputs are counted once, up front, and the
-    counts decide how the work is spread and whether the pairs are broadcast.
+    along. ``lists`` are the pairs as ``partner_lists``; they are read more than once and should be
+    materialized. ``max_detour`` is a number or the name of a column of the trips. The inputs are
+    counted once, up front, and that decides how work is spread and whether lists are broadcast.
     """
 
     def __init__(
         self,
         trips: DataFrame,
-        pairs: DataFrame,
+        lists: DataFrame,
         grid: Grid,
         max_detour: float | str,
         keys: Sequence[str] = WINDOW,
     ):
         self.trips = trips
-        self.pairs = pairs.withColumn("detour_limit", F.expr(number(max_detour)))
+        self.lists = lists
         self.grid = grid
-        self.max_detour = max_detour
+        self.max_detour = number(max_detour)
         self.keys = tuple(keys)
-        totals = window_workloads(trips, pairs, keys).selectExpr(
+        totals = window_workloads(trips, lists, keys).selectExpr(
             "sum(pairs)",
             "count_if(pairs > 0 AND trips > 0)",
             "sum(trips) FILTER (WHERE pairs > 0)",
@@ -92,47 +95,42 @@ class TourSearch:
             return trips
         return trips.repartition(self._cores, "trip_id")
 
-    def _givers(self, pairs: DataFrame) -> DataFrame:
-        """One row per surplus station, in its cell, listing the partners within its radius."""
-        partner = "deficit_id, deficit, deficit_lat, deficit_lon, distance AS middle_leg, detour_limit"
-        givers = pairs.groupBy(*self.keys, "surplus_id", "surplus", *SURPLUS).agg(
-            *named(partners=f"collect_list(struct({partner}))", widest_limit="max(detour_limit)")
-        )
-        return self.grid.place(givers, SURPLUS)
-
     def candidates(
-        self, trips: DataFrame | None = None, pairs: DataFrame | None = None
+        self, trips: DataFrame | None = None, bounded_pairs: DataFrame | None = None
     ) -> DataFrame:
         """Every tour whose ``detour`` is within the limit, with its legs and ``new_distance``.
 
-        ``trips`` narrows the search to some of its trips, and ``pairs`` to some of its pairs or to
-        a lower ``detour_limit`` per pair. A trip meets only the surplus stations in the cells along
-        its way, and only those that it can reach unfold into their partners.
+        ``trips`` narrows the search to some of its trips. ``bounded_pairs`` narrows it to the given
+        pairs and to detours up to the ``bound`` of each. A trip meets only the surplus stations in
+        the cells along its way, and only those that it can reach unfold into their partners.
         """
         trips = self._spread(self.trips if trips is None else trips)
-        pairs = self.pairs if pairs is None else pairs
-        allowed = f"orig_distance + {number(SLACK_MILES)}"
+        lists, station_limit, pair_limit = self.lists, self.max_detour, self.max_detour
+        if bounded_pairs is not None:
+            lists = partner_lists(bounded_pairs, "bound")
+            lists = lists.selectExpr("*", "array_max(partners.bound) AS widest_bound")
+            station_limit = f"least({self.max_detour}, widest_bound)"
+            pair_limit = f"least({self.max_detour}, bound)"
+
         visits = lookup_join(
-            self.grid.cover(trips, PICKUP, DROPOFF, f"orig_distance + {number(self.max_detour)}"),
-            self._givers(pairs),
+            self.grid.cover(trips, PICKUP, DROPOFF, f"orig_distance + {self.max_detour}"),
+            self.grid.place(lists, SURPLUS),
             on=[*self.keys, "cell"],
-            lookup_bytes=measured_bytes(self.pairs, self.workload.pairs),
+            lookup_bytes=self.workload.pairs * _BYTES_PER_PAIR,
             salt_by=["trip_id"],
             rows_per_task=self._trips_per_task,
-        ).where(
-            f"{flat_miles(PICKUP, SURPLUS)} + {flat_miles(SURPLUS, DROPOFF)}"
-            f" <= {allowed} + widest_limit"
         )
+        direct = f"orig_distance + {number(SLACK_MILES)}"
+        via_station = f"{flat_miles(PICKUP, SURPLUS)} + {flat_miles(SURPLUS, DROPOFF)}"
+        via_pair = f"first_leg + distance + {flat_miles(DEFICIT, DROPOFF)}"
+        driven = "first_leg + middle_leg + last_leg"
         return (
-            visits.withColumn("first_leg", F.expr(miles_between(PICKUP, SURPLUS)))
-            .selectExpr("*", "inline(partners)")
-            .where(
-                f"first_leg + middle_leg + {flat_miles(DEFICIT, DROPOFF)}"
-                f" <= {allowed} + detour_limit"
-            )
-            .withColumn("last_leg", F.expr(miles_between(DEFICIT, DROPOFF)))
-            .withColumn("new_distance", F.expr("first_leg + middle_leg + last_leg"))
-            .withColumn("detour", F.expr("new_distance - orig_distance"))
-            .where("detour <= detour_limit")
-            .drop("cell", "lon_scale", "partners", "widest_limit", "detour_limit")
+            visits.where(f"{via_station} <= {direct} + {station_limit}")
+            .selectExpr("*", f"{miles_between(PICKUP, SURPLUS)} AS first_leg")
+            .transform(listed_pairs)
+            .where(f"{via_pair} <= {direct} + {pair_limit}")
+            .selectExpr("*", "distance AS middle_leg", f"{miles_between(DEFICIT, DROPOFF)} AS last_leg")
+            .selectExpr("*", f"{driven} AS new_distance", f"{driven} - orig_distance AS detour")
+            .where(f"detour <= {pair_limit}")
+            .drop("cell", "lon_scale", "distance", "bound", "widest_bound")
         )

@@ -24,6 +24,9 @@ from dockhop.runtime import materialize
 from dockhop.settings import Terms
 from dockhop.solver.greedy import Tours, walk
 
+# The number of windows for which a move still counts against a target.
+MEMORY = 2
+
 _HAND_OVER = ("window_no", "surplus_id", "deficit_id", "bikes")
 
 
@@ -65,7 +68,7 @@ def _plan_blocks(tours: DataFrame, hand_over: DataFrame, terms: Terms, memory: i
 
 
 def plan_with_carryover(
-    planning: Planning, memory: int = 2, windows_per_block: int = 7 * 24
+    planning: Planning, memory: int = MEMORY, windows_per_block: int = 7 * 24
 ) -> DataFrame:
     """The selected tours of a greedy walk with variable loads over the lowered targets.
 

@@ -79,7 +79,8 @@ class Planning:
     def search_for(self, eligible_trips: DataFrame) -> TourSearch:
         """A search for the tours of the given trips over this run's pairs."""
         limit = self.settings.max_detour_miles
-        return TourSearch(eligible_trips, self.pairs, Grid(self.settings.area, limit), limit)
+        grid = Grid(self.settings.area, limit)
+        return TourSearch(eligible_trips, self.partner_lists, grid, limit)
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -119,10 +120,15 @@ class Planning:
         grid = Grid.for_radius(self.settings.area, radius)
         return stations.station_pairs(self.targets, grid, radius)
 
+    @cached_property
+    def partner_lists(self) -> DataFrame:
+        """The pairs in compact form, materialized: no later stage goes back to the readings."""
+        return materialize(stations.partner_lists(self.find_pairs()))
+
     @cached_property
     def pairs(self) -> DataFrame:
-        """``find_pairs``, materialized: later stages reuse it instead of the readings."""
-        return materialize(self.find_pairs())
+        """The materialized pairs, one per row."""
+        return stations.listed_pairs(self.partner_lists)
 
     @cached_property
     def quotas(self) -> DataFrame:

@@ -95,16 +95,14 @@ def _pairs(source: Source, layout: str, valid: DataFrame, extent: _Extent) -> Da
         .where(in_area(STATION, None))
     )
     grid = Grid(extent.area, extent.cell_miles)
-    pairs = stations.station_pairs(
-        stations.station_targets(occupancy), grid, "max_pair_miles", REQUEST
-    )
-    return pairs.join(valid.select(*REQUEST, "max_detour_miles"), list(REQUEST))
+    targets = stations.station_targets(occupancy)
+    return stations.station_pairs(targets, grid, "max_pair_miles", REQUEST)
 
 
-def _plan(source: Source, pairs: DataFrame, valid: DataFrame, extent: _Extent) -> DataFrame:
+def _plan(source: Source, lists: DataFrame, valid: DataFrame, extent: _Extent) -> DataFrame:
     trips = filter_trips(_by_request(read_trips(source), "pickup_at", valid, extent), area=None)
     grid = Grid(extent.area, extent.cell_miles)
-    search = TourSearch(trip_distances(trips), pairs, grid, "max_detour_miles", REQUEST)
+    search = TourSearch(trip_distances(trips), lists, grid, "max_detour_miles", REQUEST)
     tours = (
         shortlist(search, extent.depth)
         .where("best_rank <= shortlist_depth")
@@ -124,16 +122,17 @@ def plan_requests(
     checked = requests.withColumn("valid", F.expr(f"({IS_VALID}) IS TRUE"))
     valid = checked.where("valid").drop("valid")
     extent = _extent(valid)
-    pairs = materialize(_pairs(source, layout, valid, extent))
-    plan = assignment.check_limits(materialize(_plan(source, pairs, valid, extent)), REQUEST)
+    lists = materialize(stations.partner_lists(_pairs(source, layout, valid, extent)))
+    plan = assignment.check_limits(materialize(_plan(source, lists, valid, extent)), REQUEST)
 
     moves = assignment.selected_tours(plan, None)
     moves = moves.select(*REQUEST, *TOUR_KEY, "bikes", "detour", "gain")
     write_report(moves, f"{folder}/selected_tours")
 
     totals = plan_totals(plan, REQUEST, gain=f"sum({gain(None)}) FILTER (WHERE selected)")
+    pairs = lists.groupBy(*REQUEST).agg(*named(pairs="sum(size(partners))"))
     return (
-        checked.join(pairs.groupBy(*REQUEST).agg(*named(pairs="count(*)")), list(REQUEST), "left")
+        checked.join(pairs, list(REQUEST), "left")
         .join(totals, list(REQUEST), "left")
         .select(*REQUEST, "valid", "pairs", "tours", "selected_tours", "delivered_bikes", "gain")
         .fillna(0)

@@ -47,7 +47,7 @@ def stream_supply_and_need(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's need for bike moves against its taxis, from two streams."""
     arriving, folder = ParquetStream(spark, data_dir), fresh_folder(spark, "stream")
     inputs = read_status(arriving), read_trips(arriving)
-    targets.start_supply_and_need(hourly(spark, data_dir), *inputs, folder).awaitTermination()
+    targets.start_balance(hourly(spark, data_dir), *inputs, folder).awaitTermination()
     return targets.saved_balance(spark, folder).read()
 
 

@@ -5,29 +5,44 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dockhop.runtime import materialize
+from dockhop.sources.store import Table
 
-def start_saving(
-    stream: DataFrame,
-    save: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Call ``save`` with each micro-batch and its number; an aggregate yields its changed rows."""
-
-    def save_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Counting runs the whole batch once, so its state is committed whatever `save` reads.
-            if batch.count():
-                save(batch, batch_id)
-        finally:
-            batch.unpersist()
 
+def _start(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], table: Table, every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{table.path}_checkpoint")
         .trigger(**trigger)
-        .foreachBatch(save_batch)
+        .foreachBatch(handle)
         .start()
     )
+
+
+def save_arrivals(
+    rows: DataFrame, save: Callable[[DataFrame, int], None], table: Table, every: str | None
+) -> StreamingQuery:
+    """Call ``save`` with each micro-batch of rows and its number, checkpointing beside the table."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            save(batch, batch_id)
+
+    return _start(rows, handle, table, every)
+
+
+def save_changes(
+    aggregate: DataFrame, save: Callable[[DataFrame], None], table: Table, every: str | None
+) -> StreamingQuery:
+    """Call ``save`` with the groups that each micro-batch changed, checkpointing beside the table."""
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        # Run once and in full, so that the state is committed however often ``save`` reads it.
+        changed = materialize(batch)
+        if not changed.isEmpty():
+            save(changed)
+
+    return _start(aggregate, handle, table, every)

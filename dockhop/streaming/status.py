@@ -10,7 +10,7 @@ from dockhop.operators.skew import lookup_join, measured_bytes
 from dockhop.runtime import materialize
 from dockhop.sources.deliveries import message_readings, parse_messages
 from dockhop.sources.store import Table
-from dockhop.streaming.sink import start_saving
+from dockhop.streaming.sink import save_arrivals, save_changes
 
 _READING = """station_id bigint, observed_at timestamp_ntz, bikes bigint, docks bigint,
     state string, received_at timestamp_ntz"""
@@ -59,17 +59,17 @@ def start_feed(messages: DataFrame, folder: str, every: str | None = None) -> St
         good.append(message_readings(new_to(good)))
         bad.append(new_to(bad).where("reason IS NOT NULL"))
 
-    return start_saving(messages, save, f"{good.path}_checkpoint", every)
+    return save_arrivals(messages, save, good, every)
 
 
 def start_latest_status(status: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Upsert each station's newest reading; an older one that arrives late never replaces it."""
     table = latest_status(status.sparkSession, folder)
 
-    def save(changed: DataFrame, _batch_id: int) -> None:
+    def save(changed: DataFrame) -> None:
         table.merge(changed, scope=changed.select("station_id"))
 
-    return start_saving(readings.latest_readings(status), save, f"{table.path}_checkpoint", every)
+    return save_changes(readings.latest_readings(status), save, table, every)
 
 
 def _hours_around(touched: DataFrame, before: int, after: int) -> DataFrame:
@@ -126,4 +126,4 @@ def start_stockout_alerts(
             _refresh_alerts(arrived, log, alerts)
 
     plausible = status.where(readings.HAS_PLAUSIBLE_TIME)
-    return start_saving(plausible, save, f"{alerts.path}_checkpoint", every)
+    return save_arrivals(plausible, save, alerts, every)

@@ -14,7 +14,7 @@ from dockhop.operators.stations import station_occupancy, station_targets, with_
 from dockhop.plans.history import checked_summary
 from dockhop.plans.planning import Planning
 from dockhop.sources.store import Table
-from dockhop.streaming.sink import start_saving
+from dockhop.streaming.sink import save_changes
 
 _STATION_WINDOW = (*WINDOW, "station_id")
 _TARGET = "window_start timestamp_ntz, station_id bigint, surplus bigint, deficit bigint"
@@ -56,11 +56,11 @@ def start_targets(
     """Keep the targets current; a station that late readings bring into balance loses its row."""
     table = saved_targets(planning.spark, folder)
 
-    def save(changed: DataFrame, _batch_id: int) -> None:
+    def save(changed: DataFrame) -> None:
         _merge_targets(planning, changed, table)
 
     occupancy = station_occupancy(planning.usable_readings(status))
-    return start_saving(occupancy, save, f"{table.path}_checkpoint", every)
+    return save_changes(occupancy, save, table, every)
 
 
 def start_planning(
@@ -73,7 +73,7 @@ def start_planning(
     history = saved_history(planning.spark, folder)
     targets = _by_window(planning.spark, f"{history.path}_targets", _TARGET)
 
-    def save(changed: DataFrame, _batch_id: int) -> None:
+    def save(changed: DataFrame) -> None:
         _merge_targets(planning, changed, targets)
         touched = planning.restricted_to(planning.located(changed))
         windows = touched.only_windows
@@ -82,10 +82,10 @@ def start_planning(
         history.merge(summary, scope=windows)
 
     occupancy = station_occupancy(planning.usable_readings(status))
-    return start_saving(occupancy, save, f"{history.path}_checkpoint", every)
+    return save_changes(occupancy, save, history, every)
 
 
-def start_supply_and_need(
+def start_balance(
     planning: Planning, status: DataFrame, trips: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep, per window, how many bikes could move at most given its targets and its taxis.
@@ -98,7 +98,7 @@ def start_supply_and_need(
     parts = _by_window(planning.spark, f"{balance.path}_parts", schema)
     capacity = planning.settings.terms.capacity
 
-    def save(changed: DataFrame, _batch_id: int) -> None:
+    def save(changed: DataFrame) -> None:
         need = with_targets(planning.located(changed), planning.settings.tiers).selectExpr(
             *_STATION_WINDOW, "surplus", "deficit", "false AS of_trips", "0L AS trips"
         )
@@ -117,4 +117,4 @@ def start_supply_and_need(
     events = planning.usable_readings(status).unionByName(
         planning.eligible(trips).select(*WINDOW), allowMissingColumns=True
     )
-    return start_saving(station_occupancy(events), save, f"{balance.path}_checkpoint", every)
+    return save_changes(station_occupancy(events), save, balance, every)

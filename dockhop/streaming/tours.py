@@ -9,7 +9,7 @@ from dockhop.operators.shortlist import keep_best, shortlist
 from dockhop.operators.tours import TourSearch
 from dockhop.plans.planning import Planning
 from dockhop.sources.store import Table
-from dockhop.streaming.sink import start_saving
+from dockhop.streaming.sink import save_arrivals
 
 
 def saved_offers(spark: SparkSession, folder: str) -> Table:
@@ -41,7 +41,7 @@ def start_offers(
         offers = best_offers(_search(planning, arrived).candidates(), planning.settings.terms)
         table.append_batch(offers, batch_id)
 
-    return start_saving(planning.eligible(trips), save, f"{table.path}_checkpoint", every)
+    return save_arrivals(planning.eligible(trips), save, table, every)
 
 
 def start_shortlist(
@@ -63,4 +63,4 @@ def start_shortlist(
             tours = keep_best(both.dropDuplicates([*WINDOW, *TOUR_KEY]), depth)
         table.replace(tours, days)
 
-    return start_saving(planning.eligible(trips), save, f"{table.path}_checkpoint", every)
+    return save_arrivals(planning.eligible(trips), save, table, every)

@@ -111,9 +111,9 @@ def trip_funnel(planning: Planning) -> DataFrame:
         raise ValueError("a funnel needs windows that do not overlap")
     stages = ("trips", "in_window", "eligible", "with_tour", "shortlisted", "selected")
 
-    def tally(trips: DataFrame, **reached: str) -> DataFrame:
+    def tally(rows: DataFrame, **reached: str) -> DataFrame:
         flags = (f"{reached.get(stage, 'false')} AS {stage}" for stage in stages)
-        return trips.selectExpr("date(pickup_at) AS pickup_date", *flags)
+        return rows.selectExpr("date(pickup_at) AS pickup_date", *flags)
 
     trip = (*WINDOW, "trip_id", "pickup_at")
     decided = planning.quick_plan("pickup_at").groupBy(*trip).agg(*named(chosen="any(selected)"))

@@ -111,7 +111,7 @@ def candidate_volume(search: TourSearch, trips_per_day: int = 10_000) -> DataFra
     """
     day_total = "sum(trips * pairs) OVER (PARTITION BY date(window_start))"
     windows = materialize(
-        window_workloads(search.trips, search.pairs)
+        window_workloads(search.trips, search.lists)
         .where("trips > 0 AND pairs > 0")
         .selectExpr(
             *WINDOW,

@@ -56,7 +56,7 @@ def price_sweep(planning: Planning, scenarios: DataFrame) -> DataFrame:
     usable = scenarios.where(f"capacity >= 1 AND {is_finite('price')} AND {is_finite('vot')}")
     batches = max(1, math.ceil(usable.count() / _SCENARIOS_PER_TASK))
     each_batch = f"explode(sequence(0L, {batches - 1}L)) AS batch"
-    windows = planning.pairs.select(*WINDOW).distinct()
+    windows = planning.partner_lists.select(*WINDOW).distinct()
     to_try = windows.selectExpr("window_start AS start", each_batch).join(
         usable.withColumn("batch", F.expr(f"pmod(xxhash64(scenario_id), {batches})")), "batch"
     )
@@ -163,8 +163,8 @@ def participation_sweep(
     each_share = _each_of(shares, "share_pct")
     trips = planning.trips.selectExpr("*", each_share).where("pmod(trip_id, 100) < share_pct")
     limit = settings.max_detour_miles
-    pairs = planning.pairs.selectExpr("*", each_share)
-    search = TourSearch(trips, pairs, Grid(settings.area, limit), limit, keys)
+    lists = planning.partner_lists.selectExpr("*", each_share)
+    search = TourSearch(trips, lists, Grid(settings.area, limit), limit, keys)
     tours = shortlist(search, settings.depth).select(*keys, *DECISION_INPUTS)
     plan = assign_greedy(tours, settings.terms, LoadRule.VARIABLE, keys)
     return (
