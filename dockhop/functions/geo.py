@@ -37,7 +37,7 @@ def miles_between(a: Point, b: Point) -> str:
 
 
 def in_area(point: Point, area: Area | None) -> str:
-    """Whether a position lies in the area; with ``None``, in the one that the row's columns give."""
+    """Whether a position lies in the area; with ``None``, in that of the row's own columns."""
     edges = ("min_lat", "max_lat", "min_lon", "max_lon")
     south, north, west, east = (number(getattr(area, edge)) if area else edge for edge in edges)
     return (

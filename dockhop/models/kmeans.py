@@ -23,7 +23,9 @@ _TASKS = 8
 def _summarise(points: DataFrame, features: Sequence[str], size: float):
     """The cells of that size, their number, and the widest spread of a feature within one."""
     cell = [F.expr(f"floor({x} / {number(size)})") for x in features]
-    means = {x: f"if(min({x}) = max({x}), min({x}), sum({x} * weight) / sum(weight))" for x in features}
+    means = {
+        x: f"if(min({x}) = max({x}), min({x}), sum({x} * weight) / sum(weight))" for x in features
+    }
     spread = f"greatest(0D, {', '.join(f'max({x}) - min({x})' for x in features)})"
     cells = points.groupBy(*cell).agg(*named(**means, weight="sum(weight)", spread=spread))
     cells = materialize(cells.select(*features, "weight", "spread"))

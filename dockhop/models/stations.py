@@ -32,21 +32,22 @@ def _cases(planning: Planning, training_ends: datetime) -> DataFrame:
         last_bikes=f"{last_sound}.bikes",
         last_docks=f"{last_sound}.docks",
     )
-    role = "CASE WHEN surplus > 0 THEN 'surplus' WHEN deficit > 0 THEN 'deficit' ELSE 'balanced' END"
+    role = "if(surplus > 0, 'surplus', if(deficit > 0, 'deficit', 'balanced'))"
+    before = "lag(now) OVER (PARTITION BY station_id ORDER BY window_start)"
     now = f"""struct(window_start, level, sound_level, sound_lead, last_bikes,
         last_bikes - last_docks AS last_lead, {role} AS role)"""
     cases = (
         with_targets(planning.located(occupancy), planning.settings.tiers)
         .selectExpr(*WINDOW, "station_id", f"{now} AS now")
-        .withColumn("before", F.expr("lag(now) OVER (PARTITION BY station_id ORDER BY window_start)"))
+        .withColumn("before", F.expr(before))
         .where(f"window_start - before.window_start = {interval(planning.settings.schedule.step)}")
     )
     return materialize(with_slot(cases, training_ends))
 
 
 def forecast_bikes(planning: Planning, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
-    """The mean bikes of each station and later window: actual, one window earlier, and predicted."""
-    cases = _cases(planning, training_ends).where("now.level IS NOT NULL AND before.level IS NOT NULL")
+    """Mean bikes per station and later window: actual, one window earlier, and predicted."""
+    cases = _cases(planning, training_ends).where("now.level + before.level IS NOT NULL")
     drift = "now.sound_level - before.last_bikes"
     predicted = "greatest(coalesce(before.last_bikes, before.level) + effect, 0D)"
     return with_seasonal_effect(cases, drift, _PRIOR_CASES, ["station_id"]).selectExpr(
@@ -61,12 +62,12 @@ def forecast_bikes(planning: Planning, training_ends: datetime = TRAINING_ENDS)
 def predict_roles(planning: Planning, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
     """The role of each station and later window: actual, one window earlier, and predicted.
 
-    The prediction follows the forecast lead of bikes over docks; without a clear lead the role stays.
+    It follows the forecast lead of bikes over docks; without a clear lead the role stays.
     """
     cases = _cases(planning, training_ends)
     drift = "now.sound_lead - before.last_lead"
     lead = f"round(before.last_lead + effect, {DECIMALS})"
-    predicted = f"CASE WHEN {lead} > 0 THEN 'surplus' WHEN {lead} < 0 THEN 'deficit' ELSE before.role END"
+    predicted = f"if({lead} > 0, 'surplus', if({lead} < 0, 'deficit', before.role))"
     return with_seasonal_effect(cases, drift, _PRIOR_CASES, ["station_id"]).selectExpr(
         *WINDOW,
         "station_id",

@@ -1,4 +1,4 @@
-"""Models of the eligible taxi trips: how many will start, how long they take, and what they earn."""
+"""Models of the eligible trips: how many will start, how long they take, and what they earn."""
 
 from datetime import datetime
 
@@ -44,7 +44,8 @@ def forecast_supply(trips: DataFrame, training_ends: datetime = TRAINING_ENDS) -
         .join(past.groupBy(*_CELL, *SLOT).agg(*named(seen="sum(pickups)")), [*_CELL, *SLOT], "left")
     )
     share = f"cell_pickups / {pickups}"
-    lift = f"(nvl(seen, 0) + {_PRIOR_PICKUPS}) / ({share} * nvl(slot_pickups, 0) + {_PRIOR_PICKUPS})"
+    expected = f"{share} * nvl(slot_pickups, 0)"
+    lift = f"(nvl(seen, 0) + {_PRIOR_PICKUPS}) / ({expected} + {_PRIOR_PICKUPS})"
     total = f"coalesce(usual, usual_at_hour, {pickups} / {windows})"
     return (
         later.select(*WINDOW, *SLOT)
@@ -71,7 +72,8 @@ def predict_durations(trips: DataFrame, training_ends: datetime = TRAINING_ENDS)
     """
     timed = trips.withColumn("seconds", F.expr(seconds_between("pickup_at", "dropoff_at")))
     credible = timed.where(f"seconds >= 1 AND seconds <= {MAX_TRIP_SECONDS}")
-    cases = with_slot(credible.select(*WINDOW, "trip_id", "orig_distance", "seconds"), training_ends)
+    narrow = credible.select(*WINDOW, "trip_id", "orig_distance", "seconds")
+    cases = with_slot(narrow, training_ends)
     fit = (f"round(regr_{part}(seconds, orig_distance), 3)" for part in ("intercept", "slope"))
     fixed, per_mile = cases.where("training").selectExpr(*fit).first()
     if per_mile is None:

@@ -90,7 +90,7 @@ def assign_optimal(
 
 
 def score_tours(tours: DataFrame, terms: Terms) -> DataFrame:
-    """Price each tour alone: with a full taxi, and with the ``max_load`` that its stations allow."""
+    """Price each tour alone: with a full taxi, and with the ``max_load`` its stations allow."""
     max_load = f"least({terms.capacity}L, surplus, deficit)"
     return tours.withColumns(
         columns(
@@ -130,7 +130,8 @@ def attach_decisions(
 
 def by_resource(tours: DataFrame, *keep: str) -> DataFrame:
     """Each tour three times: for its trip and its two stations, as ``role, resource_id, quota``."""
-    thrice = tours.selectExpr("*", "posexplode(array('trip', 'surplus', 'deficit')) AS (slot, role)")
+    roles = "array('trip', 'surplus', 'deficit')"
+    thrice = tours.selectExpr("*", f"posexplode({roles}) AS (slot, role)")
     return thrice.selectExpr(
         *keep,
         "role",

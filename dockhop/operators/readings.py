@@ -29,6 +29,9 @@ HAS_VALID_COUNTS = "(bikes >= 0 AND docks >= 0)"
 # Of two versions of a reading, the one that is greater in these columns, in turn, is current.
 PRECEDENCE = ("received_at", "bikes", "docks", "state")
 
+STATION_HOUR = ("station_id", "hour_no")
+
+_READING = ("station_id", "observed_at", "bikes", "docks", "state", "received_at")
 _PAUSE = interval(MAX_PAUSE)
 _WITHIN_HOUR = "OVER (PARTITION BY hour_no, station_id ORDER BY observed_at)"
 
@@ -43,7 +46,7 @@ def _by_hour(readings: DataFrame) -> DataFrame:
 
 
 def _greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **more: str) -> DataFrame:
-    """Each key's greatest row. Unlike a ranking window, an aggregate combines before the shuffle."""
+    """Each key's greatest row. Unlike a ranking, an aggregate combines before the shuffle."""
     best = rows.groupBy(*keys).agg(*named(best=f"max(struct({', '.join(order)}))", **more))
     return best.select(*keys, "best.*", *more)
 
@@ -52,13 +55,13 @@ def dedupe_readings(status: DataFrame) -> DataFrame:
     """The current reading per station and plausible instant, and how many ``versions`` it had."""
     plausible = status.where(HAS_PLAUSIBLE_TIME)
     current = _greatest(plausible, ["observed_at", "station_id"], PRECEDENCE, versions="count(*)")
-    return current.select("station_id", "observed_at", "bikes", "docks", "state", "received_at", "versions")
+    return current.select(*_READING, "versions")
 
 
 def latest_readings(status: DataFrame) -> DataFrame:
     """Each station's newest plausible reading. Works on streams too."""
-    latest = _greatest(status.where(HAS_PLAUSIBLE_TIME), ["station_id"], ["observed_at", *PRECEDENCE])
-    return latest.select(*status.columns)
+    plausible = status.where(HAS_PLAUSIBLE_TIME)
+    return _greatest(plausible, ["station_id"], ["observed_at", *PRECEDENCE]).select(*_READING)
 
 
 def status_gaps(status: DataFrame) -> DataFrame:
@@ -119,7 +122,9 @@ def station_net_flows(current: DataFrame) -> DataFrame:
 
 
 def _with_kind(current: DataFrame) -> DataFrame:
-    kind = "CASE WHEN bikes = 0 AND docks > 0 THEN 'empty' WHEN docks = 0 AND bikes > 0 THEN 'full' END"
+    kind = """
+        CASE WHEN bikes = 0 AND docks > 0 THEN 'empty'
+             WHEN docks = 0 AND bikes > 0 THEN 'full' END"""
     usable = filter_active(current).where(HAS_VALID_COUNTS)
     return _by_hour(usable).selectExpr("station_id", "hour_no", "observed_at", f"{kind} AS kind")
 
@@ -195,7 +200,7 @@ def stockout_alerts(current: DataFrame) -> DataFrame:
     )
     stocked_out = readings.where("kind IS NOT NULL")
     return (
-        lookup_join(stocked_out, due, ["station_id", "hour_no"], measured_bytes(due), ["observed_at"])
+        lookup_join(stocked_out, due, STATION_HOUR, measured_bytes(due), ["observed_at"])
         .where("observed_at >= due_at AND observed_at <= last_seen_at")
         .groupBy("station_id", "started_at", "kind")
         .agg(*named(alert_at="min(observed_at)"))
@@ -203,15 +208,14 @@ def stockout_alerts(current: DataFrame) -> DataFrame:
 
 
 def readings_as_of(moments: DataFrame, status: DataFrame) -> DataFrame:
-    """For each ``station_id`` and ``moment``, the counts of its latest reading in the hour up to it.
+    """Per ``station_id`` and ``moment``, the counts of the latest reading in the hour up to it.
 
     A moment without such a reading gives no row.
     """
     hours = f"explode(array({hour_no('moment')} - 1, {hour_no('moment')})) AS hour_no"
     probes = materialize(moments.select("station_id", "moment").distinct().selectExpr("*", hours))
     readings = _by_hour(status.where(HAS_PLAUSIBLE_TIME))
-    in_reach = lookup_join(
-        readings, probes, ["station_id", "hour_no"], measured_bytes(probes), status.columns
-    ).where(f"observed_at <= moment AND moment - observed_at <= {_PAUSE}")
+    nearby = lookup_join(readings, probes, STATION_HOUR, measured_bytes(probes), status.columns)
+    in_reach = nearby.where(f"observed_at <= moment AND moment - observed_at <= {_PAUSE}")
     latest = _greatest(in_reach, ["moment", "station_id"], ["observed_at", *PRECEDENCE[:-1]])
     return latest.select("station_id", "moment", "bikes", "docks")

@@ -51,7 +51,7 @@ def tour_economics(plan: DataFrame, terms: Terms) -> DataFrame:
 
 
 def tour_report(plan: DataFrame, terms: Terms, wide: bool = False) -> DataFrame:
-    """Every shortlisted tour by name, with its decision and earnings; ``wide`` adds all the rest."""
+    """Every shortlisted tour by name, with its decision and earnings; ``wide`` adds the rest."""
     details = WIDE_REPORT if wide else NARROW_REPORT
     priced = tour_economics(plan, terms)
     return priced.selectExpr(f"{TOUR_ID} AS tour_id", *details, "selected", *PER_MILE)
@@ -105,9 +105,10 @@ def plan_totals(plan: DataFrame, keys: Sequence[str] = WINDOW, **more: str) -> D
 
 
 def with_kpis(totals: DataFrame, terms: Terms) -> DataFrame:
-    """Add ``mean_detour`` and the per-mile figures to totals: ratios of sums, not means of ratios."""
+    """Add ``mean_detour`` and the per-mile figures: ratios of sums, not means of ratios."""
     mean_detour = "try_divide(detour, selected_tours)"
-    return totals.withColumns(columns(mean_detour=mean_detour, **_per_mile(terms, "delivered_bikes")))
+    per_mile = _per_mile(terms, "delivered_bikes")
+    return totals.withColumns(columns(mean_detour=mean_detour, **per_mile))
 
 
 def window_kpis(plan: DataFrame, terms: Terms) -> DataFrame:

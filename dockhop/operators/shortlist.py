@@ -6,6 +6,7 @@ bound is what lets every later step treat a window as one small group.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from dockhop.operators.stations import by_station, listed_pairs
 from dockhop.operators.tours import TourSearch, in_hash_sample
 from dockhop.runtime import materialize
 
-# Looking for cut-offs first pays once a window has this many trips per shortlist place.
-_TRIPS_PER_PLACE = 3.5
+# Looking for cut-offs first pays once the mean window has this many trips per shortlist place,
+# or the larger number if the ranks beyond the cut then have to be counted in a further pass.
+_DENSE = 3.5
+_DENSE_FOR_FULL_RANKS = 10
 # Bins of the detour histogram per factor of e; finer bins give tighter cut-offs.
 _BINS = 3
 
@@ -58,7 +61,8 @@ def _cutoffs(search: TourSearch, depth: int) -> DataFrame:
     it gets no cut-off. The sample balances its own cost against the tours left to sort.
     """
     keys, load = search.keys, search.workload
-    pilot = search.trips.where(in_hash_sample(math.sqrt(10 * depth * load.windows / load.trips)))
+    rate = math.sqrt(10 * depth * load.windows / max(load.trips, 1))
+    pilot = search.spread(search.trips.where(in_hash_sample(rate)))
     binned = f"ceil(ln(greatest(detour, {number(RESOLUTION)})) * {_BINS})"
     station = ", ".join((*keys, "station_id"))
     return (
@@ -71,31 +75,34 @@ def _cutoffs(search: TourSearch, depth: int) -> DataFrame:
     )
 
 
-def _is_dense(search: TourSearch, depth: int) -> bool:
-    return search.workload.trips > _TRIPS_PER_PLACE * depth * search.workload.windows
+def _trips_per_place(search: TourSearch, depth: int) -> float:
+    return search.workload.trips / max(depth * search.workload.windows, 1)
 
 
-def _contenders(search: TourSearch, depth: int) -> DataFrame:
+def _contenders(search: TourSearch, depth: int, use_cutoffs: bool) -> DataFrame:
     """A bounded number of tours per window, among them all that make the shortlist."""
     pairs = None
-    if _is_dense(search, depth):
+    if use_cutoffs:
         pairs = _bounded_pairs(search, materialize(_cutoffs(search, depth)), "double('inf')")
-    tours = search.candidates(bounded_pairs=pairs)
-    if not search.crowded:
-        return tours
-    # Spark applies a rank filter to each task's rows before it shuffles them, so that neither a
-    # hot window nor a mass of equal detours is ever gathered.
-    ranked = tours.withColumn("place", F.expr(_rank_within(*search.keys, *TOUR_KEY[1:])))
-    return search.by_window(ranked.where(f"place <= {depth}").drop("place"))
+    ordinary, crowded = search.split()
+    parts = [] if ordinary is None else [search.candidates(ordinary, pairs)]
+    if crowded is not None:
+        # Spark applies a rank filter to each task's rows before it shuffles them, so that neither
+        # a hot window nor a mass of equal detours is ever gathered.
+        place = _rank_within(*search.keys, "surplus_id", "deficit_id")
+        ranked = search.candidates(crowded, pairs).withColumn("place", F.expr(place))
+        parts.append(search.by_window(ranked.where(f"place <= {depth}").drop("place")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def shortlist(search: TourSearch, depth: int) -> DataFrame:
-    """The tours within the first ``depth`` of either station, with the better rank as ``best_rank``.
+    """The tours within the first ``depth`` of either station, with their ``best_rank``.
 
     Tours are ordered by detour to nine decimals, then by trip and stations.
     """
+    dense = _trips_per_place(search, depth) > _DENSE
     return (
-        keep_best(_contenders(search, depth), depth, search.keys)
+        keep_best(_contenders(search, depth, dense), depth, search.keys)
         .withColumn("best_rank", F.least("surplus_rank", "deficit_rank"))
         .drop("surplus_rank", "deficit_rank")
     )
@@ -103,8 +110,10 @@ def shortlist(search: TourSearch, depth: int) -> DataFrame:
 
 def ranked_shortlist(search: TourSearch, depth: int) -> DataFrame:
     """The shortlist with ``surplus_rank`` and ``deficit_rank`` among all tours, however large."""
-    kept = keep_best(_contenders(search, depth), depth, search.keys)
-    if not (search.crowded or _is_dense(search, depth)):
+    dense = _trips_per_place(search, depth) > _DENSE_FOR_FULL_RANKS
+    cut_early = dense or search.workload.crowded_windows > 0
+    kept = keep_best(_contenders(search, depth, cut_early), depth, search.keys)
+    if not cut_early:
         return kept
     kept = materialize(kept)
     ranks = materialize(_deep_ranks(search, kept, depth))
@@ -144,9 +153,10 @@ def _deep_ranks(search: TourSearch, kept: DataFrame, depth: int) -> DataFrame:
         .groupBy(*station, "mark_no")
         .agg(*named(tours="count(*)"))
     )
+    numbered = marks.selectExpr(*station, "posexplode(marks) AS (mark_no, mark)")
     running = f"sum(tours) OVER (PARTITION BY {', '.join(station)} ORDER BY mark_no)"
     return (
         counts.withColumn("deep_rank", F.expr(running))
-        .join(marks.selectExpr(*station, "posexplode(marks) AS (mark_no, mark)"), [*station, "mark_no"])
+        .join(numbered, [*station, "mark_no"])
         .select(*search.keys, *(f"mark.{name}" for name in TOUR_KEY), "deep_rank")
     )

@@ -14,7 +14,7 @@ from dockhop.functions.expressions import named, number
 from dockhop.functions.geo import DEFICIT, DROPOFF, PICKUP, SURPLUS, miles_between
 from dockhop.functions.tours import WINDOW
 from dockhop.operators.grid import SLACK_MILES, Grid, flat_miles
-from dockhop.operators.skew import lookup_join
+from dockhop.operators.skew import hot_keys, lookup_join
 from dockhop.operators.stations import listed_pairs, partner_lists
 from dockhop.runtime import TRIPS_PER_TASK, knob
 
@@ -23,12 +23,17 @@ _BYTES_PER_PAIR = 8 * 18
 
 
 class Workload(NamedTuple):
-    """The size of a search. Trips count only where their window has pairs."""
+    """The size of a search.
+
+    ``windows`` and ``trips`` count only where trips meet pairs. A window is crowded if it has more
+    trips than one task should turn into tours.
+    """
 
     pairs: int
+    most_pairs: int
     windows: int
+    crowded_windows: int
     trips: int
-    busiest_window: int
 
 
 def window_workloads(trips: DataFrame, lists: DataFrame, keys: Sequence[str] = WINDOW) -> DataFrame:
@@ -68,43 +73,56 @@ class TourSearch:
         self.grid = grid
         self.max_detour = number(max_detour)
         self.keys = tuple(keys)
+        self._trips_per_task = knob(trips.sparkSession, TRIPS_PER_TASK)
+        self._cores = trips.sparkSession.sparkContext.defaultParallelism
         totals = window_workloads(trips, lists, keys).selectExpr(
             "sum(pairs)",
+            "max(pairs)",
             "count_if(pairs > 0 AND trips > 0)",
+            f"count_if(trips > {self._trips_per_task})",
             "sum(trips) FILTER (WHERE pairs > 0)",
-            "max(trips) FILTER (WHERE pairs > 0)",
         )
         self.workload = Workload(*(total or 0 for total in totals.first()))
-        self._trips_per_task = knob(trips.sparkSession, TRIPS_PER_TASK)
-        self._cores = trips.sparkSession.sparkContext.defaultParallelism
-
-    @property
-    def crowded(self) -> bool:
-        """Whether some window has more trips than one task should turn into tours."""
-        return self.workload.busiest_window > self._trips_per_task
 
     def by_window(self, rows: DataFrame) -> DataFrame:
         """Partition by window, which ranking, assignment and summing up can all reuse."""
         tasks = min(math.ceil(self.workload.trips / self._trips_per_task), self.workload.windows)
         return rows.repartition(max(tasks, self._cores), *self.keys)
 
-    def _spread(self, trips: DataFrame) -> DataFrame:
-        if not self.crowded:
-            return self.by_window(trips)
+    def _evenly(self, trips: DataFrame) -> DataFrame:
         if trips.rdd.getNumPartitions() >= self._cores:
             return trips
         return trips.repartition(self._cores, "trip_id")
 
+    def spread(self, trips: DataFrame) -> DataFrame:
+        """Lay some of the trips out for a search: by window, unless any window is crowded."""
+        return self._evenly(trips) if self.workload.crowded_windows else self.by_window(trips)
+
+    def split(self) -> tuple[DataFrame | None, DataFrame | None]:
+        """The trips to search window by window, and those whose windows must span many tasks.
+
+        Where most windows are crowded, the few others are not worth a scan of their own.
+        """
+        if self.workload.crowded_windows == 0:
+            return self.by_window(self.trips), None
+        if 2 * self.workload.crowded_windows > self.workload.windows:
+            return None, self._evenly(self.trips)
+        crowded, on = hot_keys(self.trips, self.keys, self._trips_per_task), list(self.keys)
+        return (
+            self.by_window(self.trips.join(crowded, on, "left_anti")),
+            self.trips.join(crowded, on, "left_semi").repartition(self._cores, "trip_id"),
+        )
+
     def candidates(
         self, trips: DataFrame | None = None, bounded_pairs: DataFrame | None = None
     ) -> DataFrame:
         """Every tour whose ``detour`` is within the limit, with its legs and ``new_distance``.
 
-        ``trips`` narrows the search to some of its trips. ``bounded_pairs`` narrows it to the given
-        pairs and to detours up to the ``bound`` of each. A trip meets only the surplus stations in
-        the cells along its way, and only those that it can reach unfold into their partners.
+        A trip meets only the surplus stations in the cells along its way, and only those that it
+        can reach unfold into their partners. ``trips`` narrows the search to trips from ``spread``
+        or ``split``, and ``bounded_pairs`` to detours up to the ``bound`` of each pair.
         """
-        trips = self._spread(self.trips if trips is None else trips)
+        trips = self.spread(self.trips) if trips is None else trips
         lists, station_limit, pair_limit = self.lists, self.max_detour, self.max_detour
         if bounded_pairs is not None:
             lists = partner_lists(bounded_pairs, "bound")
@@ -123,13 +141,14 @@ class TourSearch:
         direct = f"orig_distance + {number(SLACK_MILES)}"
         via_station = f"{flat_miles(PICKUP, SURPLUS)} + {flat_miles(SURPLUS, DROPOFF)}"
         via_pair = f"first_leg + distance + {flat_miles(DEFICIT, DROPOFF)}"
+        last_leg = miles_between(DEFICIT, DROPOFF)
         driven = "first_leg + middle_leg + last_leg"
         return (
             visits.where(f"{via_station} <= {direct} + {station_limit}")
             .selectExpr("*", f"{miles_between(PICKUP, SURPLUS)} AS first_leg")
             .transform(listed_pairs)
             .where(f"{via_pair} <= {direct} + {pair_limit}")
-            .selectExpr("*", "distance AS middle_leg", f"{miles_between(DEFICIT, DROPOFF)} AS last_leg")
+            .selectExpr("*", "distance AS middle_leg", f"{last_leg} AS last_leg")
             .selectExpr("*", f"{driven} AS new_distance", f"{driven} - orig_distance AS detour")
             .where(f"detour <= {pair_limit}")
             .drop("cell", "lon_scale", "distance", "bound", "widest_bound")

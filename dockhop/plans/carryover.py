@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import instant, interval
 from dockhop.functions.tours import TOUR_KEY, WINDOW, gain
@@ -99,4 +98,5 @@ def plan_with_carryover(
         moves = materialize(moves.join(stale, "block", "left_anti").unionByName(again))
         assumed = actual
     targets = ("surplus", "deficit", "open_surplus", "open_deficit")
-    return moves.selectExpr(*WINDOW, *TOUR_KEY, *targets, "bikes", "detour", f"{gain(terms)} AS gain")
+    decision = ("bikes", "detour", f"{gain(terms)} AS gain")
+    return moves.selectExpr(*WINDOW, *TOUR_KEY, *targets, *decision)

@@ -9,11 +9,12 @@ from dockhop.functions.geo import STATION
 from dockhop.functions.tours import WINDOW
 from dockhop.operators import assignment, stations, trips
 from dockhop.operators.grid import Grid
+from dockhop.operators.passes import assign_in_passes
 from dockhop.operators.shortlist import shortlist
-from dockhop.operators.skew import lookup_join, measured_bytes
+from dockhop.operators.skew import hot_keys, lookup_join, measured_bytes
 from dockhop.operators.tours import TourSearch
 from dockhop.operators.windows import assign_windows
-from dockhop.runtime import materialize
+from dockhop.runtime import ROWS_PER_TASK, knob, materialize
 from dockhop.settings import MICROSECOND, LoadRule, Settings
 from dockhop.sources.tables import Source, read_stations, read_status, read_trips
 
@@ -155,8 +156,17 @@ class Planning:
         return self.shortlist.selectExpr(*WINDOW, *assignment.DECISION_INPUTS, *carry)
 
     def quick_plan(self, *carry: str, rule: LoadRule = LoadRule.VARIABLE) -> DataFrame:
-        """Every shortlisted tour with the decision of the greedy walk."""
-        return assignment.assign_greedy(self.tours(*carry), self.settings.terms, rule)
+        """Every shortlisted tour with the decision of the greedy walk.
+
+        Each window is walked in one task, unless the network is so large or the shortlist so deep
+        that some window's tours would not fit one.
+        """
+        tours, room = self.tours(*carry), knob(self.spark, ROWS_PER_TASK)
+        if self.settings.depth * self.search.workload.most_pairs > room:
+            tours = materialize(tours)
+            if hot_keys(tours, WINDOW, room) is not None:
+                return assign_in_passes(tours, self.settings.terms, rule)
+        return assignment.assign_greedy(tours, self.settings.terms, rule)
 
     def quick_moves(self, *carry: str, rule: LoadRule = LoadRule.VARIABLE) -> DataFrame:
         """The tours that the greedy walk selects, with their gain."""

@@ -38,7 +38,7 @@ def assign_greedy_variable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quick plan's decisions, saved on their own and then looked up for every candidate tour."""
+    """The quick plan's decisions, saved apart and then looked up for every candidate tour."""
     planning = hourly(spark, data_dir)
     decisions = Table(spark, fresh_folder(spark, "decisions"))
     decisions.replace(planning.quick_moves().select(*_TOUR, "bikes"))

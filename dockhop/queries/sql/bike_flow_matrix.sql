@@ -5,6 +5,7 @@ WITH routes AS (
     GROUP BY ALL
 )
 SELECT there.*, there.bikes - coalesce(back.bikes, 0) AS net_bikes,
-       row_number() OVER (ORDER BY there.bikes DESC, there.surplus_id, there.deficit_id) AS flow_rank
+       row_number() OVER (ORDER BY there.bikes DESC, there.surplus_id, there.deficit_id)
+           AS flow_rank
 FROM routes there
 LEFT JOIN routes back ON back.surplus_id = there.deficit_id AND back.deficit_id = there.surplus_id

@@ -17,7 +17,8 @@ WITH measured AS (
     JOIN export_window_pairs
         ON pickup_at BETWEEN TIMESTAMP '2014-08-27 11:04:00' AND TIMESTAMP '2014-08-27 12:49:00'
 ), ordered AS (
-    SELECT *, rank() OVER (ORDER BY floor(detour * 1e9 + 0.5), trip_id, surplus_id, deficit_id) AS place
+    SELECT *, rank() OVER (ORDER BY floor(detour * 1e9 + 0.5), trip_id, surplus_id, deficit_id)
+                  AS place
     FROM measured
     WHERE detour <= 1
 )

@@ -1,5 +1,6 @@
 SELECT station_id, observed_at::DATE AS flow_date, count(*) AS steps,
-       sum(greatest(change, 0))::BIGINT AS arrivals, sum(greatest(-change, 0))::BIGINT AS departures,
+       sum(greatest(change, 0))::BIGINT AS arrivals,
+       sum(greatest(-change, 0))::BIGINT AS departures,
        sum(change)::BIGINT AS net_flow
 FROM (SELECT *, bikes - lag(bikes) OVER by_time AS change
       FROM dedupe_readings

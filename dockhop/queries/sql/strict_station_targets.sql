@@ -1,7 +1,8 @@
 WITH readings AS (
     SELECT *
     FROM planning_windows
-    JOIN locate_status ON observed_at >= window_start AND observed_at < window_start + INTERVAL 1 HOUR
+    JOIN locate_status
+        ON observed_at >= window_start AND observed_at < window_start + INTERVAL 1 HOUR
     WHERE state = 'Active'
 )
 SELECT window_start, station_id, usual.surplus, usual.deficit,

@@ -18,7 +18,8 @@ def filter_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings from the start of the first window to the end of the last."""
     planning = hourly(spark, data_dir)
     schedule = planning.settings.schedule
-    return windows.filter_time(planning.status, "observed_at", schedule.first, schedule.last_instant)
+    span = schedule.first, schedule.last_instant
+    return windows.filter_time(planning.status, "observed_at", *span)
 
 
 def filter_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def station_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def imbalanced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations of each hour that were more than half full or more than half empty."""
     imbalanced = stations.imbalanced_stations(hourly(spark, data_dir).occupancy)
-    return imbalanced.select(*WINDOW, "station_id", "max_bikes", "max_docks", "pct_bikes", "pct_docks")
+    fill = ("max_bikes", "max_docks", "pct_bikes", "pct_docks")
+    return imbalanced.select(*WINDOW, "station_id", *fill)
 
 
 def station_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ class Area:
 
 @dataclass(frozen=True)
 class Schedule:
-    """Planning windows: one starts every ``step`` from ``first`` while its start is before ``stop``.
+    """Planning windows: one starts every ``step`` from ``first`` on and before ``stop``.
 
     A window includes both its start and the instant ``length`` later. Times are local and have
     no zone. Windows overlap if ``length`` reaches ``step`` and leave gaps if it is shorter.
@@ -102,7 +102,7 @@ class LoadRule(Enum):
     @property
     def default_gap(self) -> float:
         """How far below the proven upper bound a plan may stay, unless told otherwise."""
-        return 0.005 if self is LoadRule.FIXED else 0.05
+        return 0.02 if self is LoadRule.FIXED else 0.05
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,7 @@ class Relaxation:
         self.taken = []
 
         # Copies of a trip tie exactly; raising each gain by a hair keeps the steps from cycling.
-        gain = gain * (1 + 1e-7 * np.random.default_rng(0).random(self.options))
+        gain = gain * (1 + TOLERANCE * np.random.default_rng(0).random(self.options))
         rate = gain / use[start]
         best_first = np.argsort(-rate, kind="stable")
         self.watched, first = np.unique(resource[start, best_first], return_index=True)
@@ -78,16 +78,19 @@ class Relaxation:
         return shares[: self.options].round(6)
 
     def solve(self, floor):
-        """Step to the optimum; give up and return False once ``bound`` is down to ``floor``."""
-        steps = 0
-        while self.bound > floor:
+        """Step to the optimum; return False instead once ``bound`` is down to ``floor``.
+
+        The number of steps is capped far above any need, so that float error cannot hang a task.
+        """
+        for step in range(1, 1000 + 50 * len(self.limits)):
+            if self.bound <= floor:
+                break
             error = np.where(self.banned[self.basis], np.abs(self.level), -self.level)
             wrong = (error > TOLERANCE).nonzero()[0]
             if len(wrong):
                 rows = self.inverse[wrong]
                 self._pivot(wrong[(error[wrong] ** 2 / np.einsum("ij,ij->i", rows, rows)).argmax()])
-                steps += 1
-                if steps % STEPS_BETWEEN_CHECKS == 0:
+                if step % STEPS_BETWEEN_CHECKS == 0:
                     self._watch_overdrawn()
             elif not self._watch_overdrawn():
                 return True

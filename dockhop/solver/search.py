@@ -9,10 +9,12 @@ import heapq
 import numpy as np
 
 from dockhop.solver.greedy import total_gain, walk
-from dockhop.solver.relaxation import Relaxation
+from dockhop.solver.relaxation import TOLERANCE, Relaxation
 
 # Effort is counted in search nodes, not seconds, so that a retried task returns the same plan.
 MAX_NODES = 20_000
+# Full loads nearly always reach a proven optimum within this many, so no gap is accepted earlier.
+FULL_LOAD_PATIENCE = 100
 
 
 def _options(tours, terms, least_load):
@@ -62,10 +64,12 @@ def optimise(tours, terms, least_load, max_gap, max_nodes=MAX_NODES):
         return walk(tours, terms, least_load, visits, caps)
 
     def low_enough():
-        return best_gain / (1 - max(max_gap, 2e-7))
+        patient = least_load == terms.capacity and nodes < FULL_LOAD_PATIENCE
+        return best_gain / (1 - max(0 if patient else max_gap, 2 * TOLERANCE))
 
+    closed_bound, nodes = 0.0, 0
     root.solve(low_enough())
-    closed_bound, nodes, queue = 0.0, 0, [(-root.bound, ())]
+    queue = [(-root.bound, ())]
     while queue and -queue[0][0] > low_enough() and nodes < max_nodes:
         _, decisions = heapq.heappop(queue)
         node = root.restricted(decisions)

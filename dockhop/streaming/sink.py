@@ -25,7 +25,7 @@ def _start(
 def save_arrivals(
     rows: DataFrame, save: Callable[[DataFrame, int], None], table: Table, every: str | None
 ) -> StreamingQuery:
-    """Call ``save`` with each micro-batch of rows and its number, checkpointing beside the table."""
+    """Call ``save`` with each micro-batch and its number; checkpoint beside the table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
@@ -37,7 +37,7 @@ def save_arrivals(
 def save_changes(
     aggregate: DataFrame, save: Callable[[DataFrame], None], table: Table, every: str | None
 ) -> StreamingQuery:
-    """Call ``save`` with the groups that each micro-batch changed, checkpointing beside the table."""
+    """Call ``save`` with the groups that each micro-batch changed; checkpoint beside the table."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         # Run once and in full, so that the state is committed however often ``save`` reads it.

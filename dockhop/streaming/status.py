@@ -86,13 +86,15 @@ def _refresh_alerts(arrived: DataFrame, log: Table, alerts: Table) -> None:
     a reading can change those that start from two hours before its own hour to one after, and these
     in turn need the readings of three hours on either side.
     """
-    station_hour = ["station_id", "hour_no"]
+    station_hour = list(readings.STATION_HOUR)
 
     def by_hour(rows: DataFrame, time: str) -> DataFrame:
         return rows.withColumn("hour_no", F.expr(readings.hour_no(time)))
 
     touched = materialize(
-        by_hour(arrived, "observed_at").groupBy(*station_hour).agg(*named(moment="min(observed_at)"))
+        by_hour(arrived, "observed_at")
+        .groupBy(*station_hour)
+        .agg(*named(moment="min(observed_at)"))
     )
     affected, needed = _hours_around(touched, 2, 1), _hours_around(touched, 3, 3)
 

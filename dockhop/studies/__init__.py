@@ -1 +1 @@
-"""Analyses around the planning: what-if sweeps, plan outcomes, the network, trips and data quality."""
+"""Analyses around the planning: what-if sweeps, outcomes, the network, trips and data quality."""

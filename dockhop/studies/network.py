@@ -17,6 +17,7 @@ from dockhop.runtime import materialize
 from dockhop.settings import TIERS, Area, Schedule
 
 _PARTNER = Point("partner_lat", "partner_lon")
+_NEIGHBOUR = ("partner_rank", "role", "partner_id", "partner_target", "distance")
 
 
 def _nearest_within(seeking: DataFrame, stations: DataFrame, grid: Grid, count: int) -> DataFrame:
@@ -38,7 +39,7 @@ def _nearest_within(seeking: DataFrame, stations: DataFrame, grid: Grid, count:
         .where(f"{steps} <= {in_billionths(number(grid.cell_miles))}")
         .withColumn("partner_rank", F.expr(rank))
         .where(f"partner_rank <= {count}")
-        .select(*WINDOW, "station_id", "partner_rank", "role", "partner_id", "partner_target", "distance")
+        .select(*WINDOW, "station_id", *_NEIGHBOUR)
     )
 
 

@@ -88,7 +88,7 @@ def unmet_need(planning: Planning) -> DataFrame:
 
 def bike_flows(moves: DataFrame) -> DataFrame:
     """Totals per directed route, net of the opposite direction, ranked by bikes."""
-    either_way = "OVER (PARTITION BY least(surplus_id, deficit_id), greatest(surplus_id, deficit_id))"
+    either_way = "OVER (PARTITION BY sort_array(array(surplus_id, deficit_id)))"
     routes = (
         moves.groupBy("surplus_id", "deficit_id")
         .agg(
@@ -134,7 +134,8 @@ def availability_check(moves: DataFrame, status: DataFrame) -> DataFrame:
     The ``verdict`` is ``short`` if either count is too low, else ``unknown`` if either is missing,
     else ``ok``.
     """
-    stops = by_station(materialize(moves), *WINDOW, *TOUR_KEY, "bikes AS load", "pickup_at AS moment")
+    tour = (*WINDOW, *TOUR_KEY, "bikes AS load", "pickup_at AS moment")
+    stops = by_station(materialize(moves), *tour)
     verdict = """
         CASE WHEN least(bikes_seen, docks_seen) < bikes THEN 'short'
              WHEN bikes_seen IS NULL OR docks_seen IS NULL THEN 'unknown'

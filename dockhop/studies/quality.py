@@ -85,5 +85,6 @@ def repeated_trips(trips: DataFrame) -> DataFrame:
     large for one row, use ``trip_copies``.
     """
     group = ("first_trip_id", "copies", "first_received_at", "last_received_at")
-    lists = trip_copies(trips).groupBy(*group).agg(*named(trip_ids="sort_array(collect_list(trip_id))"))
+    ids = named(trip_ids="sort_array(collect_list(trip_id))")
+    lists = trip_copies(trips).groupBy(*group).agg(*ids)
     return lists.select(*group[:2], "trip_ids", *group[2:])

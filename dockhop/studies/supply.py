@@ -121,7 +121,8 @@ def candidate_volume(search: TourSearch, trips_per_day: int = 10_000) -> DataFra
     )
     size = measured_bytes(windows, search.workload.windows)
     sample = lookup_join(search.trips, windows, WINDOW, size, ["trip_id"])
-    found = search.candidates(sample.where(in_hash_sample("chance"))).groupBy(*WINDOW).count()
+    sample = search.spread(sample.where(in_hash_sample("chance")))
+    found = search.candidates(sample).groupBy(*WINDOW).count()
     estimate = "sum(bigint(round(nvl(count, 0) / chance)))"
     return (
         windows.join(found, list(WINDOW), "left")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import is_finite, named, number
-from dockhop.functions.tours import WINDOW, gain
+from dockhop.functions.tours import ROLES, WINDOW, gain
 from dockhop.operators.assignment import DECISION_INPUTS, assign_greedy, in_tour_order
 from dockhop.operators.grid import Grid
 from dockhop.operators.reports import plan_totals
@@ -24,7 +24,8 @@ _SCENARIOS_PER_TASK = 64
 
 
 def _each_of(values: Sequence[int], name: str) -> str:
-    return f"explode(array({', '.join(str(int(value)) for value in sorted(set(values)))})) AS {name}"
+    listed = ", ".join(str(int(value)) for value in sorted(set(values)))
+    return f"explode(array({listed})) AS {name}"
 
 
 def _outcome(plan: DataFrame, variant: str, terms: Terms) -> DataFrame:
@@ -198,6 +199,6 @@ def strict_target_comparison(planning: Planning) -> DataFrame:
     strict = planning.with_settings(schedule=schedule, exact_status=True).targets.selectExpr(
         *key, "surplus AS strict_surplus", "deficit AS strict_deficit"
     )
-    changed = "nvl(surplus, 0) != nvl(strict_surplus, 0) OR nvl(deficit, 0) != nvl(strict_deficit, 0)"
+    changed = " OR ".join(f"nvl({role}, 0) != nvl(strict_{role}, 0)" for role in ROLES)
     usual = planning.targets.select(*key, "surplus", "deficit")
     return usual.join(strict, key, "full").withColumn("changed", F.expr(changed))

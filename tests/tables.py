@@ -31,7 +31,8 @@ def at(hours: float = 0, minutes: float = 0, seconds: float = 0) -> datetime:
 def add_file(folder, name: str, rows: list[tuple]) -> None:
     """Add the rows to a table as one more file."""
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in SCHEMAS[name].items()])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     location = Path(folder) / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, location / f"part-{len(list(location.iterdir()))}.parquet")
@@ -203,10 +204,10 @@ def odd_world(seed: int = 7) -> dict[str, list[tuple]]:
     nowhere = [(None, None), (0.0, 0.0), (nan, -74.0), (40.7020699, -74.0)]
     ids = [7, 17, -3, 0, 2**35, *range(100, 115)]
     stations = [(n, name, *spot) for n, name, spot in zip(ids, 2 * ODD_NAMES, places + nowhere)]
-    changed = [(ids[0], "renamed", *places[0]), (ids[4], None, *places[5]), (999, "new", *places[2])]
+    changed = [(ids[0], "other", *places[0]), (ids[4], None, *places[5]), (999, "new", *places[2])]
     archive = _odd_readings(dice, ids[:-1] + [555], _BLOCKS[:-1])
     feed = [(n, at(30 * n), text) for n, (text, _) in enumerate(PAYLOAD_REASONS)]
-    terms = [(2.0, 4, 6.0), (0.5, 1, 3.0), (3.0, 7, 0.0), (2.0, 0, 6.0), (nan, 4, 6.0), (2.0, 4, inf)]
+    terms = [(2, 4, 6), (0.5, 1, 3), (3, 7, 0), (2, 0, 6), (nan, 4, 6), (2, 4, inf)]
     return {
         "stations": stations + stations[:3],
         "live_stations": 2 * changed + stations[1:4] + stations[5:-1],

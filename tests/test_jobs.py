@@ -122,6 +122,7 @@ def test_resuming_after_a_crash_plans_each_window_once(
 def test_late_rows_insert_replace_and_delete_only_their_windows(spark, tmp_path, planned):
     hours = [tables.worked_example(at(hour, 30), first_id=10 * hour) for hour in range(4)]
     late = at(30)
+    delayed_trips = [(77, *hours[2]["taxi_trips"][3][1:]), *hours[3]["taxi_trips"]]
     data_dir = tables.write(
         tmp_path / "data",
         stations=hours[0]["stations"],
@@ -129,7 +130,7 @@ def test_late_rows_insert_replace_and_delete_only_their_windows(spark, tmp_path,
         + [tables.reading(station, at(1, 40), 0, 20, received=late) for station in (1, 2)]
         + [tables.reading(99, at(0, 40), 0, 20, received=late)],
         taxi_trips=[row for hour in hours[:3] for row in hour["taxi_trips"]]
-        + [(*row[:-1], late) for row in [(77, *hours[2]["taxi_trips"][3][1:]), *hours[3]["taxi_trips"]]],
+        + [(*row[:-1], late) for row in delayed_trips],
     )
     planning, folder = hourly(spark, data_dir), str(tmp_path / "out")
     assert history.update_history(planning, folder, until=late).count() == 3
@@ -159,7 +160,8 @@ def test_each_request_is_planned_as_if_alone(spark, tmp_path):
     data_dir = tables.write(tmp_path / "data", **tables.odd_world(), run_requests=requests)
     source = ParquetFolder(spark, data_dir)
 
-    found = [row[1:] for row in rows(plan_requests(source, source.table("run_requests"), str(tmp_path)))]
+    outcomes = plan_requests(source, source.table("run_requests"), str(tmp_path))
+    found = [row[1:] for row in rows(outcomes)]
 
     for outcome, (start, end, *rest) in zip(found, valid):
         alone = showcase(spark, data_dir).with_settings(

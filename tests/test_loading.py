@@ -97,7 +97,8 @@ def test_merging_live_readings_spares_other_days_and_repeats(spark, odd, odd_dir
     loading.save_status_archive(read_status(odd), str(tmp_path))
     archive = loading.status_archive(spark, str(tmp_path))
     before = set(archive.folders())
-    loading.merge_status_archive(read_status(odd, "live").where("month(observed_at) > 6"), str(tmp_path))
+    summer = read_status(odd, "live").where("month(observed_at) > 6")
+    loading.merge_status_archive(summer, str(tmp_path))
     assert {folder[-10:] for folder in before - set(archive.folders())} == {"2014-07-31"}
     for _ in range(2):
         merged = loading.merge_status_archive(read_status(odd, "live"), str(tmp_path))
@@ -111,7 +112,7 @@ def test_a_database_table_comes_back_whole(spark, small_dir, database, name, con
     assert_same_rows(found, ParquetFolder(spark, small_dir).table(name))
 
 
-def test_the_database_does_the_filtering_and_the_password_stays_hidden(spark, small_dir, database, capsys):
+def test_the_database_filters_and_the_password_stays_hidden(spark, small_dir, database, capsys):
     pulled = loading.pull_trips(database, Settings())
     assert_same_rows(pulled, loading.pull_trips(ParquetFolder(spark, small_dir), Settings()))
     pulled.explain("formatted")

@@ -28,7 +28,8 @@ def close_to(expected: list[tuple]):
 
 
 def test_pairs_stop_at_the_radius(worked):
-    assert rows(worked.pairs, "surplus_id", "deficit_id", "surplus", "deficit", "distance") == close_to(
+    pairs = rows(worked.pairs, "surplus_id", "deficit_id", "surplus", "deficit", "distance")
+    assert pairs == close_to(
         [(1, 3, 6, 6, 0.690932), (2, 3, 4, 6, 0.523583), (2, 4, 4, 5, 0.738858)]
     )
 

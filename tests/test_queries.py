@@ -19,7 +19,8 @@ def result_of(request, spark):
     def run(name, data_dir):
         return all_queries()[name](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=6)
     running = {
         (case["name"], case["tables"]): pool.submit(

@@ -7,11 +7,11 @@ from bisect import bisect_left
 
 import pytest
 
+from dockhop.operators.shortlist import ranked_shortlist
 from dockhop.operators.skew import count_below, exact_median, lookup_join, measured_bytes
 from dockhop.queries import tours
 from dockhop.queries.catalog import all_queries
 from dockhop.queries.inputs import hourly
-from dockhop.operators.shortlist import ranked_shortlist
 from dockhop.runtime import BROADCAST_BYTES, ROWS_PER_TASK, TRIPS_PER_TASK
 from tests import tables
 from tests.compare import assert_same_rows, rows, stated
@@ -48,9 +48,9 @@ def crowded_dir(tmp_path_factory) -> str:
     "options, depth",
     [
         pytest.param({}, 3, id="cut-offs from a pilot"),
-        pytest.param({}, 100, id="cut-offs from all trips"),
+        pytest.param({}, 100, id="all tours ranked"),
         pytest.param(TINY_TASKS, 3, id="cut-offs and split windows"),
-        pytest.param(TINY_TASKS, 400, id="split windows"),
+        pytest.param({TRIPS_PER_TASK: 100}, 400, id="one window split"),
         pytest.param(TINY_TASKS | NO_BROADCAST, 3, id="salted joins"),
     ],
 )
@@ -79,6 +79,14 @@ def test_queries_without_broadcasts(spark, crowded_dir, tuned, name):
     assert_same_rows(all_queries()[name](spark, crowded_dir), stated(name, crowded_dir))
 
 
+@pytest.mark.parametrize("name", ["assign_greedy_fixed", "assign_greedy_variable"])
+def test_shortlists_too_large_for_a_task_are_walked_in_passes(spark, odd_dir, tuned, capsys, name):
+    tuned({ROWS_PER_TASK: 100})
+    moves = all_queries()[name](spark, odd_dir)
+    assert "InArrow" not in physical_plan(moves, capsys)
+    assert_same_rows(moves, stated(name, odd_dir))
+
+
 @pytest.mark.parametrize("options", [{}, TINY_TASKS], ids=["whole windows", "split windows"])
 def test_eligible_trips_are_numbered_without_gaps(spark, crowded_dir, tuned, options):
     tuned(options)
@@ -114,7 +122,8 @@ def test_exact_median(spark):
 
 def test_binary_search(spark):
     cases = [(list(range(0, 2 * size, 2)), value) for size in range(10) for value in range(-1, 20)]
-    found = count_below(spark.createDataFrame(cases, "marks array<int>, x int"), "marks", "x", 9, "n")
+    frame = spark.createDataFrame(cases, "marks array<int>, x int")
+    found = count_below(frame, "marks", "x", 9, "n")
     assert [row.n for row in found.collect()] == [bisect_left(*case) for case in cases]
 
 

@@ -97,5 +97,5 @@ def test_a_search_cut_short_still_gives_a_valid_plan_and_bound():
     window = indexed(tours, targets)
     hasty, loose_bound = optimise(window, Terms(), 1, max_gap=0, max_nodes=1)
     patient, bound = optimise(window, Terms(), 1, max_gap=0, max_nodes=300)
-    gains = [brute_force.checked_gain(tours, plan, targets, Terms(), 1) for plan in (hasty, patient)]
+    gains = [brute_force.checked_gain(tours, x, targets, Terms(), 1) for x in (hasty, patient)]
     assert gains[0] <= gains[1] <= bound <= loose_bound

@@ -22,7 +22,8 @@ def frame(spark):
 @pytest.fixture
 def table(spark, tmp_path, frame):
     table = Table(spark, str(tmp_path / "table"), day_of="time")
-    table.replace(frame((1, at(1), "a"), (2, at(25), "b"), (3, at(26), "c"), (4, at(49), "d")), run=1)
+    three_days = frame((1, at(1), "a"), (2, at(25), "b"), (3, at(26), "c"), (4, at(49), "d"))
+    table.replace(three_days, run=1)
     return table
 
 

@@ -35,7 +35,7 @@ class Deliveries:
         }
 
     def run(self, stream: str, **new_rows: list[tuple]):
-        """Deliver the rows, run the stream from its checkpoint until it is idle, and read its table."""
+        """Deliver the rows, run the stream from its checkpoint until idle, and read its table."""
         for name, delivered in new_rows.items():
             tables.add_file(self.inbox, name, delivered)
         start, inputs, saved = self.streams[stream]

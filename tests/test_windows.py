@@ -33,7 +33,7 @@ def test_a_time_is_in_every_window_that_holds_it(spark, name):
     nudges = [timedelta(seconds=seconds) for seconds in (-1e-6, 0, 1e-6, 30)]
     times = [schedule.first + timedelta(minutes=n) + x for n in range(-70, 300) for x in nudges]
     starts = [schedule.first + n * schedule.step for n in range(schedule.count)]
-    expected = [(t, start) for t in times for start in starts if start <= t <= start + schedule.length]
+    expected = [(t, s) for t in times for s in starts if s <= t <= s + schedule.length]
     frame = spark.createDataFrame([(time,) for time in [*times, None]], "time timestamp_ntz")
     assert rows(assign_windows(frame, "time", schedule)) == sorted(expected)
 
