@@ -36,8 +36,8 @@ class _Axis(NamedTuple):
 
 def flat_miles(a: Point, b: Point) -> str:
     """A lower bound on the distance between two stops of a route that ``Grid.cover`` has seen."""
-    squared = f"pow({a.lat} - {b.lat}, 2) + pow(({a.lon} - {b.lon}) * lon_scale, 2)"
-    return f"({number(MILES_PER_DEGREE)} * sqrt({squared}))"
+    north, east = f"({a.lat} - {b.lat})", f"(({a.lon} - {b.lon}) * lon_scale)"
+    return f"({number(MILES_PER_DEGREE)} * sqrt({north} * {north} + {east} * {east}))"
 
 
 @dataclass(frozen=True)

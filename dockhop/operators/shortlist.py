@@ -60,8 +60,7 @@ def _cutoffs(search: TourSearch, depth: int) -> DataFrame:
     histogram may come from a pilot sample and still loses nothing; a station with too few tours in
     it gets no cut-off. The sample balances its own cost against the tours left to sort.
     """
-    keys, load = search.keys, search.workload
-    rate = math.sqrt(10 * depth * load.windows / max(load.trips, 1))
+    keys, rate = search.keys, math.sqrt(10 * depth / max(search.workload.mean_trips, 1))
     pilot = search.spread(search.trips.where(in_hash_sample(rate)))
     binned = f"ceil(ln(greatest(detour, {number(RESOLUTION)})) * {_BINS})"
     station = ", ".join((*keys, "station_id"))
@@ -75,10 +74,6 @@ def _cutoffs(search: TourSearch, depth: int) -> DataFrame:
     )
 
 
-def _trips_per_place(search: TourSearch, depth: int) -> float:
-    return search.workload.trips / max(depth * search.workload.windows, 1)
-
-
 def _contenders(search: TourSearch, depth: int, use_cutoffs: bool) -> DataFrame:
     """A bounded number of tours per window, among them all that make the shortlist."""
     pairs = None
@@ -100,7 +95,7 @@ def shortlist(search: TourSearch, depth: int) -> DataFrame:
 
     Tours are ordered by detour to nine decimals, then by trip and stations.
     """
-    dense = _trips_per_place(search, depth) > _DENSE
+    dense = search.workload.mean_trips > _DENSE * depth
     return (
         keep_best(_contenders(search, depth, dense), depth, search.keys)
         .withColumn("best_rank", F.least("surplus_rank", "deficit_rank"))
@@ -110,8 +105,7 @@ def shortlist(search: TourSearch, depth: int) -> DataFrame:
 
 def ranked_shortlist(search: TourSearch, depth: int) -> DataFrame:
     """The shortlist with ``surplus_rank`` and ``deficit_rank`` among all tours, however large."""
-    dense = _trips_per_place(search, depth) > _DENSE_FOR_FULL_RANKS
-    cut_early = dense or search.workload.crowded_windows > 0
+    cut_early = search.crowded or search.workload.mean_trips > _DENSE_FOR_FULL_RANKS * depth
     kept = keep_best(_contenders(search, depth, cut_early), depth, search.keys)
     if not cut_early:
         return kept

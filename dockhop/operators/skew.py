@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
@@ -20,14 +20,30 @@ def measured_bytes(frame: DataFrame, rows: int | None = None) -> int:
     return (frame.count() if rows is None else rows) * 8 * (len(frame.columns) + 2)
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
-    """The keys with more rows than one task should take, and the ``salts`` that each needs."""
-    counts = frame.groupBy(*keys).agg(*named(salts=f"ceil(count(*) / {rows_per_task})"))
-    hot = materialize(counts.where("salts > 1"))
-    size = measured_bytes(hot)
+def fair_share(spark: SparkSession, rows: int, most: int) -> int:
+    """Rows per task: ``most``, or down to a tenth of that where cores would otherwise stay idle."""
+    return min(most, max(rows // spark.sparkContext.defaultParallelism, most // 10, 1))
+
+
+def large_groups(frame: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
+    """The keys with more than so many ``rows``, ready to be joined; ``None`` if there are none."""
+    counts = frame.groupBy(*keys).agg(*named(rows="count(*)"))
+    large = materialize(counts.where(f"rows > {more_than}"))
+    size = measured_bytes(large)
     if size == 0:
         return None
-    return F.broadcast(hot) if size <= knob(frame.sparkSession, BROADCAST_BYTES) else hot
+    return F.broadcast(large) if size <= knob(frame.sparkSession, BROADCAST_BYTES) else large
+
+
+def _hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """The keys with more rows than one task should take, and the ``salts`` that each needs."""
+    spark = frame.sparkSession
+    large = large_groups(frame, keys, fair_share(spark, 0, rows_per_task))
+    if large is None:
+        return None
+    (rows,) = large.selectExpr("sum(rows)").first()
+    salts = f"ceil(rows / {fair_share(spark, rows, rows_per_task)}) AS salts"
+    return large.selectExpr(*keys, salts)
 
 
 def _salted(frame: DataFrame, hot: DataFrame | None, keys: Sequence[str], salt: str) -> DataFrame:
@@ -55,7 +71,7 @@ def lookup_join(
     spark = facts.sparkSession
     if lookup_bytes <= knob(spark, BROADCAST_BYTES):
         return facts.join(F.broadcast(lookup), list(on), how)
-    hot = hot_keys(facts, on, rows_per_task or knob(spark, ROWS_PER_TASK))
+    hot = _hot_keys(facts, on, rows_per_task or knob(spark, ROWS_PER_TASK))
     spread = _salted(facts, hot, on, f"pmod(xxhash64({', '.join(salt_by)}), salts)")
     repeated = _salted(lookup, hot, on, "explode(sequence(0L, salts - 1))")
     return spread.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
@@ -72,7 +88,7 @@ def _add_offsets(numbered: DataFrame, parts: DataFrame, keys: Sequence[str], nam
 
 def number_rows(frame: DataFrame, keys: Sequence[str], row_id: str, name: str) -> DataFrame:
     """Number the rows of each key from 1 without gaps, in an arbitrary but repeatable order."""
-    hot = hot_keys(frame, keys, knob(frame.sparkSession, ROWS_PER_TASK))
+    hot = _hot_keys(frame, keys, knob(frame.sparkSession, ROWS_PER_TASK))
     if hot is None:
         place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {row_id})"
         return frame.withColumn(name, F.expr(f"bigint({place})"))

@@ -14,35 +14,37 @@ from dockhop.functions.expressions import named, number
 from dockhop.functions.geo import DEFICIT, DROPOFF, PICKUP, SURPLUS, miles_between
 from dockhop.functions.tours import WINDOW
 from dockhop.operators.grid import SLACK_MILES, Grid, flat_miles
-from dockhop.operators.skew import hot_keys, lookup_join
+from dockhop.operators.skew import fair_share, large_groups, lookup_join
 from dockhop.operators.stations import listed_pairs, partner_lists
-from dockhop.runtime import TRIPS_PER_TASK, knob
+from dockhop.runtime import ROWS_PER_TASK, TRIPS_PER_TASK, knob
 
-# The most that a pair takes in a partner list: seven words for itself, eleven for a row of its own.
-_BYTES_PER_PAIR = 8 * 18
+# The size of a partner list in Spark's row format: that of its row, and that of each entry.
+_BYTES_PER_LIST = 96
+_BYTES_PER_PAIR = 64
 
 
 class Workload(NamedTuple):
-    """The size of a search.
+    """The size of a search. ``windows`` and ``trips`` count only where trips meet pairs."""
 
-    ``windows`` and ``trips`` count only where trips meet pairs. A window is crowded if it has more
-    trips than one task should turn into tours.
-    """
-
-    pairs: int
+    list_bytes: int
     most_pairs: int
+    most_trips: int
     windows: int
-    crowded_windows: int
     trips: int
 
+    @property
+    def mean_trips(self) -> float:
+        """Trips per window."""
+        return self.trips / max(self.windows, 1)
+
 
 def window_workloads(trips: DataFrame, lists: DataFrame, keys: Sequence[str] = WINDOW) -> DataFrame:
-    """The number of ``trips`` and ``pairs`` in each window that has either."""
+    """The number of ``trips``, partner ``lists`` and ``pairs`` in each window that has any."""
     return (
-        trips.selectExpr(*keys, "1 AS trips", "0 AS pairs")
-        .union(lists.selectExpr(*keys, "0", "size(partners)"))
+        trips.selectExpr(*keys, "1 AS trips", "0 AS lists", "0 AS pairs")
+        .union(lists.selectExpr(*keys, "0", "1", "size(partners)"))
         .groupBy(*keys)
-        .agg(*named(trips="sum(trips)", pairs="sum(pairs)"))
+        .agg(*named(trips="sum(trips)", lists="sum(lists)", pairs="sum(pairs)"))
     )
 
 
@@ -73,16 +75,23 @@ class TourSearch:
         self.grid = grid
         self.max_detour = number(max_detour)
         self.keys = tuple(keys)
-        self._trips_per_task = knob(trips.sparkSession, TRIPS_PER_TASK)
-        self._cores = trips.sparkSession.sparkContext.defaultParallelism
         totals = window_workloads(trips, lists, keys).selectExpr(
-            "sum(pairs)",
+            f"sum(lists * {_BYTES_PER_LIST} + pairs * {_BYTES_PER_PAIR})",
             "max(pairs)",
+            "max(trips)",
             "count_if(pairs > 0 AND trips > 0)",
-            f"count_if(trips > {self._trips_per_task})",
             "sum(trips) FILTER (WHERE pairs > 0)",
         )
         self.workload = Workload(*(total or 0 for total in totals.first()))
+        spark = trips.sparkSession
+        self._cores = spark.sparkContext.defaultParallelism
+        self._trips_per_task = knob(spark, TRIPS_PER_TASK)
+        self._fair_share = fair_share(spark, self.workload.trips, self._trips_per_task)
+
+    @property
+    def crowded(self) -> bool:
+        """Whether some window has more trips than one task should turn into tours."""
+        return self.workload.most_trips > self._fair_share
 
     def by_window(self, rows: DataFrame) -> DataFrame:
         """Partition by window, which ranking, assignment and summing up can all reuse."""
@@ -90,24 +99,25 @@ class TourSearch:
         return rows.repartition(max(tasks, self._cores), *self.keys)
 
     def _evenly(self, trips: DataFrame) -> DataFrame:
-        if trips.rdd.getNumPartitions() >= self._cores:
+        """Give every core a share. An input this large is split well enough as it is read."""
+        if self.workload.trips > self._cores * knob(trips.sparkSession, ROWS_PER_TASK):
             return trips
         return trips.repartition(self._cores, "trip_id")
 
     def spread(self, trips: DataFrame) -> DataFrame:
         """Lay some of the trips out for a search: by window, unless any window is crowded."""
-        return self._evenly(trips) if self.workload.crowded_windows else self.by_window(trips)
+        return self._evenly(trips) if self.crowded else self.by_window(trips)
 
     def split(self) -> tuple[DataFrame | None, DataFrame | None]:
         """The trips to search window by window, and those whose windows must span many tasks.
 
-        Where most windows are crowded, the few others are not worth a scan of their own.
+        Where even the mean window is crowded, the others are not worth a scan of their own.
         """
-        if self.workload.crowded_windows == 0:
+        if not self.crowded:
             return self.by_window(self.trips), None
-        if 2 * self.workload.crowded_windows > self.workload.windows:
+        if self.workload.mean_trips > self._fair_share:
             return None, self._evenly(self.trips)
-        crowded, on = hot_keys(self.trips, self.keys, self._trips_per_task), list(self.keys)
+        crowded, on = large_groups(self.trips, self.keys, self._fair_share), list(self.keys)
         return (
             self.by_window(self.trips.join(crowded, on, "left_anti")),
             self.trips.join(crowded, on, "left_semi").repartition(self._cores, "trip_id"),
@@ -134,7 +144,7 @@ class TourSearch:
             self.grid.cover(trips, PICKUP, DROPOFF, f"orig_distance + {self.max_detour}"),
             self.grid.place(lists, SURPLUS),
             on=[*self.keys, "cell"],
-            lookup_bytes=self.workload.pairs * _BYTES_PER_PAIR,
+            lookup_bytes=self.workload.list_bytes,
             salt_by=["trip_id"],
             rows_per_task=self._trips_per_task,
         )

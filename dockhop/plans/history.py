@@ -112,7 +112,7 @@ def _merge_arrivals(planning: Planning, table: Table, since: datetime, until: da
         "settings": repr(planning.settings),
     }
     if not table.exists:
-        rows = checked_summary(known).withColumn("change", F.lit("inserted"))
+        rows = checked_summary(known).withColumn("change", F.lit("kept"))
         table.replace(rows.withColumn("revision", F.lit(revision)), **notes)
         return
     touched = known.restricted_to(_touched_windows(arrivals))
@@ -122,13 +122,14 @@ def _merge_arrivals(planning: Planning, table: Table, since: datetime, until: da
 
 
 def update_history(planning: Planning, folder: str, until: datetime | None = None) -> DataFrame:
-    """Bring ``history`` in the folder up to the rows received before ``until``, by default all.
+    """Bring the CSV ``history`` in the folder up to the rows received before ``until``, or all.
 
     Only windows that a new reading or trip falls in are planned again, from all their rows; one
     that is left without tours is deleted. ``change`` says what the latest update did to a row:
-    ``kept``, ``replaced`` or ``inserted``. Without new arrivals nothing is planned or written.
+    ``kept``, ``replaced`` or ``inserted``; the rows of the very first run count as kept. Without
+    new arrivals nothing is planned or written.
     """
-    table = Table(planning.spark, f"{folder}/history", day_of="window_start")
+    table = Table(planning.spark, f"{folder}/history", CSV)
     require_same_settings(table, planning.settings)
     since = datetime.fromisoformat(table.notes.get("read_until", datetime.min.isoformat()))
     until = until or _after_last_arrival(planning)

@@ -11,7 +11,7 @@ from dockhop.operators import assignment, stations, trips
 from dockhop.operators.grid import Grid
 from dockhop.operators.passes import assign_in_passes
 from dockhop.operators.shortlist import shortlist
-from dockhop.operators.skew import hot_keys, lookup_join, measured_bytes
+from dockhop.operators.skew import large_groups, lookup_join, measured_bytes
 from dockhop.operators.tours import TourSearch
 from dockhop.operators.windows import assign_windows
 from dockhop.runtime import ROWS_PER_TASK, knob, materialize
@@ -164,7 +164,7 @@ class Planning:
         tours, room = self.tours(*carry), knob(self.spark, ROWS_PER_TASK)
         if self.settings.depth * self.search.workload.most_pairs > room:
             tours = materialize(tours)
-            if hot_keys(tours, WINDOW, room) is not None:
+            if large_groups(tours, WINDOW, room) is not None:
                 return assign_in_passes(tours, self.settings.terms, rule)
         return assignment.assign_greedy(tours, self.settings.terms, rule)
 

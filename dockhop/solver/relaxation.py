@@ -101,7 +101,9 @@ class Relaxation:
 
     def _direction(self, option):
         needs = np.bincount(self.resource[:, option], self.use[:, option], len(self.limits))
-        return self.inverse @ needs[self.watched]
+        needs = needs[self.watched]
+        drawn = needs.nonzero()[0]
+        return self.inverse.take(drawn, axis=1) @ needs[drawn]
 
     def _watch_overdrawn(self):
         resource, use = self.resource[:, self.basis], self.use[:, self.basis]

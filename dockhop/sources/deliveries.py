@@ -10,45 +10,45 @@ from dockhop.sources.tables import TRIP_FIELDS
 _SPELLING = {
     "timestamp_ntz": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
     "int": "[0-9]{1,9}",
-    "double": "-?[0-9]+([.][0-9]+)?",
+    "double": "-?[0-9]++(?:[.][0-9]++)?",
 }
+_PADDING = r"[ \r]*+"
 
 
-def _strict_cast(text: str, kind: str) -> str:
-    return rf"try_cast(if({text} RLIKE r'\A{_SPELLING[kind]}\z', {text}, NULL) AS {kind})"
-
-
-def _trimmed(text: str) -> str:
-    return f"nullif(btrim({text}, ' ' || chr(13)), '')"
+def judge_trip_lines(lines: DataFrame) -> DataFrame:
+    """Add a ``verdict``: ``blank``, ``header``, ``field_count``, ``bad_value`` or else ``ok``.
 
+    Spaces and carriage returns around a field are ignored and a field may be empty. Quotes have no
+    meaning, and values are checked for their form only, not their range.
+    """
 
-def parse_trip_lines(lines: DataFrame) -> DataFrame:
-    """Add a ``verdict`` to each line and, if it is ``ok``, the nine typed columns of a trip.
+    def matches(text: str, pattern: str) -> str:
+        return rf"{text} RLIKE r'\A{_PADDING}{pattern}\z'"
 
-    The other verdicts are, in order, ``blank``, ``header``, ``field_count`` and ``bad_value``.
-    Spaces and carriage returns around a field are ignored and an empty field is null. Quotes have
-    no meaning, and values are checked for their form only, not their range.
-    """
-    texts = {f"{name}_text": _trimmed(f"get(fields, {n})") for n, name in enumerate(TRIP_FIELDS)}
-    values = {name: _strict_cast(f"{name}_text", kind) for name, kind in TRIP_FIELDS.items()}
-    spoilt = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in TRIP_FIELDS)
-    verdict = rf"""
-        CASE WHEN {_trimmed("line_text")} IS NULL THEN 'blank'
-             WHEN pickup_datetime_text RLIKE r'(?i)\Apickup_datetime\z' THEN 'header'
-             WHEN size(fields) != {len(TRIP_FIELDS)} THEN 'field_count'
-             WHEN {spoilt} THEN 'bad_value'
-             ELSE 'ok' END"""
-    return (
-        lines.withColumn("fields", F.split("line_text", ","))
-        .withColumns(columns(**texts))
-        .withColumns(columns(**values))
-        .withColumn("verdict", F.expr(verdict))
-        .selectExpr(
-            *lines.columns,
-            "verdict",
-            *(f"if(verdict = 'ok', {name}, NULL) AS {name}" for name in TRIP_FIELDS),
-        )
+    well_formed = f",{_PADDING}".join(
+        f"(?:{_SPELLING[kind]})?{_PADDING}" for kind in TRIP_FIELDS.values()
+    )
+    times = (f"substring_index(substring_index(line_text, ',', {n}), ',', -1)" for n in (1, 2))
+    times_exist = " AND ".join(
+        f"(try_cast({time} AS timestamp_ntz) IS NOT NULL OR {matches(time, '')})" for time in times
+    )
+    verdict = f"""
+        CASE WHEN {matches("line_text", well_formed)} THEN if({times_exist}, 'ok', 'bad_value')
+             WHEN line_text IS NULL OR {matches("line_text", "")} THEN 'blank'
+             WHEN {matches("line_text", "(?is)pickup_datetime" + _PADDING + "(,.*)?")} THEN 'header'
+             WHEN size(split(line_text, ',')) != {len(TRIP_FIELDS)} THEN 'field_count'
+             ELSE 'bad_value' END"""
+    return lines.withColumn("verdict", F.expr(verdict))
+
+
+def parse_trip_lines(good_lines: DataFrame) -> DataFrame:
+    """Swap the text of lines that were judged ``ok`` for the nine typed columns of a trip."""
+    typed = (
+        f"try_cast(get(fields, {place}) AS {kind}) AS {name}"
+        for place, (name, kind) in enumerate(TRIP_FIELDS.items())
     )
+    cut = good_lines.withColumn("fields", F.split("line_text", ","))
+    return cut.selectExpr("line_id", "file_name", *typed)
 
 
 def _if_type(value: str, kind: str) -> str:
@@ -68,6 +68,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         " AND variant_get(wrapped, '$.body[1]') IS NULL"
     )
     time = "try_variant_get(wrapped, '$.body[0].record_timestamp', 'string')"
+    well_written = rf"{time} RLIKE r'\A{_SPELLING['timestamp_ntz']}\z'"
     reason = f"""
         CASE WHEN NOT ({whole}) THEN 'not_json'
              WHEN observed_at IS NULL THEN 'bad_time'
@@ -77,7 +78,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         messages.withColumn("wrapped", F.expr(f"explode(array({wrapped}))"))
         .withColumns(
             columns(
-                observed_at=_strict_cast(time, "timestamp_ntz"),
+                observed_at=f"try_cast(if({well_written}, {time}, NULL) AS timestamp_ntz)",
                 entries="try_variant_get(wrapped, '$.body[0].stations', 'array<variant>')",
             )
         )

@@ -30,7 +30,7 @@ class Format:
     read_options: dict[str, str] = field(default_factory=dict)
 
 
-_CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 PARQUET = Format("parquet")
 JSON_LINES = Format("json", read_options={"mode": "FAILFAST"})
 CSV = Format(
@@ -142,7 +142,8 @@ class Table:
         days = self.days_of(scope) if self.day_of else None
         saved = self.read(days)
         untouched = saved.join(scope, scope.columns, "left_anti")
-        self.replace(rows.select(*saved.columns).unionByName(untouched), days, **notes)
+        merged = rows.select(*saved.columns).unionByName(untouched)
+        self.replace(merged.hint("rebalance"), days, **notes)
 
     def _names_in(self, folder: str) -> list[str]:
         location = self._hadoop_path(f"{self.path}/{folder}")

@@ -13,6 +13,7 @@ from dockhop.functions.tours import WINDOW
 from dockhop.operators.stations import station_occupancy, station_targets, with_targets
 from dockhop.plans.history import checked_summary
 from dockhop.plans.planning import Planning
+from dockhop.runtime import materialize
 from dockhop.sources.store import Table
 from dockhop.streaming.sink import save_changes
 
@@ -20,13 +21,13 @@ _STATION_WINDOW = (*WINDOW, "station_id")
 _TARGET = "window_start timestamp_ntz, station_id bigint, surplus bigint, deficit bigint"
 
 
-def _by_window(spark: SparkSession, path: str, schema: str) -> Table:
+def _by_day(spark: SparkSession, path: str, schema: str) -> Table:
     return Table(spark, path, schema=schema, day_of="window_start")
 
 
 def saved_targets(spark: SparkSession, folder: str) -> Table:
     """The imbalanced stations of every window."""
-    return _by_window(spark, f"{folder}/targets", _TARGET)
+    return _by_day(spark, f"{folder}/targets", _TARGET)
 
 
 def saved_history(spark: SparkSession, folder: str) -> Table:
@@ -35,14 +36,14 @@ def saved_history(spark: SparkSession, folder: str) -> Table:
         deficit_stations bigint, tours bigint, selected_tours bigint, delivered_bikes bigint,
         mean_detour double, benchmark_per_mile double, operator_per_mile double,
         distance_ratio double"""
-    return _by_window(spark, f"{folder}/live_history", schema)
+    return Table(spark, f"{folder}/live_history", schema=schema)
 
 
 def saved_balance(spark: SparkSession, folder: str) -> Table:
     """Each window's taxis against its bikes to move."""
     schema = """window_start timestamp_ntz, trips bigint, total_surplus bigint,
         total_deficit bigint, movable_bikes bigint"""
-    return _by_window(spark, f"{folder}/supply_and_need", schema)
+    return Table(spark, f"{folder}/supply_and_need", schema=schema)
 
 
 def _merge_targets(planning: Planning, changed: DataFrame, table: Table) -> None:
@@ -71,7 +72,7 @@ def start_planning(
     Trips are read from their table afresh for every batch, but only for the windows concerned.
     """
     history = saved_history(planning.spark, folder)
-    targets = _by_window(planning.spark, f"{history.path}_targets", _TARGET)
+    targets = _by_day(planning.spark, f"{history.path}_targets", _TARGET)
 
     def save(changed: DataFrame) -> None:
         _merge_targets(planning, changed, targets)
@@ -95,7 +96,7 @@ def start_balance(
     """
     balance = saved_balance(planning.spark, folder)
     schema = f"{_TARGET}, of_trips boolean, trips bigint"
-    parts = _by_window(planning.spark, f"{balance.path}_parts", schema)
+    parts = _by_day(planning.spark, f"{balance.path}_parts", schema)
     capacity = planning.settings.terms.capacity
 
     def save(changed: DataFrame) -> None:
@@ -105,14 +106,14 @@ def start_balance(
         supply = changed.where("station_id IS NULL")
         rows = need.union(supply.selectExpr(*WINDOW, "0L", "0L", "0L", "true", "readings"))
         parts.merge(rows, scope=rows.select(*_STATION_WINDOW, "of_trips"))
-        days = parts.days_of(changed)
         totals = named(
             trips="sum(trips)",
             total_surplus="sum(surplus)",
             total_deficit="sum(deficit)",
             movable_bikes=f"least(sum(surplus), sum(deficit), {capacity} * sum(trips))",
         )
-        balance.replace(parts.read(days).groupBy(*WINDOW).agg(*totals), days)
+        windows = materialize(parts.read(parts.days_of(changed)).groupBy(*WINDOW).agg(*totals))
+        balance.merge(windows, scope=windows.select(*WINDOW))
 
     events = planning.usable_readings(status).unionByName(
         planning.eligible(trips).select(*WINDOW), allowMissingColumns=True

@@ -103,21 +103,21 @@ def station_reach(tours: DataFrame) -> DataFrame:
     )
 
 
-def candidate_volume(search: TourSearch, trips_per_day: int = 10_000) -> DataFrame:
+def candidate_volume(
+    search: TourSearch, trips_per_day: int = 10_000, trips_per_window: int = 300
+) -> DataFrame:
     """Per day, the exact number of trip and pair ``combinations`` and an estimate of its tours.
 
     Only about ``trips_per_day`` trips are searched, chosen by a hash of their id and more often in
-    windows with more pairs. Each tour found counts for the inverse of its trip's chance.
+    windows with more pairs. Every window gets ``trips_per_window`` at least, so that a crowded one
+    cannot starve the rest. Each tour found counts for the inverse of its trip's chance.
     """
     day_total = "sum(trips * pairs) OVER (PARTITION BY date(window_start))"
+    chance = f"greatest({trips_per_day} * pairs / {day_total}, {trips_per_window} / trips)"
     windows = materialize(
         window_workloads(search.trips, search.lists)
         .where("trips > 0 AND pairs > 0")
-        .selectExpr(
-            *WINDOW,
-            "trips * pairs AS combinations",
-            f"least({trips_per_day} * pairs / {day_total}, 1D) AS chance",
-        )
+        .selectExpr(*WINDOW, "trips * pairs AS combinations", f"least({chance}, 1D) AS chance")
     )
     size = measured_bytes(windows, search.workload.windows)
     sample = lookup_join(search.trips, windows, WINDOW, size, ["trip_id"])

@@ -1,7 +1,8 @@
-"""What-if studies. Each reads its inputs and searches for tours once, for all its variants."""
+"""What-if studies. Their variants share targets, pairs and, where they can, the tours."""
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from dockhop.functions.expressions import is_finite, named, number
 from dockhop.functions.tours import ROLES, WINDOW, gain
 from dockhop.operators.assignment import DECISION_INPUTS, assign_greedy, in_tour_order
-from dockhop.operators.grid import Grid
 from dockhop.operators.reports import plan_totals
 from dockhop.operators.shortlist import shortlist
 from dockhop.operators.tours import TourSearch
 from dockhop.plans.planning import Planning
+from dockhop.runtime import BROADCAST_BYTES, knob
 from dockhop.settings import LoadRule, Terms
 from dockhop.solver.greedy import Tours, walk
 
@@ -158,20 +159,30 @@ def participation_sweep(
     """The outcome of the quick plan when only some percent of the trips take part.
 
     The last two digits of its id decide whether a trip does, so each share contains the smaller
-    ones. Every share gets its own shortlist.
+    ones. Every share gets its own shortlist. As many shares are searched together as the broadcast
+    budget has room for copies of the partner lists.
     """
     settings, keys = planning.settings, (*WINDOW, "share_pct")
-    each_share = _each_of(shares, "share_pct")
-    trips = planning.trips.selectExpr("*", each_share).where("pmod(trip_id, 100) < share_pct")
-    limit = settings.max_detour_miles
-    lists = planning.partner_lists.selectExpr("*", each_share)
-    search = TourSearch(trips, lists, Grid(settings.area, limit), limit, keys)
-    tours = shortlist(search, settings.depth).select(*keys, *DECISION_INPUTS)
-    plan = assign_greedy(tours, settings.terms, LoadRule.VARIABLE, keys)
+    everyone, shares = planning.search, sorted(set(shares))
+
+    def taking_part(some: Sequence[int]) -> DataFrame:
+        by_share = planning.trips.selectExpr("*", _each_of(some, "share_pct"))
+        return by_share.where("pmod(trip_id, 100) < share_pct")
+
+    def outcome(some: Sequence[int]) -> DataFrame:
+        lists = everyone.lists.selectExpr("*", _each_of(some, "share_pct"))
+        search = TourSearch(taking_part(some), lists, everyone.grid, everyone.max_detour, keys)
+        tours = shortlist(search, settings.depth).select(*keys, *DECISION_INPUTS)
+        plan = assign_greedy(tours, settings.terms, LoadRule.VARIABLE, keys)
+        return _outcome(plan, "share_pct", settings.terms)
+
+    together = max(1, knob(planning.spark, BROADCAST_BYTES) // (everyone.workload.list_bytes + 1))
+    outcomes = [outcome(shares[n : n + together]) for n in range(0, len(shares), together)]
+    trips = taking_part(shares)
     return (
-        planning.spark.sql(f"SELECT {each_share}")
+        planning.spark.sql(f"SELECT {_each_of(shares, 'share_pct')}")
         .join(trips.groupBy("share_pct").agg(*named(trips="count(*)")), "share_pct", "left")
-        .join(_outcome(plan, "share_pct", settings.terms), "share_pct", "left")
+        .join(reduce(DataFrame.union, outcomes), "share_pct", "left")
         .select("share_pct", "trips", "selected_tours", "delivered_bikes", "gain")
         .fillna(0)
     )

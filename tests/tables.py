@@ -73,7 +73,7 @@ def worked_example(time: datetime = at(0, 30), first_id: int = 1) -> dict[str, l
 
 
 ODD_NAMES = [None, "", " padded ", 'a "quoted", name', "back\\slash\\", "two\nlines", "cr\r\nlf\r"]
-ODD_NAMES += ["#hash", "Café 广场 🚲", "null", '""', "\\N"]
+ODD_NAMES += ["#hash", "Café 广场 🚲", "null", '""', "\\N", '\ufeff\0"\0\t', "\r", "\u2028\x85"]
 
 _BLOCKS = [
     datetime(2014, 4, 30, 23),

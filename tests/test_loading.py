@@ -11,7 +11,7 @@ from dockhop import Settings
 from dockhop.plans import loading
 from dockhop.plans.planning import Planning
 from dockhop.sources.database import Database
-from dockhop.sources.deliveries import message_readings, parse_messages, parse_trip_lines
+from dockhop.sources.deliveries import judge_trip_lines, message_readings, parse_messages
 from dockhop.sources.tables import ParquetFolder, read_stations, read_status, read_trips
 from tests.compare import assert_same_rows, rows, stated
 from tests.tables import LINE_VERDICTS, PAYLOAD_REASONS
@@ -47,7 +47,7 @@ def test_unknown_layouts_and_missing_columns_fail_clearly(spark, odd, tmp_path):
 
 
 def test_every_line_gets_its_verdict(odd):
-    verdicts = rows(parse_trip_lines(odd.table("trip_lines")), "line_id", "line_text", "verdict")
+    verdicts = rows(judge_trip_lines(odd.table("trip_lines")), "line_id", "line_text", "verdict")
     assert [row[1:] for row in verdicts] == LINE_VERDICTS
 
 
@@ -112,6 +112,17 @@ def test_a_database_table_comes_back_whole(spark, small_dir, database, name, con
     assert_same_rows(found, ParquetFolder(spark, small_dir).table(name))
 
 
+def test_times_do_not_shift_with_the_zone_of_the_jvm(spark, small_dir, database):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    try:
+        pulled = loading.pull_trips(database, Settings()).toArrow()
+    finally:
+        zones.setDefault(usual)
+    assert_same_rows(pulled, loading.pull_trips(ParquetFolder(spark, small_dir), Settings()))
+
+
 def test_the_database_filters_and_the_password_stays_hidden(spark, small_dir, database, capsys):
     pulled = loading.pull_trips(database, Settings())
     assert_same_rows(pulled, loading.pull_trips(ParquetFolder(spark, small_dir), Settings()))

@@ -50,7 +50,7 @@ def crowded_dir(tmp_path_factory) -> str:
         pytest.param({}, 3, id="cut-offs from a pilot"),
         pytest.param({}, 100, id="all tours ranked"),
         pytest.param(TINY_TASKS, 3, id="cut-offs and split windows"),
-        pytest.param({TRIPS_PER_TASK: 100}, 400, id="one window split"),
+        pytest.param({TRIPS_PER_TASK: 10_000}, 400, id="one window split"),
         pytest.param(TINY_TASKS | NO_BROADCAST, 3, id="salted joins"),
     ],
 )

@@ -1,6 +1,7 @@
 """Saved tables: atomic changes, untouched days, and faithful files."""
 
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -68,7 +69,8 @@ def test_a_table_that_was_never_saved(spark, tmp_path):
 
 def test_values_survive_csv_and_a_rerun_replaces_them(spark, tmp_path):
     numbers = [None, float("nan"), float("-inf"), 1 / 3, 5e-324, 1e22]
-    given = [(n, name, numbers[n % 6], at(seconds=n * 1e-6)) for n, name in enumerate(ODD_NAMES)]
+    names = ODD_NAMES + ["".join(letters) for letters in product('a "\\,\n\r\0#', repeat=3)]
+    given = [(n, name, numbers[n % 6], at(seconds=n * 1e-6)) for n, name in enumerate(names)]
     report = spark.createDataFrame(given, "n int, name string, x double, time timestamp_ntz")
     exports.write_report(report.limit(3), str(tmp_path))
     assert_same_rows(exports.write_report(report, str(tmp_path)), report)
