@@ -15,6 +15,7 @@ from dockhop.runtime import session_builder
 from dockhop.settings import SHOWCASE_WINDOW, Area, Schedule, Settings, Terms
 from dockhop.sources import tables
 from dockhop.sources.database import Database
+from dockhop.sources.loaded import Loaded
 from dockhop.sources.store import Table
 from dockhop.streaming import status, targets, tours
 
@@ -63,6 +64,7 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     add("--depth", type=int, default=_DEFAULTS.depth, help="tours shortlisted per station")
     add("--passengers", type=int, help="use only trips with exactly this many riders")
     add("--exact-status", action="store_true", help="use only readings that are exactly Active")
+    add("--loaded", metavar="FOLDER", help="plan from the tables that `load` saved there")
     add("--max-gap", type=float, help="share of the best gain that a plan may give up")
 
 
@@ -148,7 +150,10 @@ def _planning(spark: SparkSession, args: argparse.Namespace) -> Planning:
         exact_status=args.exact_status,
         max_gap=args.max_gap,
     )
-    return Planning(_source(spark, args), settings, args.layout)
+    source = _source(spark, args)
+    if args.loaded:
+        source = Loaded(source, args.loaded, settings.schedule)
+    return Planning(source, settings, args.layout)
 
 
 def _window(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

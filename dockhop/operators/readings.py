@@ -121,17 +121,15 @@ def station_net_flows(current: DataFrame) -> DataFrame:
     )
 
 
-def _with_kind(current: DataFrame) -> DataFrame:
+def _stocked_out(current: DataFrame) -> DataFrame:
+    """The readings of an empty or full station, numbered by their run within the hour."""
     kind = """
         CASE WHEN bikes = 0 AND docks > 0 THEN 'empty'
              WHEN docks = 0 AND bikes > 0 THEN 'full' END"""
-    usable = filter_active(current).where(HAS_VALID_COUNTS)
-    return _by_hour(usable).selectExpr("station_id", "hour_no", "observed_at", f"{kind} AS kind")
-
-
-def _episodes(readings: DataFrame) -> DataFrame:
-    runs = (
-        readings.withColumns(
+    return (
+        _by_hour(filter_active(current).where(HAS_VALID_COUNTS))
+        .selectExpr(*STATION_HOUR, "observed_at", f"{kind} AS kind")
+        .withColumns(
             columns(
                 opens=f"lag(observed_at) {_WITHIN_HOUR} IS NULL",
                 closes=f"lead(observed_at) {_WITHIN_HOUR} IS NULL",
@@ -140,7 +138,12 @@ def _episodes(readings: DataFrame) -> DataFrame:
         )
         .where("kind IS NOT NULL")
         .withColumn("run_no", F.expr(f"count_if(starts_run) {_WITHIN_HOUR}"))
-        .groupBy("hour_no", "station_id", "run_no", "kind")
+    )
+
+
+def _episodes(stocked_out: DataFrame) -> DataFrame:
+    runs = (
+        stocked_out.groupBy("hour_no", "station_id", "run_no", "kind")
         .agg(
             *named(
                 started_at="min(observed_at)",
@@ -150,6 +153,7 @@ def _episodes(readings: DataFrame) -> DataFrame:
                 closes="any(closes)",
             )
         )
+        .drop("run_no")
     )
     # Only the first and last run of an hour can go on in another. They share one lane per station,
     # while the runs between them, however many, stay in the lane of their own hour.
@@ -180,14 +184,14 @@ def stockout_episodes(current: DataFrame) -> DataFrame:
     Inactive readings and bad counts are skipped. Any other reading, or a pause of more than an
     hour, ends the episode.
     """
-    return _episodes(_with_kind(current))
+    return _episodes(_stocked_out(current))
 
 
 def stockout_alerts(current: DataFrame) -> DataFrame:
     """The episodes that lasted half an hour, with the first reading to show it as ``alert_at``."""
-    readings = _with_kind(current)
+    stocked_out = materialize(_stocked_out(current))
     due = materialize(
-        _episodes(readings)
+        _episodes(stocked_out)
         .withColumn("due_at", F.expr(f"started_at + {interval(ALERT_AFTER)}"))
         .where("last_seen_at >= due_at")
         .selectExpr(
@@ -198,7 +202,6 @@ def stockout_alerts(current: DataFrame) -> DataFrame:
             f"explode(array({hour_no('due_at')}, {hour_no('due_at')} + 1)) AS hour_no",
         )
     )
-    stocked_out = readings.where("kind IS NOT NULL")
     return (
         lookup_join(stocked_out, due, STATION_HOUR, measured_bytes(due), ["observed_at"])
         .where("observed_at >= due_at AND observed_at <= last_seen_at")

@@ -49,6 +49,7 @@ CSV = Format(
         "nullValue": uuid.uuid4().hex,
     },
 )
+_FORMATS = {known.name: known for known in (PARQUET, JSON_LINES, CSV)}
 
 
 class Table:
@@ -108,8 +109,8 @@ class Table:
             nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         return (
-            self.spark.read.format(self.file_format.name)
-            .options(basePath=self.path, **self.file_format.read_options)
+            self.spark.read.format(head["format"])
+            .options(basePath=self.path, **_FORMATS[head["format"]].read_options)
             .schema(schema)
             .load([f"{self.path}/{folder}" for folder in folders])
             .selectExpr(*schema.names)
@@ -188,10 +189,13 @@ class Table:
     def _commit(self, head: dict, kept: list[str], rows: DataFrame, notes: dict) -> None:
         number = head["number"] + 1
         version = f"version={number:08d}-{uuid.uuid4().hex[:8]}"
+        if kept and head["format"] != self.file_format.name:
+            raise ValueError(f"{self.path} holds {head['format']}, not {self.file_format.name}")
         if self.schema:
             rows = rows.selectExpr(*self.schema.names)
         commit = {
             "number": number,
+            "format": self.file_format.name,
             "schema": rows.schema.jsonValue(),
             "folders": kept + self._write(rows, version),
             "notes": {**head["notes"], **notes},

@@ -6,6 +6,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockhop.operators.skew import rank_rows
+
 _STATUS_COLUMNS = {
     "station_id": "bigint",
     "record_timestamp": "timestamp_ntz",
@@ -25,17 +27,6 @@ TRIP_FIELDS = {
     "dropoff_longitude": "double",
     "dropoff_latitude": "double",
 }
-TRIP_NAMES = {
-    "pickup_datetime": "pickup_at",
-    "dropoff_datetime": "dropoff_at",
-    "passenger_count": "passengers",
-    "trip_distance": "metered_miles",
-    "fare_amount": "fare",
-    "pickup_latitude": "pickup_lat",
-    "pickup_longitude": "pickup_lon",
-    "dropoff_latitude": "dropoff_lat",
-    "dropoff_longitude": "dropoff_lon",
-}
 _TERMS_COLUMNS = {"price": "double", "capacity": "int", "vot": "double"}
 
 SCHEMAS = {
@@ -72,6 +63,31 @@ SCHEMAS = {
     },
 }
 
+# What the library calls the columns of readings and trips, where the tables call them otherwise.
+COMMON_NAMES = {
+    "record_timestamp": "observed_at",
+    "available_bike_count": "bikes",
+    "available_dock_count": "docks",
+    "status": "state",
+    "pickup_datetime": "pickup_at",
+    "dropoff_datetime": "dropoff_at",
+    "passenger_count": "passengers",
+    "trip_distance": "metered_miles",
+    "fare_amount": "fare",
+    "pickup_latitude": "pickup_lat",
+    "pickup_longitude": "pickup_lon",
+    "dropoff_latitude": "dropoff_lat",
+    "dropoff_longitude": "dropoff_lon",
+}
+
+# When the rows of the large tables happened. These tables may lack their bookkeeping columns.
+EVENT_TIMES = {
+    "station_status": "record_timestamp",
+    "live_status": "record_timestamp",
+    "taxi_trips": "pickup_datetime",
+}
+_BOOKKEEPING = ("trip_id", "received_at")
+
 # The station list and the readings that belong together.
 LAYOUTS = {"archive": ("stations", "station_status"), "live": ("live_stations", "live_status")}
 
@@ -85,16 +101,33 @@ class Source(Protocol):
         """The table with the columns and types that ``SCHEMAS`` declares for it."""
 
 
-def require_columns(name: str, found: list[str]) -> None:
-    """Fail if a declared column is absent; Spark would silently read it as all null."""
+def stored_columns(name: str, found: list[str]) -> dict[str, str]:
+    """The declared columns that a table has. Fails on a missing one, which would read as null."""
     present = {column.lower() for column in found}
-    missing = [column for column in SCHEMAS[name] if column not in present]
+    optional = _BOOKKEEPING if name in EVENT_TIMES else ()
+    missing = [column for column in SCHEMAS[name] if column not in (*present, *optional)]
     if missing:
         raise ValueError(f"table {name} lacks the column(s) {', '.join(missing)}")
+    return {column: kind for column, kind in SCHEMAS[name].items() if column in present}
 
 
-def _ddl(name: str) -> str:
-    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
+def with_bookkeeping(name: str, rows: DataFrame) -> DataFrame:
+    """Supply the arrival times and trip ids that a bare table lacks.
+
+    Rows count as received when they happened. Trips are numbered in the order of their columns, so
+    equal rows stay separate trips; that sorts the whole table, which a load job does only once.
+    """
+    if rows.columns == list(SCHEMAS[name]):
+        return rows
+    if "received_at" not in rows.columns:
+        rows = rows.withColumn("received_at", F.col(EVENT_TIMES[name]))
+    if name == "taxi_trips" and "trip_id" not in rows.columns:
+        rows = rank_rows(rows, (), rows.columns, "trip_id")
+    return rows.select(*SCHEMAS[name])
+
+
+def _ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in columns.items())
 
 
 @dataclass(frozen=True)
@@ -106,8 +139,8 @@ class ParquetFolder:
 
     def table(self, name: str) -> DataFrame:
         location = f"{self.path}/{name}.parquet"
-        require_columns(name, self.spark.read.parquet(location).columns)
-        return self.spark.read.schema(_ddl(name)).parquet(location)
+        declared = stored_columns(name, self.spark.read.parquet(location).columns)
+        return with_bookkeeping(name, self.spark.read.schema(_ddl(declared)).parquet(location))
 
 
 @dataclass(frozen=True)
@@ -122,7 +155,7 @@ class ParquetStream:
         # A stream cannot be pointed at a plain file, but a pattern matches a file and a folder.
         pattern = f"{self.path}/{{{name}.parquet}}"
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.schema(_ddl(name)).parquet(pattern)
+        return reader.schema(_ddl(SCHEMAS[name])).parquet(pattern)
 
 
 def _tables_of(layout: str) -> tuple[str, str]:
@@ -139,20 +172,21 @@ def read_stations(source: Source, layout: str = "archive") -> DataFrame:
     return source.table(name).selectExpr(*renamed).distinct()
 
 
+def _in_common_form(source: Source, name: str, key: str) -> DataFrame:
+    """Counts are widened, so that no sum of two can overflow."""
+    renamed = (
+        f"{f'bigint({column})' if SCHEMAS[name][column] == 'int' else column} AS {alias}"
+        for column, alias in COMMON_NAMES.items()
+        if column in SCHEMAS[name]
+    )
+    return source.table(name).selectExpr(key, *renamed, "received_at")
+
+
 def read_status(source: Source, layout: str = "archive") -> DataFrame:
     """Every reading: ``station_id, observed_at, bikes, docks, state, received_at``."""
-    return source.table(_tables_of(layout)[1]).selectExpr(
-        "station_id",
-        "record_timestamp AS observed_at",
-        "bigint(available_bike_count) AS bikes",
-        "bigint(available_dock_count) AS docks",
-        "status AS state",
-        "received_at",
-    )
+    return _in_common_form(source, _tables_of(layout)[1], "station_id")
 
 
 def read_trips(source: Source) -> DataFrame:
     """Every taxi trip, with its times, riders, metered miles, fare and two ends."""
-    renamed = (f"{column} AS {alias}" for column, alias in TRIP_NAMES.items())
-    trips = source.table("taxi_trips").selectExpr("trip_id", *renamed, "received_at")
-    return trips.withColumn("passengers", F.expr("bigint(passengers)"))
+    return _in_common_form(source, "taxi_trips", "trip_id")

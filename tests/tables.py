@@ -29,13 +29,14 @@ def at(hours: float = 0, minutes: float = 0, seconds: float = 0) -> datetime:
 
 
 def add_file(folder, name: str, rows: list[tuple]) -> None:
-    """Add the rows to a table as one more file."""
+    """Add the rows as one more file, which a running stream never sees half-written."""
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in SCHEMAS[name].items()])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, schema)
     location = Path(folder) / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, location / f"part-{len(list(location.iterdir()))}.parquet")
+    pq.write_table(table, location / "_draft")
+    (location / "_draft").rename(location / f"part-{len(list(location.iterdir()))}.parquet")
 
 
 def write(folder, **tables: list[tuple]) -> str:

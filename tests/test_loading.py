@@ -2,16 +2,18 @@
 
 import uuid
 from dataclasses import replace
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dockhop import Settings
+from dockhop import Schedule, Settings
 from dockhop.plans import loading
 from dockhop.plans.planning import Planning
 from dockhop.sources.database import Database
 from dockhop.sources.deliveries import judge_trip_lines, message_readings, parse_messages
+from dockhop.sources.loaded import Loaded
 from dockhop.sources.tables import ParquetFolder, read_stations, read_status, read_trips
 from tests.compare import assert_same_rows, rows, stated
 from tests.tables import LINE_VERDICTS, PAYLOAD_REASONS
@@ -46,6 +48,24 @@ def test_unknown_layouts_and_missing_columns_fail_clearly(spark, odd, tmp_path):
         read_stations(ParquetFolder(spark, str(tmp_path)))
 
 
+def test_bare_tables_get_trip_ids_and_arrival_times(spark, odd, tmp_path):
+    bare = odd.table("taxi_trips").drop("trip_id", "received_at")
+    bare.write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    trips = ParquetFolder(spark, str(tmp_path)).table("taxi_trips")
+    assert_same_rows(trips.select(*bare.columns), bare)
+    assert rows(trips, "trip_id") == [(n + 1,) for n in range(bare.count())]
+    assert trips.where("NOT received_at <=> pickup_datetime").isEmpty()
+
+
+def test_planning_from_loaded_tables_reads_only_its_days(spark, odd, tmp_path):
+    loading.load_trips(read_trips(odd), str(tmp_path))
+    settings = Settings(Schedule(datetime(2014, 5, 31, 22, 1), datetime(2014, 6, 1)))
+    trips = Planning(Loaded(odd, str(tmp_path), settings.schedule), settings).trips
+    assert_same_rows(trips, Planning(odd, settings).trips)
+    days = {file.split("pickup_date=")[1][:10] for file in trips.inputFiles()}
+    assert days == {"2014-05-31", "2014-06-01"}
+
+
 def test_every_line_gets_its_verdict(odd):
     verdicts = rows(judge_trip_lines(odd.table("trip_lines")), "line_id", "line_text", "verdict")
     assert [row[1:] for row in verdicts] == LINE_VERDICTS

@@ -73,7 +73,10 @@ def test_values_survive_csv_and_a_rerun_replaces_them(spark, tmp_path):
     given = [(n, name, numbers[n % 6], at(seconds=n * 1e-6)) for n, name in enumerate(names)]
     report = spark.createDataFrame(given, "n int, name string, x double, time timestamp_ntz")
     exports.write_report(report.limit(3), str(tmp_path))
-    assert_same_rows(exports.write_report(report, str(tmp_path)), report)
+    exports.write_report(report, str(tmp_path))
+    assert_same_rows(Table(spark, str(tmp_path)).read(), report)
+    with pytest.raises(ValueError, match="holds csv"):
+        Table(spark, str(tmp_path)).append(report)
 
 
 def test_map_export_is_one_geojson_line_per_tour(spark, worked_dir, tmp_path):

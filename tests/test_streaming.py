@@ -1,14 +1,15 @@
 """Streams give the batch results whatever the arrival order, batch sizes and restarts."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from dockhop.queries import jobs
 from dockhop.queries.inputs import hourly
 from dockhop.sources.tables import ParquetStream, read_status, read_trips
-from dockhop.streaming import sink, status, targets, tours
+from dockhop.streaming import status, targets, tours
 from tests import tables
 from tests.compare import assert_same_rows, rows, stated
 from tests.tables import PAYLOAD_REASONS, at, reading
@@ -43,50 +44,66 @@ class Deliveries:
         return saved(self.spark, self.out).read()
 
 
-def run_with_a_crash(deliveries: Deliveries, stream: str, monkeypatch):
-    """Deliver the odd tables shuffled, in two parts, and die right after saving the second."""
-    world, start = tables.odd_world(), sink._start
-    first, second = {}, {}
+STATEMENTS = {
+    "feed": "ingest_status_feed",
+    "latest": "stream_latest_status",
+    "alerts": "stream_stockout_alerts",
+    "targets": "stream_station_targets",
+    "balance": "stream_supply_and_need",
+    "offers": "stream_tour_offers",
+    "shortlist": "stream_tour_shortlist",
+}
+
+
+def run_with_a_crash(deliveries: Deliveries, stream: str):
+    """Deliver the odd tables shuffled, in two parts, and have the second part replayed."""
+    world, first, second = tables.odd_world(), {}, {}
     for name, share in (("station_status", 0.4), ("taxi_trips", 0.7), ("status_feed", 0.5)):
         shuffled = random.Random(2).sample(world[name], len(world[name]))
         cut = int(share * len(shuffled))
         first[name], second[name] = shuffled[:cut], shuffled[cut:]
+    deliveries.run(stream, **first)
+    deliveries.run(stream, **second)
+    # Without Spark's record of the batch, it is as if the stream had died right after saving it.
+    (record,) = Path(deliveries.out).glob("*_checkpoint/commits/1")
+    record.unlink()
+    record.with_name(".1.crc").unlink(missing_ok=True)
+    saved = deliveries.run(stream)
+    assert record.exists()
+    return saved
+
+
+@pytest.fixture(scope="module")
+def after_a_crash(spark, odd_dir, tmp_path_factory):
+    """The table of every stream, with all streams running side by side."""
+    root = tmp_path_factory.mktemp("streams")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        yield {
+            stream: pool.submit(run_with_a_crash, Deliveries(spark, root / stream, odd_dir), stream)
+            for stream in ("history", *STATEMENTS)
+        }
 
-    def start_doomed(frame, handle, *rest):
-        def handle_and_die(batch, batch_id):
-            handle(batch, batch_id)
-            raise OSError("power cut")
 
-        return start(frame, handle_and_die, *rest)
+@pytest.mark.parametrize("stream", STATEMENTS)
+def test_stream_equals_batch(odd_dir, after_a_crash, stream):
+    expected = stated(STATEMENTS[stream], odd_dir)
+    assert_same_rows(after_a_crash[stream].result().select(*expected.column_names), expected)
 
-    deliveries.run(stream, **first)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(sink, "_start", start_doomed)
-        deliveries.run(stream, **second)
-    return deliveries.run(stream)
-
-
-@pytest.mark.parametrize(
-    "stream, statement",
-    [
-        ("feed", "ingest_status_feed"),
-        ("latest", "stream_latest_status"),
-        ("alerts", "stream_stockout_alerts"),
-        ("targets", "stream_station_targets"),
-        ("balance", "stream_supply_and_need"),
-        ("offers", "stream_tour_offers"),
-        ("shortlist", "stream_tour_shortlist"),
-    ],
-)
-def test_stream_equals_batch(spark, odd_dir, tmp_path, monkeypatch, stream, statement):
-    saved = run_with_a_crash(Deliveries(spark, tmp_path, odd_dir), stream, monkeypatch)
-    expected = stated(statement, odd_dir)
-    assert_same_rows(saved.select(*expected.column_names), expected)
-
-
-def test_streamed_history_equals_the_batch_history(spark, odd_dir, tmp_path, monkeypatch):
-    saved = run_with_a_crash(Deliveries(spark, tmp_path, odd_dir), "history", monkeypatch)
-    assert_same_rows(saved, jobs.plan_history(spark, odd_dir))
+
+def test_streamed_history_equals_the_batch_history(spark, odd_dir, after_a_crash):
+    assert_same_rows(jobs.plan_history(spark, odd_dir), after_a_crash["history"].result())
+
+
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
+    inbox, out = tables.write(tmp_path / "inbox"), str(tmp_path / "out")
+    query = status.start_latest_status(read_status(ParquetStream(spark, inbox)), out, "0.2 seconds")
+    try:
+        for minute, newest in ((20, 20), (10, 20), (30, 30)):
+            tables.add_file(inbox, "station_status", [reading(1, at(0, minute), minute, 0)])
+            query.processAllAvailable()
+            assert rows(status.latest_status(spark, out).read(), "bikes") == [(newest,)]
+    finally:
+        query.stop()
 
 
 def test_redelivered_messages_are_saved_and_quarantined_once(spark, odd_dir, tmp_path):
