@@ -231,8 +231,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _saved(all_queries()[args.name](spark, args.data), f"{args.out}/{args.name}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command and show the first rows of its result."""
     args = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    args.run(spark, args).show(truncate=40)
+    args.run(spark or session_builder().getOrCreate(), args).show(truncate=40)

@@ -1,6 +1,8 @@
-"""The session and the input tables that the tests share."""
+"""The session and the input tables that the tests share, and running tests side by side."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,10 @@ pytest.register_assert_rewrite("tests.compare")
 # Hundreds of tiny jobs never repay the JVM's optimising compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Duser.timezone=UTC"
 
+# A test that uses one of these changes or observes the whole process, and so runs alone.
+EXCLUSIVE_FIXTURES = {"monkeypatch", "capsys", "foreign_jvm_zone"}
+_running: dict[pytest.Item, Future] = {}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -29,21 +35,6 @@ def spark(tmp_path_factory):
     )
 
 
-@pytest.fixture
-def tuned(spark):
-    """Sets session options for one test."""
-    changed = []
-
-    def tune(options: dict) -> None:
-        for name, value in options.items():
-            spark.conf.set(name, str(value))
-            changed.append(name)
-
-    yield tune
-    for name in changed:
-        spark.conf.unset(name)
-
-
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -67,3 +58,43 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def worked_dir(tmp_path_factory) -> str:
     return tables.write(tmp_path_factory.mktemp("worked"), **tables.worked_example())
+
+
+@pytest.fixture(scope="session")
+def data_dirs(small_dir, odd_dir, empty_dir) -> dict[str, str]:
+    return {"small": small_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def side_by_side(request, tmp_path_factory):
+    """Starts a module's Spark tests in threads, since a job on tiny tables keeps few cores busy.
+
+    Apart from ``tmp_path``, the fixtures of those tests must live as long as their module.
+    """
+
+    def argument(item: pytest.Function, name: str):
+        params = item.callspec.params if hasattr(item, "callspec") else {}
+        if name in params:
+            return params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    for item in request.session.items:
+        shares = "spark" in item.fixturenames and EXCLUSIVE_FIXTURES.isdisjoint(item.fixturenames)
+        if item.module is request.module and shares:
+            names = inspect.signature(item.function).parameters
+            _running[item] = pool.submit(item.function, *(argument(item, name) for name in names))
+    yield
+    pool.shutdown(cancel_futures=True)
+    _running.clear()
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """A started test only reports its outcome; any other first waits for those to finish."""
+    if pyfuncitem in _running:
+        _running[pyfuncitem].result()
+        return True
+    wait(_running.values())
+    return None

@@ -46,7 +46,8 @@ def planned(monkeypatch):
 
 def test_window_command_writes_three_csv_reports(spark, worked_dir, tmp_path, capsys):
     window = ["--start", "2014-05-01 00:30", "--end", "2014-05-01 00:30", "--layout", "archive"]
-    cli.main(["window", "--data", worked_dir, "--out", str(tmp_path), "--depth", "2", *window])
+    folders = ["--data", worked_dir, "--out", str(tmp_path)]
+    cli.main(["window", *folders, *window, "--depth", "2"], spark)
     assert {row["tour_id"]: row["selected"] for row in csv_rows(tmp_path / "tours")} == {
         "t1t_s1s_s3s": "true",
         "t2t_s1s_s3s": "false",
@@ -72,12 +73,12 @@ def test_window_command_writes_three_csv_reports(spark, worked_dir, tmp_path, ca
     ],
 )
 def test_commands_save_their_results(spark, worked_dir, tmp_path, command, saved):
-    cli.main([*command.split(), "--data", worked_dir, "--out", str(tmp_path)])
+    cli.main([*command.split(), "--data", worked_dir, "--out", str(tmp_path)], spark)
     assert list((tmp_path / saved).rglob("part-*"))
 
 
-def test_the_single_window_reports_agree(spark, odd_dir):
-    narrow = single_window.plan_window(showcase(spark, odd_dir), f"{odd_dir}-window")
+def test_the_single_window_reports_agree(spark, odd_dir, tmp_path):
+    narrow = single_window.plan_window(showcase(spark, odd_dir), str(tmp_path))
     wide = jobs.plan_window_full_report(spark, odd_dir)
     assert_same_rows(wide.select(*narrow.tours.columns), narrow.tours)
     assert_same_rows(jobs.plan_window_kpis(spark, odd_dir), narrow.kpis)

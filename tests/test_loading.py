@@ -132,14 +132,18 @@ def test_a_database_table_comes_back_whole(spark, small_dir, database, name, con
     assert_same_rows(found, ParquetFolder(spark, small_dir).table(name))
 
 
-def test_times_do_not_shift_with_the_zone_of_the_jvm(spark, small_dir, database):
+@pytest.fixture
+def foreign_jvm_zone(spark):
+    """Moves the JVM out of UTC when called, until the end of the test."""
     zones = spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
-    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
-    try:
-        pulled = loading.pull_trips(database, Settings()).toArrow()
-    finally:
-        zones.setDefault(usual)
+    yield lambda: zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    zones.setDefault(usual)
+
+
+def test_times_do_not_shift_with_the_zone_of_the_jvm(spark, small_dir, database, foreign_jvm_zone):
+    foreign_jvm_zone()
+    pulled = loading.pull_trips(database, Settings())
     assert_same_rows(pulled, loading.pull_trips(ParquetFolder(spark, small_dir), Settings()))
 
 

@@ -103,9 +103,9 @@ def test_row_order_and_partitioning_do_not_change_the_plan(spark, odd_dir, rule)
     assert_same_rows(assign_optimal(shuffled, Terms(), rule), assign_optimal(tours, Terms(), rule))
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_reported_gaps_are_those_of_the_plans(request, spark, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_reported_gaps_are_those_of_the_plans(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     gaps = assignments.plan_optimality_gap(spark, data_dir).orderBy("window_start").collect()
     shortlist = stated("stream_tour_shortlist", data_dir)
     for rule in LoadRule:

@@ -1,7 +1,5 @@
 """Every ready-made query against the SQL that states its result, and on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from dockhop.queries.catalog import all_queries
@@ -12,35 +10,15 @@ STATED = [name for name in all_queries() if name in stated_names()]
 OPEN_ENDED = [name for name in all_queries() if name not in stated_names()]
 
 
-@pytest.fixture(scope="module")
-def result_of(request, spark):
-    """Runs the selected cases side by side, since one query on tiny tables keeps few cores busy."""
-
-    def run(name, data_dir):
-        return all_queries()[name](spark, data_dir).toArrow()
-
-    selected = (item for item in request.session.items if item.module is request.module)
-    cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(max_workers=6)
-    running = {
-        (case["name"], case["tables"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
-    yield lambda name, tables: running[name, tables].result()
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(request, result_of, name, tables):
-    expected = stated(name, request.getfixturevalue(tables))
-    assert expected.num_rows > 0 or tables == "empty_dir"
-    assert_same_rows(result_of(name, tables), expected)
+def test_query_equals_its_sql(spark, data_dirs, name, tables):
+    expected = stated(name, data_dirs[tables])
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same_rows(all_queries()[name](spark, data_dirs[tables]), expected)
 
 
-@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", OPEN_ENDED)
-def test_empty_tables_are_no_error(result_of, name, tables):
-    assert result_of(name, tables).num_rows == (1 if name == "plan_window_kpis" else 0)
+def test_empty_tables_are_no_error(spark, empty_dir, name):
+    found = all_queries()[name](spark, empty_dir).collect()
+    assert len(found) == (1 if name == "plan_window_kpis" else 0)

@@ -24,9 +24,17 @@ TINY_TASKS = {
 }
 
 
-def physical_plan(frame, capsys) -> str:
-    frame.explain("formatted")
-    return capsys.readouterr().out
+def tuned(spark, options: dict):
+    """A session of the test's own, with the options set."""
+    own = spark.newSession()
+    for name, value in options.items():
+        own.conf.set(name, str(value))
+    return own
+
+
+def physical_plan(frame) -> str:
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 @pytest.fixture(scope="module")
@@ -54,8 +62,8 @@ def crowded_dir(tmp_path_factory) -> str:
         pytest.param(TINY_TASKS | NO_BROADCAST, 3, id="salted joins"),
     ],
 )
-def test_every_way_to_the_shortlist_gives_the_same_ranks(spark, crowded_dir, tuned, options, depth):
-    tuned(options)
+def test_every_way_to_the_shortlist_gives_the_same_ranks(spark, crowded_dir, options, depth):
+    spark = tuned(spark, options)
     everything = stated("ranked_tours", crowded_dir)
     columns = [*everything.column_names[:4], "detour", "surplus_rank", "deficit_rank"]
     expected = everything.filter(everything["best_rank"].to_numpy() <= depth).select(columns)
@@ -74,30 +82,30 @@ def test_every_way_to_the_shortlist_gives_the_same_ranks(spark, crowded_dir, tun
         "tour_availability_check",
     ],
 )
-def test_queries_without_broadcasts(spark, crowded_dir, tuned, name):
-    tuned(TINY_TASKS | NO_BROADCAST)
+def test_queries_without_broadcasts(spark, crowded_dir, name):
+    spark = tuned(spark, TINY_TASKS | NO_BROADCAST)
     assert_same_rows(all_queries()[name](spark, crowded_dir), stated(name, crowded_dir))
 
 
 @pytest.mark.parametrize("name", ["assign_greedy_fixed", "assign_greedy_variable"])
-def test_shortlists_too_large_for_a_task_are_walked_in_passes(spark, odd_dir, tuned, capsys, name):
-    tuned({ROWS_PER_TASK: 100})
+def test_shortlists_too_large_for_a_task_are_walked_in_passes(spark, odd_dir, name):
+    spark = tuned(spark, {ROWS_PER_TASK: 100})
     moves = all_queries()[name](spark, odd_dir)
-    assert "InArrow" not in physical_plan(moves, capsys)
+    assert "InArrow" not in physical_plan(moves)
     assert_same_rows(moves, stated(name, odd_dir))
 
 
 @pytest.mark.parametrize("options", [{}, TINY_TASKS], ids=["whole windows", "split windows"])
-def test_eligible_trips_are_numbered_without_gaps(spark, crowded_dir, tuned, options):
-    tuned(options)
+def test_eligible_trips_are_numbered_without_gaps(spark, crowded_dir, options):
+    spark = tuned(spark, options)
     found = tours.eligible_trips(spark, crowded_dir).toArrow()
     numbers, rest = ["window_start", "trip_no"], found.drop_columns("trip_no")
     assert_same_rows(found.select(numbers), stated("surrogate_ids", crowded_dir).select(numbers))
     assert_same_rows(rest, stated("usable_trips", crowded_dir).select(rest.column_names))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, tuned):
-    tuned(TINY_TASKS | NO_BROADCAST | {ROWS_PER_TASK: 100})
+def test_a_hot_key_is_spread_over_tasks(spark):
+    spark = tuned(spark, TINY_TASKS | NO_BROADCAST | {ROWS_PER_TASK: 100})
     facts = spark.range(9000).selectExpr("id", "if(id < 8000, 0, id) AS key")
     lookup = spark.range(8500).selectExpr("id AS key", "-id AS value")
     joined = lookup_join(facts, lookup, ["key"], measured_bytes(lookup), ["id"], how="left")
@@ -127,27 +135,27 @@ def test_binary_search(spark):
     assert [row.n for row in found.collect()] == [bisect_left(*case) for case in cases]
 
 
-def test_filters_and_column_choices_reach_the_scans(spark, small_dir, capsys):
+def test_filters_and_column_choices_reach_the_scans(spark, small_dir):
     planning = hourly(spark, small_dir)
-    targets = physical_plan(planning.targets, capsys)
+    targets = physical_plan(planning.targets)
     assert "StringContains(status,Active)" in targets
     assert "GreaterThanOrEqual(record_timestamp," in targets
     assert "received_at" not in targets
-    shortlist = physical_plan(planning.tours(), capsys)
+    shortlist = physical_plan(planning.tours())
     assert "LessThanOrEqual(pickup_datetime," in shortlist
     assert "LessThanOrEqual(dropoff_latitude," in shortlist
     assert "fare_amount" not in shortlist
 
 
-def test_only_trips_are_shuffled_on_the_way_to_a_plan(spark, small_dir, capsys):
-    plan = physical_plan(hourly(spark, small_dir).best_plan(), capsys)
+def test_only_trips_are_shuffled_on_the_way_to_a_plan(spark, small_dir):
+    plan = physical_plan(hourly(spark, small_dir).best_plan())
     operators = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
     assert [name for name in operators if "Join" in name] == ["BroadcastHashJoin"]
     assert operators.count("Exchange") == 1
     assert operators.index("Exchange") < operators.index("Generate")
 
 
-def test_a_crowded_window_is_cut_before_it_is_shuffled(spark, crowded_dir, tuned, capsys):
-    tuned(TINY_TASKS)
-    plan = physical_plan(hourly(spark, crowded_dir).tours(), capsys)
+def test_a_crowded_window_is_cut_before_it_is_shuffled(spark, crowded_dir):
+    spark = tuned(spark, TINY_TASKS)
+    plan = physical_plan(hourly(spark, crowded_dir).tours())
     assert "row_number(), 50, Partial" in plan

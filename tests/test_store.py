@@ -15,20 +15,20 @@ from tests.tables import ODD_NAMES, at
 SCHEMA = "id int, time timestamp_ntz, value string"
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def frame(spark):
     return lambda *given: spark.createDataFrame(list(given), SCHEMA).coalesce(1)
 
 
-@pytest.fixture
-def table(spark, tmp_path, frame):
-    table = Table(spark, str(tmp_path / "table"), day_of="time")
+def saved_table(frame, folder) -> Table:
     three_days = frame((1, at(1), "a"), (2, at(25), "b"), (3, at(26), "c"), (4, at(49), "d"))
+    table = Table(three_days.sparkSession, str(folder), day_of="time")
     table.replace(three_days, run=1)
     return table
 
 
-def test_merge_inserts_updates_and_deletes_on_its_days_only(table, frame):
+def test_merge_inserts_updates_and_deletes_on_its_days_only(frame, tmp_path):
+    table = saved_table(frame, tmp_path)
     first_day = table.folders()[0]
     changes = frame((2, at(25), "B"), (5, at(80), "e"))
     scope = changes.union(frame((4, at(49), None))).select("id", "time")
@@ -39,7 +39,8 @@ def test_merge_inserts_updates_and_deletes_on_its_days_only(table, frame):
     assert rows(table.read({"2014-05-02"}), "id") == [(2,), (3,)]
 
 
-def test_a_failed_write_changes_nothing(table):
+def test_a_failed_write_changes_nothing(frame, tmp_path):
+    table = saved_table(frame, tmp_path)
     before = rows(table.read())
     failing = table.read().selectExpr("id", "time", "if(id = 4, raise_error('lost'), 'x') AS value")
     with pytest.raises(Exception, match="lost"):
@@ -47,7 +48,8 @@ def test_a_failed_write_changes_nothing(table):
     assert (rows(table.read()), table.notes) == (before, {"run": 1})
 
 
-def test_replacing_deletes_no_file_and_disturbs_no_reader(table, frame):
+def test_replacing_deletes_no_file_and_disturbs_no_reader(frame, tmp_path):
+    table = saved_table(frame, tmp_path)
     (Path(table.path) / "notes.txt").write_text("left here by someone else")
     files, reader = set(Path(table.path).rglob("*")), table.read()
     table.replace(frame())
@@ -55,7 +57,8 @@ def test_replacing_deletes_no_file_and_disturbs_no_reader(table, frame):
     assert files < set(Path(table.path).rglob("*"))
 
 
-def test_a_replayed_batch_is_appended_once(table, frame):
+def test_a_replayed_batch_is_appended_once(frame, tmp_path):
+    table = saved_table(frame, tmp_path)
     for batch_id in (0, 0, 1, 1):
         table.append_batch(frame((9, at(1), "new")), batch_id)
     assert table.read().where("id = 9").count() == 2

@@ -1,7 +1,6 @@
 """Streams give the batch results whatever the arrival order, batch sizes and restarts."""
 
 import random
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -73,25 +72,16 @@ def run_with_a_crash(deliveries: Deliveries, stream: str):
     return saved
 
 
-@pytest.fixture(scope="module")
-def after_a_crash(spark, odd_dir, tmp_path_factory):
-    """The table of every stream, with all streams running side by side."""
-    root = tmp_path_factory.mktemp("streams")
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        yield {
-            stream: pool.submit(run_with_a_crash, Deliveries(spark, root / stream, odd_dir), stream)
-            for stream in ("history", *STATEMENTS)
-        }
-
-
 @pytest.mark.parametrize("stream", STATEMENTS)
-def test_stream_equals_batch(odd_dir, after_a_crash, stream):
+def test_stream_equals_batch(spark, odd_dir, tmp_path, stream):
+    saved = run_with_a_crash(Deliveries(spark, tmp_path, odd_dir), stream)
     expected = stated(STATEMENTS[stream], odd_dir)
-    assert_same_rows(after_a_crash[stream].result().select(*expected.column_names), expected)
+    assert_same_rows(saved.select(*expected.column_names), expected)
 
 
-def test_streamed_history_equals_the_batch_history(spark, odd_dir, after_a_crash):
-    assert_same_rows(jobs.plan_history(spark, odd_dir), after_a_crash["history"].result())
+def test_streamed_history_equals_the_batch_history(spark, odd_dir, tmp_path):
+    saved = run_with_a_crash(Deliveries(spark, tmp_path, odd_dir), "history")
+    assert_same_rows(saved, jobs.plan_history(spark, odd_dir))
 
 
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
