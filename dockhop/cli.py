@@ -138,8 +138,8 @@ def _schedule(args: argparse.Namespace) -> Schedule:
     return schedule.gap_free() if args.gap_free else schedule
 
 
-def _planning(spark: SparkSession, args: argparse.Namespace) -> Planning:
-    settings = Settings(
+def _settings(args: argparse.Namespace) -> Settings:
+    return Settings(
         schedule=_schedule(args),
         area=Area(*args.area),
         terms=Terms(args.price, args.capacity, args.vot),
@@ -150,10 +150,13 @@ def _planning(spark: SparkSession, args: argparse.Namespace) -> Planning:
         exact_status=args.exact_status,
         max_gap=args.max_gap,
     )
+
+
+def _planning(spark: SparkSession, args: argparse.Namespace) -> Planning:
     source = _source(spark, args)
     if args.loaded:
-        source = Loaded(source, args.loaded, settings.schedule)
-    return Planning(source, settings, args.layout)
+        source = Loaded(source, args.loaded, args.settings.schedule)
+    return Planning(source, args.settings, args.layout)
 
 
 def _window(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -233,5 +236,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command and show the first rows of its result."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "depth" in args:
+        try:
+            args.settings = _settings(args)
+        except ValueError as error:
+            parser.error(str(error))
     args.run(spark or session_builder().getOrCreate(), args).show(truncate=40)

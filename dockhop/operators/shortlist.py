@@ -27,10 +27,8 @@ _BINS = 3
 
 
 def _rank_within(*partition: str) -> str:
-    # Leading with a hash lets the sort tell groups apart by their 8-byte prefix alone.
-    group = ", ".join(partition)
     order = ", ".join(term for term in TOUR_ORDER if term not in partition)
-    return f"row_number() OVER (PARTITION BY xxhash64({group}), {group} ORDER BY {order})"
+    return f"row_number() OVER (PARTITION BY {', '.join(partition)} ORDER BY {order})"
 
 
 def keep_best(tours: DataFrame, depth: int, keys: Sequence[str] = WINDOW) -> DataFrame:

@@ -94,9 +94,13 @@ class TourSearch:
         return self.workload.most_trips > self._fair_share
 
     def by_window(self, rows: DataFrame) -> DataFrame:
-        """Partition by window, which ranking, assignment and summing up can all reuse."""
+        """Partition by window, which ranking, assignment and summing up can all reuse.
+
+        Keeping each window's rows together lets the later sorts work within the processor's cache.
+        """
         tasks = min(math.ceil(self.workload.trips / self._trips_per_task), self.workload.windows)
-        return rows.repartition(max(tasks, self._cores), *self.keys)
+        partitioned = rows.repartition(max(tasks, self._cores), *self.keys)
+        return partitioned.sortWithinPartitions(*self.keys)
 
     def _evenly(self, trips: DataFrame) -> DataFrame:
         """Give every core a share. An input this large is split well enough as it is read."""

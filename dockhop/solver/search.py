@@ -57,8 +57,9 @@ def optimise(tours, terms, least_load, max_gap, max_nodes=MAX_NODES):
     best_gain = total_gain(tours, terms, best)
     tour, load, gain, root = _options(tours, terms, least_load)
 
-    def whole_plan(node, shares):
-        order = np.lexsort((node.regret[: len(shares)], -shares))
+    def whole_plan(shares):
+        """Walk the options by their share of the fractional plan, then top the loads up."""
+        order = np.lexsort((-gain, -shares))
         visits = np.append(tour[order], np.arange(len(best)))
         caps = np.append(load[order], np.full(len(best), terms.capacity))
         return walk(tours, terms, least_load, visits, caps)
@@ -76,7 +77,7 @@ def optimise(tours, terms, least_load, max_gap, max_nodes=MAX_NODES):
         while node.solve(low_enough()):
             nodes += 1
             shares = node.shares()
-            bikes = whole_plan(node, shares)
+            bikes = whole_plan(shares)
             if total_gain(tours, terms, bikes) > best_gain:
                 best, best_gain = bikes, total_gain(tours, terms, bikes)
             undecided = shares * (1 - shares) * gain

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockhop.runtime import empty_frame
+
 
 @dataclass(frozen=True)
 class Format:
@@ -106,8 +108,7 @@ class Table:
         schema = self.schema or StructType.fromJson(head["schema"])
         folders = [f for f in head["folders"] if days is None or _day_of_folder(f) in days]
         if not folders:
-            nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return empty_frame(self.spark, schema)
         return (
             self.spark.read.format(head["format"])
             .options(basePath=self.path, **_FORMATS[head["format"]].read_options)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dockhop.runtime import materialize
+from dockhop.runtime import empty_frame, materialize
 from dockhop.sources.store import Table
 
 
@@ -40,8 +40,10 @@ def save_changes(
     """Call ``save`` with the groups that each micro-batch changed; checkpoint beside the table."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
+        # The batch's own session has adaptive execution off; a union moves it to the caller's.
+        moved = empty_frame(table.spark, batch.schema).union(batch)
         # Run once and in full, so that the state is committed however often ``save`` reads it.
-        changed = materialize(batch)
+        changed = materialize(moved.hint("rebalance"))
         if not changed.isEmpty():
             save(changed)
 

@@ -77,6 +77,12 @@ def test_commands_save_their_results(spark, worked_dir, tmp_path, command, saved
     assert list((tmp_path / saved).rglob("part-*"))
 
 
+def test_impossible_settings_are_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["history", "--data", "in", "--out", "out", "--capacity", "0"])
+    assert "at least one bike" in capsys.readouterr().err
+
+
 def test_the_single_window_reports_agree(spark, odd_dir, tmp_path):
     narrow = single_window.plan_window(showcase(spark, odd_dir), str(tmp_path))
     wide = jobs.plan_window_full_report(spark, odd_dir)
