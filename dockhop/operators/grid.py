@@ -1,7 +1,7 @@
 """Grid cells that turn "within reach of" into an equi-join, without losing a match.
 
 One side of a join is placed in its cell, and the other is repeated for each cell that it can
-reach. Reach is judged in *flat miles*: on a plane where a degree of longitude is as short as it
+reach. Reach is tested in *flat miles*: on a plane where a degree of longitude is as short as it
 gets anywhere along the route. No true distance is shorter than its flat one, so whatever is out of
 reach on the plane is out of reach on the sphere, and a flat mile costs no trigonometry.
 """

@@ -218,7 +218,7 @@ def readings_as_of(moments: DataFrame, status: DataFrame) -> DataFrame:
     hours = f"explode(array({hour_no('moment')} - 1, {hour_no('moment')})) AS hour_no"
     probes = materialize(moments.select("station_id", "moment").distinct().selectExpr("*", hours))
     readings = _by_hour(status.where(HAS_PLAUSIBLE_TIME))
-    nearby = lookup_join(readings, probes, STATION_HOUR, measured_bytes(probes), status.columns)
+    nearby = lookup_join(readings, probes, STATION_HOUR, measured_bytes(probes), ["observed_at"])
     in_reach = nearby.where(f"observed_at <= moment AND moment - observed_at <= {_PAUSE}")
     latest = _greatest(in_reach, ["moment", "station_id"], ["observed_at", *PRECEDENCE[:-1]])
     return latest.select("station_id", "moment", "bikes", "docks")

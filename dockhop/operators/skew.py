@@ -10,6 +10,8 @@ from dockhop.functions.expressions import columns, named
 from dockhop.runtime import BROADCAST_BYTES, ROWS_PER_TASK, knob, materialize
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
+_FINEST_SPLIT = 10
+_MOST_HOT_KEYS = 100_000
 
 
 def measured_bytes(frame: DataFrame, rows: int | None = None) -> int:
@@ -22,23 +24,24 @@ def measured_bytes(frame: DataFrame, rows: int | None = None) -> int:
 
 def fair_share(spark: SparkSession, rows: int, most: int) -> int:
     """Rows per task: ``most``, or down to a tenth of that where cores would otherwise stay idle."""
-    return min(most, max(rows // spark.sparkContext.defaultParallelism, most // 10, 1))
+    return min(most, max(rows // spark.sparkContext.defaultParallelism, most // _FINEST_SPLIT, 1))
 
 
 def large_groups(frame: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
-    """The keys with more than so many ``rows``, ready to be joined; ``None`` if there are none."""
-    counts = frame.groupBy(*keys).agg(*named(rows="count(*)"))
-    large = materialize(counts.where(f"rows > {more_than}"))
-    size = measured_bytes(large)
-    if size == 0:
-        return None
-    return F.broadcast(large) if size <= knob(frame.sparkSession, BROADCAST_BYTES) else large
+    """The keys with more than so many ``rows``, as a broadcast; ``None`` if there are none.
+
+    Shuffling rows to meet this list would gather the very keys that it is meant to spread. So it
+    names only the largest ``_MOST_HOT_KEYS``; any other key holds too small a share to matter.
+    """
+    counts = frame.groupBy(*keys).agg(*named(rows="count(*)")).where(f"rows > {more_than}")
+    large = materialize(counts.orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS))
+    return F.broadcast(large) if measured_bytes(large) else None
 
 
 def _hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
     """The keys with more rows than one task should take, and the ``salts`` that each needs."""
     spark = frame.sparkSession
-    large = large_groups(frame, keys, fair_share(spark, 0, rows_per_task))
+    large = large_groups(frame, keys, rows_per_task // _FINEST_SPLIT)
     if large is None:
         return None
     (rows,) = large.selectExpr("sum(rows)").first()
@@ -65,14 +68,16 @@ def lookup_join(
     """Join a large, possibly skewed frame to a smaller one of measured size, inner or left.
 
     A lookup within the broadcast budget is broadcast, and the facts do not move. Otherwise both
-    sides shuffle, each hot key's facts are spread by a hash of ``salt_by``, and the lookup rows of
-    those keys alone are repeated to meet them.
+    sides shuffle, each hot key's facts are spread over salts, and the lookup rows of those keys
+    alone are repeated to meet them. The salt hashes ``salt_by`` and the row's input partition, so
+    that it parts even a mass of equal rows and is still the same when a task is retried.
     """
     spark = facts.sparkSession
     if lookup_bytes <= knob(spark, BROADCAST_BYTES):
         return facts.join(F.broadcast(lookup), list(on), how)
     hot = _hot_keys(facts, on, rows_per_task or knob(spark, ROWS_PER_TASK))
-    spread = _salted(facts, hot, on, f"pmod(xxhash64({', '.join(salt_by)}), salts)")
+    salt = f"pmod(xxhash64({', '.join(salt_by)}, spark_partition_id()), salts)"
+    spread = _salted(facts, hot, on, salt)
     repeated = _salted(lookup, hot, on, "explode(sequence(0L, salts - 1))")
     return spread.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
 
@@ -103,7 +108,7 @@ def rank_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     """``row_number`` per key in ascending ``order``, with a large key spread over many tasks.
 
     The rows are range-partitioned and sorted once; only the size of each key's part of each
-    partition is brought together. ``order`` must not tie and the keys must not be null.
+    partition is brought together. Ties are numbered in any order. Keys must not be null.
     """
     sort = [F.expr(term) for term in (*keys, *order)]
     position = columns(part="spark_partition_id()", place="monotonically_increasing_id()")

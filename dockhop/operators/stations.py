@@ -41,7 +41,7 @@ def locate_status(status: DataFrame, stations: DataFrame) -> DataFrame:
     """Add each reading's ``lat`` and ``lon``. Readings of unlisted stations drop out."""
     positions = stations.select("station_id", *STATION)
     size = measured_bytes(positions)
-    return lookup_join(status, positions, ["station_id"], size, status.columns)
+    return lookup_join(status, positions, ["station_id"], size, ["observed_at"])
 
 
 def station_occupancy(readings: DataFrame, keys: Sequence[str] = WINDOW, **more: str) -> DataFrame:

@@ -61,7 +61,7 @@ class Planning:
         if self.only_windows is None:
             return rows
         size = measured_bytes(self.only_windows, self.settings.schedule.count)
-        return lookup_join(rows, self.only_windows, WINDOW, size, rows.columns)
+        return lookup_join(rows, self.only_windows, WINDOW, size, [time])
 
     def usable_readings(self, status: DataFrame) -> DataFrame:
         """The active readings among ``status``, by window. Works on streams too."""

@@ -1,7 +1,7 @@
 WITH cut AS (
     SELECT *, [trim(piece, ' ' || chr(13)) FOR piece IN string_split(line_text, ',')] AS field
     FROM trip_lines
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN line_text IS NULL OR field = [''] THEN 'blank'
                 WHEN lower(field[1]) = 'pickup_datetime' AND strlen(field[1]) = 15 THEN 'header'
@@ -26,4 +26,4 @@ SELECT line_id, verdict,
        if(verdict = 'ok', try_cast(field[7] AS DOUBLE), NULL) AS pickup_latitude,
        if(verdict = 'ok', try_cast(field[8] AS DOUBLE), NULL) AS dropoff_longitude,
        if(verdict = 'ok', try_cast(field[9] AS DOUBLE), NULL) AS dropoff_latitude
-FROM judged
+FROM checked

@@ -15,7 +15,7 @@ _SPELLING = {
 _PADDING = r"[ \r]*+"
 
 
-def judge_trip_lines(lines: DataFrame) -> DataFrame:
+def classify_trip_lines(lines: DataFrame) -> DataFrame:
     """Add a ``verdict``: ``blank``, ``header``, ``field_count``, ``bad_value`` or else ``ok``.
 
     Spaces and carriage returns around a field are ignored and a field may be empty. Quotes have no
@@ -42,7 +42,7 @@ def judge_trip_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_trip_lines(good_lines: DataFrame) -> DataFrame:
-    """Swap the text of lines that were judged ``ok`` for the nine typed columns of a trip."""
+    """Swap the text of lines with the verdict ``ok`` for the nine typed columns of a trip."""
     typed = (
         f"try_cast(get(fields, {place}) AS {kind}) AS {name}"
         for place, (name, kind) in enumerate(TRIP_FIELDS.items())

@@ -100,7 +100,8 @@ def _refresh_alerts(arrived: DataFrame, log: Table, alerts: Table) -> None:
 
     logged = log.read(log.days_of(needed.selectExpr("moment AS observed_at")))
     size = 7 * measured_bytes(touched)
-    nearby = lookup_join(by_hour(logged, "observed_at"), needed, station_hour, size, logged.columns)
+    by_station_hour = by_hour(logged, "observed_at")
+    nearby = lookup_join(by_station_hour, needed, station_hour, size, ["observed_at"])
     found = readings.stockout_alerts(readings.dedupe_readings(nearby))
     renewed = by_hour(found, "started_at").join(affected, station_hour, "left_semi")
 

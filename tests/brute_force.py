@@ -1,4 +1,4 @@
-"""Slow and obvious ways to judge a plan. A tour is (trip, surplus id, deficit id, detour)."""
+"""Slow and obvious ways to check a plan. A tour is (trip, surplus id, deficit id, detour)."""
 
 from collections import Counter
 

@@ -61,8 +61,8 @@ def worked_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dirs(small_dir, odd_dir, empty_dir) -> dict[str, str]:
-    return {"small": small_dir, "odd": odd_dir, "empty": empty_dir}
+def data_dirs(small_dir, medium_dir, odd_dir, empty_dir) -> dict[str, str]:
+    return {"small": small_dir, "medium": medium_dir, "odd": odd_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module", autouse=True)

@@ -12,7 +12,7 @@ from dockhop import Schedule, Settings
 from dockhop.plans import loading
 from dockhop.plans.planning import Planning
 from dockhop.sources.database import Database
-from dockhop.sources.deliveries import judge_trip_lines, message_readings, parse_messages
+from dockhop.sources.deliveries import classify_trip_lines, message_readings, parse_messages
 from dockhop.sources.loaded import Loaded
 from dockhop.sources.tables import ParquetFolder, read_stations, read_status, read_trips
 from tests.compare import assert_same_rows, rows, stated
@@ -67,7 +67,7 @@ def test_planning_from_loaded_tables_reads_only_its_days(spark, odd, tmp_path):
 
 
 def test_every_line_gets_its_verdict(odd):
-    verdicts = rows(judge_trip_lines(odd.table("trip_lines")), "line_id", "line_text", "verdict")
+    verdicts = rows(classify_trip_lines(odd.table("trip_lines")), "line_id", "line_text", "verdict")
     assert [row[1:] for row in verdicts] == LINE_VERDICTS
 
 

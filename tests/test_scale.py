@@ -104,11 +104,12 @@ def test_eligible_trips_are_numbered_without_gaps(spark, crowded_dir, options):
     assert_same_rows(rest, stated("usable_trips", crowded_dir).select(rest.column_names))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("salt_by", ["id", "key"], ids=["distinct rows", "equal rows"])
+def test_a_hot_key_is_spread_over_tasks(spark, salt_by):
     spark = tuned(spark, TINY_TASKS | NO_BROADCAST | {ROWS_PER_TASK: 100})
-    facts = spark.range(9000).selectExpr("id", "if(id < 8000, 0, id) AS key")
+    facts = spark.range(0, 9000, 1, 64).selectExpr("id", "if(id < 8000, 0, id) AS key")
     lookup = spark.range(8500).selectExpr("id AS key", "-id AS value")
-    joined = lookup_join(facts, lookup, ["key"], measured_bytes(lookup), ["id"], how="left")
+    joined = lookup_join(facts, lookup, ["key"], measured_bytes(lookup), [salt_by], how="left")
     assert_same_rows(joined, facts.join(lookup, "key", "left"))
     per_task = joined.selectExpr("spark_partition_id() AS task", "value").groupBy("task").count()
     assert max(count for _, count in per_task.collect()) < 2500
