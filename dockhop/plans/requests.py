@@ -82,7 +82,7 @@ def _by_request(rows: DataFrame, time: str, valid: DataFrame, extent: _Extent) -
     wanted = filter_time(rows, time, extent.start, extent.end)
     bucketed = wanted.withColumn("bucket", F.expr(time_bucket(time, extent.bucket)))
     size = measured_bytes(spans, 3 * extent.requests)
-    matched = lookup_join(bucketed, spans, ["bucket"], size, rows.columns)
+    matched = lookup_join(bucketed, spans, ["bucket"], size, [time])
     return matched.where(f"{time} >= start_time AND {time} <= end_time").drop("bucket")
 
 

@@ -28,6 +28,15 @@ class Tours(NamedTuple):
         _, trip = np.unique(table["trip_id"].to_numpy(), return_inverse=True)
         return cls(trip, *np.split(station, 2), table["detour"].to_numpy(), targets, station_ids)
 
+    def still_open(self, bikes):
+        """The places of the tours that a partial plan leaves possible, and those tours."""
+        left = self.targets.copy()
+        np.subtract.at(left, np.append(self.giver, self.taker), np.tile(bikes, 2))
+        is_free = ~np.isin(self.trip, self.trip[bikes > 0])
+        places = np.flatnonzero(is_free & (left[self.giver] > 0) & (left[self.taker] > 0))
+        per_tour = (self.trip, self.giver, self.taker, self.detour)
+        return places, Tours(*(column[places] for column in per_tour), left, self.station_ids)
+
 
 def walk(tours, terms, least_load, order=None, caps=None):
     """Bikes per tour when each tour in turn takes what is left, if that pays.

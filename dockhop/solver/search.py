@@ -5,6 +5,7 @@ greedy walk nor a flow solves it. The search is branch and bound on the fraction
 """
 
 import heapq
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,12 +14,25 @@ from dockhop.solver.relaxation import TOLERANCE, Relaxation
 
 # Effort is counted in search nodes, not seconds, so that a retried task returns the same plan.
 MAX_NODES = 20_000
-# Full loads nearly always reach a proven optimum within this many, so no gap is accepted earlier.
-FULL_LOAD_PATIENCE = 100
+# Pairs of (nodes, gap): for that many nodes a search aims for that gap even if it may settle for a
+# wider one, because it nearly always gets there. The bound for variable loads is the looser one.
+FULL_LOAD_AIM = (100, 0.0)
+VARIABLE_LOAD_AIM = (10, 0.03)
+# An option with this share of a fractional plan is kept when that plan is made whole.
+SURE_SHARE = 0.7
+
+
+class _Options(NamedTuple):
+    """Every load that pays on every tour, and the relaxation of choosing among them."""
+
+    tour: np.ndarray
+    load: np.ndarray
+    gain: np.ndarray
+    relaxation: Relaxation
 
 
 def _options(tours, terms, least_load):
-    """Every load that pays on every tour, and the relaxation of choosing among them.
+    """The options of a window, or ``None`` if no tour pays.
 
     Each station has two resources. One is its target. The other rules out fractions of a last
     taxi: with a target of ``full`` taxi loads and ``rest`` bikes, the loads together can exceed
@@ -27,10 +41,12 @@ def _options(tours, terms, least_load):
     """
     targets = tours.targets - tours.targets % least_load
     most = np.minimum(targets[tours.giver], targets[tours.taker])
-    capacity = min(terms.capacity, most.max())
+    capacity = min(terms.capacity, most.max(initial=0))
     loads = np.arange(least_load, capacity + 1)
     gains = terms.price * loads - terms.vot * tours.detour[:, None]
     tour, column = np.nonzero((loads <= most[:, None]) & (gains > 0))
+    if len(tour) == 0:
+        return None
     load, gain = loads[column], gains[tour, column]
 
     ends = tours.giver[tour], tours.taker[tour]
@@ -42,7 +58,25 @@ def _options(tours, terms, least_load):
         use += [np.maximum(load - rest[end], 0) / (capacity - rest[end]) for end in ends]
     limits = np.concatenate([targets / capacity, full, np.ones(tours.trip.max() + 1)])
     scarcest = np.argmin([limits[np.unique(row)].sum() for row in resource[:3]])
-    return tour, load, gain, Relaxation(gain, np.array(resource), np.array(use), limits, scarcest)
+    relaxation = Relaxation(gain, np.array(resource), np.array(use), limits, scarcest)
+    return _Options(tour, load, gain, relaxation)
+
+
+def _whole_plan(tours, terms, least_load, options, shares):
+    """Keep what a fractional plan is sure of, and solve what is left afresh until nothing pays."""
+    bikes, places = np.zeros(len(tours.trip), dtype=np.int64), np.arange(len(tours.trip))
+    rest = tours
+    while options is not None:
+        sure = np.flatnonzero(shares >= min(SURE_SHARE, shares.max()))
+        sure = sure[np.lexsort((-options.gain[sure], -shares[sure]))]
+        bikes[places] = walk(rest, terms, least_load, options.tour[sure], options.load[sure])
+        places, rest = tours.still_open(bikes)
+        if (options := _options(rest, terms, least_load)) is not None:
+            options.relaxation.solve(floor=0)
+            shares = options.relaxation.shares()
+    chosen = np.flatnonzero(bikes)
+    topped_up = np.append(bikes[chosen], np.full(len(chosen), terms.capacity))
+    return walk(tours, terms, least_load, np.tile(chosen, 2), topped_up)
 
 
 def optimise(tours, terms, least_load, max_gap, max_nodes=MAX_NODES):
@@ -50,25 +84,19 @@ def optimise(tours, terms, least_load, max_gap, max_nodes=MAX_NODES):
 
     The search ends when the plan gains at least ``1 - max_gap`` of the bound. Should it run out of
     nodes first, the plan still keeps every limit and the bound still holds; only the gap is wider.
+    The plan is never worse than the greedy one.
     """
-    best = walk(tours, terms, least_load)
-    if not best.any():
+    best, options = walk(tours, terms, least_load), _options(tours, terms, least_load)
+    if options is None:
         return best, 0.0
-    best_gain = total_gain(tours, terms, best)
-    tour, load, gain, root = _options(tours, terms, least_load)
-
-    def whole_plan(shares):
-        """Walk the options by their share of the fractional plan, then top the loads up."""
-        order = np.lexsort((-gain, -shares))
-        visits = np.append(tour[order], np.arange(len(best)))
-        caps = np.append(load[order], np.full(len(best), terms.capacity))
-        return walk(tours, terms, least_load, visits, caps)
+    best_gain, root = total_gain(tours, terms, best), options.relaxation
+    closed_bound, nodes = 0.0, 0
+    aim_nodes, aim_gap = FULL_LOAD_AIM if least_load == terms.capacity else VARIABLE_LOAD_AIM
 
     def low_enough():
-        patient = least_load == terms.capacity and nodes < FULL_LOAD_PATIENCE
-        return best_gain / (1 - max(0 if patient else max_gap, 2 * TOLERANCE))
+        gap = min(aim_gap, max_gap) if nodes < aim_nodes else max_gap
+        return best_gain / (1 - max(gap, 2 * TOLERANCE))
 
-    closed_bound, nodes = 0.0, 0
     root.solve(low_enough())
     queue = [(-root.bound, ())]
     while queue and -queue[0][0] > low_enough() and nodes < max_nodes:
@@ -77,10 +105,10 @@ def optimise(tours, terms, least_load, max_gap, max_nodes=MAX_NODES):
         while node.solve(low_enough()):
             nodes += 1
             shares = node.shares()
-            bikes = whole_plan(shares)
+            bikes = _whole_plan(tours, terms, least_load, options, shares)
             if total_gain(tours, terms, bikes) > best_gain:
                 best, best_gain = bikes, total_gain(tours, terms, bikes)
-            undecided = shares * (1 - shares) * gain
+            undecided = shares * (1 - shares) * options.gain
             if undecided.max() <= 0 or node.bound <= low_enough():
                 break
             option = int(undecided.argmax())

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from dockhop import Terms
 from dockhop.solver.greedy import Tours, walk
-from dockhop.solver.search import optimise
+from dockhop.solver.search import _options, optimise
 from tests import brute_force
 
 
@@ -92,6 +92,24 @@ def test_large_windows_reach_their_gap(seed, least_load, max_gap, copies):
     assert (1 - max_gap) * bound <= gain <= bound + 1e-9
 
 
+@pytest.mark.parametrize("least_load", [1, 4])
+def test_the_relaxation_proves_its_own_optimum(least_load):
+    """A fractional plan within the limits, and prices of equal value that no option beats."""
+    options = _options(indexed(*large_problem(1)), Terms(), least_load)
+    relaxed = options.relaxation
+    assert relaxed.solve(floor=0)
+    matrix = np.zeros((len(relaxed.limits), len(relaxed.banned)))
+    np.add.at(matrix, (relaxed.resource, np.arange(matrix.shape[1])), relaxed.use)
+    gain = np.append(options.gain, np.zeros(len(relaxed.limits)))
+    prices = np.zeros(len(relaxed.limits))
+    prices[relaxed.watched] = gain[relaxed.basis] @ relaxed.inverse
+    shares = relaxed.shares()
+    assert (shares >= 0).all()
+    assert (matrix[:, : len(shares)] @ shares <= relaxed.limits + 1e-4).all()
+    assert (prices @ matrix >= gain - 1e-4).all()
+    assert [prices @ relaxed.limits, shares @ options.gain] == pytest.approx([relaxed.bound] * 2)
+
+
 def test_a_search_cut_short_still_gives_a_valid_plan_and_bound():
     tours, targets = large_problem(0)
     window = indexed(tours, targets)
