@@ -16,7 +16,7 @@ pytest.register_assert_rewrite("tests.compare")
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Duser.timezone=UTC"
 
 # A test that uses one of these changes or observes the whole process, and so runs alone.
-EXCLUSIVE_FIXTURES = {"monkeypatch", "capsys", "foreign_jvm_zone"}
+EXCLUSIVE_FIXTURES = {"monkeypatch", "capsys", "foreign_jvm_zone", "lose_executor"}
 _running: dict[pytest.Item, Future] = {}
 
 

@@ -8,12 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dockhop import Schedule, Settings
+from dockhop import Schedule, Settings, cli
 from dockhop.plans import loading
 from dockhop.plans.planning import Planning
 from dockhop.sources.database import Database
 from dockhop.sources.deliveries import classify_trip_lines, message_readings, parse_messages
 from dockhop.sources.loaded import Loaded
+from dockhop.sources.store import Table
 from dockhop.sources.tables import ParquetFolder, read_stations, read_status, read_trips
 from tests.compare import assert_same_rows, rows, stated
 from tests.tables import LINE_VERDICTS, PAYLOAD_REASONS
@@ -161,3 +162,12 @@ def test_the_database_filters_and_the_password_stays_hidden(spark, small_dir, da
 def test_planning_straight_from_a_database(small_dir, database):
     expected = stated("stream_tour_shortlist", small_dir)
     assert_same_rows(Planning(database).shortlist.select(*expected.column_names), expected)
+
+
+def test_the_command_line_loads_from_a_database(spark, small_dir, database, tmp_path, monkeypatch):
+    for option, variable in cli.LOGIN_VARIABLES.items():
+        monkeypatch.setenv(variable, LOGIN[option])
+    origin = ["--jdbc-url", database.url, "--table", "taxi_trips=RIDES"]
+    cli.main(["load", "trips", *origin, "--out", str(tmp_path)], spark)
+    loaded = Table(spark, str(tmp_path / "trips")).read().drop("received_at")
+    assert_same_rows(loaded, stated("load_taxi_trips", small_dir))

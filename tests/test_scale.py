@@ -115,6 +115,26 @@ def test_a_hot_key_is_spread_over_tasks(spark, salt_by):
     assert max(count for _, count in per_task.collect()) < 2500
 
 
+@pytest.fixture
+def lose_executor(spark):
+    """Makes Spark forget all that an executor holds: its shuffle output and its stored blocks."""
+    env = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose() -> None:
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        for stored in spark._jsc.getPersistentRDDs().values():
+            stored.unpersist(True)
+
+    return lose
+
+
+def test_a_plan_survives_the_loss_of_an_executor(spark, crowded_dir, lose_executor):
+    plan = hourly(tuned(spark, {TRIPS_PER_TASK: 100}), crowded_dir).best_plan()
+    before = plan.collect()
+    lose_executor()
+    assert before and sorted(plan.collect()) == sorted(before)
+
+
 def test_text_columns_have_no_proven_size(spark):
     with pytest.raises(TypeError, match="label"):
         measured_bytes(spark.sql("SELECT 1 AS id, 'x' AS label"))
