@@ -37,6 +37,14 @@ class Tours(NamedTuple):
         per_tour = (self.trip, self.giver, self.taker, self.detour)
         return places, Tours(*(column[places] for column in per_tour), left, self.station_ids)
 
+    def only(self, places):
+        """These tours as a problem of their own, with just their trips and stations."""
+        ends = np.append(self.giver[places], self.taker[places])
+        stations, ends = np.unique(ends, return_inverse=True)
+        _, trip = np.unique(self.trip[places], return_inverse=True)
+        per_station = self.targets[stations], self.station_ids[stations]
+        return Tours(trip, *np.split(ends, 2), self.detour[places], *per_station)
+
 
 def walk(tours, terms, least_load, order=None, caps=None):
     """Bikes per tour when each tour in turn takes what is left, if that pays.

@@ -6,6 +6,7 @@ import numpy as np
 
 TOLERANCE = 1e-7
 STEPS_BETWEEN_CHECKS = 16
+STEPS_PER_RESOURCE = 500
 
 
 class Relaxation:
@@ -80,11 +81,11 @@ class Relaxation:
     def solve(self, floor):
         """Step to the optimum; return False instead once ``bound`` is down to ``floor``.
 
-        The number of steps is capped far above any need, so that float error cannot hang a task.
+        Far more steps than any need mean that float error has made them cycle, which is an error.
         """
-        for step in range(1, 1000 + 50 * len(self.limits)):
+        for step in range(1, STEPS_PER_RESOURCE * (len(self.limits) + 20)):
             if self.bound <= floor:
-                break
+                return False
             error = np.where(self.banned[self.basis], np.abs(self.level), -self.level)
             wrong = (error > TOLERANCE).nonzero()[0]
             if len(wrong):
@@ -94,7 +95,7 @@ class Relaxation:
                     self._watch_overdrawn()
             elif not self._watch_overdrawn():
                 return True
-        return False
+        raise ArithmeticError("the fractional plan of a window did not settle")
 
     def _cost_at(self, prices):
         return np.einsum("kj,kj->j", prices.take(self.resource), self.use)

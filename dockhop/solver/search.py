@@ -1,7 +1,8 @@
 """The most gainful plan of one window, with a proof of how close to the best it is.
 
 Each tour uses a trip and two stations at once, which makes this a three-way matching: neither a
-greedy walk nor a flow solves it. The search is branch and bound on the fractional relaxation.
+greedy walk nor a flow solves it. A window is split into parts that compete for nothing, and each is
+searched by branch and bound on the fractional relaxation. Only a proven gap ends a search.
 """
 
 import heapq
@@ -9,17 +10,22 @@ from typing import NamedTuple
 
 import numpy as np
 
+from dockhop.functions.graph import roots
 from dockhop.solver.greedy import total_gain, walk
 from dockhop.solver.relaxation import TOLERANCE, Relaxation
 
-# Effort is counted in search nodes, not seconds, so that a retried task returns the same plan.
-MAX_NODES = 20_000
 # Pairs of (nodes, gap): for that many nodes a search aims for that gap even if it may settle for a
 # wider one, because it nearly always gets there. The bound for variable loads is the looser one.
 FULL_LOAD_AIM = (100, 0.0)
 VARIABLE_LOAD_AIM = (10, 0.03)
 # An option with this share of a fractional plan is kept when that plan is made whole.
 SURE_SHARE = 0.7
+# Past the first nodes, a fractional plan is made whole only at every so many.
+NODES_PER_ROUNDING = 12
+# A search that is still open after this many nodes starts again with its knots capped. Effort is
+# counted in nodes, not seconds, so that a retried task returns the same plan.
+NODES_BEFORE_CAPPING = 120
+KNOT_TOURS = 12
 
 
 class _Options(NamedTuple):
@@ -31,13 +37,15 @@ class _Options(NamedTuple):
     relaxation: Relaxation
 
 
-def _options(tours, terms, least_load):
+def _options(tours, terms, least_load, caps=()):
     """The options of a window, or ``None`` if no tour pays.
 
     Each station has two resources. One is its target. The other rules out fractions of a last
     taxi: with a target of ``full`` taxi loads and ``rest`` bikes, the loads together can exceed
     ``rest`` by at most ``full * (capacity - rest)`` (the residual capacity inequality of Magnanti,
     Mirchandani and Vachani, 1993). Without it the bound for variable loads is much looser.
+
+    Each of ``caps`` gives every tour's knot, or -1, and the most that each knot's tours can gain.
     """
     targets = tours.targets - tours.targets % least_load
     most = np.minimum(targets[tours.giver], targets[tours.taker])
@@ -57,6 +65,10 @@ def _options(tours, terms, least_load):
         resource += [len(targets) + end for end in ends]
         use += [np.maximum(load - rest[end], 0) / (capacity - rest[end]) for end in ends]
     limits = np.concatenate([targets / capacity, full, np.ones(tours.trip.max() + 1)])
+    for knot, most_gain in caps:
+        resource.append(len(limits) + np.maximum(knot[tour], 0))
+        use.append(np.where(knot[tour] >= 0, gain / most_gain[knot[tour]], 0))
+        limits = np.append(limits, np.ones(len(most_gain)))
     scarcest = np.argmin([limits[np.unique(row)].sum() for row in resource[:3]])
     relaxation = Relaxation(gain, np.array(resource), np.array(use), limits, scarcest)
     return _Options(tour, load, gain, relaxation)
@@ -79,36 +91,28 @@ def _whole_plan(tours, terms, least_load, options, shares):
     return walk(tours, terms, least_load, np.tile(chosen, 2), topped_up)
 
 
-def optimise(tours, terms, least_load, max_gap, max_nodes=MAX_NODES):
-    """Bikes per tour, and an upper bound on the gain of any plan.
-
-    The search ends when the plan gains at least ``1 - max_gap`` of the bound. Should it run out of
-    nodes first, the plan still keeps every limit and the bound still holds; only the gap is wider.
-    The plan is never worse than the greedy one.
-    """
-    best, options = walk(tours, terms, least_load), _options(tours, terms, least_load)
-    if options is None:
-        return best, 0.0
+def _search(tours, terms, least_load, options, best, max_gap, pause_after):
+    """The best plan so far and a bound, once within the gap or after ``pause_after`` nodes."""
     best_gain, root = total_gain(tours, terms, best), options.relaxation
     closed_bound, nodes = 0.0, 0
     aim_nodes, aim_gap = FULL_LOAD_AIM if least_load == terms.capacity else VARIABLE_LOAD_AIM
 
     def low_enough():
-        gap = min(aim_gap, max_gap) if nodes < aim_nodes else max_gap
-        return best_gain / (1 - max(gap, 2 * TOLERANCE))
+        return _highest_bound(best_gain, min(aim_gap, max_gap) if nodes < aim_nodes else max_gap)
 
     root.solve(low_enough())
     queue = [(-root.bound, ())]
-    while queue and -queue[0][0] > low_enough() and nodes < max_nodes:
+    while queue and -queue[0][0] > low_enough() and nodes < pause_after:
         _, decisions = heapq.heappop(queue)
         node = root.restricted(decisions)
-        while node.solve(low_enough()):
+        while node.solve(low_enough()) and nodes < pause_after:
             nodes += 1
             shares = node.shares()
-            bikes = _whole_plan(tours, terms, least_load, options, shares)
-            if total_gain(tours, terms, bikes) > best_gain:
-                best, best_gain = bikes, total_gain(tours, terms, bikes)
             undecided = shares * (1 - shares) * options.gain
+            if nodes < NODES_PER_ROUNDING or nodes % NODES_PER_ROUNDING == 0 or not undecided.any():
+                bikes = _whole_plan(tours, terms, least_load, options, shares)
+                if total_gain(tours, terms, bikes) > best_gain:
+                    best, best_gain = bikes, total_gain(tours, terms, bikes)
             if undecided.max() <= 0 or node.bound <= low_enough():
                 break
             option = int(undecided.argmax())
@@ -117,3 +121,73 @@ def optimise(tours, terms, least_load, max_gap, max_nodes=MAX_NODES):
             node.take(option)
         closed_bound = max(closed_bound, node.bound)
     return best, max(best_gain, closed_bound, -queue[0][0] if queue else 0.0)
+
+
+def _highest_bound(gain, gap):
+    return gain / (1 - max(gap, 2 * TOLERANCE))
+
+
+def _knots(tours, earned):
+    """Disjoint small groups of earning tours, each grown along what its tours share most."""
+    resources = np.array([tours.giver, tours.taker, len(tours.targets) + tours.trip])
+    free = np.flatnonzero(earned > 0)
+    while len(free):
+        knot = [free[earned[free].argmax()]]
+        while len(free := free[free != knot[-1]]) and len(knot) < KNOT_TOURS:
+            shared = np.isin(resources[:, free], resources[:, knot]).sum(axis=0)
+            if shared.max() < (1 if len(knot) < KNOT_TOURS // 2 else 2):
+                break
+            knot.append(free[np.lexsort((earned[free], shared))[-1]])
+        yield np.sort(knot)
+
+
+def _caps(tours, terms, least_load, options, max_gap):
+    """The knots that gain far more in the fractional plan than they can when solved alone."""
+    shares = options.relaxation.shares()
+    earned = np.bincount(options.tour, shares * (shares < 1) * options.gain, len(tours.trip))
+    knot_of, most_gain = np.full(len(tours.trip), -1), []
+    for knot in _knots(tours, earned):
+        _, bound = optimise(tours.only(knot), terms, least_load, max_gap / 4)
+        if earned[knot].sum() > _highest_bound(bound, max(max_gap / 2, 0.01)):
+            knot_of[knot] = len(most_gain)
+            most_gain.append(bound)
+    return knot_of, np.array(most_gain)
+
+
+def _optimise_part(tours, terms, least_load, max_gap):
+    """Branching alone doubles its work with every knot; capping deals with all knots at once."""
+    best, caps, may_cap = walk(tours, terms, least_load), [], len(tours.trip) > KNOT_TOURS
+    while True:
+        options = _options(tours, terms, least_load, caps)
+        pause_after = NODES_BEFORE_CAPPING if may_cap else np.inf
+        best, bound = _search(tours, terms, least_load, options, best, max_gap, pause_after)
+        if not may_cap or bound <= _highest_bound(total_gain(tours, terms, best), max_gap):
+            return best, bound
+        knot_of, most_gain = _caps(tours, terms, least_load, options, max_gap)
+        if may_cap := len(most_gain) > 0:
+            caps.append((knot_of, most_gain))
+
+
+def _parts(tours, terms, least_load):
+    """The tours that can pay, in groups that share no trip and no station that could run out."""
+    load = np.minimum(tours.targets[tours.giver], tours.targets[tours.taker])
+    load = np.minimum(load, terms.capacity)
+    paying = np.flatnonzero((load >= least_load) & (terms.price * load > terms.vot * tours.detour))
+    stations = len(tours.targets)
+    ends, trips = np.append(tours.giver[paying], tours.taker[paying]), stations + tours.trip[paying]
+    scarce = (np.bincount(ends, np.tile(load[paying], 2), stations) > tours.targets)[ends]
+    part = roots(trips.max(initial=0) + 1, ends[scarce], np.tile(trips, 2)[scarce])[trips]
+    order = np.argsort(part, kind="stable")
+    return np.split(paying[order], np.flatnonzero(np.diff(part[order])) + 1) if len(paying) else []
+
+
+def optimise(tours, terms, least_load, max_gap):
+    """Bikes per tour, and an upper bound on the gain of any plan.
+
+    The plan gains at least ``1 - max_gap`` of the bound, and never less than the greedy one.
+    """
+    bikes, bound = np.zeros(len(tours.trip), dtype=np.int64), 0.0
+    for places in _parts(tours, terms, least_load):
+        bikes[places], own_bound = _optimise_part(tours.only(places), terms, least_load, max_gap)
+        bound += own_bound
+    return bikes, bound

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockhop.functions.clock import day_type
 from dockhop.functions.expressions import instant, interval, named, number
 from dockhop.functions.geo import MILES_PER_DEGREE, STATION, Point, miles_between
+from dockhop.functions.graph import roots
 from dockhop.functions.tours import WINDOW, in_billionths
 from dockhop.operators.grid import Grid
 from dockhop.operators.stations import Tiers, station_pairs, station_roles, with_targets
@@ -66,15 +67,11 @@ def nearest_partners(
 
 
 def _label_zones(links: pa.Table) -> pa.Table:
-    """Connected components of one window, by spreading the lowest label and following pointers."""
+    """Connected components of one window, each labelled with its lowest station id."""
     ends = np.concatenate([links["station_id"].to_numpy(), links["other_id"].to_numpy()])
     ids, index = np.unique(ends, return_inverse=True)
     here, there = np.split(index, 2)
-    zone = np.arange(len(ids))
-    while (zone[here] != zone[there]).any():
-        lower = np.tile(np.minimum(zone[here], zone[there]), 4)
-        np.minimum.at(zone, np.concatenate([index, zone[index]]), lower)
-        zone = zone[zone]
+    zone = roots(len(ids), here, there)
     labelled = links.drop_columns("other_id").append_column("zone_id", pa.array(ids[zone[here]]))
     return labelled.filter(here == there)
 

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dockhop import Terms
+from dockhop.solver import relaxation, search
 from dockhop.solver.greedy import Tours, walk
 from dockhop.solver.search import _options, optimise
 from tests import brute_force
@@ -110,10 +111,38 @@ def test_the_relaxation_proves_its_own_optimum(least_load):
     assert [prices @ relaxed.limits, shares @ options.gain] == pytest.approx([relaxed.bound] * 2)
 
 
-def test_a_search_cut_short_still_gives_a_valid_plan_and_bound():
-    tours, targets = large_problem(0)
-    window = indexed(tours, targets)
-    hasty, loose_bound = optimise(window, Terms(), 1, max_gap=0, max_nodes=1)
-    patient, bound = optimise(window, Terms(), 1, max_gap=0, max_nodes=300)
-    gains = [brute_force.checked_gain(tours, x, targets, Terms(), 1) for x in (hasty, patient)]
-    assert gains[0] <= gains[1] <= bound <= loose_bound
+def knotted(copies: int, link_detour: float | None):
+    """Copies of four tours of which only one fits, though all halves do; optionally chained."""
+    halves = [(0, 0, 2), (0, 1, 3), (1, 0, 3), (1, 1, 2)]
+    tours = [(3 * n + t, 4 * n + g, 4 * n + d, 0.1) for n in range(copies) for t, g, d in halves]
+    if link_detour is not None:
+        tours += [(3 * n + 2, 4 * n + 1, 4 * n + 6, link_detour) for n in range(copies - 1)]
+    return tours, dict.fromkeys(range(4 * copies), 4)
+
+
+@pytest.mark.parametrize("least_load, max_gap", [(4, 0.02), (1, 0.05)])
+@pytest.mark.parametrize("copies, link_detour", [(16, None), (200, None), (40, 1.3), (40, 0.7)])
+def test_many_knots_close_whether_apart_or_chained(copies, link_detour, least_load, max_gap):
+    tours, targets = knotted(copies, link_detour)
+    bikes, bound = optimise(indexed(tours, targets), Terms(), least_load, max_gap)
+    gain = brute_force.checked_gain(tours, bikes, targets, Terms(), least_load)
+    optimum = 7.4 * copies + ((8 - 6 * link_detour) * (copies - 1) if link_detour else 0)
+    assert (1 - max_gap) * bound <= gain and bound >= optimum - 1e-9
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(problems())
+def test_capping_knots_cuts_off_no_plan(problem):
+    tours, targets, terms, least_load = problem
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(search, "NODES_BEFORE_CAPPING", 0)
+        patch.setattr(search, "KNOT_TOURS", 4)
+        bikes, bound = optimise(indexed(tours, targets), terms, least_load, max_gap=0)
+    best = pytest.approx(brute_force.best_gain(*problem), rel=1e-6, abs=1e-9)
+    assert [brute_force.checked_gain(tours, bikes, targets, terms, least_load), bound] == [best] * 2
+
+
+def test_steps_that_do_not_settle_are_an_error(monkeypatch):
+    monkeypatch.setattr(relaxation, "STEPS_PER_RESOURCE", 0)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        optimise(indexed(*large_problem(0)), Terms(), 1, max_gap=0.05)
