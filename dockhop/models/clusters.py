@@ -61,7 +61,7 @@ def _hotspot_positions(trips: DataFrame, area: Area, k: int) -> list[tuple[float
     extent = max(area.max_lat - area.min_lat, (area.max_lon - area.min_lon) * scale, 1e-9)
     return sorted(
         (min(area.min_lat + north, area.max_lat), min(area.min_lon + east / scale, area.max_lon))
-        for north, east in find_centres(flat, flat.columns, k, cell_size=extent / 128)
+        for north, east in find_centres(materialize(flat), flat.columns, k, extent / 128)
     )
 
 

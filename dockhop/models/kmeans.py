@@ -1,8 +1,9 @@
 """Repeatable k-means for any number of points.
 
 Spark first sums all points up in a bounded number of grid cells, each a weighted mean. Seeded
-restarts then run on that summary in parallel tasks, and the best one wins. Unlike iterating over
-the points themselves, this reads them about once and does not depend on their partitioning.
+restarts run on that summary in parallel tasks, and the best one gives the seeds. Lloyd's steps over
+all points then move them until the cost settles; each step is one aggregate, and good seeds make
+them few.
 """
 
 from collections.abc import Sequence
@@ -18,14 +19,20 @@ from dockhop.runtime import materialize
 MAX_CELLS = 20_000
 _CELLS_PER_CENTRE = 50
 _TASKS = 8
+_RESTARTS_PER_TASK = 6
+# Steps end once one lowers the cost by less than this share.
+_SETTLED = 1e-3
+
+
+def _mean(x: str, weight: str) -> str:
+    """A weighted mean that is exact where all values are equal."""
+    return f"if(min({x}) = max({x}), min({x}), sum({x} * {weight}) / sum({weight}))"
 
 
 def _summarise(points: DataFrame, features: Sequence[str], size: float):
     """The cells of that size, their number, and the widest spread of a feature within one."""
     cell = [F.expr(f"floor({x} / {number(size)})") for x in features]
-    means = {
-        x: f"if(min({x}) = max({x}), min({x}), sum({x} * weight) / sum(weight))" for x in features
-    }
+    means = {x: _mean(x, "weight") for x in features}
     spread = f"greatest(0D, {', '.join(f'max({x}) - min({x})' for x in features)})"
     cells = points.groupBy(*cell).agg(*named(**means, weight="sum(weight)", spread=spread))
     cells = materialize(cells.select(*features, "weight", "spread"))
@@ -72,22 +79,14 @@ def _cluster(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.
         centres[mass > 0] = sums[mass > 0] / mass[mass > 0, None]
 
 
-def find_centres(
-    points: DataFrame, features: Sequence[str], k: int, cell_size: float
-) -> list[list[float]]:
-    """``k`` centres in ascending order, or one per distinct point if there are fewer.
-
-    ``cell_size`` is a first guess at a distance too small to matter; it adapts to the data.
-    """
-
+def _seeds(points: DataFrame, features: Sequence[str], k: int, cell_size: float):
     def restart(cells: pa.Table) -> pa.Table:
         located = np.column_stack([cells[x].to_numpy() for x in features])
         order = np.lexsort(np.vstack([located.T, located.astype(np.float32).T]))
         located, weights = located[order], cells["weight"].to_numpy()[order].astype(float)
         seed = cells["seed"][0].as_py()
         random = np.random.default_rng(seed)
-        tries = int(np.clip(MAX_CELLS // len(located), 2, 25))
-        runs = (_cluster(located, weights, k, random) for _ in range(tries))
+        runs = (_cluster(located, weights, k, random) for _ in range(_RESTARTS_PER_TASK))
         cost, centres = min(runs, key=lambda run: np.float32(run[0]))
         return pa.table({"cost": [np.float32(cost)], "seed": [seed], "centres": [centres.tolist()]})
 
@@ -103,15 +102,41 @@ def find_centres(
     return sorted(best["centres"]) if best else []
 
 
+def find_centres(
+    points: DataFrame, features: Sequence[str], k: int, cell_size: float
+) -> list[list[float]]:
+    """``k`` centres in ascending order, or one per distinct point if there are fewer.
+
+    ``cell_size`` is a first guess at a distance too small to matter for seeds; it adapts to the
+    data. The points are read several times and should be materialized.
+    """
+    moved = centres = _seeds(points, features, k, cell_size)
+    totals, cost = named(cost="sum(distance)", **{x: _mean(x, "1") for x in features}), np.inf
+    while moved:
+        nearest = points.selectExpr(*features, f"inline(array({_nearest(features, moved)}))")
+        groups = nearest.groupBy("place").agg(*totals).collect()
+        if len(groups) < len(moved):
+            break
+        before, cost = cost, sum(group.cost for group in groups)
+        centres, moved = moved, sorted([group[x] for x in features] for group in groups)
+        if cost >= before * (1 - _SETTLED):
+            break
+    return centres
+
+
 def squared_distance(features: Sequence[str], centre: Sequence[float | str]) -> str:
     """The squared Euclidean distance from the feature columns to numbers or to other columns."""
     return " + ".join(f"pow({x} - {number(c)}, 2)" for x, c in zip(features, centre))
 
 
-def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
-    """The place of the nearest centre in the list, from 1; the first wins a tie."""
+def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
     options = (
         f"struct({squared_distance(features, centre)} AS distance, {place} AS place)"
         for place, centre in enumerate(centres, start=1)
     )
-    return f"array_min(array({', '.join(options)})).place" if centres else "int(NULL)"
+    return f"array_min(array({', '.join(options)}))"
+
+
+def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
+    """The place of the nearest centre in the list, from 1; the first wins a tie."""
+    return f"{_nearest(features, centres)}.place" if centres else "int(NULL)"
