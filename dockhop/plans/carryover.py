@@ -10,21 +10,26 @@ second after two, and so on, so the result is exactly that of a sequential run;
 difference fades within a block and two or three passes suffice.
 """
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from dockhop.functions.expressions import instant, interval
+from dockhop.functions.expressions import instant, interval, named
 from dockhop.functions.tours import TOUR_KEY, WINDOW, gain
 from dockhop.operators.assignment import in_tour_order
 from dockhop.plans.planning import Planning
-from dockhop.runtime import materialize
+from dockhop.runtime import ROWS_PER_TASK, knob, materialize
 from dockhop.settings import Terms
 from dockhop.solver.greedy import Tours, walk
 
 # The number of windows for which a move still counts against a target.
 MEMORY = 2
+# A block should be so many times as long as that, for a wrong hand-over to fade within it.
+_FADING = 8
 
 _HAND_OVER = ("window_no", "surplus_id", "deficit_id", "bikes")
 
@@ -66,37 +71,52 @@ def _plan_blocks(tours: DataFrame, hand_over: DataFrame, terms: Terms, memory: i
     return blocks.applyInArrow(plan_one_block, schema)
 
 
+def _block_length(tours: DataFrame, memory: int) -> int:
+    """Windows per block: few enough to fill all cores, and for a block's tours to fit a task."""
+    spark = tours.sparkSession
+    sizes = tours.groupBy("window_no").count()
+    windows, most_tours = sizes.selectExpr("count(*)", "nvl(max(count), 1)").first()
+    share = max(math.ceil(windows / spark.sparkContext.defaultParallelism), _FADING * memory)
+    return max(min(share, knob(spark, ROWS_PER_TASK) // most_tours), memory, 1)
+
+
 def plan_with_carryover(
-    planning: Planning, memory: int = MEMORY, windows_per_block: int = 7 * 24
+    planning: Planning, memory: int = MEMORY, windows_per_block: int | None = None
 ) -> DataFrame:
     """The selected tours of a greedy walk with variable loads over the lowered targets.
 
     ``surplus`` and ``deficit`` are the recorded targets; ``open_surplus`` and ``open_deficit`` are
-    what was left of them when the window began. A task holds one block of shortlists.
+    what was left of them when the window began. A task holds one block of shortlists. The length of
+    the blocks changes no result, and follows from the tours unless it is given.
     """
-    if not 0 <= memory <= windows_per_block:
+    if not 0 <= memory <= (memory if windows_per_block is None else windows_per_block):
         raise ValueError("memory must be between 0 and the number of windows in a block")
     schedule, terms = planning.settings.schedule, planning.settings.terms
     window_no = f"(window_start - {instant(schedule.first)}) DIV {interval(schedule.step)}"
-    tours = materialize(
-        planning.tours(f"{window_no} AS window_no", f"{window_no} DIV {windows_per_block} AS block")
-    )
+    tours = materialize(planning.tours(f"{window_no} AS window_no"))
+    length = windows_per_block or _block_length(tours, memory)
+    tours = tours.selectExpr("*", f"window_no DIV {length} AS block")
 
     def handed_on(moves: DataFrame) -> DataFrame:
-        last_windows = moves.where(f"window_no + {memory} >= (block + 1) * {windows_per_block}")
+        last_windows = moves.where(f"window_no + {memory} >= (block + 1) * {length}")
         return last_windows.selectExpr("block + 1 AS block", *_HAND_OVER)
 
     assumed = planning.spark.range(0).selectExpr(*(f"id AS {c}" for c in ("block", *_HAND_OVER)))
-    moves = materialize(_plan_blocks(tours, assumed, terms, memory))
+    passes = [materialize(_plan_blocks(tours, assumed, terms, memory))]
+    actual = materialize(handed_on(passes[0]))
     while True:
-        actual = materialize(handed_on(moves))
         differences = actual.exceptAll(assumed).union(assumed.exceptAll(actual))
         stale = materialize(differences.select("block").distinct())
         if stale.isEmpty():
             break
         again = _plan_blocks(tours.join(stale, "block", "left_semi"), actual, terms, memory)
-        moves = materialize(moves.join(stale, "block", "left_anti").unionByName(again))
-        assumed = actual
+        passes.append(materialize(again))
+        unchanged = actual.join(stale.selectExpr("block + 1 AS block"), "block", "left_anti")
+        assumed, actual = actual, materialize(unchanged.union(handed_on(passes[-1])))
+
+    numbered = (own.selectExpr("*", f"{number} AS pass") for number, own in enumerate(passes))
+    attempts = reduce(DataFrame.unionByName, numbered)
+    moves = attempts.join(attempts.groupBy("block").agg(*named(last="max(pass)")), "block")
     targets = ("surplus", "deficit", "open_surplus", "open_deficit")
     decision = ("bikes", "detour", f"{gain(terms)} AS gain")
-    return moves.selectExpr(*WINDOW, *TOUR_KEY, *targets, *decision)
+    return moves.where("pass = last").selectExpr(*WINDOW, *TOUR_KEY, *targets, *decision)
