@@ -1,19 +1,21 @@
 """The command line: ``python -m dockhop COMMAND --data FOLDER --out FOLDER [settings]``."""
 
 import argparse
+import json
 import os
 from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockhop.plans import carryover, history, loading, requests, single_window
+from dockhop.plans import carryover, dispatch, history, loading, requests, single_window
 from dockhop.plans.planning import Planning
 from dockhop.queries.catalog import all_queries
 from dockhop.runtime import session_builder
 from dockhop.settings import SHOWCASE_WINDOW, Area, Schedule, Settings, Terms
-from dockhop.sources import tables
+from dockhop.sources import exports, mapped, programmes, tables
 from dockhop.sources.database import Database
 from dockhop.sources.loaded import Loaded
 from dockhop.sources.store import Table
@@ -22,7 +24,17 @@ from dockhop.streaming import status, targets, tours
 # The environment variables that hold the database login, by the JDBC option that each fills.
 LOGIN_VARIABLES = {"user": "DOCKHOP_DB_USER", "password": "DOCKHOP_DB_PASSWORD"}
 
-_STREAMS = ("feed", "latest", "alerts", "targets", "history", "balance", "offers", "shortlist")
+# Per stream: what starts it, the inputs that it needs, and its table.
+_STREAMS = {
+    "feed": (status.start_feed, ["messages"], status.feed_readings),
+    "latest": (status.start_latest_status, ["readings"], status.latest_status),
+    "alerts": (status.start_stockout_alerts, ["readings"], status.stockout_alerts),
+    "targets": (targets.start_targets, ["planning", "readings"], targets.saved_targets),
+    "history": (targets.start_planning, ["planning", "readings"], targets.saved_history),
+    "balance": (targets.start_balance, ["planning", "readings", "trips"], targets.saved_balance),
+    "offers": (tours.start_offers, ["planning", "trips"], tours.saved_offers),
+    "shortlist": (tours.start_shortlist, ["planning", "trips"], tours.saved_shortlist),
+}
 _DEFAULTS = Settings()
 
 
@@ -36,6 +48,7 @@ def _add_folders(parser: argparse.ArgumentParser, database: bool = True) -> None
     if database:
         login = " and ".join(LOGIN_VARIABLES.values())
         origin.add_argument("--jdbc-url", help=f"database that holds them; log in with {login}")
+        origin.add_argument("--imported", help="folder in which `import` saved them")
         parser.add_argument(
             "--table",
             action="append",
@@ -104,6 +117,9 @@ def build_parser() -> argparse.ArgumentParser:
     _add_settings(window)
 
     scheduled("history", _history)
+    scheduled("publish", _publish)
+    scheduled("models", _models)
+    scheduled("dispatch", _dispatch)
     scheduled("resume", _resume)
     scheduled("update", _update).add_argument("--until", type=time, help="rows received before")
     scheduled("carryover", _carryover).add_argument(
@@ -111,6 +127,11 @@ def build_parser() -> argparse.ArgumentParser:
     )
     _add_layout(command("requests", _requests), "live")
 
+    bring = commands.add_parser("import", help=_import.__doc__)
+    bring.set_defaults(run=_import)
+    bring.add_argument("mapping", type=Path, help='JSON: {TABLE: {"path": ..., "columns": {...}}}')
+    bring.add_argument("--out", required=True, help="folder for the imported tables")
+
     load = command("load", _load)
     load.add_argument("what", choices=("readings", "trips", "lines"))
     _add_layout(load, "archive")
@@ -127,6 +148,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _source(spark: SparkSession, args: argparse.Namespace) -> tables.Source:
     if args.data:
         return tables.ParquetFolder(spark, args.data)
+    if args.imported:
+        return mapped.Imported(spark, args.imported)
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
     return Database(spark, args.jdbc_url, login, dict(item.split("=", 1) for item in args.table))
 
@@ -169,6 +192,23 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return history.plan_history(_planning(spark, args), args.out)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """like history, and also write the selected tours; show each window's proven gap"""
+    return history.publish_run(_planning(spark, args), args.out)["run"].read()
+
+
+def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """write each window's integer programme as an MPS file for an outside solver"""
+    tours = _planning(spark, args).tours()
+    return programmes.write_programmes(tours, args.out, args.settings).read()
+
+
+def _dispatch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """replay the history with each taxi deciding at its pickup, from the last window's targets"""
+    moves = dispatch.replay_dispatch(_planning(spark, args))
+    return exports.write_report(moves, args.out, "dispatch", args.settings)
+
+
 def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """write the KPI history in stretches, going on from where an earlier run stopped"""
     return history.resume_history(_planning(spark, args), args.out)
@@ -197,6 +237,13 @@ def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return requests.plan_requests(source, source.table("run_requests"), args.out, args.layout)
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """save stations, readings and trips with any column names in the common form"""
+    given = json.loads(args.mapping.read_text(encoding="utf-8"))
+    sources = {table: mapped.MappedSource(**source) for table, source in given.items()}
+    return mapped.import_sources(spark, sources, args.out)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """validate raw rows into a table, and quarantine the rest"""
     source = _source(spark, args)
@@ -207,25 +254,22 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         load = loading.load_trips(tables.read_trips(source), args.out)
     else:
         stations = tables.read_stations(source, args.layout)
-        load = loading.load_status(tables.read_status(source, args.layout), stations, args.out)
+        readings = tables.read_status(source, args.layout)
+        load = loading.load_status(readings, stations, args.out, args.layout)
     return load.refused.groupBy("reason").count()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """keep a table current as files arrive, going on from the last checkpoint"""
-    planning, arriving = _planning(spark, args), tables.ParquetStream(spark, args.data)
-    readings, trips = tables.read_status(arriving, args.layout), tables.read_trips(arriving)
-    start, inputs, saved = {
-        "feed": (status.start_feed, [arriving.table("status_feed")], status.feed_readings),
-        "latest": (status.start_latest_status, [readings], status.latest_status),
-        "alerts": (status.start_stockout_alerts, [readings], status.stockout_alerts),
-        "targets": (targets.start_targets, [planning, readings], targets.saved_targets),
-        "history": (targets.start_planning, [planning, readings], targets.saved_history),
-        "balance": (targets.start_balance, [planning, readings, trips], targets.saved_balance),
-        "offers": (tours.start_offers, [planning, trips], tours.saved_offers),
-        "shortlist": (tours.start_shortlist, [planning, trips], tours.saved_shortlist),
-    }[args.what]
-    start(*inputs, args.out, args.every).awaitTermination()
+    arriving = tables.ParquetStream(spark, args.data)
+    inputs = {
+        "planning": lambda: _planning(spark, args),
+        "messages": lambda: arriving.table("status_feed"),
+        "readings": lambda: tables.read_status(arriving, args.layout),
+        "trips": lambda: tables.read_trips(arriving),
+    }
+    start, needed, saved = _STREAMS[args.what]
+    start(*(inputs[name]() for name in needed), args.out, args.every).awaitTermination()
     return saved(spark, args.out).read()
 
 
@@ -235,7 +279,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command and show the first rows of its result."""
+    """Run one command, show the first rows of its result, and say where the results are."""
     parser = build_parser()
     args = parser.parse_args(argv)
     if "depth" in args:
@@ -243,4 +287,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             args.settings = _settings(args)
         except ValueError as error:
             parser.error(str(error))
-    args.run(spark or session_builder().getOrCreate(), args).show(truncate=40)
+    spark = spark or session_builder().getOrCreate()
+    args.run(spark, args).show(truncate=40)
+    for name, folders in exports.current_folders(spark, args.out).items():
+        more = f" and {len(folders) - 1} more folders" if len(folders) > 1 else ""
+        print(f"{name}: {folders[0]}{more}")

@@ -20,10 +20,12 @@ from dockhop.solver.search import optimise
 
 # What the assignment needs to know about a tour.
 DECISION_INPUTS = (*TOUR_KEY, "surplus", "deficit", "detour")
+# A plan this close to its bound counts as optimal.
+OPTIMAL_GAP = 1e-6
 
 
 class LimitViolation(RuntimeError):
-    """A plan uses a trip twice or moves more bikes at a station than its target."""
+    """A plan uses a trip twice, exceeds a station's target, or gains less than was asked for."""
 
 
 def in_tour_order(table: pa.Table) -> pa.Table:
@@ -152,9 +154,31 @@ def plan_usage(
     return uses.groupBy(*resource).agg(*named(used="sum(used)", slack="quota - sum(used)"))
 
 
-def check_limits(plan: DataFrame, keys: Sequence[str] = WINDOW) -> DataFrame:
-    """Return the plan after an audit that is independent of how it was made."""
-    overdrawn = plan_usage(plan.where("selected"), keys=keys).where("slack < 0").first()
-    if overdrawn is not None:
-        raise LimitViolation(f"the plan exceeds a limit: {overdrawn.asDict()}")
+def with_gap(totals: DataFrame) -> DataFrame:
+    """Add the ``gap`` from ``gain`` to ``upper_bound``, and a ``status``: optimal or feasible."""
+    return (
+        totals.withColumn("upper_bound", F.greatest("upper_bound", "gain"))
+        .withColumn("gap", F.expr("coalesce(try_divide(upper_bound - gain, upper_bound), 0D)"))
+        .withColumn("status", F.expr(f"if(gap <= {OPTIMAL_GAP}D, 'optimal', 'feasible')"))
+    )
+
+
+def check_limits(
+    plan: DataFrame,
+    keys: Sequence[str] = WINDOW,
+    terms: Terms | None = None,
+    max_gap: float | None = None,
+) -> DataFrame:
+    """Return the plan after an audit that is independent of how it was made.
+
+    With ``max_gap``, each window's gain on the ``terms`` must be that near its ``upper_bound`` too.
+    """
+    fault = "to_json(struct(*))"
+    faults = plan_usage(plan.where("selected"), keys=keys).where("slack < 0").selectExpr(fault)
+    if max_gap is not None:
+        totals = named(gain=f"sum(if(selected, {gain(terms)}, 0D))", upper_bound="max(upper_bound)")
+        gaps = with_gap(plan.groupBy(*keys).agg(*totals))
+        faults = faults.union(gaps.where(F.col("gap") > max_gap + OPTIMAL_GAP).selectExpr(fault))
+    if (found := faults.first()) is not None:
+        raise LimitViolation(f"the plan exceeds a limit: {found[0]}")
     return plan

@@ -8,7 +8,7 @@ reach on the plane is out of reach on the sphere, and a flat mile costs no trigo
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,9 +21,9 @@ SLACK_MILES = 1e-6
 
 
 class _Axis(NamedTuple):
-    low: float
-    high: float
-    size: float
+    low: float | str
+    high: float | str
+    size: float | str
 
     def index(self, degrees: str) -> str:
         inside = f"least(greatest({degrees}, {number(self.low)}), {number(self.high)})"
@@ -50,6 +50,8 @@ class Grid:
     area: Area
     cell_miles: float
     max_cells: int = 64
+    # The columns that rows must have for this grid; ``cover`` uses them up.
+    carried: ClassVar[tuple[str, ...]] = ()
 
     @classmethod
     def for_radius(cls, area: Area, miles: float) -> "Grid":
@@ -98,13 +100,40 @@ class Grid:
         rows = f"{self._rows.span(mid_lat, lat_reach)} AS cell_row"
         columns = f"{self._columns.span(mid_lon, lon_reach)} AS cell_column"
         cell = self._cell("cell_row", "cell_column")
+        spent = ("half", "cell_row", "cell_column", *self.carried)
         return (
             routes.selectExpr("*", f"{half} AS half")
             .selectExpr("*", f"{scale} AS lon_scale")
             .selectExpr("*", rows, columns)
-            .selectExpr("* EXCEPT (half, cell_row, cell_column)", cell)
+            .selectExpr(f"* EXCEPT ({', '.join(spent)})", cell)
         )
 
     def around(self, points: DataFrame, at: Point, miles: float | str) -> DataFrame:
         """Repeat each row for every ``cell`` within ``miles`` of its point."""
         return self.cover(points, at, at, f"2 * {number(miles)}").drop("lon_scale")
+
+
+@dataclass(frozen=True)
+class OwnGrids(Grid):
+    """A grid of its own for each row's area, for jobs that plan many areas at once."""
+
+    area: None = None
+    cell_miles: None = None
+    _rows: ClassVar[_Axis] = _Axis("grid_south", "grid_north", "cell_height")
+    _columns: ClassVar[_Axis] = _Axis("grid_west", "grid_east", "cell_width")
+    carried: ClassVar[tuple[str, ...]] = (*_rows, *_columns)
+
+    def lay_out(self, areas: DataFrame, cell_miles: str) -> DataFrame:
+        """Add the ``carried`` columns to rows that have the four edges of an area."""
+
+        def axis(names: _Axis, degrees: str, limit: int, scale: str) -> list[str]:
+            low, high = (
+                f"least(greatest({edge}_{degrees}, -{limit}D), {limit}D)" for edge in ("min", "max")
+            )
+            wanted = f"{cell_miles} / {number(MILES_PER_DEGREE)} / {scale}"
+            size = f"least(greatest({wanted}, ({high} - {low}) / {self.max_cells}, 1e-9), 360D)"
+            return [f"{value} AS {name}" for value, name in zip((low, high, size), names)]
+
+        scale = "cos(radians(grid_south + grid_north) / 2)"
+        with_rows = areas.selectExpr("*", *axis(self._rows, "lat", 90, "1"))
+        return with_rows.selectExpr("*", *axis(self._columns, "lon", 180, scale))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from dockhop.functions.clock import month_of
 from dockhop.functions.expressions import columns, named, number
 from dockhop.functions.geo import DEFICIT, DROPOFF, PICKUP, SURPLUS
-from dockhop.functions.tours import TOUR_ID, TOUR_KEY, WINDOW, in_billionths
-from dockhop.operators.assignment import by_resource
-from dockhop.settings import Terms
+from dockhop.functions.tours import TOUR_ID, TOUR_KEY, WINDOW, gain, in_billionths
+from dockhop.operators.assignment import by_resource, with_gap
+from dockhop.settings import Settings, Terms
 
 # What a plan must carry, besides its decisions, for its earnings to be worked out.
 EARNING_INPUTS = ("fare", "orig_distance", "new_distance")
@@ -122,6 +122,24 @@ def window_summary(plan: DataFrame, quotas: DataFrame, terms: Terms) -> DataFram
     return _with_station_counts(kpis, quotas).select(*WINDOW, *COVERAGE, *KPIS)
 
 
+def run_record(plan: DataFrame, settings: Settings) -> DataFrame:
+    """Per window of an optimised plan: its terms, its gain, and whether that is proven the best."""
+    terms = settings.terms
+    totals = plan_totals(plan, upper_bound="max(upper_bound)").selectExpr(
+        *WINDOW,
+        f"{number(terms.price)} AS price",
+        f"int({terms.capacity}) AS capacity",
+        f"{number(terms.vot)} AS vot",
+        f"{number(settings.max_pair_miles)} AS max_pair_miles",
+        f"{number(settings.max_detour_miles)} AS max_detour_miles",
+        f"int({settings.depth}) AS shortlist_depth",
+        *("tours", "selected_tours", "delivered_bikes"),
+        f"{gain(terms, 'delivered_bikes')} AS gain",
+        "upper_bound",
+    )
+    return with_gap(totals)
+
+
 def append_summary(history: DataFrame, new: DataFrame) -> DataFrame:
     """The history plus those windows of ``new`` that it does not hold yet."""
     return history.unionByName(new.join(history, list(WINDOW), "left_anti"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import named, number
 from dockhop.functions.tours import RESOLUTION, ROLES, TOUR_KEY, TOUR_ORDER, WINDOW, in_billionths
-from dockhop.operators.skew import count_below, lookup_join, measured_bytes
+from dockhop.operators.skew import count_below, lookup_join, measured_bytes, rank_rows
 from dockhop.operators.stations import by_station, listed_pairs
 from dockhop.operators.tours import TourSearch, in_hash_sample
 from dockhop.runtime import materialize
@@ -40,6 +40,24 @@ def keep_best(tours: DataFrame, depth: int, keys: Sequence[str] = WINDOW) -> Dat
     return tours.selectExpr("*", *ranks).where(f"least(surplus_rank, deficit_rank) <= {depth}")
 
 
+def rank_all(search: TourSearch, role: str) -> DataFrame:
+    """Every tour with its detour and its rank at its station of that role.
+
+    An ordinary window is ranked in the task that finds its tours. Only the tours of crowded windows
+    are saved and then sorted by many tasks.
+    """
+    station, rank = (*search.keys, f"{role}_id"), f"{role}_rank"
+    tour = (*search.keys, *TOUR_KEY, "detour")
+    (ordinary, crowded), parts = search.split(), []
+    if ordinary is not None:
+        place = f"bigint({_rank_within(*station)}) AS {rank}"
+        parts.append(search.candidates(ordinary).selectExpr(*tour, place))
+    if crowded is not None:
+        tours = materialize(search.candidates(crowded).select(*tour))
+        parts.append(rank_rows(tours, station, TOUR_ORDER, rank).select(*tour, rank))
+    return reduce(DataFrame.union, parts)
+
+
 def _bounded_pairs(search: TourSearch, cutoffs: DataFrame, otherwise: str) -> DataFrame:
     """The pairs, each with the larger ``cutoff`` of its two stations as its ``bound``."""
     pairs = listed_pairs(search.lists)

@@ -33,8 +33,13 @@ def large_groups(frame: DataFrame, keys: Sequence[str], more_than: int) -> DataF
     Shuffling rows to meet this list would gather the very keys that it is meant to spread. So it
     names only the largest ``_MOST_HOT_KEYS``; any other key holds too small a share to matter.
     """
-    counts = frame.groupBy(*keys).agg(*named(rows="count(*)")).where(f"rows > {more_than}")
-    large = materialize(counts.orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS))
+    return largest_groups(frame.groupBy(*keys).agg(*named(rows="count(*)")), more_than)
+
+
+def largest_groups(counts: DataFrame, more_than: int) -> DataFrame | None:
+    """``large_groups`` for keys whose ``rows`` have been counted already."""
+    above = counts.where(f"rows > {more_than}")
+    large = materialize(above.orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS))
     return F.broadcast(large) if measured_bytes(large) else None
 
 

@@ -124,7 +124,7 @@ def station_pairs(
 
     def side(role: str, *more: str) -> DataFrame:
         renamed = (f"station_id AS {role}_id", f"lat AS {role}_lat", f"lon AS {role}_lon")
-        return targets.where(f"{role} > 0").selectExpr(*keys, role, *renamed, *more)
+        return targets.where(f"{role} > 0").selectExpr(*keys, role, *renamed, *more, *grid.carried)
 
     givers = grid.place(side("surplus", f"{number(max_miles)} AS radius"), SURPLUS)
     takers = grid.around(side("deficit", f"{number(max_miles)} AS reach"), DEFICIT, "reach")

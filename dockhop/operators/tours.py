@@ -14,9 +14,9 @@ from dockhop.functions.expressions import named, number
 from dockhop.functions.geo import DEFICIT, DROPOFF, PICKUP, SURPLUS, miles_between
 from dockhop.functions.tours import WINDOW
 from dockhop.operators.grid import SLACK_MILES, Grid, flat_miles
-from dockhop.operators.skew import fair_share, large_groups, lookup_join
+from dockhop.operators.skew import fair_share, largest_groups, lookup_join
 from dockhop.operators.stations import listed_pairs, partner_lists
-from dockhop.runtime import ROWS_PER_TASK, TRIPS_PER_TASK, knob
+from dockhop.runtime import ROWS_PER_TASK, TRIPS_PER_TASK, knob, materialize
 
 # The size of a partner list in Spark's row format: that of its row, and that of each entry.
 _BYTES_PER_LIST = 96
@@ -75,7 +75,8 @@ class TourSearch:
         self.grid = grid
         self.max_detour = number(max_detour)
         self.keys = tuple(keys)
-        totals = window_workloads(trips, lists, keys).selectExpr(
+        self.windows = materialize(window_workloads(trips, lists, keys))
+        totals = self.windows.selectExpr(
             f"sum(lists * {_BYTES_PER_LIST} + pairs * {_BYTES_PER_PAIR})",
             "max(pairs)",
             "max(trips)",
@@ -121,10 +122,13 @@ class TourSearch:
             return self.by_window(self.trips), None
         if self.workload.mean_trips > self._fair_share:
             return None, self._evenly(self.trips)
-        crowded, on = large_groups(self.trips, self.keys, self._fair_share), list(self.keys)
+        counts, on = self.windows.selectExpr(*self.keys, "trips AS rows"), list(self.keys)
+        crowded = largest_groups(counts, self._fair_share)
+        (trips,) = crowded.selectExpr("sum(rows)").first()
+        tasks = max(self._cores, math.ceil(trips / knob(counts.sparkSession, ROWS_PER_TASK)))
         return (
             self.by_window(self.trips.join(crowded, on, "left_anti")),
-            self.trips.join(crowded, on, "left_semi").repartition(self._cores, "trip_id"),
+            self.trips.join(crowded, on, "left_semi").repartition(tasks, "trip_id"),
         )
 
     def candidates(
@@ -146,7 +150,7 @@ class TourSearch:
 
         visits = lookup_join(
             self.grid.cover(trips, PICKUP, DROPOFF, f"orig_distance + {self.max_detour}"),
-            self.grid.place(lists, SURPLUS),
+            self.grid.place(lists, SURPLUS).drop(*self.grid.carried),
             on=[*self.keys, "cell"],
             lookup_bytes=self.workload.list_bytes,
             salt_by=["trip_id"],

@@ -1,5 +1,6 @@
 """Placing rows in planning windows."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 from dockhop.functions.expressions import instant, interval, named
 from dockhop.settings import MICROSECOND, Schedule
 
+Span = tuple[datetime, datetime]
+
 _EPOCH = datetime(1970, 1, 1)
+_MOST_SPANS = 64
 
 
 def _duration(span: timedelta) -> str:
@@ -17,7 +21,23 @@ def _duration(span: timedelta) -> str:
 
 def filter_time(frame: DataFrame, time: str, start: datetime, end: datetime) -> DataFrame:
     """Rows from ``start`` to ``end``, both included. The test reaches the scan."""
-    return frame.where(f"{time} >= {instant(start)} AND {time} <= {instant(end)}")
+    return filter_spans(frame, time, [(start, end)])
+
+
+def filter_spans(frame: DataFrame, time: str, spans: Sequence[Span]) -> DataFrame:
+    """Rows within any of the spans, ends included. The test reaches the scan."""
+    within = (f"{time} >= {instant(start)} AND {time} <= {instant(end)}" for start, end in spans)
+    return frame.where(" OR ".join(within))
+
+
+def spans_of(windows: DataFrame, schedule: Schedule) -> tuple[Span, ...]:
+    """A few spans, in order, that cover the windows and skip the longest pauses between days."""
+    extremes = named(first="min(window_start)", last="max(window_start)")
+    days = sorted(windows.groupBy(F.to_date("window_start")).agg(*extremes).collect())
+    pauses = sorted((days[n].first - days[n - 1].last, n) for n in range(1, len(days)))
+    cuts = sorted(n for pause, n in pauses[1 - _MOST_SPANS :] if pause > schedule.step)
+    runs = zip([0, *cuts], [*cuts, len(days)]) if days else ()
+    return tuple((days[start].first, days[end - 1].last + schedule.length) for start, end in runs)
 
 
 def assign_windows(frame: DataFrame, time: str, schedule: Schedule) -> DataFrame:

@@ -10,35 +10,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import instant
-from dockhop.functions.tours import WINDOW
-from dockhop.operators.assignment import check_limits
-from dockhop.operators.reports import EARNING_INPUTS, window_summary
+from dockhop.functions.tours import TOUR_KEY, WINDOW
+from dockhop.operators.assignment import selected_tours
+from dockhop.operators.reports import EARNING_INPUTS, run_record, window_summary
 from dockhop.plans.planning import Planning
-from dockhop.runtime import materialize
-from dockhop.settings import MICROSECOND, Settings
-from dockhop.sources.exports import write_report
+from dockhop.settings import MICROSECOND, LoadRule
+from dockhop.sources.exports import Export, Report, publish
 from dockhop.sources.store import CSV, Table
-from dockhop.sources.tables import Source
+from dockhop.sources.tables import Source, has_arrival_times
 
 WINDOWS_PER_SAVE = 31 * 24
 
 
+def _checked_plan(planning: Planning) -> DataFrame:
+    return planning.audited(planning.best_plan(*EARNING_INPUTS), LoadRule.VARIABLE)
+
+
 def checked_summary(planning: Planning) -> DataFrame:
     """Plan every window with variable loads, audit the plans, and sum each up in one row."""
-    plan = check_limits(materialize(planning.best_plan(*EARNING_INPUTS)))
-    return window_summary(plan, planning.quotas, planning.settings.terms)
+    return window_summary(_checked_plan(planning), planning.quotas, planning.settings.terms)
 
 
-def plan_history(planning: Planning, folder: str) -> DataFrame:
-    """Replace the CSV ``history`` in the folder. Windows without tours get no row."""
-    return write_report(checked_summary(planning), f"{folder}/history")
+def publish_run(planning: Planning, folder: str, with_tours: bool = True) -> dict[str, Export]:
+    """Plan and audit every window with variable loads, and publish CSV reports in the folder.
+
+    ``history`` has each window's KPIs, and ``run`` its terms, gain and proven gap. ``with_tours``
+    adds the ``selected_tours``. Windows without tours get no row. Returns the reports by name.
+    """
+    plan, settings = _checked_plan(planning), planning.settings
+    reports = {
+        "history": window_summary(plan, planning.quotas, settings.terms),
+        "run": run_record(plan, settings),
+    }
+    if with_tours:
+        moves = selected_tours(plan, settings.terms)
+        reports["selected_tours"] = moves.select(*WINDOW, *TOUR_KEY, "bikes", "detour", "gain")
+    balanced = {name: Report(rows.hint("rebalance")) for name, rows in reports.items()}
+    return publish(balanced, folder, settings)
 
 
-def require_same_settings(table: Table, settings: Settings) -> None:
-    """Refuse to mix rows that were planned under different settings in one table."""
-    saved = table.notes.get("settings")
-    if table.exists and saved != repr(settings):
-        raise ValueError(f"{table.path} was not saved by this job with these settings: {saved}")
+def plan_history(planning: Planning, folder: str) -> DataFrame:
+    """``publish_run`` without the tours; returns the KPI history as its files hold it."""
+    return publish_run(planning, folder, with_tours=False)["history"].read()
 
 
 def resume_history(
@@ -53,7 +66,7 @@ def resume_history(
     table = Table(planning.spark, f"{folder}/history", CSV)
     schedule = planning.settings.schedule
     open_ended = replace(planning.settings, schedule=replace(schedule, stop=datetime.max))
-    require_same_settings(table, open_ended)
+    table.require_settings(open_ended)
     run_no = table.notes.get("run_no", 0) + 1
     start = datetime.fromisoformat(table.notes.get("next_start", schedule.first.isoformat()))
     while start < schedule.stop or not table.exists:
@@ -127,10 +140,13 @@ def update_history(planning: Planning, folder: str, until: datetime | None = Non
     Only windows that a new reading or trip falls in are planned again, from all their rows; one
     that is left without tours is deleted. ``change`` says what the latest update did to a row:
     ``kept``, ``replaced`` or ``inserted``; the rows of the very first run count as kept. Without
-    new arrivals nothing is planned or written.
+    new arrivals nothing is planned or written. Readings and trips must record their arrival: by the
+    time that they happened, a late row cannot be told from an old one.
     """
+    if not (has_arrival_times(planning.status) and has_arrival_times(planning.all_trips)):
+        raise ValueError("an update needs readings and trips with a recorded received_at")
     table = Table(planning.spark, f"{folder}/history", CSV)
-    require_same_settings(table, planning.settings)
+    table.require_settings(planning.settings)
     since = datetime.fromisoformat(table.notes.get("read_until", datetime.min.isoformat()))
     until = until or _after_last_arrival(planning)
     if until > since:

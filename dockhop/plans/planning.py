@@ -1,6 +1,7 @@
 """The stages from stations, readings and trips to a plan, for all windows of a schedule at once."""
 
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from dockhop.operators.passes import assign_in_passes
 from dockhop.operators.shortlist import shortlist
 from dockhop.operators.skew import large_groups, lookup_join, measured_bytes
 from dockhop.operators.tours import TourSearch
-from dockhop.operators.windows import assign_windows
+from dockhop.operators.windows import assign_windows, filter_spans, spans_of
 from dockhop.runtime import ROWS_PER_TASK, knob, materialize
 from dockhop.settings import MICROSECOND, LoadRule, Settings
 from dockhop.sources.tables import Source, read_stations, read_status, read_trips
@@ -23,8 +24,9 @@ from dockhop.sources.tables import Source, read_stations, read_status, read_trip
 class Planning:
     """Every stage of one planning run as a DataFrame, built when it is first asked for.
 
-    ``only_windows`` limits the run to some windows; see ``restricted_to``. ``known_targets`` stands
-    in for the readings when the targets have been worked out elsewhere, as a stream does.
+    ``only_windows`` and ``only_spans`` limit the run to some windows; see ``restricted_to``.
+    ``known_targets`` stands in for the readings when the targets have been worked out elsewhere, as
+    a stream does.
     """
 
     source: Source
@@ -32,6 +34,7 @@ class Planning:
     layout: str = "archive"
     only_windows: DataFrame | None = None
     known_targets: DataFrame | None = None
+    only_spans: tuple[tuple[datetime, datetime], ...] = ()
 
     @property
     def spark(self) -> SparkSession:
@@ -45,18 +48,21 @@ class Planning:
     def restricted_to(self, windows: DataFrame) -> "Planning":
         """The same run over only the windows that occur in ``windows``.
 
-        The schedule shrinks to their span, so that scans skip the files outside it.
+        Scans read only the hours of the days that they fall on, however far apart those are.
         """
         windows = materialize(windows.select(*WINDOW).distinct())
-        first, last = windows.selectExpr("min(window_start)", "max(window_start)").first()
         schedule = self.settings.schedule
-        if first is None:
-            schedule = replace(schedule, stop=schedule.first)
+        if spans := spans_of(windows, schedule):
+            stop = spans[-1][1] - schedule.length + MICROSECOND
+            schedule = replace(schedule, first=spans[0][0], stop=stop)
         else:
-            schedule = replace(schedule, first=first, stop=last + MICROSECOND)
-        return replace(self.with_settings(schedule=schedule), only_windows=windows)
+            schedule = replace(schedule, stop=schedule.first)
+        narrowed = self.with_settings(schedule=schedule)
+        return replace(narrowed, only_windows=windows, only_spans=spans)
 
     def _in_windows(self, rows: DataFrame, time: str) -> DataFrame:
+        if len(self.only_spans) > 1:
+            rows = filter_spans(rows, time, self.only_spans)
         rows = assign_windows(rows, time, self.settings.schedule)
         if self.only_windows is None:
             return rows
@@ -77,11 +83,11 @@ class Planning:
         """Keep the rows of stations in the area and add their positions."""
         return occupancy.join(self.stations.select("station_id", *STATION), "station_id")
 
-    def search_for(self, eligible_trips: DataFrame) -> TourSearch:
-        """A search for the tours of the given trips over this run's pairs."""
+    def search_for(self, eligible_trips: DataFrame, lists: DataFrame | None = None) -> TourSearch:
+        """A search for the tours of the given trips over this run's pairs, or other ``lists``."""
         limit = self.settings.max_detour_miles
         grid = Grid(self.settings.area, limit)
-        return TourSearch(eligible_trips, self.partner_lists, grid, limit)
+        return TourSearch(eligible_trips, lists or self.partner_lists, grid, limit)
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -176,3 +182,12 @@ class Planning:
         """Every shortlisted tour with the decision of the optimiser."""
         terms, max_gap = self.settings.terms, self.settings.max_gap
         return assignment.assign_optimal(self.tours(*carry), terms, rule, max_gap=max_gap)
+
+    def audited(self, plan: DataFrame, rule: LoadRule) -> DataFrame:
+        """An optimised plan, materialized and shown to keep its limits and its gap."""
+        max_gap = rule.default_gap if self.settings.max_gap is None else self.settings.max_gap
+        plan = materialize(plan)
+        if self.settings.schedule.count == 1:
+            # One task has held this plan already, and on one partition its sums need no shuffle.
+            plan = plan.coalesce(1)
+        return assignment.check_limits(plan, WINDOW, self.settings.terms, max_gap)

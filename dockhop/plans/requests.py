@@ -1,20 +1,22 @@
 """Many single-window plans in one job, each with its own window, area, terms and limits.
 
-A request takes the place of the window in every key, and its settings travel as columns.
+A request takes the place of the window in every key, and its settings travel as columns. It has a
+grid and time buckets that suit it, so that no request makes the plan of another costlier.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockhop.functions.clock import HOUR, seconds_between, time_bucket
+from dockhop.functions.clock import seconds_between, time_bucket
 from dockhop.functions.expressions import is_finite, named
 from dockhop.functions.geo import STATION, in_area
 from dockhop.functions.tours import TOUR_KEY, gain
 from dockhop.operators import assignment, stations
-from dockhop.operators.grid import Grid
+from dockhop.operators.grid import OwnGrids
 from dockhop.operators.reports import plan_totals
 from dockhop.operators.shortlist import shortlist
 from dockhop.operators.skew import lookup_join, measured_bytes
@@ -22,12 +24,17 @@ from dockhop.operators.tours import TourSearch
 from dockhop.operators.trips import filter_trips, trip_distances
 from dockhop.operators.windows import filter_time
 from dockhop.runtime import materialize
-from dockhop.settings import Area, LoadRule
+from dockhop.settings import LoadRule
 from dockhop.sources.exports import write_report
 from dockhop.sources.tables import Source, read_stations, read_status, read_trips
 
 REQUEST = ("request_id",)
 
+# Time buckets are an hour long, or longer by a power of this.
+_BUCKET_FACTOR = 8
+# Up to this depth Spark cuts a ranking within each task, before it shuffles.
+_SHALLOW = "shortlist_depth <= 1000"
+
 _AMOUNTS = ("price", "vot", "max_pair_miles", "max_detour_miles")
 IS_VALID = " AND ".join(
     [
@@ -39,76 +46,77 @@ IS_VALID = " AND ".join(
 
 
 class _Extent(NamedTuple):
-    """What the valid requests span together; it sizes time buckets and grid cells."""
-
-    requests: int = 0
-    start: datetime = datetime.min
-    end: datetime = datetime.min
-    bucket: timedelta = HOUR
-    area: Area = Area()
-    cell_miles: float = 1.0
-    depth: int = 1
-
-
-def _extent(valid: DataFrame) -> _Extent:
-    def on_globe(degrees: str, limit: int) -> str:
-        return f"least(greatest({degrees}, -{limit}D), {limit}D)"
-
-    count, start, end, seconds, miles, depth, *edges = valid.selectExpr(
-        "count(*)",
-        "min(start_time)",
-        "max(end_time)",
-        f"avg({seconds_between('start_time', 'end_time')})",
-        "approx_percentile(greatest(max_pair_miles, max_detour_miles), 0.5)",
-        "max(shortlist_depth)",
-        on_globe("min(min_lat)", 90),
-        on_globe("max(max_lat)", 90),
-        on_globe("min(min_lon)", 180),
-        on_globe("max(max_lon)", 180),
+    """What some requests span together, and the ``levels`` of time buckets among them."""
+
+    requests: int
+    start: datetime
+    end: datetime
+    levels: list[int]
+    depth: int
+
+
+def _extent(requests: DataFrame) -> _Extent:
+    found = requests.selectExpr(
+        "count(*)", "min(start_time)", "max(end_time)", "collect_set(level)", "max(shortlist_depth)"
     ).first()
-    if count == 0:
-        return _Extent()
-    bucket = max(timedelta(seconds=int(seconds)), HOUR)
-    return _Extent(count, start, end, bucket, Area(*edges), miles, depth)
+    return _Extent(*found) if found[0] else _Extent(0, datetime.min, datetime.min, [0], 1)
 
 
-def _by_request(rows: DataFrame, time: str, valid: DataFrame, extent: _Extent) -> DataFrame:
-    """Each row once per request whose window holds it, matched through buckets of time.
+def _prepared(valid: DataFrame) -> DataFrame:
+    """Add each request's grid, and the ``level`` of the longest buckets that fit in its window."""
+    hours = f"greatest({seconds_between('start_time', 'end_time')} / 3600, 1)"
+    levelled = valid.withColumn("level", F.expr(f"int(log({_BUCKET_FACTOR}, {hours}))"))
+    return materialize(OwnGrids().lay_out(levelled, "greatest(max_pair_miles, max_detour_miles)"))
 
-    A bucket is as long as the mean request, so there are at most three per request on average.
-    """
-    first, last = (time_bucket(edge, extent.bucket) for edge in ("start_time", "end_time"))
-    spans = valid.withColumn("bucket", F.expr(f"explode(sequence({first}, {last}))"))
-    wanted = filter_time(rows, time, extent.start, extent.end)
-    bucketed = wanted.withColumn("bucket", F.expr(time_bucket(time, extent.bucket)))
-    size = measured_bytes(spans, 3 * extent.requests)
-    matched = lookup_join(bucketed, spans, ["bucket"], size, [time])
-    return matched.where(f"{time} >= start_time AND {time} <= end_time").drop("bucket")
 
+def _by_request(rows: DataFrame, time: str, requests: DataFrame, extent: _Extent) -> DataFrame:
+    """Each row once per request whose window holds it, matched through buckets of time."""
+
+    def bucket(moment: str) -> str:
+        return f"({time_bucket(moment)} DIV bigint(pow({_BUCKET_FACTOR}, level)))"
 
-def _pairs(source: Source, layout: str, valid: DataFrame, extent: _Extent) -> DataFrame:
+    every = f"explode(sequence({bucket('start_time')}, {bucket('end_time')})) AS bucket"
+    spans = requests.selectExpr("*", every)
+    bucketed = (
+        filter_time(rows, time, extent.start, extent.end)
+        .withColumn("level", F.explode(F.lit(sorted(extent.levels))))
+        .withColumn("bucket", F.expr(bucket(time)))
+    )
+    size = measured_bytes(spans, (_BUCKET_FACTOR + 2) * extent.requests)
+    matched = lookup_join(bucketed, spans, ["level", "bucket"], size, [time])
+    return matched.where(f"{time} >= start_time AND {time} <= end_time").drop("level", "bucket")
+
+
+def _pairs(source: Source, layout: str, requests: DataFrame) -> DataFrame:
     active = stations.filter_active(read_status(source, layout))
+    readings = _by_request(active, "observed_at", requests, _extent(requests))
     occupancy = (
-        stations.station_occupancy(_by_request(active, "observed_at", valid, extent), REQUEST)
+        stations.station_occupancy(readings, REQUEST)
         .join(read_stations(source, layout), "station_id")
-        .join(valid, list(REQUEST))
+        .join(requests, list(REQUEST))
         .where(in_area(STATION, None))
     )
-    grid = Grid(extent.area, extent.cell_miles)
     targets = stations.station_targets(occupancy)
-    return stations.station_pairs(targets, grid, "max_pair_miles", REQUEST)
+    return stations.station_pairs(targets, OwnGrids(), "max_pair_miles", REQUEST)
 
 
-def _plan(source: Source, lists: DataFrame, valid: DataFrame, extent: _Extent) -> DataFrame:
-    trips = filter_trips(_by_request(read_trips(source), "pickup_at", valid, extent), area=None)
-    grid = Grid(extent.area, extent.cell_miles)
-    search = TourSearch(trip_distances(trips), lists, grid, "max_detour_miles", REQUEST)
-    tours = (
-        shortlist(search, extent.depth)
-        .where("best_rank <= shortlist_depth")
-        .select(*REQUEST, *assignment.DECISION_INPUTS, "price", "capacity", "vot")
-    )
-    return assignment.assign_optimal(tours, None, LoadRule.FIXED, REQUEST)
+def _shortlists(source: Source, lists: DataFrame, requests: DataFrame) -> DataFrame:
+    """The tours of each request. Very deep shortlists are searched apart from the others."""
+
+    def tours(some: DataFrame, extent: _Extent) -> DataFrame:
+        trips = filter_trips(_by_request(read_trips(source), "pickup_at", some, extent), area=None)
+        search = TourSearch(trip_distances(trips), lists, OwnGrids(), "max_detour_miles", REQUEST)
+        return (
+            shortlist(search, extent.depth)
+            .where("best_rank <= shortlist_depth")
+            .select(*REQUEST, *assignment.DECISION_INPUTS, "price", "capacity", "vot")
+        )
+
+    shallow, deep = requests.where(_SHALLOW), requests.where(f"NOT {_SHALLOW}")
+    parts = [tours(shallow, _extent(shallow))]
+    if (extent := _extent(deep)).requests:
+        parts.append(tours(deep, extent))
+    return reduce(DataFrame.union, parts)
 
 
 def plan_requests(
@@ -120,14 +128,15 @@ def plan_requests(
     selected tours, its bikes and its gain. An invalid request gets zeros and stops no other.
     """
     checked = requests.withColumn("valid", F.expr(f"({IS_VALID}) IS TRUE"))
-    valid = checked.where("valid").drop("valid")
-    extent = _extent(valid)
-    lists = materialize(stations.partner_lists(_pairs(source, layout, valid, extent)))
-    plan = assignment.check_limits(materialize(_plan(source, lists, valid, extent)), REQUEST)
+    valid = _prepared(checked.where("valid").drop("valid"))
+    lists = materialize(stations.partner_lists(_pairs(source, layout, valid)))
+    rule = LoadRule.FIXED
+    plan = assignment.assign_optimal(_shortlists(source, lists, valid), None, rule, REQUEST)
+    plan = assignment.check_limits(materialize(plan), REQUEST, max_gap=rule.default_gap)
 
     moves = assignment.selected_tours(plan, None)
     moves = moves.select(*REQUEST, *TOUR_KEY, "bikes", "detour", "gain")
-    write_report(moves, f"{folder}/selected_tours")
+    write_report(moves, folder, "selected_tours")
 
     totals = plan_totals(plan, REQUEST, gain=f"sum({gain(None)}) FILTER (WHERE selected)")
     pairs = lists.groupBy(*REQUEST).agg(*named(pairs="sum(size(partners))"))

@@ -7,21 +7,21 @@ from pyspark.sql import DataFrame
 from dockhop.functions.expressions import instant
 from dockhop.functions.tours import WINDOW
 from dockhop.operators import reports
-from dockhop.operators.assignment import assign_optimal, check_limits
+from dockhop.operators.assignment import assign_optimal
 from dockhop.operators.shortlist import ranked_shortlist
 from dockhop.operators.stations import name_pairs
 from dockhop.plans.planning import Planning
-from dockhop.runtime import materialize
 from dockhop.settings import LoadRule
-from dockhop.sources.exports import write_pairs, write_report
+from dockhop.sources.exports import PAIR_COLUMNS, Report, publish
 
 
 class WindowReports(NamedTuple):
-    """The three reports of a single-window run, as their files hold them."""
+    """The reports of a single-window run, as their files hold them."""
 
     tours: DataFrame
     pairs: DataFrame
     kpis: DataFrame
+    run: DataFrame
 
 
 def full_load_plan(planning: Planning, wide: bool = False) -> DataFrame:
@@ -42,17 +42,30 @@ def plan_kpis(planning: Planning, plan: DataFrame) -> DataFrame:
     return kpis.selectExpr(f"{start} AS window_start", "tours", *reports.KPIS)
 
 
+def _named_pairs(planning: Planning) -> DataFrame:
+    return name_pairs(planning.pairs, planning.stations).select(*PAIR_COLUMNS)
+
+
+def _publish(planning: Planning, folder: str, **reports: DataFrame) -> list[DataFrame]:
+    """A window's reports grow only with the stations, so each is one file."""
+    files = {name: Report(rows.coalesce(1)) for name, rows in reports.items()}
+    return [export.read() for export in publish(files, folder, planning.settings).values()]
+
+
 def export_pairs(planning: Planning, folder: str) -> DataFrame:
-    """Write the window's station pairs, with names, to ``pairs`` in the folder."""
-    return write_pairs(name_pairs(planning.pairs, planning.stations), f"{folder}/pairs")
+    """Publish the window's station pairs, with names, as ``pairs`` in the folder."""
+    return _publish(planning, folder, pairs=_named_pairs(planning))[0]
 
 
 def plan_window(planning: Planning, folder: str, wide: bool = False) -> WindowReports:
-    """Plan, audit the plan, and write ``tours``, ``pairs`` and ``kpis`` as CSV into the folder."""
-    plan = check_limits(materialize(full_load_plan(planning, wide)))
-    report = reports.tour_report(plan, planning.settings.terms, wide)
-    return WindowReports(
-        tours=write_report(report, f"{folder}/tours"),
-        pairs=export_pairs(planning, folder),
-        kpis=write_report(plan_kpis(planning, plan), f"{folder}/kpis"),
+    """Plan, audit, and publish ``tours``, ``pairs``, ``kpis`` and the ``run``'s gap as CSV."""
+    plan = planning.audited(full_load_plan(planning, wide), LoadRule.FIXED)
+    written = _publish(
+        planning,
+        folder,
+        tours=reports.tour_report(plan, planning.settings.terms, wide),
+        pairs=_named_pairs(planning),
+        kpis=plan_kpis(planning, plan),
+        run=reports.run_record(plan, planning.settings),
     )
+    return WindowReports(*written)

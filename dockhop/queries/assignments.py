@@ -6,9 +6,10 @@ from dockhop.functions.tours import TOUR_KEY, WINDOW
 from dockhop.operators import assignment, reports
 from dockhop.operators.reports import EARNING_INPUTS
 from dockhop.queries.inputs import hourly
+from dockhop.queries.quality import stockout_episodes
 from dockhop.runtime import fresh_folder
 from dockhop.settings import LoadRule
-from dockhop.sources import exports
+from dockhop.sources import exports, programmes
 from dockhop.sources.store import Table
 from dockhop.studies import outcomes
 
@@ -68,7 +69,7 @@ def write_tours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrow tour report of the quick plan for all hours, as its CSV files hold it."""
     planning = hourly(spark, data_dir)
     report = reports.tour_report(planning.quick_plan(*EARNING_INPUTS), planning.settings.terms)
-    return exports.write_report(report, fresh_folder(spark, "tours"))
+    return exports.write_report(report, fresh_folder(spark, "tours"), "tours", planning.settings)
 
 
 def window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +119,19 @@ def tour_availability_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tour_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned tours as their GeoJSON export holds them."""
-    folder = fresh_folder(spark, "map")
-    exports.write_map_features(hourly(spark, data_dir).quick_moves(*exports.STOP_COLUMNS), folder)
-    return exports.read_map_features(spark, folder)
+    planning = hourly(spark, data_dir)
+    moves = planning.quick_moves(*exports.STOP_COLUMNS)
+    return exports.write_map_features(moves, fresh_folder(spark, "map"), planning.settings)
+
+
+def stockout_relief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stretches without bikes or free docks the quick plan would have reached, and when."""
+    moves = hourly(spark, data_dir).quick_moves("pickup_at")
+    return outcomes.stockout_relief(stockout_episodes(spark, data_dir), moves)
+
+
+def export_assignment_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms of each hour's integer programme, as its file for an outside solver holds them."""
+    planning, folder = hourly(spark, data_dir), fresh_folder(spark, "models")
+    models = programmes.write_programmes(planning.tours(), folder, planning.settings)
+    return programmes.read_programmes(models)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dockhop.operators import reports
-from dockhop.plans import carryover, history, requests, single_window
+from dockhop.plans import carryover, dispatch, history, requests, single_window
 from dockhop.plans.planning import Planning
 from dockhop.queries.inputs import hourly, showcase
 from dockhop.runtime import fresh_folder, materialize
@@ -40,6 +40,11 @@ def plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.plan_history(hourly(spark, data_dir), fresh_folder(spark, "history"))
 
 
+def publish_plan_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of a published run: each hour's terms, gain, and whether it is proven the best."""
+    return history.publish_run(hourly(spark, data_dir), fresh_folder(spark, "run"))["run"].read()
+
+
 def _stopping_at(planning: Planning, stop: datetime) -> Planning:
     return planning.with_settings(schedule=replace(planning.settings.schedule, stop=stop))
 
@@ -86,3 +91,8 @@ def plan_requested_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_with_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours planned in sequence, with bikes moved lowering the next two hours' targets."""
     return carryover.plan_with_carryover(hourly(spark, data_dir))
+
+
+def replay_live_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves that taxis would make if each decided at its pickup, from the last hour's needs."""
+    return dispatch.replay_dispatch(hourly(spark, data_dir))

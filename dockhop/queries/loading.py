@@ -6,7 +6,7 @@ from dockhop.functions.geo import STATION, in_area
 from dockhop.plans import loading
 from dockhop.runtime import fresh_folder
 from dockhop.settings import Area
-from dockhop.sources import tables
+from dockhop.sources import mapped, tables
 from dockhop.sources.tables import TRIP_FIELDS, ParquetFolder
 
 
@@ -64,3 +64,13 @@ def merge_status_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     source, folder = ParquetFolder(spark, data_dir), fresh_folder(spark, "archive")
     loading.save_status_archive(tables.read_status(source), folder)
     return loading.merge_status_archive(tables.read_status(source, "live"), folder)
+
+
+def import_mapped_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live tables imported through a column mapping, with the counts of every saved column."""
+    origins = {"stations": "live_stations", "readings": "live_status", "trips": "taxi_trips"}
+    sources = {
+        table: mapped.MappedSource(f"{data_dir}/{name}.parquet", mapped.common_columns(name))
+        for table, name in origins.items()
+    }
+    return mapped.import_sources(spark, sources, fresh_folder(spark, "imported"))

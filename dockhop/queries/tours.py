@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockhop.functions.tours import TOUR_ID, TOUR_KEY, TOUR_ORDER, WINDOW
+from dockhop.functions.tours import TOUR_ID, TOUR_KEY, WINDOW
 from dockhop.operators import assignment, reports, trips
-from dockhop.operators.shortlist import ranked_shortlist
+from dockhop.operators.shortlist import rank_all, ranked_shortlist
 from dockhop.operators.skew import number_rows, rank_rows
 from dockhop.queries.inputs import hourly
 
@@ -43,20 +43,14 @@ def candidate_tours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly(spark, data_dir).search.candidates().select(*_TOUR, *_LEGS, *_DISTANCES)
 
 
-def _ranked_at(station: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    tours = hourly(spark, data_dir).search.candidates().select(*_TOUR, "detour")
-    ranked = rank_rows(tours, [*WINDOW, f"{station}_id"], TOUR_ORDER, f"{station}_rank")
-    return ranked.select(*tours.columns, f"{station}_rank")
-
-
 def rank_by_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate tour with its rank by detour at its surplus station."""
-    return _ranked_at("surplus", spark, data_dir)
+    return rank_all(hourly(spark, data_dir).search, "surplus")
 
 
 def rank_by_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate tour with its rank by detour at its deficit station."""
-    return _ranked_at("deficit", spark, data_dir)
+    return rank_all(hourly(spark, data_dir).search, "deficit")
 
 
 def shortlist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What a planning run can be told: when, where, at what price and within which limits."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from enum import Enum
 
@@ -134,6 +134,14 @@ class Settings:
         _require(len(self.tiers) > 0, "at least one tier is needed")
         _require(self.max_gap is None or 0 <= self.max_gap < 1, "max_gap must be in [0, 1)")
 
+    def described(self) -> dict[str, str]:
+        """Every setting as text, under names such as ``depth`` and ``terms.price``."""
+        flat = {}
+        for name, value in asdict(self).items():
+            parts = value if isinstance(value, dict) else {"": value}
+            flat |= {f"{name}.{part}".rstrip("."): str(own) for part, own in parts.items()}
+        return flat
+
 
 # The window that a single-window run plans unless it is given another.
 SHOWCASE_WINDOW = Schedule.single(datetime(2014, 8, 27, 11, 4), datetime(2014, 8, 27, 12, 49))

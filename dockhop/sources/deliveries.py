@@ -1,9 +1,8 @@
 """Parsing raw deliveries: CSV lines of trips and JSON messages of readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockhop.functions.expressions import columns
 from dockhop.sources.tables import TRIP_FIELDS
 
 # How a value of each type must be written. Spark's casts alone accept far more.
@@ -14,6 +13,18 @@ _SPELLING = {
 }
 _PADDING = r"[ \r]*+"
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNumLen", "maxStringLen"), str(2**31 - 1)),
+    "columnNameOfCorruptRecord": "fault",
+}
+_ENVELOPE = """fault string,
+    body array<struct<seal: boolean, _record_timestamp: string, _stations: array<string>>>"""
+_ENTRY = """_station_id string, _available_bike_count string, _available_dock_count string,
+    _status string"""
+
 
 def classify_trip_lines(lines: DataFrame) -> DataFrame:
     """Add a ``verdict``: ``blank``, ``header``, ``field_count``, ``bad_value`` or else ``ok``.
@@ -51,60 +62,68 @@ def parse_trip_lines(good_lines: DataFrame) -> DataFrame:
     return cut.selectExpr("line_id", "file_name", *typed)
 
 
-def _if_type(value: str, kind: str) -> str:
-    """A JSON value if it has that very type; a cast alone would turn "5" or 5.5 into 5."""
-    return f"if(schema_of_variant({value}) = '{kind}', try_cast({value} AS {kind}), NULL)"
+def _text(marked: Column) -> Column:
+    return F.when(marked.startswith("_"), F.substr(marked, F.lit(2)))
+
+
+def _reading(entry: Column) -> Column:
+    """An entry's fields, each only if it has that very type: neither "5" nor 5.0 is an integer."""
+
+    def integer(key: str) -> Column:
+        return F.when(entry[key].rlike(r"\A-?[0-9]+\z"), entry[key].try_cast("bigint"))
+
+    return F.struct(
+        integer("_station_id").alias("station_id"),
+        integer("_available_bike_count").alias("bikes"),
+        integer("_available_dock_count").alias("docks"),
+        _text(entry["_status"]).alias("state"),
+    )
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's ``observed_at`` and ``entries``, or the ``reason`` why it is unusable."""
-    # The parser ignores whatever follows the first value. Wrapped in an object that ends with a
-    # seal which the payload cannot foresee, trailing text is a syntax error or loses the seal.
-    seal = "xxhash64(payload)"
-    wrapped = f"""try_parse_json(concat('{{"body": [', payload, '], "seal": ', {seal}, '}}'))"""
-    whole = (
-        f"try_variant_get(wrapped, '$.seal', 'bigint') <=> {seal}"
-        " AND variant_get(wrapped, '$.body[0]') IS NOT NULL"
-        " AND variant_get(wrapped, '$.body[1]') IS NULL"
+    """Add each message's ``observed_at`` and ``entries``, or the ``reason`` why it is unusable.
+
+    It is ``not_json`` unless it is one whole JSON object, nested less than the 1,000 levels that
+    Spark's parser takes, and may have a ``bad_time`` or ``no_station_list``. Unknown fields are
+    skipped however large they are, and of a key that is given twice the last counts.
+    """
+    # Spark reads any JSON value as text. A mark at the start of every string, keys included, tells
+    # which were strings. It also keeps the payload from forging the seal, which is reached only if
+    # the payload is exactly one value.
+    marked = F.regexp_replace("payload", _JSON_STRING, '"_$1"')
+    wrapped = F.concat(F.lit('{"body": ['), marked, F.lit(', {"seal": true}]}'))
+    message = F.get("envelope.body", 0)
+    time = _text(message["_record_timestamp"])
+    well_written = time.rlike(rf"\A{_SPELLING['timestamp_ntz']}\z")
+    objects = F.transform(
+        message["_stations"],
+        lambda entry: F.when(entry.startswith("{"), F.from_json(entry, _ENTRY, _STRICT_JSON)),
     )
-    time = "try_variant_get(wrapped, '$.body[0].record_timestamp', 'string')"
-    well_written = rf"{time} RLIKE r'\A{_SPELLING['timestamp_ntz']}\z'"
-    reason = f"""
-        CASE WHEN NOT ({whole}) THEN 'not_json'
+    reason = """
+        CASE WHEN (size(envelope.body) = 2 AND get(envelope.body, 1).seal) IS NOT TRUE
+                  THEN 'not_json'
              WHEN observed_at IS NULL THEN 'bad_time'
-             WHEN entries IS NULL THEN 'no_station_list' END"""
+             WHEN entries IS NULL THEN 'no_station_list'
+             WHEN envelope.fault IS NOT NULL THEN 'not_json' END"""
     # As a generator's output the parsed value is computed once, whatever filters follow.
+    envelope = F.explode(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
     return (
-        messages.withColumn("wrapped", F.expr(f"explode(array({wrapped}))"))
-        .withColumns(
-            columns(
-                observed_at=f"try_cast(if({well_written}, {time}, NULL) AS timestamp_ntz)",
-                entries="try_variant_get(wrapped, '$.body[0].stations', 'array<variant>')",
-            )
-        )
+        messages.withColumn("envelope", envelope)
+        .withColumn("observed_at", F.when(well_written, time.try_cast("timestamp_ntz")))
+        .withColumn("entries", F.transform(objects, _reading))
         .withColumn("reason", F.expr(reason))
-        .drop("wrapped")
+        .drop("envelope")
     )
 
 
 def message_readings(parsed: DataFrame) -> DataFrame:
     """One reading per entry with an integer station id; a bad value spoils only its own field."""
-
-    def field(key: str, kind: str) -> str:
-        return _if_type(f"variant_get(entry, '$.{key}')", kind)
-
     return (
         parsed.where("reason IS NULL")
         .selectExpr("*", "posexplode(entries) AS (place, entry)")
         .selectExpr(
-            "message_id",
-            "place + 1 AS entry_no",
-            f"{field('station_id', 'BIGINT')} AS station_id",
-            "observed_at",
-            f"{field('available_bike_count', 'BIGINT')} AS bikes",
-            f"{field('available_dock_count', 'BIGINT')} AS docks",
-            f"{field('status', 'STRING')} AS state",
-            "received_at",
+            *("message_id", "place + 1 AS entry_no", "entry.station_id", "observed_at"),
+            *("entry.bikes", "entry.docks", "entry.state", "received_at"),
         )
         .where("station_id IS NOT NULL")
     )

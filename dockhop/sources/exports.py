@@ -1,59 +1,121 @@
-"""Files for people and other tools: CSV reports and GeoJSON lines."""
+"""Files for people and other tools, at paths that stay the same from run to run.
+
+The reports of a run are first written aside, so a run that fails leaves the last ones in place.
+Then each takes over its path, where any plain reader finds its rows once and no others::
+
+    out/tours/part-....csv
+    out/tours/_SETTINGS
+    out/_earlier/20140827T125000-9f2c41d0/tours/part-....csv
+
+Nothing is deleted: a report that is replaced stays whole under ``_earlier``. A folder that was not
+published from here is never touched.
+"""
+
+import json
+import uuid
+from collections.abc import Mapping
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dockhop.functions.geo import DEFICIT, DROPOFF, PICKUP, SURPLUS
 from dockhop.functions.tours import TOUR_ID
-from dockhop.sources.store import CSV, JSON_LINES, Table
+from dockhop.settings import Settings
+from dockhop.sources.files import Folder
+from dockhop.sources.store import CSV, JSON_LINES, REPORT_MARK, Format, Table
 
-PAIR_SCHEMA = """
-    surplus_id bigint, surplus_name string, deficit_id bigint, deficit_name string,
-    surplus_lat double, surplus_lon double, deficit_lat double, deficit_lon double,
-    surplus bigint, deficit bigint, distance double
-"""
-FEATURE_SCHEMA = """
-    type string,
-    geometry struct<type: string, coordinates: array<array<double>>>,
-    properties struct<tour_id: string, window_start: timestamp_ntz, bikes: bigint, detour: double>
-"""
+PAIR_COLUMNS = (
+    *("surplus_id", "surplus_name", "deficit_id", "deficit_name"),
+    *(*SURPLUS, *DEFICIT, "surplus", "deficit", "distance"),
+)
 
 # The stops of a tour in driving order.
 STOPS = (PICKUP, SURPLUS, DEFICIT, DROPOFF)
 STOP_COLUMNS = tuple(column for stop in STOPS for column in stop)
 
 
-def _export(table: Table, rows: DataFrame) -> DataFrame:
-    table.replace(rows)
-    return table.read()
+class Report(NamedTuple):
+    """Rows to publish, optionally in one subfolder per value of the column ``split_by``."""
+
+    rows: DataFrame
+    file_format: Format = CSV
+    split_by: str | None = None
+
 
+class Export(NamedTuple):
+    """A published report."""
 
-def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV report at ``path`` and return it as the files hold it."""
-    return _export(Table(report.sparkSession, path, CSV), report.hint("rebalance"))
+    spark: SparkSession
+    path: str
+    file_format: Format
+    schema: StructType
 
+    def read(self) -> DataFrame:
+        """The rows as the files hold them, under the schema that they were written with."""
+        reader = self.spark.read.format(self.file_format.name).schema(self.schema)
+        return reader.options(**self.file_format.read_options).load(self.path)
 
-def write_pairs(named_pairs: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV of one window's station pairs and return it as the files hold it."""
-    table = Table(named_pairs.sparkSession, path, CSV, PAIR_SCHEMA)
-    return _export(table, named_pairs.hint("rebalance"))
 
+def publish(
+    reports: Mapping[str, Report], folder: str, settings: Settings | None = None
+) -> dict[str, Export]:
+    """Make each report the content of the subfolder of its name, with the settings behind it."""
+    spark = next(iter(reports.values())).rows.sparkSession
+    files = Folder(spark, folder)
+    replaced = [name for name in reports if files.has(name)]
+    for name in replaced:
+        if not files.has(f"{name}/{REPORT_MARK}"):
+            raise FileExistsError(f"{folder}/{name} is no earlier report; choose another folder")
 
-def _feature_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, JSON_LINES, FEATURE_SCHEMA, day_of="properties.window_start")
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    described = json.dumps(settings.described() if settings else {}, indent=2)
+    for name, (rows, file_format, split_by) in reports.items():
+        writer = rows.write.format(file_format.name).options(**file_format.write_options)
+        writer.save(f"{folder}/_draft-{run}-{name}", partitionBy=split_by)
+        files.write_text(f"_draft-{run}-{name}/{REPORT_MARK}", described)
+    for name in replaced:
+        files.rename(name, f"_earlier/{run}/{name}")
+    for name in reports:
+        files.rename(f"_draft-{run}-{name}", name)
+    return {
+        name: Export(spark, f"{folder}/{name}", report.file_format, report.rows.schema)
+        for name, report in reports.items()
+    }
 
 
-def write_map_features(moves: DataFrame, path: str) -> None:
-    """Replace the export of selected tours: one GeoJSON LineString per line, in folders by day."""
+def current_folders(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """For each report and saved table in the folder, where other tools find its current rows."""
+    files = Folder(spark, folder)
+
+    def folders(name: str) -> list[str]:
+        path = f"{folder}/{name}"
+        return [path] if files.has(f"{name}/{REPORT_MARK}") else Table(spark, path).folders()
+
+    names = files.names_in("") if files.has("") else []
+    return {name: found for name in names if name[0] != "_" and (found := folders(name))}
+
+
+def write_report(
+    rows: DataFrame, folder: str, name: str, settings: Settings | None = None
+) -> DataFrame:
+    """Publish one CSV report of any size, and return it as the files hold it."""
+    return publish({name: Report(rows.hint("rebalance"))}, folder, settings)[name].read()
+
+
+def write_map_features(moves: DataFrame, folder: str, settings: Settings | None = None):
+    """Publish selected tours as ``map``: one GeoJSON LineString per line, in folders by day.
+
+    Returns the tours as the files hold them, each with its ``path`` of [longitude, latitude].
+    """
     line = ", ".join(f"array({stop.lon}, {stop.lat})" for stop in STOPS)
     features = moves.selectExpr(
         "'Feature' AS type",
         f"struct('LineString' AS type, array({line}) AS coordinates) AS geometry",
         f"struct({TOUR_ID} AS tour_id, window_start, bikes, detour) AS properties",
+        "date(window_start) AS day",
     )
-    _feature_table(moves.sparkSession, path).replace(features)
-
-
-def read_map_features(spark: SparkSession, path: str) -> DataFrame:
-    """The exported tours, each with its ``path`` of four [longitude, latitude] points."""
-    features = _feature_table(spark, path).read()
-    return features.selectExpr("properties.*", "geometry.coordinates AS path")
+    report = Report(features.hint("rebalance", "day"), JSON_LINES, split_by="day")
+    written = publish({"map": report}, folder, settings)["map"].read()
+    return written.selectExpr("properties.*", "geometry.coordinates AS path")

@@ -9,12 +9,12 @@ from dockhop.settings import Schedule
 from dockhop.sources.store import Table
 from dockhop.sources.tables import COMMON_NAMES, SCHEMAS, Source
 
-_SAVED_AS = {"station_status": "readings", "live_status": "readings", "taxi_trips": "trips"}
+SAVED_AS = {"station_status": "readings", "live_status": "live_readings", "taxi_trips": "trips"}
 
 
 @dataclass(frozen=True)
 class Loaded:
-    """A source that prefers the loaded ``readings`` and ``trips`` in a folder to the raw ones.
+    """A source that prefers the loaded readings and trips in a folder to the raw ones.
 
     Only the days that the schedule touches are listed and read. Whatever has not been loaded comes
     from ``raw``.
@@ -29,12 +29,13 @@ class Loaded:
         return self.raw.spark
 
     def table(self, name: str) -> DataFrame:
-        saved = name in _SAVED_AS and Table(self.spark, f"{self.folder}/{_SAVED_AS[name]}")
+        saved = name in SAVED_AS and Table(self.spark, f"{self.folder}/{SAVED_AS[name]}")
         if not (saved and saved.exists):
             return self.raw.table(name)
         first, last = self.schedule.first.date(), self.schedule.last_instant.date()
         days = {str(first + timedelta(days=n)) for n in range((last - first).days + 1)}
-        declared = SCHEMAS[name].items()
-        return saved.read(days).selectExpr(
-            *(f"cast({COMMON_NAMES.get(c, c)} AS {kind}) AS {c}" for c, kind in declared)
+        declared = (
+            f"cast({COMMON_NAMES[c]} AS {kind}) AS {c}" if c in COMMON_NAMES else c
+            for c, kind in SCHEMAS[name].items()
         )
+        return saved.read(days).selectExpr(*declared)

@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockhop.runtime import empty_frame
+from dockhop.settings import Settings
+from dockhop.sources.files import Folder
+
+# The file that marks a folder as a published report and holds the settings behind it.
+REPORT_MARK = "_SETTINGS"
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,7 @@ class Format:
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 PARQUET = Format("parquet")
+TEXT = Format("text", write_options={"maxRecordsPerFile": "0"})
 JSON_LINES = Format("json", read_options={"mode": "FAILFAST"})
 CSV = Format(
     "csv",
@@ -78,8 +84,7 @@ class Table:
         self.schema = schema and StructType.fromDDL(schema)
         self.day_of = day_of
         self.day_column = day_column
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = Folder(spark, path)
 
     @property
     def exists(self) -> bool:
@@ -91,6 +96,18 @@ class Table:
         """The latest committed value of every note."""
         return self._head()["notes"]
 
+    def require_settings(self, settings: Settings) -> None:
+        """Refuse to mix rows that were planned under different settings in one table.
+
+        A table with a declared schema is bound to the settings at once, before it has any rows.
+        """
+        head = self._head()
+        saved = head["notes"].get("settings")
+        if head["number"] and saved != repr(settings):
+            raise ValueError(f"{self.path} was not saved by this job with these settings: {saved}")
+        if not head["number"] and self.schema:
+            self._commit(head, [], None, {"settings": repr(settings)})
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for other tools and for retention policies."""
         return [f"{self.path}/{folder}" for folder in self._head()["folders"]]
@@ -138,7 +155,7 @@ class Table:
         The columns of ``scope`` are the key, and it must cover ``rows``. A key in scope without a
         new row is deleted, so this inserts, updates and deletes; repeating it changes nothing.
         """
-        if not self.exists:
+        if not self.folders():
             self.replace(rows, **notes)
             return
         days = self.days_of(scope) if self.day_of else None
@@ -147,18 +164,11 @@ class Table:
         merged = rows.select(*saved.columns).unionByName(untouched)
         self.replace(merged.hint("rebalance"), days, **notes)
 
-    def _names_in(self, folder: str) -> list[str]:
-        location = self._hadoop_path(f"{self.path}/{folder}")
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(location))
-
-    def _commit_file(self, number: int):
-        return self._hadoop_path(f"{self.path}/_commits/{number:08d}.json")
-
     def _last_number(self) -> int:
         """Commits are numbered without gaps, so a galloping search spares listing them all."""
         number, stride = 0, 1
         while stride:
-            if self._files.exists(self._commit_file(number + stride)):
+            if self._files.has(_commit_file(number + stride)):
                 number, stride = number + stride, 2 * stride
             else:
                 stride //= 2
@@ -168,11 +178,7 @@ class Table:
         number = self._last_number()
         if number == 0:
             return {"number": 0, "folders": [], "notes": {}}
-        stream = self._files.open(self._commit_file(number))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self._files.read_text(_commit_file(number)))
 
     def _write(self, rows: DataFrame, version: str) -> list[str]:
         if self.day_of:
@@ -185,31 +191,31 @@ class Table:
         writer.save(f"{self.path}/{version}")
         if not self.day_of:
             return [version]
-        return [f"{version}/{name}" for name in self._names_in(version) if "=" in name]
+        return [f"{version}/{name}" for name in self._files.names_in(version) if "=" in name]
 
-    def _commit(self, head: dict, kept: list[str], rows: DataFrame, notes: dict) -> None:
+    def _commit(self, head: dict, kept: list[str], rows: DataFrame | None, notes: dict) -> None:
         number = head["number"] + 1
         version = f"version={number:08d}-{uuid.uuid4().hex[:8]}"
         if kept and head["format"] != self.file_format.name:
             raise ValueError(f"{self.path} holds {head['format']}, not {self.file_format.name}")
-        if self.schema:
+        if number == 1 and self._files.has(REPORT_MARK):
+            raise FileExistsError(f"{self.path} is a published report; choose another folder")
+        if self.schema and rows is not None:
             rows = rows.selectExpr(*self.schema.names)
         commit = {
             "number": number,
             "format": self.file_format.name,
-            "schema": rows.schema.jsonValue(),
-            "folders": kept + self._write(rows, version),
+            "schema": (self.schema if rows is None else rows.schema).jsonValue(),
+            "folders": kept if rows is None else kept + self._write(rows, version),
             "notes": {**head["notes"], **notes},
         }
-        draft = self._hadoop_path(f"{self.path}/_commits/.{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(commit).encode())
-        finally:
-            stream.close()
-        final = self._commit_file(number)
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"another writer changed {self.path}; this write was not committed")
+        draft = f"_commits/.{uuid.uuid4().hex}"
+        self._files.write_text(draft, json.dumps(commit))
+        self._files.rename(draft, _commit_file(number))
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:08d}.json"
 
 
 def _day_of_folder(folder: str) -> str:

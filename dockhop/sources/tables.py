@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,7 @@ SCHEMAS = {
     },
 }
 
+STATION_COLUMNS = ("station_id", "label", "lat", "lon")
 # What the library calls the columns of readings and trips, where the tables call them otherwise.
 COMMON_NAMES = {
     "record_timestamp": "observed_at",
@@ -87,6 +89,8 @@ EVENT_TIMES = {
     "taxi_trips": "pickup_datetime",
 }
 _BOOKKEEPING = ("trip_id", "received_at")
+_SUPPLIED = {"supplied": True}
+_NO_TRIP_IDS = "a stream of taxi_trips needs a trip_id in every row"
 
 # The station list and the readings that belong together.
 LAYOUTS = {"archive": ("stations", "station_status"), "live": ("live_stations", "live_status")}
@@ -120,12 +124,17 @@ def with_bookkeeping(name: str, rows: DataFrame) -> DataFrame:
     if rows.columns == list(SCHEMAS[name]):
         return rows
     if "received_at" not in rows.columns:
-        rows = rows.withColumn("received_at", F.col(EVENT_TIMES[name]))
+        rows = rows.select("*", F.col(EVENT_TIMES[name]).alias("received_at", metadata=_SUPPLIED))
     if name == "taxi_trips" and "trip_id" not in rows.columns:
         rows = rank_rows(rows, (), rows.columns, "trip_id")
     return rows.select(*SCHEMAS[name])
 
 
+def has_arrival_times(rows: DataFrame) -> bool:
+    """Whether ``received_at`` was recorded, rather than supplied by ``with_bookkeeping``."""
+    return rows.schema["received_at"].metadata != _SUPPLIED
+
+
 def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in columns.items())
 
@@ -145,17 +154,37 @@ class ParquetFolder:
 
 @dataclass(frozen=True)
 class ParquetStream:
-    """The tables of a ``ParquetFolder`` as streams that pick up files as they arrive."""
+    """The tables of a ``ParquetFolder`` as streams that pick up files as they arrive.
+
+    Rows without an arrival time count as received when they happened. Trips must have ids, since a
+    stream cannot number them in a way that holds for later files.
+    """
 
     spark: SparkSession
     path: str
     files_per_batch: int = 1000
 
+    def _check_files_so_far(self, name: str) -> None:
+        try:
+            found = self.spark.read.parquet(f"{self.path}/{name}.parquet").columns
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return
+        if "trip_id" in SCHEMAS[name].keys() - stored_columns(name, found):
+            raise ValueError(_NO_TRIP_IDS)
+
     def table(self, name: str) -> DataFrame:
+        self._check_files_so_far(name)
         # A stream cannot be pointed at a plain file, but a pattern matches a file and a folder.
         pattern = f"{self.path}/{{{name}.parquet}}"
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.schema(_ddl(SCHEMAS[name])).parquet(pattern)
+        rows = reader.schema(_ddl(SCHEMAS[name])).parquet(pattern)
+        if name in EVENT_TIMES:
+            rows = rows.withColumn("received_at", F.coalesce("received_at", EVENT_TIMES[name]))
+        if "trip_id" in SCHEMAS[name]:
+            rows = rows.withColumn("trip_id", F.coalesce("trip_id", F.raise_error(_NO_TRIP_IDS)))
+        return rows
 
 
 def _tables_of(layout: str) -> tuple[str, str]:
@@ -167,8 +196,7 @@ def _tables_of(layout: str) -> tuple[str, str]:
 def read_stations(source: Source, layout: str = "archive") -> DataFrame:
     """One row per station: ``station_id, label, lat, lon``. Repeated rows collapse."""
     name = _tables_of(layout)[0]
-    common = ("station_id", "label", "lat", "lon")
-    renamed = [f"{column} AS {alias}" for column, alias in zip(SCHEMAS[name], common)]
+    renamed = [f"{column} AS {alias}" for column, alias in zip(SCHEMAS[name], STATION_COLUMNS)]
     return source.table(name).selectExpr(*renamed).distinct()
 
 

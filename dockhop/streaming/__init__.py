@@ -5,5 +5,6 @@ it is kept per station, or per station and window, and never per row. Every micr
 a write that can be repeated, so a restart from the checkpoint neither loses nor doubles anything.
 
 Each ``start_*`` function returns the running query. It stops once the input is used up, unless it
-is given ``every``, a trigger interval such as ``"1 minute"``.
+is given ``every``, a trigger interval such as ``"1 minute"``. A restart with other settings than
+those of the first start is refused.
 """

@@ -49,12 +49,15 @@ def start_feed(messages: DataFrame, folder: str, every: str | None = None) -> St
     bad = feed_quarantine(messages.sparkSession, folder)
 
     def save(batch: DataFrame, _batch_id: int) -> None:
-        days = good.days_of(batch)
-        once_each = batch.distinct()
+        # Only the payloads to be quarantined outlive the parsing.
+        kept_payload = F.expr("if(reason IS NULL, NULL, payload)")
+        parsed = parse_messages(batch).withColumn("payload", kept_payload)
+        once_each = materialize(parsed.dropDuplicates(["message_id"]))
+        days = good.days_of(once_each)
 
         def new_to(table: Table) -> DataFrame:
             seen = table.read(days).select("message_id").distinct()
-            return parse_messages(once_each.join(seen, "message_id", "left_anti"))
+            return once_each.join(seen, "message_id", "left_anti")
 
         good.append(message_readings(new_to(good)))
         bad.append(new_to(bad).where("reason IS NOT NULL"))

@@ -56,6 +56,7 @@ def start_targets(
 ) -> StreamingQuery:
     """Keep the targets current; a station that late readings bring into balance loses its row."""
     table = saved_targets(planning.spark, folder)
+    table.require_settings(planning.settings)
 
     def save(changed: DataFrame) -> None:
         _merge_targets(planning, changed, table)
@@ -72,6 +73,7 @@ def start_planning(
     Trips are read from their table afresh for every batch, but only for the windows concerned.
     """
     history = saved_history(planning.spark, folder)
+    history.require_settings(planning.settings)
     targets = _by_day(planning.spark, f"{history.path}_targets", _TARGET)
 
     def save(changed: DataFrame) -> None:
@@ -95,6 +97,7 @@ def start_balance(
     query and one checkpoint it does not matter which of the two inputs runs ahead.
     """
     balance = saved_balance(planning.spark, folder)
+    balance.require_settings(planning.settings)
     schema = f"{_TARGET}, of_trips boolean, trips bigint"
     parts = _by_day(planning.spark, f"{balance.path}_parts", schema)
     capacity = planning.settings.terms.capacity

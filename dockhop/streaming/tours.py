@@ -36,6 +36,7 @@ def start_offers(
 ) -> StreamingQuery:
     """Append, for each arriving trip, the most gainful move along its way if any pays."""
     table = saved_offers(planning.spark, folder)
+    table.require_settings(planning.settings)
 
     def save(arrived: DataFrame, batch_id: int) -> None:
         offers = best_offers(_search(planning, arrived).candidates(), planning.settings.terms)
@@ -53,12 +54,13 @@ def start_shortlist(
     is: it is cut again together with the shortlist of the new trips alone.
     """
     table = saved_shortlist(planning.spark, folder)
+    table.require_settings(planning.settings)
     depth = planning.settings.depth
 
     def save(arrived: DataFrame, _batch_id: int) -> None:
         days = table.days_of(arrived)
         tours = shortlist(_search(planning, arrived), depth).select(*WINDOW, *TOUR_KEY, "detour")
-        if table.exists:
+        if table.folders():
             both = table.read(days).unionByName(tours).repartition(*WINDOW)
             tours = keep_best(both.dropDuplicates([*WINDOW, *TOUR_KEY]), depth)
         table.replace(tours, days)

@@ -5,9 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockhop.functions.clock import seconds_between, time_bucket
 from dockhop.functions.expressions import columns, named
 from dockhop.functions.tours import TOUR_KEY, WINDOW, gain
-from dockhop.operators.assignment import assign_optimal
+from dockhop.operators.assignment import assign_optimal, with_gap
 from dockhop.operators.readings import readings_as_of
 from dockhop.operators.reports import plan_totals
 from dockhop.operators.skew import rank_rows
@@ -17,27 +18,19 @@ from dockhop.plans.planning import Planning
 from dockhop.runtime import materialize
 from dockhop.settings import LoadRule
 
-OPTIMAL_GAP = 1e-6
-
 
 def optimality_gaps(planning: Planning) -> DataFrame:
     """Per window and load rule, the optimiser's gain against a bound that no plan can exceed."""
     terms, max_gap = planning.settings.terms, planning.settings.max_gap
     tours = materialize(planning.tours())
-    totals = named(gain=f"sum(if(selected, {gain(terms)}, 0D))", proven="max(upper_bound)")
+    totals = named(gain=f"sum(if(selected, {gain(terms)}, 0D))", upper_bound="max(upper_bound)")
     fixed, variable = (
         assign_optimal(planning.search.by_window(tours), terms, rule, max_gap=max_gap)
         .groupBy(*WINDOW, F.lit(rule.value).alias("load_rule"))
         .agg(*totals)
         for rule in LoadRule
     )
-    return (
-        fixed.union(variable)
-        .withColumn("upper_bound", F.greatest("proven", "gain"))
-        .withColumn("gap", F.expr("coalesce(try_divide(upper_bound - gain, upper_bound), 0D)"))
-        .withColumn("status", F.expr(f"if(gap <= {OPTIMAL_GAP}D, 'optimal', 'feasible')"))
-        .drop("proven")
-    )
+    return with_gap(fixed.union(variable))
 
 
 def weekly_profile(planning: Planning) -> DataFrame:
@@ -152,3 +145,27 @@ def availability_check(moves: DataFrame, status: DataFrame) -> DataFrame:
         )
         .withColumns(columns(verdict=verdict))
     )
+
+
+def stockout_relief(episodes: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per stock-out episode, the tours that would have relieved it, and how soon the first.
+
+    A tour relieves an empty station that it delivers to, or a full one that it takes from, if its
+    ``pickup_at`` lies within the episode. They meet hour by hour, never per whole station.
+    """
+    episodes = materialize(episodes.select("station_id", "started_at", "kind", "last_seen_at"))
+    hours = f"explode(sequence({time_bucket('started_at')}, {time_bucket('last_seen_at')})) AS hour"
+    stops = by_station(moves, "pickup_at", "bikes").selectExpr(
+        "*", "if(role = 'surplus', 'full', 'empty') AS kind", f"{time_bucket('pickup_at')} AS hour"
+    )
+    relief = (
+        stops.join(episodes.selectExpr("*", hours), ["station_id", "kind", "hour"])
+        .where("pickup_at >= started_at AND pickup_at <= last_seen_at")
+        .groupBy("station_id", "started_at")
+        .agg(*named(tours="count(*)", bikes="sum(bikes)", first_relief_at="min(pickup_at)"))
+    )
+    return (
+        episodes.join(relief, ["station_id", "started_at"], "left")
+        .fillna(0, ["tours", "bikes"])
+        .withColumn("wait_seconds", F.expr(seconds_between("started_at", "first_relief_at")))
+    )

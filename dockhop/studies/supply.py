@@ -1,5 +1,8 @@
 """What the taxi trips offer: where they run, how far, and how many tours they make possible."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +13,13 @@ from dockhop.functions.tours import WINDOW
 from dockhop.operators.grid import Grid
 from dockhop.operators.skew import exact_median, lookup_join, measured_bytes
 from dockhop.operators.stations import by_station
-from dockhop.operators.tours import TourSearch, in_hash_sample, window_workloads
+from dockhop.operators.tours import TourSearch, in_hash_sample
 from dockhop.runtime import materialize
 from dockhop.settings import Area
 
 _HOUR_OF_DAY = "hour(window_start) AS hour_of_day"
+# A sample that has too few tours to go by is followed by one at most so many times as large.
+_RATE_STEP = 32
 
 
 def station_taxi_supply(
@@ -103,34 +108,43 @@ def station_reach(tours: DataFrame) -> DataFrame:
     )
 
 
-def candidate_volume(
-    search: TourSearch, trips_per_day: int = 10_000, trips_per_window: int = 300
-) -> DataFrame:
+def _sampled_days(search: TourSearch, windows: DataFrame, days: DataFrame) -> DataFrame:
+    """Add each day's ``estimate``, from searching every trip with chance ``rate`` times pairs."""
+    chances = windows.join(days, "plan_date").selectExpr(
+        *WINDOW, "plan_date", "least(rate * pairs, 1D) AS chance"
+    )
+    size = measured_bytes(chances, search.workload.windows)
+    sample = lookup_join(search.trips, chances, WINDOW, size, ["trip_id"])
+    sample = search.spread(sample.where(in_hash_sample("chance")))
+    found = search.candidates(sample).groupBy(*chances.columns).count()
+    # Decimals add up to the same total in any order.
+    estimate = "sum(cast(count / chance AS decimal(28, 6)))"
+    totals = found.groupBy("plan_date").agg(*named(estimate=estimate))
+    return materialize(days.join(totals, "plan_date", "left").fillna(0, ["estimate"]))
+
+
+def candidate_volume(search: TourSearch, error: float = 0.1, risk: float = 1e-9) -> DataFrame:
     """Per day, the exact number of trip and pair ``combinations`` and an estimate of its tours.
 
-    Only about ``trips_per_day`` trips are searched, chosen by a hash of their id and more often in
-    windows with more pairs. Every window gets ``trips_per_window`` at least, so that a crowded one
-    cannot starve the rest. Each tour found counts for the inverse of its trip's chance.
+    The estimate is off by more than the share ``error`` with a probability of about ``risk``,
+    however many trips there are and however few of them have tours. Trips are chosen by a hash of
+    their id, with a chance of ``rate`` times their window's pairs. No trip can then add more than
+    ``1 / rate`` to the estimate, and by Chernoff's bound an estimate of enough such units is close.
+    A day's rate rises until it has that many, or until all its trips have been searched.
     """
-    day_total = "sum(trips * pairs) OVER (PARTITION BY date(window_start))"
-    chance = f"greatest({trips_per_day} * pairs / {day_total}, {trips_per_window} / trips)"
-    windows = materialize(
-        window_workloads(search.trips, search.lists)
-        .where("trips > 0 AND pairs > 0")
-        .selectExpr(*WINDOW, "trips * pairs AS combinations", f"least({chance}, 1D) AS chance")
-    )
-    size = measured_bytes(windows, search.workload.windows)
-    sample = lookup_join(search.trips, windows, WINDOW, size, ["trip_id"])
-    sample = search.spread(sample.where(in_hash_sample("chance")))
-    found = search.candidates(sample).groupBy(*WINDOW).count()
-    estimate = "sum(bigint(round(nvl(count, 0) / chance)))"
-    return (
-        windows.join(found, list(WINDOW), "left")
-        .groupBy(*named(plan_date="date(window_start)"))
-        .agg(
-            *named(
-                combinations="sum(combinations)",
-                approx_tours=f"least({estimate}, sum(combinations))",
-            )
-        )
+    enough = (1 + error) * (2 + error) * math.log(2 / risk) / error**2
+    windows = search.windows.where("trips > 0 AND pairs > 0")
+    windows = windows.withColumn("plan_date", F.to_date("window_start"))
+    days = windows.groupBy("plan_date").agg(
+        *named(combinations="sum(trips * pairs)", fewest="min(pairs)")
     )
+    days = days.withColumn("rate", F.expr(f"{number(_RATE_STEP * enough)} / combinations"))
+    is_sure = f"rate * fewest >= 1 OR rate * estimate >= {number(enough)}"
+    higher = f"least({_RATE_STEP} * rate, try_divide({number(2 * enough)}, estimate))"
+    settled = []
+    while not (settled and days.isEmpty()):
+        sampled = _sampled_days(search, windows, days)
+        settled.append(sampled.where(is_sure))
+        days = sampled.where(f"NOT ({is_sure})").withColumn("rate", F.expr(higher)).drop("estimate")
+    tours = "least(bigint(round(estimate)), combinations) AS approx_tours"
+    return reduce(DataFrame.union, settled).selectExpr("plan_date", "combinations", tours)

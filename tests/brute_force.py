@@ -1,6 +1,9 @@
 """Slow and obvious ways to check a plan. A tour is (trip, surplus id, deficit id, detour)."""
 
 from collections import Counter
+from datetime import timedelta
+from itertools import pairwise
+from math import asin, cos, radians, sin, sqrt
 
 from dockhop import Terms
 
@@ -48,3 +51,32 @@ def walk(tours: list[tuple], targets: dict, terms: Terms, least_load: int) -> li
         left[taker] -= load
         bikes.append(load)
     return bikes
+
+
+def route_miles(*stops: tuple) -> float:
+    """The great-circle miles along (lat, lon) points."""
+    legs = pairwise((radians(lat), radians(lon)) for lat, lon in stops)
+    return (2 * 3958.747716) * sum(
+        asin(sqrt(sin((c - a) / 2) ** 2 + cos(a) * cos(c) * sin((d - b) / 2) ** 2))
+        for (a, b), (c, d) in legs
+    )
+
+
+def dispatch(trips: list, pairs: list) -> list[tuple]:
+    """Each trip's move, if it tries every pair of the hour before in order of pickup."""
+    left, moves = {}, []
+    for trip in sorted(trips, key=lambda trip: (trip.pickup_at, trip.trip_id)):
+        start, end = (trip.pickup_lat, trip.pickup_lon), (trip.dropoff_lat, trip.dropoff_lon)
+        own, offers = left.setdefault(trip.window_start, {}), []
+        for pair in (p for p in pairs if p.window_start == trip.window_start - timedelta(hours=1)):
+            ends = (pair.surplus_id, pair.surplus), (pair.deficit_id, pair.deficit)
+            bikes = min(4, *(own.setdefault(station, target) for station, target in ends))
+            via = (pair.surplus_lat, pair.surplus_lon), (pair.deficit_lat, pair.deficit_lon)
+            detour = route_miles(start, *via, end) - route_miles(start, end)
+            if detour <= 1 and bikes > 0 and (gain := 2 * bikes - 6 * detour) > 0:
+                offers.append((-round(gain, 9), pair.surplus_id, pair.deficit_id, bikes))
+        if offers:
+            _, giver, taker, bikes = min(offers)
+            own.update({giver: own[giver] - bikes, taker: own[taker] - bikes})
+            moves.append((trip.trip_id, giver, taker, bikes))
+    return sorted(moves)

@@ -28,11 +28,11 @@ def at(hours: float = 0, minutes: float = 0, seconds: float = 0) -> datetime:
     return MIDNIGHT + timedelta(hours=hours, minutes=minutes, seconds=seconds)
 
 
-def add_file(folder, name: str, rows: list[tuple]) -> None:
+def add_file(folder, name: str, rows: list[tuple], without=()) -> None:
     """Add the rows as one more file, which a running stream never sees half-written."""
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in SCHEMAS[name].items()])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, schema)
+    table = pa.Table.from_pylist(records, schema).drop_columns(without)
     location = Path(folder) / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, location / "_draft")
@@ -174,6 +174,7 @@ ODD_ENTRIES = [
     {"station_id": 2**63 - 1, "available_bike_count": 2**63, "available_dock_count": True},
     ENTRY,
     ENTRY,
+    json.dumps(ENTRY),
 ]
 PAYLOAD_REASONS = [
     (message(ODD_ENTRIES), None),
@@ -186,9 +187,12 @@ PAYLOAD_REASONS = [
     (message([ENTRY]) + " and more", "not_json"),
     (message([ENTRY]) + "," + message([ENTRY]), "not_json"),
     (message([ENTRY]) + "]}", "not_json"),
+    (message([ENTRY]) + '], "x": [1', "not_json"),
+    (message([ENTRY]) + ', {"seal": true}]}', "not_json"),
+    (message([ENTRY]).replace("3,", "three,"), "not_json"),
+    (f"[{message([ENTRY])}]", "not_json"),
     (message([ENTRY]).replace('"', "'"), "not_json"),
     ('{"error": "busy"}', "bad_time"),
-    (f"[{message([ENTRY])}]", "bad_time"),
     (message([ENTRY], None), "bad_time"),
     (message([ENTRY], "2014-08-32 10:00:00"), "bad_time"),
     (message([ENTRY], "2014-08-25 10:00:00.5"), "bad_time"),

@@ -8,21 +8,24 @@ from math import inf, nan
 
 import pytest
 
-from dockhop import Area, Schedule, Terms, cli
+from dockhop import Area, LoadRule, Schedule, Terms, cli
+from dockhop.operators.assignment import LimitViolation
 from dockhop.operators.reports import EARNING_INPUTS, window_kpis
-from dockhop.plans import history, single_window
+from dockhop.plans import history, loading, single_window
 from dockhop.plans.carryover import plan_with_carryover
+from dockhop.plans.planning import Planning
 from dockhop.plans.requests import plan_requests
 from dockhop.queries import jobs
 from dockhop.queries.inputs import hourly, showcase
-from dockhop.sources.tables import ParquetFolder
+from dockhop.sources.loaded import Loaded
+from dockhop.sources.tables import ParquetFolder, read_trips
 from tests import brute_force, tables
 from tests.compare import assert_same_rows, rows, stated
 from tests.tables import STUDY_AREA, at
 
 
 def csv_rows(folder) -> list[dict]:
-    texts = (file.read_text().splitlines() for file in folder.glob("*/*.csv"))
+    texts = (file.read_text().splitlines() for file in folder.rglob("*.csv"))
     return [row for lines in texts for row in csv.DictReader(lines)]
 
 
@@ -44,10 +47,13 @@ def planned(monkeypatch):
     return runs
 
 
-def test_window_command_writes_three_csv_reports(spark, worked_dir, tmp_path, capsys):
+def test_a_rerun_of_the_window_command_replaces_its_reports(spark, worked_dir, tmp_path, capsys):
     window = ["--start", "2014-05-01 00:30", "--end", "2014-05-01 00:30", "--layout", "archive"]
     folders = ["--data", worked_dir, "--out", str(tmp_path)]
-    cli.main(["window", *folders, *window, "--depth", "2"], spark)
+    for depth in ("50", "2"):
+        cli.main(["window", *folders, *window, "--depth", depth], spark)
+    assert [row["status"] for row in csv_rows(tmp_path / "run")] == ["optimal"]
+    assert len(csv_rows(tmp_path / "tours")) == 4
     assert {row["tour_id"]: row["selected"] for row in csv_rows(tmp_path / "tours")} == {
         "t1t_s1s_s3s": "true",
         "t2t_s1s_s3s": "false",
@@ -57,13 +63,17 @@ def test_window_command_writes_three_csv_reports(spark, worked_dir, tmp_path, ca
     assert {row["surplus_name"] for row in csv_rows(tmp_path / "pairs")} == {"Corner 1", "Corner 2"}
     (kpis,) = csv_rows(tmp_path / "kpis")
     assert float(kpis["operator_per_mile"]) == pytest.approx(15.925936)
-    assert "delivered_bikes" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "delivered_bikes" in shown and f"pairs: {tmp_path}/pairs\n" in shown
 
 
 @pytest.mark.parametrize(
     "command, saved",
     [
         ("history --gap-free --stop 2014-05-02 --max-gap 0", "history"),
+        ("publish --stop 2014-05-02", "selected_tours"),
+        ("models", "models"),
+        ("dispatch", "dispatch"),
         ("resume --stop 2014-05-02", "history"),
         ("update --until 2014-05-02", "history"),
         ("carryover --memory 1", "carryover"),
@@ -152,6 +162,24 @@ def test_an_updated_history_equals_one_planned_in_one_go(spark, odd_dir, unbroke
     assert_same_rows(jobs.upsert_late_windows(spark, odd_dir).drop("change"), unbroken)
 
 
+def test_an_update_needs_recorded_arrival_times(spark, tmp_path):
+    world = tables.worked_example()
+    for name, given in world.items():
+        tables.add_file(tmp_path, name, given, without=["received_at"] * (name == "taxi_trips"))
+    bare = ParquetFolder(spark, str(tmp_path))
+    loading.load_trips(read_trips(bare), f"{tmp_path}/loaded")
+    for source in (bare, Loaded(bare, f"{tmp_path}/loaded", Schedule())):
+        with pytest.raises(ValueError, match="recorded received_at"):
+            history.update_history(Planning(source), f"{tmp_path}/out")
+
+
+def test_the_audit_refuses_a_plan_outside_its_gap(spark, worked_dir):
+    planning = hourly(spark, worked_dir)
+    plan = planning.audited(planning.best_plan(), LoadRule.VARIABLE)
+    with pytest.raises(LimitViolation, match="gap"):
+        planning.audited(plan.withColumn("upper_bound", plan.upper_bound * 1.1), LoadRule.VARIABLE)
+
+
 def test_each_request_is_planned_as_if_alone(spark, tmp_path):
     noon, hour = datetime(2014, 8, 27, 12), timedelta(hours=1)
     usual = (noon - hour, noon, *STUDY_AREA, 2.0, 4, 6.0, 1.0, 1.0, 50)
@@ -159,6 +187,7 @@ def test_each_request_is_planned_as_if_alone(spark, tmp_path):
         usual,
         (noon - 2 * hour, noon + hour, 40.72, 40.738, -74.1, -73.9, 1.5, 2, 9.0, 0.5, 0.3, 3),
         (datetime(1900, 1, 1), datetime(9000, 1, 1), -90, 90, -180, 180, 1, 1, 0, 9000, 0.5, 2),
+        (noon - hour, noon, -90, 90, -180, 180, 2.0, 4, 6.0, 1.0, 1.0, 1_000_000),
     ]
     no_data = (noon + 500 * hour, noon + 501 * hour, *usual[2:])
     faults = [(1, noon - 2 * hour), (2, 41.0), (6, nan), (7, 0), (8, -1.0), (9, inf), (11, 0)]
@@ -182,11 +211,12 @@ def test_each_request_is_planned_as_if_alone(spark, tmp_path):
         gain = terms.price * chosen.bikes.sum() - terms.vot * chosen.detour.sum()
         counts = (alone.pairs.count(), len(plan), len(chosen), chosen.bikes.sum())
         assert outcome == (True, *counts, pytest.approx(gain)) and gain > 0
-    assert found[3:] == [found[0], (True, 0, 0, 0, 0, 0)] + [(False, 0, 0, 0, 0, 0)] * len(invalid)
+    nothing = (0, 0, 0, 0, 0)
+    assert found[len(valid) :] == [found[0], (True, *nothing)] + [(False, *nothing)] * len(invalid)
     assert len(csv_rows(tmp_path / "selected_tours")) == sum(row[3] for row in found)
 
 
-@pytest.mark.parametrize("memory, windows_per_block", [(2, 168), (2, 3), (1, 1)])
+@pytest.mark.parametrize("memory, windows_per_block", [(2, None), (2, 168), (2, 3), (1, 1)])
 def test_carryover_equals_planning_strictly_in_sequence(spark, odd_dir, memory, windows_per_block):
     shortlist = stated("shortlisted_tours", odd_dir).sort_by("place").sort_by("window_start")
     expected = []

@@ -11,13 +11,14 @@ import pytest
 from dockhop import Schedule, Settings, cli
 from dockhop.plans import loading
 from dockhop.plans.planning import Planning
+from dockhop.queries.inputs import showcase
 from dockhop.sources.database import Database
 from dockhop.sources.deliveries import classify_trip_lines, message_readings, parse_messages
 from dockhop.sources.loaded import Loaded
 from dockhop.sources.store import Table
 from dockhop.sources.tables import ParquetFolder, read_stations, read_status, read_trips
 from tests.compare import assert_same_rows, rows, stated
-from tests.tables import LINE_VERDICTS, PAYLOAD_REASONS
+from tests.tables import ENTRY, LINE_VERDICTS, PAYLOAD_REASONS, at, message
 
 # A login made up for the tests; the embedded database checks none.
 LOGIN = {"user": "APP", "password": "made-up-secret"}
@@ -67,6 +68,19 @@ def test_planning_from_loaded_tables_reads_only_its_days(spark, odd, tmp_path):
     assert days == {"2014-05-31", "2014-06-01"}
 
 
+def test_each_layout_is_loaded_into_a_table_of_its_own(spark, odd, odd_dir, tmp_path):
+    def load(layout: str) -> set:
+        inputs = read_status(odd, layout), read_stations(odd, layout)
+        return set(rows(loading.load_status(*inputs, str(tmp_path), layout).accepted, *key))
+
+    key, live = ("station_id", "observed_at", "bikes"), showcase(spark, odd_dir)
+    loaded = Loaded(odd, str(tmp_path), Schedule(datetime(2014, 1, 1), datetime(2015, 1, 1)))
+    archived = load("archive")
+    assert rows(replace(live, source=loaded).pairs) == rows(live.pairs) != []
+    assert load("live") == set(rows(read_status(loaded, "live"), *key)) != archived
+    assert set(rows(read_status(loaded, "archive"), *key)) == archived
+
+
 def test_every_line_gets_its_verdict(odd):
     verdicts = rows(classify_trip_lines(odd.table("trip_lines")), "line_id", "line_text", "verdict")
     assert [row[1:] for row in verdicts] == LINE_VERDICTS
@@ -87,6 +101,17 @@ def test_a_bad_value_spoils_only_its_own_field(odd):
     ]
 
 
+def test_unknown_fields_cost_no_reading_short_of_the_nesting_limit(spark):
+    extras = ['1, "x": 2', "9" * 1200, "1e999", *("[" * n + "]" * n for n in (990, 1500))]
+    good = message([{**ENTRY, "status": 'a "b" \\ é'}])
+    payloads = [(n, at(), good.replace("{", f'{{"x": {extra}, ')) for n, extra in enumerate(extras)]
+    schema = "message_id long, received_at timestamp_ntz, payload string"
+    feed = spark.createDataFrame(payloads, schema)
+    found = rows(message_readings(parse_messages(feed)), "message_id", "bikes", "state")
+    assert found == [(n, 3, 'a "b" \\ é') for n in range(4)]
+    assert rows(parse_messages(feed).where("message_id = 4"), "reason") == [("not_json",)]
+
+
 def assert_splits(load: loading.Load, given, reasons: set[str]) -> None:
     both = load.accepted.select(*given.columns).union(load.refused.select(*given.columns))
     assert_same_rows(both, given)

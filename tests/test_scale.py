@@ -4,16 +4,22 @@ import random
 import re
 import statistics
 from bisect import bisect_left
+from datetime import timedelta
 
 import pytest
 
+from dockhop.functions.geo import MILES_PER_DEGREE
 from dockhop.operators.shortlist import ranked_shortlist
 from dockhop.operators.skew import count_below, exact_median, lookup_join, measured_bytes
+from dockhop.plans import requests
+from dockhop.plans.dispatch import replay_dispatch
 from dockhop.queries import tours
 from dockhop.queries.catalog import all_queries
 from dockhop.queries.inputs import hourly
 from dockhop.runtime import BROADCAST_BYTES, ROWS_PER_TASK, TRIPS_PER_TASK
-from tests import tables
+from dockhop.settings import Schedule
+from dockhop.sources.tables import ParquetFolder
+from tests import brute_force, tables
 from tests.compare import assert_same_rows, rows, stated
 
 NO_BROADCAST = {BROADCAST_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -180,3 +186,57 @@ def test_a_crowded_window_is_cut_before_it_is_shuffled(spark, crowded_dir):
     spark = tuned(spark, TINY_TASKS)
     plan = physical_plan(hourly(spark, crowded_dir).tours())
     assert "row_number(), 50, Partial" in plan
+
+
+def test_ordinary_windows_are_ranked_where_their_tours_are_found(spark, small_dir):
+    plan = physical_plan(tours.rank_by_surplus(spark, small_dir))
+    operators = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert operators.count("Exchange") == operators.count("BroadcastHashJoin") == 1
+    assert operators.index("Exchange") < operators.index("Generate")
+
+
+def test_trips_are_counted_only_once(spark, crowded_dir):
+    spark = tuned(spark, {TRIPS_PER_TASK: 10_000})
+    planning, seen = hourly(spark, crowded_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    parts = planning.search_for(planning.trips.mapInArrow(counted, planning.trips.schema)).split()
+    assert None not in parts and seen.value == planning.trips.count()
+
+
+def test_windows_a_month_apart_read_only_their_own_hours(spark, odd_dir):
+    planning, starts = hourly(spark, odd_dir), [(tables.at(0, 1),), (tables.at(31 * 24, 1),)]
+    windows = spark.createDataFrame(starts, "window_start timestamp_ntz")
+    touched = planning.restricted_to(windows)
+    assert touched.only_spans == tuple((t, t + timedelta(minutes=59)) for (t,) in starts)
+    assert "Or(And(GreaterThanOrEqual(record_timestamp," in physical_plan(touched.targets)
+    assert "Or(And(GreaterThanOrEqual(pickup_datetime," in physical_plan(touched.trips)
+    assert rows(touched.quotas) == rows(planning.quotas.join(windows, "window_start")) != []
+
+
+def test_one_vast_request_leaves_the_others_their_cut_and_their_grid(spark, crowded_dir, tmp_path):
+    spark = tuned(spark, {TRIPS_PER_TASK: 10})
+    usual = (1, tables.at(0), tables.at(1), *tables.STUDY_AREA, 2, 4, 6, 1, 1, 50)
+    vast = (2, tables.at(0), tables.at(9000), -90, 90, -180, 180, 2, 4, 6, 1, 1, 1_000_000)
+    given = ParquetFolder(spark, tables.write(tmp_path, run_requests=[usual, vast]))
+    prepared = requests._prepared(given.table("run_requests"))
+    sizes = [(1, 0, pytest.approx(1 / MILES_PER_DEGREE)), (2, 4, 180 / 64)]
+    assert rows(prepared, "request_id", "level", "cell_height") == sizes
+    source = ParquetFolder(spark, crowded_dir)
+    lists = requests.stations.partner_lists(requests._pairs(source, "archive", prepared))
+    plan = physical_plan(requests._shortlists(source, lists, prepared))
+    assert "row_number(), 50, Partial" in plan
+
+
+@pytest.mark.parametrize("trips_per_task", [10, 10_000, 100_000])
+def test_dispatch_equals_taking_trips_one_by_one(spark, crowded_dir, trips_per_task):
+    planning = hourly(tuned(spark, {TRIPS_PER_TASK: trips_per_task}), crowded_dir)
+    planning = planning.with_settings(schedule=Schedule(tables.at(-1, 1), tables.at(3)))
+    expected = brute_force.dispatch(planning.trips.collect(), planning.pairs.collect())
+    moves = replay_dispatch(planning)
+    assert rows(moves, "trip_id", "surplus_id", "deficit_id", "bikes") == expected
+    assert any(trip_id >= 10_000 for trip_id, *_ in expected)

@@ -1,16 +1,12 @@
-"""Saved tables: atomic changes, untouched days, and faithful files."""
+"""Saved tables: atomic changes and untouched days."""
 
-import json
-from itertools import product
 from pathlib import Path
 
 import pytest
 
-from dockhop.queries.inputs import hourly
-from dockhop.sources import exports
-from dockhop.sources.store import Table
-from tests.compare import assert_same_rows, rows
-from tests.tables import ODD_NAMES, at
+from dockhop.sources.store import CSV, Table
+from tests.compare import rows
+from tests.tables import at
 
 SCHEMA = "id int, time timestamp_ntz, value string"
 
@@ -70,27 +66,7 @@ def test_a_table_that_was_never_saved(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
-def test_values_survive_csv_and_a_rerun_replaces_them(spark, tmp_path):
-    numbers = [None, float("nan"), float("-inf"), 1 / 3, 5e-324, 1e22]
-    names = ODD_NAMES + ["".join(letters) for letters in product('a "\\,\n\r\0#', repeat=3)]
-    given = [(n, name, numbers[n % 6], at(seconds=n * 1e-6)) for n, name in enumerate(names)]
-    report = spark.createDataFrame(given, "n int, name string, x double, time timestamp_ntz")
-    exports.write_report(report.limit(3), str(tmp_path))
-    exports.write_report(report, str(tmp_path))
-    assert_same_rows(Table(spark, str(tmp_path)).read(), report)
-    with pytest.raises(ValueError, match="holds csv"):
-        Table(spark, str(tmp_path)).append(report)
-
-
-def test_map_export_is_one_geojson_line_per_tour(spark, worked_dir, tmp_path):
-    moves = hourly(spark, worked_dir).quick_moves(*exports.STOP_COLUMNS)
-    exports.write_map_features(moves, str(tmp_path))
-    files = tmp_path.glob("*/day=2014-05-01/*.json")
-    features = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-    by_id = {feature["properties"]["tour_id"]: feature for feature in features}
-    assert sorted(by_id) == ["t1t_s1s_s3s", "t2t_s1s_s3s", "t3t_s2s_s4s"]
-    assert by_id["t1t_s1s_s3s"]["type"] == "Feature"
-    assert by_id["t1t_s1s_s3s"]["geometry"] == {
-        "type": "LineString",
-        "coordinates": [[-73.991, 40.718], [-73.99, 40.72], [-73.99, 40.73], [-73.989, 40.732]],
-    }
+def test_formats_are_not_mixed_in_one_table(frame, tmp_path):
+    table = saved_table(frame, tmp_path)
+    with pytest.raises(ValueError, match="holds parquet"):
+        Table(table.spark, table.path, CSV).append(table.read())

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from dockhop.queries import jobs
+from dockhop import Terms
+from dockhop.queries import jobs, streams
 from dockhop.queries.inputs import hourly
 from dockhop.sources.tables import ParquetStream, read_status, read_trips
 from dockhop.streaming import status, targets, tours
@@ -124,3 +125,33 @@ def test_late_readings_join_split_and_cancel_alerts(spark, worked_dir, tmp_path)
     assert alerts_after((148, 0)) == [(at(22, 59), at(22, 148))]
     assert alerts_after((148, 5)) == [(at(22, 200), at(22, 230))]
     assert alerts_after((215, 5)) == []
+
+
+def test_a_stream_supplies_arrival_times_and_refuses_other_missing_columns(spark, tmp_path):
+    world = tables.worked_example()
+    tables.add_file(tmp_path, "station_status", world["station_status"], without=["received_at"])
+    tables.add_file(tmp_path, "live_status", world["station_status"], without=["status"])
+    tables.add_file(tmp_path, "taxi_trips", world["taxi_trips"], without=["trip_id"])
+    latest = streams.stream_latest_status(spark, str(tmp_path))
+    assert rows(latest, "station_id", "received_at") == [(n, at(0, 30)) for n in (1, 2, 3, 4)]
+    with pytest.raises(ValueError, match="lacks the column.s. status"):
+        read_status(ParquetStream(spark, str(tmp_path)), "live")
+    with pytest.raises(ValueError, match="needs a trip_id"):
+        read_trips(ParquetStream(spark, str(tmp_path)))
+
+
+def test_a_later_file_without_trip_ids_stops_the_stream(spark, worked_dir, tmp_path):
+    deliveries = Deliveries(spark, tmp_path, worked_dir)
+    trips = tables.worked_example()["taxi_trips"]
+    tables.add_file(deliveries.inbox, "taxi_trips", trips, without=["trip_id"])
+    with pytest.raises(Exception, match="needs a trip_id"):
+        deliveries.run("offers")
+
+
+@pytest.mark.parametrize("stream", ["targets", "history", "balance", "offers", "shortlist"])
+def test_a_restart_with_other_settings_is_refused(spark, worked_dir, tmp_path, stream):
+    deliveries = Deliveries(spark, tmp_path, worked_dir)
+    deliveries.run(stream)
+    start, (planning, *inputs), _ = deliveries.streams[stream]
+    with pytest.raises(ValueError, match="settings"):
+        start(planning.with_settings(terms=Terms(price=3)), *inputs, deliveries.out)
