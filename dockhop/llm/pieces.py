@@ -165,18 +165,17 @@ def encode_pieces(documents: DataFrame, model: PieceModel, verify: bool = False)
     task, and ``round_trip`` tells whether that gave the text. Results replace columns of the same
     names.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
     names = ["ids", "n_byte_ids", "round_trip"]
 
     @F.arrow_udf("ids array<int>, n_byte_ids long, round_trip boolean")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches.bounded_slices(columns, batches.SLICE_VALUES // 2):
-            lists = shared.value.encode(texts)
+            lists = model.encode(texts)
             ids, offsets = batches.from_lists(lists)
-            fallbacks = batches.row_sums(np.isin(ids.to_numpy(), shared.value.byte_ids), offsets)
+            fallbacks = batches.row_sums(np.isin(ids.to_numpy(), model.byte_ids), offsets)
             same = pa.nulls(len(texts), pa.bool_())
             if verify:
-                same = pc.equal(shared.value.decode(lists), texts.fill_null(""))
+                same = pc.equal(model.decode(lists), texts.fill_null(""))
             yield pa.StructArray.from_arrays([lists, pa.array(fallbacks), same], names)
 
     encoded = pack(documents, encoded=encode(F.col("text").cast("string")))
@@ -189,10 +188,9 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Null ids give an empty text. Control ids, nulls and ids outside the vocabulary add nothing, and
     bytes that are no valid UTF-8 become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(shared.value.decode, batches.bounded_slices(columns))
+        return map(model.decode, batches.bounded_slices(columns))
 
     return unpack(pack(encoded, text=decode(F.col("ids"))), "text")
