@@ -24,6 +24,8 @@ Key = tuple[int, ...]
 _LOWEST = -(1 << 63)
 _PROBES_PER_SPLITTER = 16
 _LEAST_PROBES = 4096
+# This bounds the histograms that are collected; beyond it, parts grow instead.
+_MOST_PARTS = 32_768
 # Splitters within a shard only even out the tasks, so they may miss by this share of a part.
 _PART_TOLERANCE = 0.2
 
@@ -90,7 +92,7 @@ def _find_splitters(keys: DataFrame, width: int, shards: int, tolerance: float,
     probes = _probes(everything, _LEAST_PROBES)
     while cells := _histogram(keys, probes):
         below = [0, *accumulate(cell.size for cell in cells)]
-        per_shard = max(1, math.ceil(below[-1] / shards / part_size))
+        per_shard = max(1, min(math.ceil(below[-1] / shards / part_size), _MOST_PARTS // shards))
         share = below[-1] / (shards * per_shard)
         edges, missed = [], []
         for part in range(1, shards * per_shard):
