@@ -42,25 +42,26 @@ def stockout_alerts(spark: SparkSession, folder: str) -> Table:
 def start_feed(messages: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Turn raw JSON messages into typed readings, taking each message once however late it repeats.
 
-    A repeat keeps the time of its first arrival, so it is recognised among the saved rows of that
+    A repeat keeps the time of its first arrival, so it is recognised among the saved ids of that
     one day. The stream therefore needs no state of every message id ever seen.
     """
     good = feed_readings(messages.sparkSession, folder)
     bad = feed_quarantine(messages.sparkSession, folder)
+    schema = "message_id bigint, received_at timestamp_ntz"
+    taken = Table(good.spark, f"{good.path}_messages", schema=schema, day_of="received_at")
 
     def save(batch: DataFrame, _batch_id: int) -> None:
         # Only the payloads to be quarantined outlive the parsing.
         kept_payload = F.expr("if(reason IS NULL, NULL, payload)")
         parsed = parse_messages(batch).withColumn("payload", kept_payload)
         once_each = materialize(parsed.dropDuplicates(["message_id"]))
-        days = good.days_of(once_each)
-
-        def new_to(table: Table) -> DataFrame:
-            seen = table.read(days).select("message_id").distinct()
-            return once_each.join(seen, "message_id", "left_anti")
-
-        good.append(message_readings(new_to(good)))
-        bad.append(new_to(bad).where("reason IS NOT NULL"))
+        days = taken.days_of(once_each)
+        seen, step = taken.read(days), taken.notes.get("step", 0) + 1
+        new = once_each.join(seen, "message_id", "left_anti")
+        # The ids are saved last, so a batch that is cut short comes again as the same step.
+        good.append_batch(message_readings(new), step)
+        bad.append_batch(new.where("reason IS NOT NULL"), step)
+        taken.replace(seen.union(new.select(*seen.columns)), days, step=step)
 
     return save_arrivals(messages, save, good, every)
 

@@ -8,6 +8,7 @@ import pytest
 from dockhop import Terms
 from dockhop.queries import jobs, streams
 from dockhop.queries.inputs import hourly
+from dockhop.sources.store import Table
 from dockhop.sources.tables import ParquetStream, read_status, read_trips
 from dockhop.streaming import status, targets, tours
 from tests import tables
@@ -155,3 +156,17 @@ def test_a_restart_with_other_settings_is_refused(spark, worked_dir, tmp_path, s
     start, (planning, *inputs), _ = deliveries.streams[stream]
     with pytest.raises(ValueError, match="settings"):
         start(planning.with_settings(terms=Terms(price=3)), *inputs, deliveries.out)
+
+
+def test_a_feed_that_dies_between_its_tables_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch):
+    deliveries, replace = Deliveries(spark, tmp_path, odd_dir), Table.replace
+
+    def dies_at_the_quarantine(table, *given, **notes):
+        assert "quarantine" not in Path(table.path).name, "power cut"
+        replace(table, *given, **notes)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(Table, "replace", dies_at_the_quarantine)
+        deliveries.run("feed", status_feed=tables.odd_world()["status_feed"])
+    saved = deliveries.run("feed").drop("received_at")
+    assert_same_rows(saved, stated("ingest_status_feed", odd_dir))
