@@ -76,7 +76,7 @@ class TourSearch:
         self.max_detour = number(max_detour)
         self.keys = tuple(keys)
         self.windows = materialize(window_workloads(trips, lists, keys))
-        totals = self.windows.selectExpr(
+        totals = self.windows.coalesce(1).selectExpr(
             f"sum(lists * {_BYTES_PER_LIST} + pairs * {_BYTES_PER_PAIR})",
             "max(pairs)",
             "max(trips)",

@@ -14,9 +14,11 @@ published from here is never touched.
 import json
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -71,10 +73,17 @@ def publish(
 
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     described = json.dumps(settings.described() if settings else {}, indent=2)
-    for name, (rows, file_format, split_by) in reports.items():
+
+    def write_draft(name: str) -> None:
+        rows, file_format, split_by = reports[name]
         writer = rows.write.format(file_format.name).options(**file_format.write_options)
         writer.save(f"{folder}/_draft-{run}-{name}", partitionBy=split_by)
         files.write_text(f"_draft-{run}-{name}/{REPORT_MARK}", described)
+
+    with ThreadPoolExecutor(len(reports)) as pool:
+        drafts = [pool.submit(inheritable_thread_target(spark)(write_draft), x) for x in reports]
+    for draft in drafts:
+        draft.result()
     for name in replaced:
         files.rename(name, f"_earlier/{run}/{name}")
     for name in reports:
