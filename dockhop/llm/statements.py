@@ -24,9 +24,10 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingled AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ')
-        FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
-    FROM worded WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER run AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+    WINDOW run AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 1 OR count(*) OVER run = 5
 ), sized AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingled USING (doc_id)
     GROUP BY doc_id
@@ -48,17 +49,23 @@ _TEMPLATE_ROWS = ", ".join(
     f"({number}, '{notice.license}', '{notice.family}', $${notice.text}$$)"
     for number, notice in enumerate(NOTICES)
 )
-_WORDS = r"regexp_extract_all(lower(text), '[\pL\pN]+') AS words"
-_SHINGLE = "unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)])"
+
+
+def _shingles(table: str, key: str) -> str:
+    return rf"""
+    SELECT DISTINCT {key}, string_agg(word, ' ') OVER run AS shingle
+    FROM (SELECT {key}, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pN]+') AS words FROM {table}))
+    WINDOW run AS (PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    QUALIFY count(*) OVER run = 3"""
+
 
 LICENSE_SCAN_SQL = f"""
 WITH templates(template, license, family, text) AS (VALUES {_TEMPLATE_ROWS}),
-wanted AS (
+held AS ({_shingles("documents", "doc_id")}
+), wanted AS (
     SELECT *, count(*) OVER (PARTITION BY template) AS size
-    FROM (SELECT DISTINCT template, license, family, {_SHINGLE} AS shingle
-          FROM (SELECT *, {_WORDS} FROM templates))
-), held AS (
-    SELECT DISTINCT doc_id, {_SHINGLE} AS shingle FROM (SELECT doc_id, {_WORDS} FROM documents)
+    FROM ({_shingles("templates", "template")}) JOIN templates USING (template)
 ), contained AS (
     SELECT doc_id, family, license, template, count(*) / any_value(size) AS containment
     FROM held JOIN wanted USING (shingle) GROUP BY doc_id, family, license, template
