@@ -84,7 +84,10 @@ def write_programmes(tours: DataFrame, folder: str, settings: Settings) -> Expor
 def read_programmes(models: Export) -> DataFrame:
     """One row per term of the files, with its variable's maximum and its row's limit."""
     start = F.to_timestamp_ntz("window", F.lit(_FOLDER_TIME)).alias("window_start")
-    lines = models.read().select(start, F.split(F.trim("line"), " +").alias("field"))
+    lines = models.read()
+    # Without a window there is no subfolder, and the text reader would look for its name in files.
+    lines = lines if lines.inputFiles() else lines.limit(0)
+    lines = lines.select(start, F.split(F.trim("line"), " +").alias("field"))
     limits = lines.where("field[0] = 'limits'").selectExpr(
         *WINDOW, "get(field, 1) AS row", "bigint(field[2]) AS row_limit"
     )

@@ -21,4 +21,4 @@ def test_query_equals_its_sql(spark, data_dirs, name, tables):
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_empty_tables_are_no_error(spark, empty_dir, name):
     found = all_queries()[name](spark, empty_dir).collect()
-    assert len(found) == (1 if name == "plan_window_kpis" else 0)
+    assert len(found) == {"plan_window_kpis": 1, "import_mapped_sources": 21}.get(name, 0)
