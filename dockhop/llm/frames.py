@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from dockhop.operators.skew import lookup_join
+from dockhop.functions.expressions import columns, named
+from dockhop.operators.skew import large_groups, lookup_join
 from dockhop.runtime import BROADCAST_BYTES, knob, materialize
 
 # A hash table takes a multiple of its rows' bytes, and an operator keeps several alive at once.
 _BROADCAST_OVERHEAD = 8
+# A key is frequent if it comes up more often than this among every so many rows.
+_SIGHTINGS, _ROWS_PER_SIGHTING = 3, 64
 
 
 def column(name: str) -> Column:
@@ -31,6 +34,23 @@ def unpack(frame: DataFrame, *results: str) -> DataFrame:
     return frame.select(*(F.col("row").getField(name).alias(name) for name in kept), *results)
 
 
+def with_group_totals(frame: DataFrame, key: str, **aggregates: str) -> DataFrame:
+    """Every row with exact ``aggregates`` over all rows of its ``key``, which is never null.
+
+    Made for keys of which most are rare and a few huge. Rows of rare keys are shuffled once, for a
+    window. Those of frequent keys stay where they are and get their totals by a bounded broadcast.
+    A sample only decides which way a key goes. The frame is read several times.
+    """
+    sample = frame.where(F.pmod(F.xxhash64("*"), F.lit(_ROWS_PER_SIGHTING)) == 0)
+    frequent = large_groups(sample, [key], _SIGHTINGS)
+    windowed = {name: x.over(Window.partitionBy(key)) for name, x in columns(**aggregates).items()}
+    if frequent is None:
+        return frame.withColumns(windowed)
+    totals = frame.join(frequent, key, "left_semi").groupBy(key).agg(*named(**aggregates))
+    rare = frame.join(frequent, key, "left_anti").withColumns(windowed)
+    return rare.unionByName(frame.join(F.broadcast(materialize(totals)), key))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A checkpointed frame of measured size, to be joined to larger and possibly skewed ones."""

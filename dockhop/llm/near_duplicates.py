@@ -14,7 +14,7 @@ than pairs. So no bucket is capped, and none lands in one task.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import named
+from dockhop.functions.graph import roots
 from dockhop.llm import batches, shingles
-from dockhop.llm.components import connected_components, roots
-from dockhop.llm.frames import Lookup, pack, unpack
+from dockhop.llm.components import connected_components
+from dockhop.llm.frames import Lookup, pack, unpack, with_group_totals
 from dockhop.runtime import materialize
 
 # What a set weighs in a block besides its shingles, which bounds the number of sets in a tile.
@@ -91,8 +92,8 @@ def _nodes(prints: DataFrame) -> DataFrame:
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """``band``, ``node``, and the bucket's ``members`` and ``first`` node, where it has several."""
     keys = nodes.selectExpr("node", "explode(bands) AS band")
-    buckets = keys.groupBy("band").agg(*named(members="count(*)", first="min(node)"))
-    return materialize(Lookup.of(buckets.where("members > 1")).joined_to(keys, ["band"]))
+    buckets = with_group_totals(keys, "band", members="count(*)", first="min(node)")
+    return materialize(buckets.where("members > 1"))
 
 
 def _visits(members: DataFrame) -> DataFrame:
@@ -191,13 +192,15 @@ def _prefixes(unsettled: DataFrame, percent: int) -> DataFrame:
     That must be enough for a link, which limits the partner's size to ``reach``.
     """
     occurrences = unsettled.selectExpr("node", "component", "size", "explode(shingles) AS shingle")
+    extremes = {"lowest": "min(component)", "highest": "max(component)"}
     common_first = Window.partitionBy("node").orderBy(F.desc("owners"), "shingle")
     prefixes = materialize(
-        _divided(occurrences, "shingle", owners="count(*)")
+        with_group_totals(occurrences, "shingle", owners="count(*)", **extremes)
+        .where("lowest < highest")
         .withColumn("rest", F.row_number().over(common_first).cast("long"))
         .where(f"100 * rest >= {percent} * size")
         .withColumn("reach", F.expr(f"({100 + percent} * rest) div {percent} - size"))
-        .drop("owners", "rest")
+        .drop("owners", "rest", *extremes)
     )
     bounded = _divided(prefixes, "shingle", smallest="min(size)", widest="max(reach)")
     possible = bounded.where("reach >= smallest AND size <= widest")
@@ -227,7 +230,9 @@ def _groups(documents: DataFrame, rule: Similarity) -> DataFrame:
     suspects = _visits(members).join(nodes.select("node", "least.*"), "node")
     sets = _with_sets(documents, suspects.drop("nameless", "doc_id"), rule)
 
-    components = connected_components(_meet(_first_seats(sets), sets, rule))
+    # While only two nodes roam, small blocks repeat next to nothing and even out the tasks.
+    finer = replace(rule, block_shingles=rule.block_shingles // 4 + 1)
+    components = connected_components(_meet(_first_seats(sets), sets, finer))
     open_nodes = _divided(_labelled(members, components), "band").select("node", "component")
     unsettled = Lookup.of(open_nodes.distinct())
     if unsettled.rows:
