@@ -80,7 +80,7 @@ def _moments(documents: DataFrame, labels: DataFrame) -> np.ndarray:
         examples = known.joined_to(texts, ["doc_id"]).select("quality", statistics)
     else:
         examples = known.joined_to(texts.select("doc_id", statistics), ["doc_id"])
-    partial = examples.mapInArrow(_partial_moments, "cell long, total double")
+    partial = materialize(examples).mapInArrow(_partial_moments, "cell long, total double")
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
     for cell, total in partial.groupBy("cell").sum("total").collect():
         moments.flat[cell] = total
