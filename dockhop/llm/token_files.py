@@ -8,6 +8,7 @@ starts in the stream of all ids, so that no task has to know the others' totals
 
 from collections.abc import Iterator
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +22,8 @@ from dockhop.llm.frames import Lookup
 
 _TOKENS = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 _MANIFEST = "part int, first_doc_id long, last_doc_id long, n_tokens long, start long"
-_MOST_CACHED_WORDS = 1 << 20
-_WORDS_PER_CALL = 4096
+_MOST_CACHED_WORDS = 1 << 19
+_WORDS_PER_CALL = 1024
 _SPACING_PROBE = " One  two,\nthree\t's 4 5 \r\n"
 
 
@@ -42,13 +43,20 @@ class _Encoder:
         offsets = batches.offsets_of(np.fromiter(map(len, lists), np.int64))
         return np.fromiter(chain.from_iterable(lists), np.int32), offsets
 
+    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words are encoded as one text, which costs half of what a call for each does."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64)
+        spaces = batches.offsets_of(np.fromiter(map(len, words), np.int64) + 1) - 1
+        return np.array(found.ids, np.int32), np.searchsorted(starts, spaces)
+
     def _packed_ids(self, words: list[str]) -> pa.Array:
         if len(self.known) > _MOST_CACHED_WORDS:
             self.known.clear()
         new = [word for word in words if word not in self.known]
         for start in range(0, len(new), _WORDS_PER_CALL):
             some = new[start : start + _WORDS_PER_CALL]
-            ids, offsets = self._whole(some)
+            ids, offsets = self._each(some)
             packed = batches.to_binary(ids, offsets * ids.itemsize)
             self.known.update(zip(some, packed.to_numpy(zero_copy_only=False)))
         return pa.array([self.known[word] for word in words], pa.large_binary())

@@ -3,14 +3,17 @@
 import struct
 import zlib
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyarrow import orc
 from tokenizers import Tokenizer
 
 from dockhop.llm import queries
-from dockhop.llm.token_files import read_token_files, write_token_files
+from dockhop.llm.token_files import _Encoder, read_token_files, write_token_files
 from tests.compare import rows
 from tests.llm import corpus
 from tests.llm.corpus import ODD_DOCUMENTS, in_order
@@ -27,6 +30,22 @@ def ids_of(text: str | None, name: str = WORDS) -> list[int]:
     return [*tokenizer(name).encode(text or "", add_special_tokens=False).ids, 1]
 
 
+@cache
+def word_encoder() -> _Encoder:
+    return _Encoder(tokenizer(WORDS).to_str(), by_word=True)
+
+
+# Characters that normalisation joins, splits, reorders or drops.
+TRICKY = " \n\xa0\u2000aE'sİΣ\u0301\u0323\u0344\u0958\u1100\u1161\u212b\U0001d160"
+
+
+@given(st.lists(st.text(st.sampled_from(TRICKY) | st.characters(codec="utf-8")), min_size=1))
+@settings(deadline=None, max_examples=500)
+def test_encoding_by_word_equals_encoding_whole_texts(texts):
+    ids, offsets = word_encoder().encode(pa.array(texts))
+    assert [[*ids[a:b], 1] for a, b in pairwise(offsets)] == [ids_of(text) for text in texts]
+
+
 def test_the_query_gives_places_and_checksums(spark, small_dir):
     expected, start = [], 0
     for doc_id, text in sorted(corpus.sample(small_dir, "documents", "doc_id", "text")):
