@@ -4,6 +4,7 @@ Windows are independent, so Spark hands each window's shortlist to a task as one
 group holds at most ``depth`` tours per station and does not grow with trips or readings.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -180,5 +181,5 @@ def check_limits(
         gaps = with_gap(plan.groupBy(*keys).agg(*totals))
         faults = faults.union(gaps.where(F.col("gap") > max_gap + OPTIMAL_GAP).selectExpr(fault))
     if (found := faults.first()) is not None:
-        raise LimitViolation(f"the plan exceeds a limit: {found[0]}")
+        raise LimitViolation(f"the plan exceeds a limit: {json.loads(found[0])}")
     return plan
