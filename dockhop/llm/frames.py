@@ -37,18 +37,25 @@ def unpack(frame: DataFrame, *results: str) -> DataFrame:
 def with_group_totals(frame: DataFrame, key: str, **aggregates: str) -> DataFrame:
     """Every row with exact ``aggregates`` over all rows of its ``key``, which is never null.
 
-    Made for keys of which most are rare and a few huge. Rows of rare keys are shuffled once, for a
-    window. Those of frequent keys stay where they are and get their totals by a bounded broadcast.
-    A sample only decides which way a key goes. The frame is read several times.
+    Made for keys of which most are rare and a few huge, with one shuffle of the rows. A rare key
+    gets its totals from a window. A frequent one is salted, and gets them from a partial aggregate
+    by a bounded broadcast. A sample only decides which keys are frequent. The frame is read thrice.
     """
-    sample = frame.where(F.pmod(F.xxhash64("*"), F.lit(_ROWS_PER_SIGHTING)) == 0)
-    frequent = large_groups(sample, [key], _SIGHTINGS)
-    windowed = {name: x.over(Window.partitionBy(key)) for name, x in columns(**aggregates).items()}
+    row_hash = F.xxhash64(*frame.columns)
+    sample = frame.where(F.pmod(row_hash, F.lit(_ROWS_PER_SIGHTING)) == 0)
+    frequent, totals = large_groups(sample, [key], _SIGHTINGS), columns(**aggregates)
     if frequent is None:
-        return frame.withColumns(windowed)
-    totals = frame.join(frequent, key, "left_semi").groupBy(key).agg(*named(**aggregates))
-    rare = frame.join(frequent, key, "left_anti").withColumns(windowed)
-    return rare.unionByName(frame.join(F.broadcast(materialize(totals)), key))
+        return frame.withColumns({x: totals[x].over(Window.partitionBy(key)) for x in totals})
+    if_frequent = F.when(F.isnotnull("rows"), F.col(key)).alias(key)
+    known = frame.join(frequent, key, "left").groupBy(if_frequent)
+    known = materialize(known.agg(F.struct(*named(**aggregates)).alias("known")))
+    salt, part = F.when(F.isnotnull("known"), row_hash), Window.partitionBy(key, "salt")
+    return (
+        frame.join(F.broadcast(known), key, "left")
+        .withColumn("salt", salt)
+        .withColumns({x: F.coalesce(F.col("known")[x], totals[x].over(part)) for x in totals})
+        .drop("known", "salt")
+    )
 
 
 @dataclass(frozen=True)
