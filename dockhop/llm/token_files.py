@@ -6,9 +6,10 @@ filters on ``doc_id`` let a lookup skip all but one group of rows. ``manifest``
 starts in the stream of all ids, so that no task has to know the others' totals while it writes.
 """
 
+import re
+import string
+from array import array
 from collections.abc import Iterator
-from itertools import chain
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -22,52 +23,73 @@ from dockhop.llm.frames import Lookup
 
 _TOKENS = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 _MANIFEST = "part int, first_doc_id long, last_doc_id long, n_tokens long, start long"
-_MOST_CACHED_WORDS = 1 << 19
-_WORDS_PER_CALL = 1024
+_MOST_CACHED_BYTES = 96 << 20
+_BYTES_PER_CACHED_WORD = 160
 _SPACING_PROBE = " One  two,\nthree\t's 4 5 \r\n"
+# The Latin, Greek and Cyrillic blocks, whose letters never combine with each other.
+_ALPHABETS = "".join(map(chr, range(0x530)))
+
+
+class _WordIds(dict[str, bytes]):
+    """The packed ids of each word, worked out when it is first asked for.
+
+    Most words are letters, perhaps followed by punctuation. The tokenizer is asked once how it
+    spells each letter and before which marks it cuts, so that such words go straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def parts(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            cutter = tokenizer.pre_tokenizer
+            return [part for part, _ in cutter.pre_tokenize_str(text)] if cutter else [text]
+
+        added = {x.content[:1].lower() for x in tokenizer.get_added_tokens_decoder().values()}
+        spelt = {letter: "".join(parts(letter)) for letter in filter(str.isalpha, _ALPHABETS)}
+        letters = "".join(
+            letter
+            for letter, own in spelt.items()
+            if parts(f"{letter}a{letter}") == [f"{own}a{own}"] and letter.lower() not in added
+        )
+        marks = (re.escape(x) for x in string.punctuation if parts(f"a{x}") == ["a", *parts(x)])
+        self.stem_of = re.compile(rf"[ {letters}]+(?={'|'.join([*marks, '$'])})").match
+        self.spelling, self.tokenize = str.maketrans(spelt), tokenizer.model.tokenize
+        self.tokenizer, self.size = tokenizer, 0
+
+    def __missing__(self, word: str) -> bytes:
+        stem = self.stem_of(word)
+        if stem is None:
+            ids = array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif stem.end() < len(word):
+            ids = self[stem[0]] + self[word[stem.end() :]]
+        else:
+            ids = array("i", [x.id for x in self.tokenize(word.translate(self.spelling))]).tobytes()
+        self.size += _BYTES_PER_CACHED_WORD + 2 * len(ids)
+        if self.size > _MOST_CACHED_BYTES:
+            self.clear()
+            self.size = 0
+        self[word] = ids
+        return ids
 
 
 class _Encoder:
-    """Encodes the texts of one task, with a bounded memory of the words it has met."""
+    """Encodes the texts of one task, whole or word by word."""
 
     def __init__(self, definition: str, by_word: bool):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = by_word
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        lists = [encoding.ids for encoding in found]
-        offsets = batches.offsets_of(np.fromiter(map(len, lists), np.int64))
-        return np.fromiter(chain.from_iterable(lists), np.int32), offsets
-
-    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Words are encoded as one text, which costs half of what a call for each does."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64)
-        spaces = batches.offsets_of(np.fromiter(map(len, words), np.int64) + 1) - 1
-        return np.array(found.ids, np.int32), np.searchsorted(starts, spaces)
-
-    def _packed_ids(self, words: list[str]) -> pa.Array:
-        if len(self.known) > _MOST_CACHED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            ids, offsets = self._each(some)
-            packed = batches.to_binary(ids, offsets * ids.itemsize)
-            self.known.update(zip(some, packed.to_numpy(zero_copy_only=False)))
-        return pa.array([self.known[word] for word in words], pa.large_binary())
+        self.known = _WordIds(self.tokenizer) if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of the texts."""
-        if not self.by_word:
-            return self._whole(texts.to_pylist())
+        if self.known is None:
+            found = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            lists = pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
+            ids, offsets = batches.from_lists(lists)
+            return ids.to_numpy(), offsets
         vocabulary, words, offsets = batches.split_words(texts)
-        packed = self._packed_ids(vocabulary.to_numpy(zero_copy_only=False).tolist())
-        data, byte_offsets = batches.from_binary(packed.take(words))
+        packed = list(map(self.known.__getitem__, vocabulary.to_numpy(zero_copy_only=False)))
+        data, byte_offsets = batches.from_binary(pa.array(packed, pa.large_binary()).take(words))
         ids = data.view(np.int32)
         return ids, byte_offsets[offsets] // ids.itemsize
 
