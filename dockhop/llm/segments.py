@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockhop.functions.expressions import named
 from dockhop.llm import batches
 from dockhop.runtime import materialize
 
@@ -28,6 +29,8 @@ QUERY_BLOCK_VALUES = 1 << 17
 _LEAST_WIDTH = 64
 _MOST_TASKS = 100_000
 _SCORES = {"bigint": pa.int64(), "double": pa.float64()}
+# By NumPy's kind of number: the types in which vectors are stored, narrowest first.
+_STORED_TYPES = {"i": (np.int8, np.int16, np.int32, np.int64), "f": (np.float32, np.float64)}
 
 
 def usable_vectors(frame: DataFrame, element: str) -> DataFrame:
@@ -46,10 +49,30 @@ def _grouped(frame: DataFrame, key: str, count: int):
     return dealt.repartitionById(tasks, "task").groupBy("task", key)
 
 
+def _packed(arrays: Arrays) -> bytes:
+    """The arrays as bytes, with ``vectors`` in the narrowest type that holds them exactly."""
+    vectors, packed = arrays["vectors"], io.BytesIO()
+    with np.errstate(over="ignore"):
+        forms = map(vectors.astype, _STORED_TYPES[vectors.dtype.kind])
+        narrowest = next(form for form in forms if np.array_equal(form, vectors))
+    np.savez(packed, **arrays | {"vectors": narrowest})
+    return packed.getvalue()
+
+
+def _unpacked(packed: bytes) -> Arrays:
+    """The arrays again, with ``vectors`` as longs or doubles."""
+    arrays = dict(np.load(io.BytesIO(packed)))
+    vectors = arrays["vectors"]
+    return arrays | {"vectors": vectors.astype(_STORED_TYPES[vectors.dtype.kind][-1])}
+
+
 def _blocks(vectors: DataFrame, most_values: int, convert: Callable[..., Arrays]) -> DataFrame:
     """``number`` and packed ``arrays`` per block. Of rows that share an id, the least counts."""
-    vectors = materialize(vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    vectors = materialize(vectors)
+    ids = vectors.groupBy("vec_id").agg(*named(rows="count(*)", width="max(size(embedding))"))
+    rows, width, repeated = ids.selectExpr("count(*)", "max(width)", "max(rows) > 1").first()
+    if repeated:
+        vectors = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     count = max(1, min(rows, math.ceil(rows * max(width or 0, _LEAST_WIDTH) / most_values)))
 
     def block(table: pa.Table) -> pa.Table:
@@ -58,9 +81,8 @@ def _blocks(vectors: DataFrame, most_values: int, convert: Callable[..., Arrays]
         values, lengths = values.to_numpy(), np.diff(offsets)
         matrix = np.zeros((len(lengths), max(lengths.max(), 1)), values.dtype)
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-        packed = io.BytesIO()
-        np.savez(packed, **convert(table["vec_id"].to_numpy(), matrix))
-        return pa.table({"number": table["number"][:1], "arrays": [packed.getvalue()]})
+        packed = _packed(convert(table["vec_id"].to_numpy(), matrix))
+        return pa.table({"number": table["number"][:1], "arrays": [packed]})
 
     numbered = vectors.withColumn("number", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
     grouped = _grouped(numbered, "number", count)
@@ -131,7 +153,7 @@ def search_segments(
         sides = table.sort_by("is_query")["arrays"].to_pylist()
         if len(sides) < 2:
             return result.empty_table()
-        segment, block = (dict(np.load(io.BytesIO(side))) for side in sides)
+        segment, block = map(_unpacked, sides)
         width = segment["vectors"].shape[1]
         asked = block["vectors"][:, :width]
         asked = np.pad(asked, ((0, 0), (0, width - asked.shape[1])))
