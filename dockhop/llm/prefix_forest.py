@@ -11,6 +11,7 @@ which makes a larger inner product a smaller angle.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,6 +21,7 @@ from dockhop.llm import batches, segments
 from dockhop.llm.segments import Arrays, Best
 
 HASH_BITS = 32
+_QUERIES_PER_ASCENT = 32
 
 
 def _hash_strings(points: np.ndarray, planes: np.ndarray) -> np.ndarray:
@@ -48,36 +50,76 @@ def _plant(vectors: np.ndarray, trees: int, seed: int) -> Arrays:
     }
 
 
-def _miss_probability(cosine: float, depth: int, trees: int) -> float:
-    """How likely a vector at this angle shares the query's first ``depth`` bits in no tree."""
-    same_bit = 1 - math.acos(min(max(cosine, -1.0), 1.0)) / math.pi
-    return (1 - same_bit**depth) ** trees
+def _covered_cosine(depth: int, trees: int, recall: float) -> float:
+    """The cosine above which a vector shares ``depth`` bits in some tree as often as ``recall``."""
+    if not depth:
+        return -math.inf
+    same_bit = (1 - (1 - recall) ** (1 / trees)) ** (1 / depth)
+    return math.cos(math.pi * (1 - same_bit))
+
+
+def _levels(strings: np.ndarray, asked: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Falling depths, each with the ranges of ``strings`` that share so many bits with ``asked``.
+
+    The ascent starts at the longest prefix that half of the descents match in another string. The
+    few longer matches lie within these first ranges.
+    """
+    beside = np.searchsorted(strings, [asked, asked + 1])
+    beside[0] -= 1
+    nearest = (strings.take(beside, mode="clip") ^ asked).min(axis=0)
+    for free in range(min(int(np.median(nearest)).bit_length(), HASH_BITS), HASH_BITS + 1):
+        prefixes = asked >> free
+        yield HASH_BITS - free, np.searchsorted(strings, [prefixes << free, prefixes + 1 << free])
+
+
+def _ascend(forest: Arrays, queries: np.ndarray, hashed: np.ndarray, rows: int, recall: float):
+    """Per query, the places and scores of the best vectors that its own ascent meets.
+
+    A query stops at the first depth that covers ``rows`` of the rows it has met. Whatever any of
+    the queries meets is read once, for one matrix product.
+    """
+    vectors, copies, trees = forest["vectors"], np.diff(forest["id_offsets"]), len(hashed)
+    reaches = np.maximum(_lengths(queries) * forest["radius"], np.finfo(float).tiny)
+    shape = (len(vectors), len(queries))
+    scores, met, read = np.zeros(shape), np.zeros(shape, bool), np.zeros(len(vectors), bool)
+    going, found = np.ones(len(queries), bool), [None] * len(queries)
+    askers = np.tile(np.arange(len(queries)), 2 * trees)
+    low = high = np.searchsorted(forest["strings"], hashed)
+    for depth, (lower, higher) in _levels(forest["strings"], hashed):
+        gains = (np.array([low - lower, higher - high]) * going).ravel()
+        places = forest["places"].take(batches.ranges(np.ravel([lower, high]), gains))
+        met.ravel()[places * len(queries) + np.repeat(askers, gains)] = True
+        low, high, unread = lower, higher, ~read
+        read[places] = True
+        new = np.flatnonzero(read & unread)
+        scores[new] = vectors.take(new, axis=0) @ queries.T
+
+        bars = np.where(going, reaches * _covered_cosine(depth, trees, recall), np.inf)
+        covered, owners = np.divmod(np.flatnonzero(met & (scores >= bars)), len(queries))
+        enough = np.bincount(owners, copies[covered], len(queries)) >= (rows if depth else 0)
+        for query in np.flatnonzero(going & enough):
+            own = covered[owners == query]
+            found[query], going[query] = (own, scores[own, query]), False
+        if not going.any():
+            break
+    return found
 
 
 def _search(segment: Arrays, queries: np.ndarray, query_ids: np.ndarray, k: int, recall: float):
-    vectors, places, trees = segment["vectors"], segment["places"].ravel(), len(segment["planes"])
-    strings = (segment["strings"] | np.arange(trees)[:, None] << HASH_BITS).ravel()
-    hashed = _hash_strings(queries, segment["planes"]).T
-    reaches = np.maximum(_lengths(queries) * segment["radius"], np.finfo(float).tiny)
-    for query, query_id, own, reach in zip(queries, query_ids, hashed, reaches):
-        best, unseen = Best(segment, query_id, k), np.ones(len(vectors), bool)
-        low = high = np.searchsorted(strings, own)
-        neighbours = strings[np.clip([low - 1, low], 0, len(strings) - 1)]
-        longest = HASH_BITS - int((neighbours ^ own).min()).bit_length()
-        for depth in range(longest, -1, -1):
-            free = HASH_BITS - depth
-            wider = np.searchsorted(strings, ((own >> free) + [[0], [1]]) << free)
-            if depth and (wider[1] - wider[0]).sum() < trees:
-                continue
-            starts = np.concatenate([wider[0], high])
-            met = np.zeros(len(vectors), bool)
-            met[places[batches.ranges(starts, np.concatenate([low, wider[1]]) - starts)]] = True
-            new = np.flatnonzero(met & unseen)
-            unseen[new], (low, high) = False, wider
-            best.offer(new, np.einsum("ij,j->i", vectors[new], query))
-            if _miss_probability(best.bar / reach, depth, trees) < 1 - recall:
-                break
-        yield best.ids, np.cumsum(vectors[best.places] * query, axis=1)[:, -1]
+    tree_numbers = np.arange(len(segment["planes"]))[:, None] << HASH_BITS
+    forest = segment | {
+        "strings": (segment["strings"] | tree_numbers).ravel(),
+        "places": segment["places"].ravel().astype(np.intp),
+    }
+    hashed = _hash_strings(queries, segment["planes"])
+    for start in range(0, len(queries), _QUERIES_PER_ASCENT):
+        some = slice(start, start + _QUERIES_PER_ASCENT)
+        # One of the rows that a query meets may be its own.
+        found = _ascend(forest, queries[some], hashed[:, some], k + 1, recall)
+        for query, query_id, candidates in zip(queries[some], query_ids[some], found):
+            best = Best(segment, query_id, k)
+            best.offer(*candidates)
+            yield best.ids, np.cumsum(segment["vectors"][best.places] * query, axis=1)[:, -1]
 
 
 def _directed(frame: DataFrame) -> DataFrame:

@@ -101,16 +101,42 @@ def test_nothing_to_find(spark, indexed, asked):
     assert nearest_neighbours(build_forest(indexed), asked, 3).collect() == []
 
 
+@pytest.mark.parametrize(
+    "value, width", [(-128, 1), (128, 2), (2**15, 4), (2**53 + 1, 8), (0.5, 4), (0.1, 8), (1e300, 8)]
+)
+def test_vectors_are_stored_as_narrow_as_they_stay_exact(value, width):
+    vectors = np.full((100, 100), value)
+    packed = segments._packed({"vectors": vectors})
+    assert len(packed) // vectors.size == width
+    np.testing.assert_array_equal(segments._unpacked(packed)["vectors"], vectors, strict=True)
+
+
 def test_both_searches_read_few_exact_vectors(monkeypatch):
     rng = np.random.default_rng(0)
     matrix = np.repeat(rng.normal(size=(200, 32)), 20, axis=0) + rng.normal(0, 0.2, (4000, 32))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     segment = {"vectors": matrix, "ids": np.arange(4000), "id_offsets": np.arange(4001)}
     segment |= exact_search._approximate(matrix, 6) | prefix_forest._plant(matrix, 64, 0)
-    read, offer = [], segments.Best.offer
+    read = []
+
+    class Watched(np.ndarray):
+        def take(self, places, axis):
+            read.extend(places)
+            return matrix.take(places, axis)
+
+    offer = segments.Best.offer
     monkeypatch.setattr(segments.Best, "offer", lambda *own: (read.extend(own[1]), offer(*own)))
-    asked = (segment, matrix[::100], segment["ids"][::100], 5)
+    asked = (segment | {"vectors": matrix.view(Watched)}, matrix[::100], segment["ids"][::100], 5)
     for search in (exact_search._search(*asked), prefix_forest._search(*asked, 0.9)):
         read.clear()
         assert all(len(ids) == 5 for ids, _ in search)
         assert len(read) < 0.02 * 40 * 4000
+
+
+def test_full_recall_makes_the_forest_exact():
+    matrix = np.random.default_rng(1).integers(-9, 10, (700, 12)).astype(float)
+    segment = {"vectors": matrix, "ids": np.arange(700), "id_offsets": np.arange(701)}
+    segment |= prefix_forest._plant(matrix, 4, 0)
+    found = prefix_forest._search(segment, matrix[::10], segment["ids"][::10], 7, 1.0)
+    best = every_pair(list(enumerate(matrix.tolist())), 10, 7)
+    assert [row for ids, scores in found for row in zip(ids, scores)] == [row[2:] for row in best]
