@@ -1,14 +1,15 @@
 """Vector indexes as DataFrames of bounded segments, and searching them block by block.
 
 Spark deals the vectors into segments, each of which is indexed by one task and kept as one row, so
-that an index can be saved like any table. Queries are dealt into blocks likewise. Every block meets
-every segment in a tile, and the tiles' best rows are merged per query. No task holds more than one
-segment and one block, however many vectors, queries or equal vectors there are.
+that an index can be saved like any table. Queries are dealt into blocks likewise. Blocks that fit
+the broadcast budget go to the segments, which then stay where they are; beyond it, every block
+meets every segment in a shuffled tile. The segments' best rows are merged per query. A task's
+memory is bounded either way, however many vectors, queries or equal vectors there are.
 """
 
 import io
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import named
 from dockhop.llm import batches
+from dockhop.llm.frames import Lookup
 from dockhop.runtime import materialize
 
 Arrays = dict[str, np.ndarray]
@@ -28,6 +30,7 @@ QUERY_BLOCK_VALUES = 1 << 17
 # Narrower vectors count as this wide, since an index also has a cost per row.
 _LEAST_WIDTH = 64
 _MOST_TASKS = 100_000
+_NOT_FINITE = "array(double('nan'), double('inf'), double('-inf'))"
 _SCORES = {"bigint": pa.int64(), "double": pa.float64()}
 # By NumPy's kind of number: the types in which vectors are stored, narrowest first.
 _STORED_TYPES = {"i": (np.int8, np.int16, np.int32, np.int64), "f": (np.float32, np.float64)}
@@ -35,7 +38,8 @@ _STORED_TYPES = {"i": (np.int8, np.int16, np.int32, np.int64), "f": (np.float32,
 
 def usable_vectors(frame: DataFrame, element: str) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that have both and only finite components."""
-    finite = "forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
+    # A null component makes the overlap null, so this drops those rows too.
+    finite = f"NOT arrays_overlap(cast(embedding AS array<double>), {_NOT_FINITE})"
     typed = frame.selectExpr(
         "bigint(vec_id) AS vec_id", f"cast(embedding AS array<{element}>) AS embedding"
     )
@@ -85,8 +89,7 @@ def _blocks(vectors: DataFrame, most_values: int, convert: Callable[..., Arrays]
         return pa.table({"number": table["number"][:1], "arrays": [packed]})
 
     numbered = vectors.withColumn("number", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
-    grouped = _grouped(numbered, "number", count)
-    return materialize(grouped.applyInArrow(block, "number long, arrays binary"))
+    return _grouped(numbered, "number", count).applyInArrow(block, "number long, arrays binary")
 
 
 def build_segments(
@@ -104,7 +107,7 @@ def build_segments(
             **index(matrix[first]),
         }
 
-    return _blocks(vectors, most_values, segment)
+    return materialize(_blocks(vectors, most_values, segment))
 
 
 class Best:
@@ -136,6 +139,20 @@ class Best:
         self.ids, self.places, self.scores = ids[order], places[order], scores[order]
 
 
+def _tiles(index: DataFrame, blocks: DataFrame):
+    """A group for each segment with each block, whose two rows differ in ``is_query``."""
+    segment_count, block_count = (
+        (side.agg(F.max("number")).first()[0] or 0) + 1 for side in (index, blocks)
+    )
+    tiles = segment_count * block_count
+    down = f"explode(sequence(number, {tiles - 1}L, {segment_count}L)) AS tile"
+    across = f"explode(sequence(number * {segment_count}, (number + 1) * {segment_count} - 1))"
+    sides = index.selectExpr(down, "false AS is_query", "arrays").union(
+        blocks.selectExpr(across, "true", "arrays")
+    )
+    return _grouped(sides, "tile", tiles)
+
+
 def search_segments(
     index: DataFrame, queries: DataFrame, k: int, search: Search, most_values: int
 ) -> DataFrame:
@@ -143,32 +160,33 @@ def search_segments(
     if k < 1:
         raise ValueError("k must be positive")
     score_type = queries.schema["embedding"].dataType.elementType.simpleString()
+    schema = f"query_id long, vec_id long, score {score_type}"
     result = pa.schema({"query_id": "int64", "vec_id": "int64", "score": _SCORES[score_type]})
-    blocks = _blocks(queries, most_values, lambda ids, matrix: {"ids": ids, "vectors": matrix})
-    segment_count, block_count = (
-        (side.agg(F.max("number")).first()[0] or 0) + 1 for side in (index, blocks)
-    )
+    blocks = Lookup.of(_blocks(queries, most_values, lambda ids, own: {"ids": ids, "vectors": own}))
 
-    def search_tile(table: pa.Table) -> pa.Table:
-        sides = table.sort_by("is_query")["arrays"].to_pylist()
-        if len(sides) < 2:
-            return result.empty_table()
-        segment, block = map(_unpacked, sides)
+    def answer(packed_segment: bytes, packed_blocks: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+        segment = _unpacked(packed_segment)
         width = segment["vectors"].shape[1]
-        asked = block["vectors"][:, :width]
-        asked = np.pad(asked, ((0, 0), (0, width - asked.shape[1])))
-        ids, scores = zip(*search(segment, asked, block["ids"], k))
-        query_ids = np.repeat(block["ids"], [len(own) for own in ids])
-        return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=result)
-
-    tiles = segment_count * block_count
-    down = f"explode(sequence(number, {tiles - 1}L, {segment_count}L)) AS tile"
-    across = f"explode(sequence(number * {segment_count}, (number + 1) * {segment_count} - 1))"
-    sides = index.selectExpr(down, "false AS is_query", "arrays").union(
-        blocks.selectExpr(across, "true", "arrays")
-    )
-    found = _grouped(sides, "tile", tiles).applyInArrow(
-        search_tile, f"query_id long, vec_id long, score {score_type}"
-    )
+        for block in map(_unpacked, packed_blocks):
+            asked = block["vectors"][:, :width]
+            asked = np.pad(asked, ((0, 0), (0, width - asked.shape[1])))
+            ids, scores = zip(*search(segment, asked, block["ids"], k))
+            query_ids = np.repeat(block["ids"], [len(own) for own in ids])
+            yield pa.record_batch([query_ids, *map(np.concatenate, (ids, scores))], schema=result)
+
+    def search_in_place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for segment, every_block in zip(*batch.columns):
+                yield from answer(segment.as_py(), every_block.as_py())
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        segment, *block = tile.sort_by("is_query")["arrays"].to_pylist()
+        return pa.Table.from_batches(answer(segment, block), result)
+
+    if blocks.is_broadcast:
+        every_block = blocks.frame.agg(F.collect_list("arrays")).scalar().alias("blocks")
+        found = index.select("arrays", every_block).mapInArrow(search_in_place, schema)
+    else:
+        found = _tiles(index, blocks.frame).applyInArrow(search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")

@@ -10,6 +10,7 @@ from dockhop.llm import exact_search, prefix_forest, queries, segments
 from dockhop.llm.exact_search import build_approximation_files, exact_top_k
 from dockhop.llm.prefix_forest import build_forest, nearest_neighbours
 from dockhop.llm.statements import EXACT_NEIGHBOURS_SQL
+from dockhop.runtime import BROADCAST_BYTES
 from tests.compare import assert_same_rows, rows
 from tests.llm import corpus
 
@@ -56,6 +57,17 @@ def test_exact_search_over_many_tiles_with_ties_and_a_mass_of_copies(spark, elem
     assert rows(found) == every_pair(listed, 10, 5)
 
 
+@pytest.mark.parametrize("indexed", [600, 0])
+def test_queries_beyond_the_broadcast_budget_meet_the_index_in_tiles(spark, indexed):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "0")
+    listed = list(enumerate(np.random.default_rng(0).integers(-4, 5, (600, 6)).tolist()))
+    frame = corpus.vectors(session, listed, pa.int64())
+    index = build_approximation_files(frame.where(f"vec_id < {indexed}"), segment_values=64 * 200)
+    found = exact_top_k(index, frame.where("vec_id % 10 = 0"), 5, block_values=64 * 30)
+    assert rows(found) == (every_pair(listed, 10, 5) if indexed else [])
+
+
 def test_the_exact_query_equals_its_sql(spark, medium_dir):
     expected = corpus.stated(EXACT_NEIGHBOURS_SQL, medium_dir, "embeddings")
     assert_same_rows(queries.exact_neighbours(spark, medium_dir), expected)
@@ -102,7 +114,8 @@ def test_nothing_to_find(spark, indexed, asked):
 
 
 @pytest.mark.parametrize(
-    "value, width", [(-128, 1), (128, 2), (2**15, 4), (2**53 + 1, 8), (0.5, 4), (0.1, 8), (1e300, 8)]
+    "value, width",
+    [(-128, 1), (128, 2), (2**15, 4), (2**53 + 1, 8), (0.5, 4), (0.1, 8), (1e300, 8)],
 )
 def test_vectors_are_stored_as_narrow_as_they_stay_exact(value, width):
     vectors = np.full((100, 100), value)
