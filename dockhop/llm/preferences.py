@@ -2,6 +2,7 @@
 
 The two conversations of a pair are laid side by side, turn by turn. The turns before the first
 difference are the prompt, which is rendered once. What follows on each side is its completion.
+Texts are shuffled once, to gather a pair's turns.
 """
 
 from dataclasses import dataclass
@@ -9,7 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockhop.llm.frames import Lookup
+
 SIDES = ("chosen", "rejected")
+_PART = ["pair_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -51,19 +55,55 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, advance)["spans"]
 
 
-def _side_by_side(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """One row per pair and turn: its ``shared`` content, or that of each side where they differ."""
-    content = F.struct(
+def _placed(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """``pair_id``, ``part``, ``side`` and what was ``said``, of the rows that have a place."""
+    said = F.struct(
+        F.col("turn").cast("long").alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role)).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    placed = turns.where(F.isnotnull("pair_id") & F.isnotnull("turn") & F.col("side").isin(*SIDES))
-    aligned = placed.groupBy("pair_id", F.col("turn").cast("long").alias("turn")).agg(
-        *(F.min(F.when(F.col("side") == side, content)).alias(side) for side in SIDES)
-    )
-    same = F.col("chosen").eqNullSafe(F.col("rejected"))
-    own = (F.when(~same, F.col(side)).alias(side) for side in SIDES)
-    return aligned.select("pair_id", "turn", F.when(same, F.col("chosen")).alias("shared"), *own)
+    part = F.expr(f"bigint(turn) div {turns_per_part}")
+    placed = turns.select("pair_id", part.alias("part"), "side", said.alias("said"))
+    # A join on these keys would add this filter to one side only, and so repeat their shuffle.
+    return placed.where(F.isnotnull("pair_id") & F.isnotnull("part") & F.col("side").isin(*SIDES))
+
+
+def _bounded(placed: DataFrame, most_rows: int) -> DataFrame:
+    """Reduces each part that repeats swell beyond ``most_rows`` to the least row of every turn.
+
+    Such parts are found without reading a text, and are combined before they are shuffled.
+    """
+    keyed = placed.withColumn("key", F.xxhash64(*_PART))
+    swollen = Lookup.of(keyed.groupBy("key").count().where(F.col("count") > most_rows))
+    if not swollen.rows:
+        return placed
+    marked = swollen.joined_to(keyed, ["key"], "left")
+    repeats = marked.where(F.isnotnull("count")).groupBy(*_PART, "side", "said.turn")
+    least = repeats.agg(F.min("said").alias("said")).select(*placed.columns)
+    return marked.where(F.isnull("count")).select(*placed.columns).union(least)
+
+
+def _side_by_side(placed: DataFrame) -> DataFrame:
+    """One row per part, with each side as an array of its turns in order, each turn once."""
+
+    def gathered(side: str) -> Column:
+        own = F.when(F.col("side") == side, F.col("said"))
+        return F.sort_array(F.collect_list(own)).alias(side)
+
+    def once(side: str) -> Column:
+        return F.filter(side, lambda said, at: ~said.turn.eqNullSafe(F.get(side, at - 1).turn))
+
+    parts = placed.groupBy(*_PART).agg(*map(gathered, SIDES))
+    return parts.withColumns({side: once(side) for side in SIDES})
+
+
+def _first_difference() -> Column:
+    """The number of the turn that ends the common prefix of the sides; null if they are equal."""
+
+    def differing(chosen: Column, rejected: Column) -> Column:
+        return F.when(~chosen.eqNullSafe(rejected), F.least(chosen["turn"], rejected["turn"]))
+
+    return F.array_min(F.zip_with(*SIDES, differing))
 
 
 def format_preferences(
@@ -88,43 +128,31 @@ def format_preferences(
         raise ValueError("turns_per_part must be positive")
 
     def last_trained(side: str) -> Column:
-        trained = F.coalesce("shared", side)["role"].isin(*template.trained_roles)
-        return F.max(F.when(trained, F.col("turn"))).alias(f"last_{side}")
+        trained = F.filter(side, lambda turn: turn["role"].isin(*template.trained_roles))
+        return F.array_max(trained["turn"]).alias(f"last_{side}")
 
-    aligned = _side_by_side(turns, template)
-    parts = aligned.groupBy("pair_id", F.expr(f"turn div {turns_per_part}").alias("part"))
-    first_difference = F.min(F.when(F.isnull("shared"), F.col("turn"))).alias("fork")
+    placed = _placed(turns, template, turns_per_part)
+    parts = _side_by_side(_bounded(placed, len(SIDES) * turns_per_part))
+    outlines = parts.select(*_PART, _first_difference().alias("fork"), *map(last_trained, SIDES))
     pair = Window.partitionBy("pair_id")
     fork = F.min("fork").over(pair)
     answered = [F.max(f"last_{side}").over(pair) >= fork for side in SIDES]
-    forks = parts.agg(first_difference, *map(last_trained, SIDES)).select(
-        "pair_id",
-        "part",
-        fork.alias("fork"),
-        F.coalesce(answered[0] & answered[1], F.lit(False)).alias("usable"),
-    )
+    usable = F.coalesce(answered[0] & answered[1], F.lit(False))
+    forks = outlines.select(*_PART, fork.alias("fork"), usable.alias("usable"))
 
     def in_prompt(turn: Column) -> Column:
         return F.isnull("fork") | (turn["turn"] < F.col("fork"))
 
     def completion(side: str) -> list[Column]:
-        later = F.filter("turns", lambda turn: ~in_prompt(turn))
-        contents = F.transform(later, lambda turn: F.coalesce(turn["shared"], turn[side]))
-        own = F.array_compact(contents)
+        own = F.filter(side, lambda turn: ~in_prompt(turn))
         return [template.render(own).alias(side), template.loss_spans(own).alias(f"{side}_spans")]
 
-    gathered = F.sort_array(F.collect_list(F.struct("turn", "shared", *SIDES))).alias("turns")
-    prompt = F.filter("turns", in_prompt)["shared"]
-    return (
-        parts.agg(gathered)
-        .join(forks, ["pair_id", "part"])
-        .select(
-            "pair_id",
-            "part",
-            template.render(prompt).alias("prompt"),
-            F.size(prompt).alias("prompt_turns"),
-            *completion("chosen"),
-            *completion("rejected"),
-            "usable",
-        )
+    prompt = F.filter("chosen", in_prompt)
+    return parts.join(forks, _PART).select(
+        *_PART,
+        template.render(prompt).alias("prompt"),
+        F.size(prompt).alias("prompt_turns"),
+        *completion("chosen"),
+        *completion("rejected"),
+        "usable",
     )

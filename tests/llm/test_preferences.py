@@ -5,6 +5,7 @@ from itertools import takewhile
 
 import pytest
 
+from dockhop.llm import preferences
 from dockhop.llm.preferences import SIDES, ChatTemplate, format_preferences
 from tests.compare import rows
 from tests.llm import corpus
@@ -88,5 +89,24 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_mass_of_rows_for_one_turn_is_reduced_before_it_is_gathered(spark):
+    mass = [(1, "chosen", 1, "bot", f"try {number:04}") for number in range(3000)]
+    start = [(pair_id, side, 0, "me", "go") for pair_id in (1, 2) for side in SIDES]
+    others = [(1, "rejected", 1, "bot", "no"), (2, "rejected", 1, "bot", "late")]
+    frame = spark.createDataFrame(mass[::-1] + start + others, TURNS)
+    assert preferences._bounded(preferences._placed(frame, BRIEF, 1024), 2048).count() == 7
+    assert rows(format_preferences(frame, BRIEF), "pair_id", "prompt", *SIDES, "usable") == [
+        (1, "<me>go$ ", "<bot>try 0000$ ", "<bot>no$ ", True),
+        (2, "<me>go$ ", "", "<bot>late$ ", False),
+    ]
+
+
+def test_texts_are_shuffled_once(spark):
+    pairs = [([("bot", "yes")], [("bot", "no")])] * 3
+    formatted = format_preferences(spark.createDataFrame(turn_rows(pairs), TURNS), BRIEF)
+    assert len(formatted.collect()) == 3
+    assert "ReusedExchange" in formatted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(spark):
     assert format_preferences(spark.createDataFrame([], TURNS)).collect() == []
