@@ -1,7 +1,7 @@
 """Ready-made corpus queries: functions of ``(spark, data_dir)`` over whole tables.
 
-``data_dir`` holds ``documents``, ``labels`` and ``embeddings`` as ``NAME.parquet``. Tokenizer files
-are taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
+``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as ``NAME.parquet``.
+Tokenizer files are taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhop.llm import batches
+from dockhop.llm.conversation_repair import repair_conversations, transcript_digests
 from dockhop.llm.exact_search import build_approximation_files, exact_top_k
+from dockhop.llm.lexical_search import Bm25, search_documents
 from dockhop.llm.licenses import scan_licenses
 from dockhop.llm.mixing import mix_sources, source_rates, word_count
 from dockhop.llm.near_duplicates import near_duplicate_groups
+from dockhop.llm.passages import remove_repeated_passages
 from dockhop.llm.pieces import PieceModel, encode_pieces
 from dockhop.llm.prefix_forest import build_forest, nearest_neighbours
 from dockhop.llm.quality import QualityModel, fit_quality, score_quality
 from dockhop.llm.segments import usable_vectors
 from dockhop.llm.sharding import shard_documents
+from dockhop.llm.signatures import build_signatures
 from dockhop.llm.token_files import read_token_files, write_token_files
 from dockhop.runtime import fresh_folder, materialize
 
@@ -127,3 +131,24 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 20 documents with the highest BM25 scores."""
+    index = build_signatures(read_table(spark, data_dir, "documents"))
+    items = read_table(spark, data_dir, "benchmark")
+    return search_documents(index, items, k=20, ranking=Bm25(k1_tenths=12, b_percent=25))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated runs of 35, and a checksum of the others."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
+    kept = r"trim(regexp_replace(nvl(text, ''), r'[ \t-\r]{2,}|[\t-\r]', ' '))"
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", f"sha2({kept}, 256) AS kept_sha256")
+
+
+def checksummed_repairs(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The repair report of the ``expected`` conversations, with a checksum of each mended text."""
+    repair = repair_conversations(turns, expected)
+    both = repair.report.join(transcript_digests(repair.turns), "conv_id", "left")
+    return both.selectExpr("* EXCEPT (sha256)", "nvl(sha256, sha2('', 256)) AS repaired_sha256")

@@ -69,10 +69,11 @@ def sample(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*(table[column].to_pylist() for column in columns)))
 
 
-def stated(sql: str, data_dir: str, name: str) -> pa.Table:
-    """The result of DuckDB SQL over one sample table."""
+def stated(sql: str, data_dir: str, *names: str) -> pa.Table:
+    """The result of DuckDB SQL over some sample tables."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        connection.from_arrow(pq.read_table(Path(data_dir) / f"{name}.parquet")).create(name)
+        for name in names:
+            connection.from_arrow(pq.read_table(Path(data_dir) / f"{name}.parquet")).create(name)
         return connection.sql(sql).to_arrow_table()
 
 
