@@ -1,8 +1,9 @@
 """Helpers for composing Spark SQL expressions."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockhop.settings import MICROSECOND
@@ -29,6 +30,21 @@ def is_finite(value: str) -> str:
     return f"(abs({value}) < double('inf'))"
 
 
+def over(partition: Sequence[str], order: str = "") -> str:
+    """The window of the rows that agree in ``partition``; ``order`` may end with a frame."""
+    return f"OVER (PARTITION BY {', '.join(partition)} {order})"
+
+
+def exact_sum(value: str, window: str = "") -> str:
+    """A sum of doubles to nine decimals that is the same in whatever order the rows come."""
+    return f"double(sum(cast({value} AS decimal(28, 9))) {window})"
+
+
+def schema_with(frame: DataFrame, *more: str) -> str:
+    """The frame's columns in DDL, and ``more`` after them."""
+    return ", ".join([*map(" ".join, frame.dtypes), *more])
+
+
 def columns(**expressions: str) -> dict[str, Column]:
     """Expressions by name, for ``withColumns``."""
     return {name: F.expr(text) for name, text in expressions.items()}

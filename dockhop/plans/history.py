@@ -15,38 +15,43 @@ from dockhop.operators.assignment import selected_tours
 from dockhop.operators.reports import EARNING_INPUTS, run_record, window_summary
 from dockhop.plans.planning import Planning
 from dockhop.settings import MICROSECOND, LoadRule
-from dockhop.sources.exports import Export, Report, publish
+from dockhop.sources.exports import Export, publish_csv
 from dockhop.sources.store import CSV, Table
 from dockhop.sources.tables import Source, has_arrival_times
 
 WINDOWS_PER_SAVE = 31 * 24
 
 
-def _checked_plan(planning: Planning) -> DataFrame:
+def checked_plan(planning: Planning) -> DataFrame:
+    """The audited plan of every window with variable loads, with what its earnings need."""
     return planning.audited(planning.best_plan(*EARNING_INPUTS), LoadRule.VARIABLE)
 
 
 def checked_summary(planning: Planning) -> DataFrame:
     """Plan every window with variable loads, audit the plans, and sum each up in one row."""
-    return window_summary(_checked_plan(planning), planning.quotas, planning.settings.terms)
+    return window_summary(checked_plan(planning), planning.quotas, planning.settings.terms)
+
+
+def run_reports(planning: Planning, plan: DataFrame) -> dict[str, DataFrame]:
+    """Each window's KPIs as ``history``, and its terms, gain and proven gap as ``run``."""
+    return {
+        "history": window_summary(plan, planning.quotas, planning.settings.terms),
+        "run": run_record(plan, planning.settings),
+    }
 
 
 def publish_run(planning: Planning, folder: str, with_tours: bool = True) -> dict[str, Export]:
-    """Plan and audit every window with variable loads, and publish CSV reports in the folder.
+    """Plan and audit every window with variable loads, and publish the ``run_reports`` as CSV.
 
-    ``history`` has each window's KPIs, and ``run`` its terms, gain and proven gap. ``with_tours``
-    adds the ``selected_tours``. Windows without tours get no row. Returns the reports by name.
+    ``with_tours`` adds the ``selected_tours``. Windows without tours get no row, and no report of
+    an earlier run stays in the folder. Returns the reports by name.
     """
-    plan, settings = _checked_plan(planning), planning.settings
-    reports = {
-        "history": window_summary(plan, planning.quotas, settings.terms),
-        "run": run_record(plan, settings),
-    }
+    plan, settings = checked_plan(planning), planning.settings
+    reports = run_reports(planning, plan)
     if with_tours:
         moves = selected_tours(plan, settings.terms)
         reports["selected_tours"] = moves.select(*WINDOW, *TOUR_KEY, "bikes", "detour", "gain")
-    balanced = {name: Report(rows.hint("rebalance")) for name, rows in reports.items()}
-    return publish(balanced, folder, settings)
+    return publish_csv(reports, folder, settings)
 
 
 def plan_history(planning: Planning, folder: str) -> DataFrame:

@@ -1,29 +1,32 @@
 """Files for people and other tools, at paths that stay the same from run to run.
 
-The reports of a run are first written aside, so a run that fails leaves the last ones in place.
-Then each takes over its path, where any plain reader finds its rows once and no others::
+A folder shows the reports of one run, where any plain reader finds their rows once and no others::
 
     out/tours/part-....csv
     out/tours/_SETTINGS
     out/_earlier/20140827T125000-9f2c41d0/tours/part-....csv
 
+A run first writes all its reports aside, so one that fails leaves the last ones in place. It then
+notes the swap that it is about to make in ``_PUBLISHING``, and from that moment it counts as done:
+if it dies between two renames, the next start finishes them. All earlier reports leave before the
+first new one arrives, so two runs never show side by side, not even in between.
+
 Nothing is deleted: a report that is replaced stays whole under ``_earlier``. A folder that was not
 published from here is never touched.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dockhop.functions.geo import DEFICIT, DROPOFF, PICKUP, SURPLUS
 from dockhop.functions.tours import TOUR_ID
+from dockhop.runtime import side_by_side
 from dockhop.settings import Settings
 from dockhop.sources.files import Folder
 from dockhop.sources.store import CSV, JSON_LINES, REPORT_MARK, Format, Table
@@ -37,6 +40,8 @@ PAIR_COLUMNS = (
 STOPS = (PICKUP, SURPLUS, DEFICIT, DROPOFF)
 STOP_COLUMNS = tuple(column for stop in STOPS for column in stop)
 
+_SWAP = "_PUBLISHING"
+
 
 class Report(NamedTuple):
     """Rows to publish, optionally in one subfolder per value of the column ``split_by``."""
@@ -60,15 +65,29 @@ class Export(NamedTuple):
         return reader.options(**self.file_format.read_options).load(self.path)
 
 
+def _draft(run: str, name: str) -> str:
+    return f"_draft-{run}-{name}"
+
+
+def _names_in(files: Folder) -> list[str]:
+    return [name for name in files.names_in("") if name[0] != "_"] if files.has("") else []
+
+
 def publish(
-    reports: Mapping[str, Report], folder: str, settings: Settings | None = None
+    reports: Mapping[str, Report],
+    folder: str,
+    settings: Settings | None = None,
+    keep: Collection[str] = (),
 ) -> dict[str, Export]:
-    """Make each report the content of the subfolder of its name, with the settings behind it."""
+    """Make each report the content of the subfolder of its name, with the settings behind it.
+
+    All earlier reports of the folder give way, whatever their names, except those in ``keep``.
+    """
     spark = next(iter(reports.values())).rows.sparkSession
     files = Folder(spark, folder)
-    replaced = [name for name in reports if files.has(name)]
-    for name in replaced:
-        if not files.has(f"{name}/{REPORT_MARK}"):
+    recover(spark, folder)
+    for name in reports:
+        if files.has(name) and not files.has(f"{name}/{REPORT_MARK}"):
             raise FileExistsError(f"{folder}/{name} is no earlier report; choose another folder")
 
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -77,40 +96,80 @@ def publish(
     def write_draft(name: str) -> None:
         rows, file_format, split_by = reports[name]
         writer = rows.write.format(file_format.name).options(**file_format.write_options)
-        writer.save(f"{folder}/_draft-{run}-{name}", partitionBy=split_by)
-        files.write_text(f"_draft-{run}-{name}/{REPORT_MARK}", described)
-
-    with ThreadPoolExecutor(len(reports)) as pool:
-        drafts = [pool.submit(inheritable_thread_target(spark)(write_draft), x) for x in reports]
-    for draft in drafts:
-        draft.result()
-    for name in replaced:
-        files.rename(name, f"_earlier/{run}/{name}")
-    for name in reports:
-        files.rename(f"_draft-{run}-{name}", name)
+        writer.save(f"{folder}/{_draft(run, name)}", partitionBy=split_by)
+        files.write_text(f"{_draft(run, name)}/{REPORT_MARK}", described)
+
+    side_by_side(spark, write_draft, reports)
+    shown = [name for name in _names_in(files) if files.has(f"{name}/{REPORT_MARK}")]
+    leaving = [name for name in shown if name in reports or name not in keep]
+    swap = {"run": run, "leaving": leaving, "arriving": list(reports)}
+    files.write_text(_draft(run, _SWAP), json.dumps(swap, indent=2))
+    files.rename(_draft(run, _SWAP), _SWAP)
+    recover(spark, folder)
     return {
         name: Export(spark, f"{folder}/{name}", report.file_format, report.rows.schema)
         for name, report in reports.items()
     }
 
 
+def publish_csv(
+    reports: Mapping[str, DataFrame],
+    folder: str,
+    settings: Settings | None = None,
+    keep: Collection[str] = (),
+) -> dict[str, Export]:
+    """``publish`` for CSV reports of any size, in files of even sizes."""
+    balanced = {name: Report(rows.hint("rebalance")) for name, rows in reports.items()}
+    return publish(balanced, folder, settings, keep)
+
+
+def recover(spark: SparkSession, folder: str) -> bool:
+    """Finish the swap that a run has noted in the folder, and say whether there was one.
+
+    Each step is skipped if it has been taken, so this too may be interrupted any number of times.
+    """
+    files = Folder(spark, folder)
+    if not files.has(_SWAP):
+        return False
+    swap = json.loads(files.read_text(_SWAP))
+    run = swap["run"]
+    waiting = [name for name in swap["arriving"] if files.has(_draft(run, name))]
+    arrived = set(swap["arriving"]).difference(waiting)
+    for name in swap["leaving"]:
+        if name not in arrived and files.has(name):
+            files.rename(name, f"_earlier/{run}/{name}")
+    for name in waiting:
+        files.rename(_draft(run, name), name)
+    files.rename(_SWAP, f"_earlier/{run}/_PUBLISHED")
+    return True
+
+
+def require_settings(spark: SparkSession, path: str, settings: Settings) -> None:
+    """Refuse a report that was published with other settings. Any other folder passes."""
+    files = Folder(spark, path)
+    saved = json.loads(files.read_text(REPORT_MARK)) if files.has(REPORT_MARK) else {}
+    if other := dict(saved.items() - settings.described().items()):
+        raise ValueError(f"{path} was published with other settings: {other}")
+
+
 def current_folders(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """For each report and saved table in the folder, where other tools find its current rows."""
     files = Folder(spark, folder)
+    if files.has(_SWAP):
+        raise RuntimeError(f"a run has not finished publishing in {folder}; recover it first")
 
     def folders(name: str) -> list[str]:
         path = f"{folder}/{name}"
         return [path] if files.has(f"{name}/{REPORT_MARK}") else Table(spark, path).folders()
 
-    names = files.names_in("") if files.has("") else []
-    return {name: found for name in names if name[0] != "_" and (found := folders(name))}
+    return {name: found for name in _names_in(files) if (found := folders(name))}
 
 
 def write_report(
     rows: DataFrame, folder: str, name: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish one CSV report of any size, and return it as the files hold it."""
-    return publish({name: Report(rows.hint("rebalance"))}, folder, settings)[name].read()
+    return publish_csv({name: rows}, folder, settings)[name].read()
 
 
 def write_map_features(moves: DataFrame, folder: str, settings: Settings | None = None):

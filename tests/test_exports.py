@@ -2,7 +2,8 @@
 
 import csv
 import json
-from itertools import product
+from contextlib import suppress
+from itertools import count, product
 
 import pytest
 
@@ -10,6 +11,7 @@ from dockhop import Schedule, Terms
 from dockhop.plans import history
 from dockhop.queries.inputs import hourly
 from dockhop.sources import exports, programmes
+from dockhop.sources.files import Folder
 from tests.compare import assert_same_rows
 from tests.tables import ODD_NAMES, at
 
@@ -104,3 +106,58 @@ def test_a_window_is_one_mps_file(spark, worked_dir, tmp_path):
         *("limits surplus_-1 6", "limits trip_7 1", "BOUNDS", "UP bounds bikes_t7t_s-1s_s3s 4"),
         *("UP bounds selected_t7t_s-1s_s3s 1", "ENDATA"),
     ]
+
+
+def test_a_history_leaves_no_tours_of_an_earlier_run(spark, worked_dir, tmp_path):
+    planning = hourly(spark, worked_dir)
+    history.publish_run(planning, str(tmp_path))
+    history.plan_history(planning.with_settings(terms=Terms(capacity=2)), str(tmp_path))
+    assert list(exports.current_folders(spark, str(tmp_path))) == ["history", "run"]
+    assert [row["capacity"] for row in csv_rows(tmp_path / "run")] == ["2"]
+    assert len(list(tmp_path.glob("_earlier/*/selected_tours"))) == 1
+
+
+def test_a_crash_between_any_two_renames_leaves_one_run(spark, tmp_path, monkeypatch):
+    rename, runs = Folder.rename, {"old": ["a", "b", "c"], "new": ["b", "c", "d"]}
+
+    def publish(folder, run: str) -> None:
+        report = exports.Report(spark.sql("SELECT ? AS run", [run]))
+        exports.publish(dict.fromkeys(runs[run], report), str(folder))
+
+    def survives(renames: int, work, *given) -> bool:
+        fuse = iter(range(renames))
+
+        def until_the_cut(files, *names):
+            if next(fuse, None) is None:
+                raise InterruptedError
+            rename(files, *names)
+
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(Folder, "rename", until_the_cut)
+            work(*given)
+            return True
+        return False
+
+    def shown(folder) -> dict[str, str]:
+        return {path.name: row["run"] for path in folder.glob("[a-z]") for row in csv_rows(path)}
+
+    for renames in count():
+        folder = tmp_path / str(renames)
+        publish(folder, "old")
+        if survives(renames, publish, folder, "new"):
+            break
+        assert len(set(shown(folder).values())) <= 1
+        if renames:
+            with pytest.raises(RuntimeError, match="recover it first"):
+                exports.current_folders(spark, str(folder))
+        while not survives(1, exports.recover, spark, str(folder)):
+            assert len(set(shown(folder).values())) <= 1
+        run = "new" if renames else "old"
+        assert shown(folder) == dict.fromkeys(runs[run], run)
+        assert len(csv_rows(folder)) == 6
+    assert renames == 8
+
+    assert not survives(3, publish, folder, "old")
+    publish(folder, "new")
+    assert shown(folder) == dict.fromkeys(runs["new"], "new")
+    assert len(csv_rows(folder / "_earlier")) == 9
