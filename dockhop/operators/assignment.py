@@ -125,10 +125,14 @@ def selected_tours(plan: DataFrame, terms: Terms | None) -> DataFrame:
 def attach_decisions(
     tours: DataFrame, decisions: DataFrame, keys: Sequence[str] = WINDOW
 ) -> DataFrame:
-    """Make a plan from decisions kept elsewhere; a tour that they do not name carries 0 bikes."""
+    """Make a plan from decisions kept elsewhere; a tour that they do not name carries 0 bikes.
+
+    A tour is ``selected`` if it carries bikes, unless the decisions have that column themselves.
+    """
     on = [*keys, *TOUR_KEY]
-    plan = tours.join(decisions.select(*on, "bikes"), on, "left").fillna(0, ["bikes"])
-    return plan.withColumn("selected", F.expr("bikes > 0"))
+    selected = "selected" if "selected" in decisions.columns else "bikes > 0 AS selected"
+    plan = tours.join(decisions.selectExpr(*on, "bikes", selected), on, "left")
+    return plan.fillna({"bikes": 0, "selected": False})
 
 
 def by_resource(tours: DataFrame, *keep: str) -> DataFrame:

@@ -7,7 +7,7 @@ A tour named ``t7t_s1s_s3s`` has the whole-number variables ``bikes_t7t_s1s_s3s`
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import number
@@ -31,6 +31,11 @@ _FRAME = {
 _FOLDER_TIME = "yyyyMMdd'T'HHmmss.SSSSSS"
 
 
+def window_folder() -> Column:
+    """A row's ``window_start`` as the folders of the export spell it, under the name ``window``."""
+    return F.to_csv(F.struct(*WINDOW), {"timestampNTZFormat": _FOLDER_TIME}).alias("window")
+
+
 def _terms(tours: DataFrame, terms: Terms) -> DataFrame:
     link = number(-max(LINK_BIKES, terms.capacity))
     seven = f"""stack(7,
@@ -70,10 +75,9 @@ def write_programmes(tours: DataFrame, folder: str, settings: Settings) -> Expor
         section(variables, 7, "'UP bounds'", "variable", f"if(kind = 'bikes', {most}, 1)"),
         terms.select(*WINDOW).distinct().select(*WINDOW, F.inline(F.array(*fixed))),
     ]
-    window = F.to_csv(F.struct(*WINDOW), {"timestampNTZFormat": _FOLDER_TIME})
     lines = (
         reduce(DataFrame.union, sections)
-        .withColumn("window", window)
+        .withColumn("window", window_folder())
         .repartition("window")
         .sortWithinPartitions("window", "place", "position", "line")
         .select("window", "line")
