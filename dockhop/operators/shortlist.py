@@ -15,6 +15,7 @@ from dockhop.functions.expressions import named, number
 from dockhop.functions.tours import RESOLUTION, ROLES, TOUR_KEY, TOUR_ORDER, WINDOW, in_billionths
 from dockhop.operators.skew import count_below, lookup_join, measured_bytes, rank_rows
 from dockhop.operators.stations import by_station, listed_pairs
+from dockhop.operators.top import first_per_key
 from dockhop.operators.tours import TourSearch, in_hash_sample
 from dockhop.runtime import materialize
 
@@ -98,11 +99,10 @@ def _contenders(search: TourSearch, depth: int, use_cutoffs: bool) -> DataFrame:
     ordinary, crowded = search.split()
     parts = [] if ordinary is None else [search.candidates(ordinary, pairs)]
     if crowded is not None:
-        # Spark applies a rank filter to each task's rows before it shuffles them, so that neither
-        # a hot window nor a mass of equal detours is ever gathered.
-        place = _rank_within(*search.keys, "surplus_id", "deficit_id")
-        ranked = search.candidates(crowded, pairs).withColumn("place", F.expr(place))
-        parts.append(search.by_window(ranked.where(f"place <= {depth}").drop("place")))
+        # Each task cuts its own tours, so no hot window or mass of equal detours is ever gathered.
+        tours, pair = search.candidates(crowded, pairs), [*search.keys, "surplus_id", "deficit_id"]
+        order = [term for term in TOUR_ORDER if term not in pair]
+        parts.append(search.by_window(first_per_key(tours, pair, order, depth)))
     return reduce(DataFrame.unionByName, parts)
 
 

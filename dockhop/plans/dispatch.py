@@ -1,15 +1,18 @@
 """Dispatching without hindsight: each taxi decides as it picks up, knowing only the last window."""
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockhop.functions.expressions import interval, named, number
+from dockhop.functions.expressions import interval, named, number, schema_with
 from dockhop.functions.tours import TOUR_KEY, WINDOW, gain
 from dockhop.operators.assignment import DECISION_INPUTS, score_tours
+from dockhop.operators.top import first_per_key
 from dockhop.plans.planning import Planning
 from dockhop.settings import Terms
 from dockhop.solver.greedy import Tours
@@ -17,12 +20,15 @@ from dockhop.solver.greedy import Tours
 _PICKUP_ORDER = ("pickup_at", *TOUR_KEY)
 
 
-def _dispatch(window: pa.Table, terms: Terms) -> pa.Table:
-    """Targets only fall, so a tour that has stopped paying is dropped for good."""
-    window = window.sort_by([(name, "ascending") for name in _PICKUP_ORDER])
-    tours = Tours.from_arrow(window)
-    left, ahead = tours.targets.copy(), np.arange(len(window))
-    bikes = np.zeros(len(window), dtype=np.int64)
+def _moves_of(stretch: pa.Table, remaining: dict[int, int], terms: Terms) -> pa.Table:
+    """The moves of some trips in turn, which lower what their stations have ``remaining``.
+
+    Targets only fall, so a tour that has stopped paying is dropped for good.
+    """
+    tours = Tours.from_arrow(stretch)
+    stations = tours.station_ids.tolist()
+    left = np.array(list(map(remaining.get, stations, tours.targets.tolist())))
+    bikes, ahead = np.zeros(len(stretch), dtype=np.int64), np.arange(len(stretch))
     while True:
         loads = np.minimum(left[tours.giver[ahead]], left[tours.taker[ahead]])
         loads = np.minimum(loads, terms.capacity)
@@ -30,7 +36,8 @@ def _dispatch(window: pa.Table, terms: Terms) -> pa.Table:
         pays = (loads > 0) & (gains > 0)
         ahead, loads, gains = ahead[pays], loads[pays], gains[pays]
         if not len(ahead):
-            return window.append_column("bikes", pa.array(bikes)).filter(bikes > 0)
+            remaining.update(zip(stations, left.tolist()))
+            return stretch.append_column("bikes", pa.array(bikes)).filter(bikes > 0)
         own = np.count_nonzero(tours.trip[ahead] == tours.trip[ahead[0]])
         best = np.floor(gains[:own] * 1e9 + 0.5).argmax()
         bikes[ahead[best]] = loads[best]
@@ -38,6 +45,34 @@ def _dispatch(window: pa.Table, terms: Terms) -> pa.Table:
         ahead = ahead[own:]
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted tours in pieces of about a batch, each with whole trips of one window."""
+    held = []
+    for batch in filter(len, batches):
+        tours = pa.Table.from_batches([*held, batch])
+        windows, trips = (tours[name].to_numpy() for name in (*WINDOW, "trip_id"))
+        new_window = windows[1:] != windows[:-1]
+        last_trip = np.flatnonzero(new_window | (trips[1:] != trips[:-1])).max(initial=-1) + 1
+        for start, end in pairwise(sorted({0, *(np.flatnonzero(new_window) + 1), last_trip})):
+            yield tours[start:end]
+        held = tours[last_trip:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _walked(tours: DataFrame, terms: Terms) -> DataFrame:
+    """The moves among tours that are partitioned by window. They stream by and are never held."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, window in groupby(_stretches(batches), key=lambda some: some["window_start"][0]):
+            remaining = {}
+            for stretch in window:
+                yield from _moves_of(stretch, remaining, terms).to_batches()
+
+    schema = schema_with(tours, "bikes bigint")
+    return tours.sortWithinPartitions(*WINDOW, *_PICKUP_ORDER).mapInArrow(walk, schema)
+
+
 def _most_moves(planning: Planning) -> int:
     """No window has more moves, since each either is a full load or uses a station up."""
     totals = ", ".join(f"sum(quota) FILTER (WHERE role = '{x}')" for x in ("surplus", "deficit"))
@@ -53,17 +88,18 @@ def _earliest(tours: DataFrame, terms: Terms, moves: int) -> DataFrame:
     so all of those have made a move too.
     """
     needed = f"nvl(floor(try_divide({number(terms.vot)} * detour, {number(terms.price)})), 0)"
-    groups = f"window_start, surplus_id, deficit_id, {needed}"
-    place = f"row_number() OVER (PARTITION BY {groups} ORDER BY pickup_at, trip_id)"
-    return tours.withColumn("place", F.expr(place)).where(f"place <= {moves}").drop("place")
+    grouped = tours.withColumn("needed", F.expr(needed))
+    group = [*WINDOW, "surplus_id", "deficit_id", "needed"]
+    return first_per_key(grouped, group, ["pickup_at", "trip_id"], moves).drop("needed")
 
 
 def replay_dispatch(planning: Planning) -> DataFrame:
     """The move of every trip that makes one, with its ``bikes``, ``detour`` and ``gain``.
 
     A window starts from the pairs and targets of the window before it. Its trips come in order of
-    pickup, and each takes the most gainful tour that is still open; lower station ids win ties.
-    A crowded window is cut, without changing the outcome, to a size that its stations bound.
+    pickup, and each takes the most gainful tour that is still open; lower station ids win ties. An
+    ordinary window is walked in the task that finds its tours. Of a crowded one, each task passes
+    on only the tours that can be taken at all, whose number the stations bound.
     """
     terms, step = planning.settings.terms, interval(planning.settings.schedule.step)
     earlier = planning.partner_lists.withColumn("window_start", F.expr(f"window_start + {step}"))
@@ -76,10 +112,8 @@ def replay_dispatch(planning: Planning) -> DataFrame:
     ordinary, crowded = search.split()
     parts = [] if ordinary is None else [paying(ordinary)]
     if crowded is not None:
-        parts.append(_earliest(paying(crowded), terms, _most_moves(planning)))
-    tours = reduce(DataFrame.union, parts)
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in tours.dtypes), "bikes bigint"])
-    moves = tours.groupBy(*WINDOW).applyInArrow(lambda window: _dispatch(window, terms), schema)
+        parts.append(search.by_window(_earliest(paying(crowded), terms, _most_moves(planning))))
+    moves = reduce(DataFrame.union, (_walked(tours, terms) for tours in parts))
     return moves.selectExpr(
         "trip_id", *WINDOW, "surplus_id", "deficit_id", "bikes", "detour", f"{gain(terms)} AS gain"
     )

@@ -21,6 +21,7 @@ _TYPES = {
 
 MIDNIGHT = datetime(2014, 5, 1)
 STUDY_AREA = (40.702070, 40.768077, -74.008304, -73.972417)
+CITY_AREA = (40.5, 41.2, -74.2, -73.4)
 
 
 def at(hours: float = 0, minutes: float = 0, seconds: float = 0) -> datetime:
@@ -223,3 +224,23 @@ def odd_world(seed: int = 7) -> dict[str, list[tuple]]:
         "status_feed": feed + feed[:5],
         "price_scenarios": [(n, *row) for n, row in enumerate([*terms, (-1.0, 4, 6.0)])],
     }
+
+
+def city(stations: int, trips: int, hour: int = 0, seed: int = 0) -> dict[str, list[tuple]]:
+    """A square city with seven stations to the square mile, all out of balance in one hour."""
+    dice, side = random.Random(seed), (stations / 7) ** 0.5 / 69
+
+    def spot() -> tuple:
+        return 40.7 + side * dice.random(), -74 + 1.32 * side * dice.random()
+
+    def ride() -> tuple:
+        lat, lon = spot()
+        return (lat, lon), (dice.gauss(lat, 0.017), dice.gauss(lon, 0.022))
+
+    counts = ([dice.randint(3, 38), 0][:: dice.choice([1, -1])] for _ in range(stations))
+    ids = range(seed * 100_000, (seed + 1) * 100_000)
+    return {
+        "stations": [(n, None, *spot()) for n in ids[:stations]],
+        "station_status": [reading(n, at(hour, 30), *own) for n, own in zip(ids, counts)],
+        "taxi_trips": [trip(n, at(hour, dice.randint(1, 59)), *ride()) for n in ids[:trips]],
+    }
