@@ -52,24 +52,24 @@ def station_occupancy(readings: DataFrame, keys: Sequence[str] = WINDOW, **more:
     aggregate combines before the shuffle, which a talkative station therefore does not skew.
     ``more`` adds aggregates to the same pass.
     """
-    return (
-        readings.groupBy(*keys, "station_id")
-        .agg(
-            *named(
-                readings="count(*)",
-                min_bikes="min(bikes)",
-                max_bikes="max(bikes)",
-                min_docks="min(docks)",
-                max_docks="max(docks)",
-                mean_size="avg(bikes + docks)",
-                **more,
-            )
-        )
-        .withColumns(
-            columns(
-                pct_bikes="try_divide(max_bikes, mean_size)",
-                pct_docks="try_divide(max_docks, mean_size)",
-            )
+    totals = named(
+        readings="count(*)",
+        min_bikes="min(bikes)",
+        max_bikes="max(bikes)",
+        min_docks="min(docks)",
+        max_docks="max(docks)",
+        mean_size="avg(bikes + docks)",
+        **more,
+    )
+    return with_fill_ratios(readings.groupBy(*keys, "station_id").agg(*totals))
+
+
+def with_fill_ratios(totals: DataFrame) -> DataFrame:
+    """Add ``pct_bikes`` and ``pct_docks``: each side's largest count over the ``mean_size``."""
+    return totals.withColumns(
+        columns(
+            pct_bikes="try_divide(max_bikes, mean_size)",
+            pct_docks="try_divide(max_docks, mean_size)",
         )
     )
 

@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep saved tables current as readings and trips arrive.
 
-Rows can be days late and must still count, so no job sets a watermark. State stays bounded anyway:
-it is kept per station, or per station and window, and never per row. Every micro-batch is saved by
-a write that can be repeated, so a restart from the checkpoint neither loses nor doubles anything.
+Rows can be days late and must still count, so no job drops a row for its age. State is kept per
+station, or per station and window, and never per row; the planning keeps it for open windows only.
+Every micro-batch is saved by a write that can be repeated, so a restart from the checkpoint neither
+loses nor doubles anything.
 
 Each ``start_*`` function returns the running query. It stops once the input is used up, unless it
 is given ``every``, a trigger interval such as ``"1 minute"``. A restart with other settings than

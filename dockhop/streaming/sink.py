@@ -34,17 +34,24 @@ def save_arrivals(
     return _start(rows, handle, table, every)
 
 
-def save_changes(
-    aggregate: DataFrame, save: Callable[[DataFrame], None], table: Table, every: str | None
+def save_batches(
+    updates: DataFrame, save: Callable[[DataFrame, int], None], table: Table, every: str | None
 ) -> StreamingQuery:
-    """Call ``save`` with the groups that each micro-batch changed; checkpoint beside the table."""
+    """Call ``save`` with each micro-batch of a stateful stream and with its number."""
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         # The batch's own session has adaptive execution off; a union moves it to the caller's.
         moved = empty_frame(table.spark, batch.schema).union(batch)
         # Run once and in full, so that the state is committed however often ``save`` reads it.
         changed = materialize(moved.hint("rebalance"))
         if not changed.isEmpty():
-            save(changed)
+            save(changed, batch_id)
+
+    return _start(updates, handle, table, every)
 
-    return _start(aggregate, handle, table, every)
+
+def save_changes(
+    aggregate: DataFrame, save: Callable[[DataFrame], None], table: Table, every: str | None
+) -> StreamingQuery:
+    """Call ``save`` with the groups that each micro-batch changed; checkpoint beside the table."""
+    return save_batches(aggregate, lambda changed, _batch_id: save(changed), table, every)

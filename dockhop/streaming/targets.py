@@ -4,6 +4,7 @@ Occupancy is a streaming aggregate, so a late reading updates its window without
 """
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,8 @@ from dockhop.plans.history import checked_summary
 from dockhop.plans.planning import Planning
 from dockhop.runtime import materialize
 from dockhop.sources.store import Table
-from dockhop.streaming.sink import save_changes
+from dockhop.streaming.closing import GRACE, ClosedWindows, window_sums
+from dockhop.streaming.sink import save_batches, save_changes
 
 _STATION_WINDOW = (*WINDOW, "station_id")
 _TARGET = "window_start timestamp_ntz, station_id bigint, surplus bigint, deficit bigint"
@@ -46,11 +48,6 @@ def saved_balance(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/supply_and_need", schema=schema)
 
 
-def _merge_targets(planning: Planning, changed: DataFrame, table: Table) -> None:
-    targets = station_targets(planning.located(changed), planning.settings.tiers)
-    table.merge(targets, scope=changed.select(*_STATION_WINDOW))
-
-
 def start_targets(
     planning: Planning, status: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
@@ -59,33 +56,43 @@ def start_targets(
     table.require_settings(planning.settings)
 
     def save(changed: DataFrame) -> None:
-        _merge_targets(planning, changed, table)
+        targets = station_targets(planning.located(changed), planning.settings.tiers)
+        table.merge(targets, scope=changed.select(*_STATION_WINDOW))
 
     occupancy = station_occupancy(planning.usable_readings(status))
     return save_changes(occupancy, save, table, every)
 
 
 def start_planning(
-    planning: Planning, status: DataFrame, folder: str, every: str | None = None
+    planning: Planning,
+    status: DataFrame,
+    folder: str,
+    every: str | None = None,
+    grace: timedelta = GRACE,
+    only_closed: bool = False,
 ) -> StreamingQuery:
     """Plan each window that new readings fall in, and replace or remove its row of the history.
 
-    Trips are read from their table afresh for every batch, but only for the windows concerned.
+    A window closes once readings from ``grace`` after its end have come, and only open windows hold
+    state. With ``only_closed`` a window is not planned until then. Either way, a late reading has
+    it planned again. Trips are read afresh for every batch, but only for the windows concerned.
     """
     history = saved_history(planning.spark, folder)
     history.require_settings(planning.settings)
-    targets = _by_day(planning.spark, f"{history.path}_targets", _TARGET)
-
-    def save(changed: DataFrame) -> None:
-        _merge_targets(planning, changed, targets)
-        touched = planning.restricted_to(planning.located(changed))
-        windows = touched.only_windows
-        current = targets.read(targets.days_of(windows)).join(windows, list(WINDOW), "left_semi")
-        summary = checked_summary(replace(touched, known_targets=planning.located(current)))
-        history.merge(summary, scope=windows)
-
-    occupancy = station_occupancy(planning.usable_readings(status))
-    return save_changes(occupancy, save, history, every)
+    closed = ClosedWindows(planning.spark, f"{history.path}_closed")
+
+    def save(sums: DataFrame, batch_id: int) -> None:
+        closed.take_over(sums, batch_id)
+        due = sums.where("closed" if only_closed else "changed")
+        touched = planning.restricted_to(planning.located(due))
+        if touched.only_spans:
+            occupancy = planning.located(closed.occupancy(touched.only_windows, sums))
+            targets = station_targets(occupancy, planning.settings.tiers)
+            summary = checked_summary(replace(touched, known_targets=targets))
+            history.merge(summary, scope=touched.only_windows)
+
+    sums = window_sums(planning.usable_readings(status), planning.settings.schedule, grace)
+    return save_batches(sums, save, history, every)
 
 
 def start_balance(

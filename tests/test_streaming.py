@@ -66,9 +66,9 @@ def run_with_a_crash(deliveries: Deliveries, stream: str):
     deliveries.run(stream, **first)
     deliveries.run(stream, **second)
     # Without Spark's record of the batch, it is as if the stream had died right after saving it.
-    (record,) = Path(deliveries.out).glob("*_checkpoint/commits/1")
+    record = max(Path(deliveries.out).glob("*_checkpoint/commits/[1-9]"))
     record.unlink()
-    record.with_name(".1.crc").unlink(missing_ok=True)
+    record.with_name(f".{record.name}.crc").unlink(missing_ok=True)
     saved = deliveries.run(stream)
     assert record.exists()
     return saved
