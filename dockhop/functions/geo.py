@@ -10,6 +10,15 @@ from dockhop.settings import Area
 EARTH_RADIUS_MILES = 3958.747716
 MILES_PER_DEGREE = math.radians(EARTH_RADIUS_MILES)
 
+# Shifts and masks that move the bits of a 15-bit number to every fourth place. With that much
+# room between the bits, each step is a plain multiplication.
+_EVERY_FOURTH_BIT = (
+    (24, 0x000000FF000000FF),
+    (12, 0x000F000F000F000F),
+    (6, 0x0303030303030303),
+    (3, 0x1111111111111111),
+)
+
 
 class Point(NamedTuple):
     """The two columns that hold a position in degrees."""
@@ -57,3 +66,22 @@ def is_real_position(point: Point) -> str:
 def map_cell(degrees: str) -> str:
     """A coordinate in whole hundredths of a degree, rounded down: -73.991 is in cell -7400."""
     return f"floor({degrees} * 100D)"
+
+
+def z_order(point: Point) -> tuple[str, str]:
+    """Two sort keys that keep near positions together, by interleaving their bits (Morton 1966).
+
+    The first orders the world's cells of about a kilometre, the second the places within a cell.
+    """
+
+    def spread(bits: str) -> str:
+        for shift, mask in _EVERY_FOURTH_BIT:
+            bits = f"({bits} * {1 + (1 << shift)} & {mask}L)"
+        return bits
+
+    lat, lon = (
+        f"floor((least(greatest({degrees}, -180D), 179.9999999D) + 180) * {number(2**30 / 360)})"
+        for degrees in point
+    )
+    halves = ("shiftright({}, 15)", "({} & 32767)")
+    return tuple(f"2 * {spread(x.format(lat))} + {spread(x.format(lon))}" for x in halves)

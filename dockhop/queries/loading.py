@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockhop.functions.geo import STATION, in_area
-from dockhop.plans import loading
+from dockhop.plans import areas, loading
 from dockhop.runtime import fresh_folder
 from dockhop.settings import Area
 from dockhop.sources import mapped, tables
+from dockhop.sources.store import Table
 from dockhop.sources.tables import TRIP_FIELDS, ParquetFolder
 
 
@@ -51,6 +52,15 @@ def load_taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.accepted.drop("received_at")
 
 
+def arrange_trips_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested area's daily taxi supply, from loaded trips that are rewritten by area."""
+    loaded, folder = fresh_folder(spark, "trips"), fresh_folder(spark, "areas")
+    loading.load_trips(read_trips(spark, data_dir), loaded)
+    arranged = areas.arrange_by_area(Table(spark, f"{loaded}/trips"), folder)
+    requests = ParquetFolder(spark, data_dir).table("run_requests")
+    return areas.study_areas(arranged, requests, folder)["area_supply"].read()
+
+
 def ingest_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered CSV line with its verdict and, if it is good, its typed values."""
     lines = ParquetFolder(spark, data_dir).table("trip_lines")
