@@ -6,8 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockhop.functions.geo import STATION
+from dockhop.functions.geo import DEFICIT, STATION, SURPLUS
 from dockhop.functions.tours import WINDOW
+from dockhop.network.search import assign_across_tasks
 from dockhop.operators import assignment, stations, trips
 from dockhop.operators.grid import Grid
 from dockhop.operators.passes import assign_in_passes
@@ -19,6 +20,9 @@ from dockhop.runtime import ROWS_PER_TASK, knob, materialize
 from dockhop.settings import MICROSECOND, LoadRule, Settings
 from dockhop.sources.tables import Source, read_stations, read_status, read_trips
 
+# At a mile's radius, about the pairs of one district of stations in a dense city.
+PAIRS_PER_TASK = 1000
+
 
 @dataclass(frozen=True, eq=False)
 class Planning:
@@ -26,20 +30,21 @@ class Planning:
 
     ``only_windows`` and ``only_spans`` limit the run to some windows; see ``restricted_to``.
     ``known_targets`` stands in for the readings when the targets have been worked out elsewhere, as
-    a stream does.
+    a stream does, and ``known_trips`` for the eligible trips. With both, no ``source`` is needed.
     """
 
-    source: Source
+    source: Source | None
     settings: Settings = Settings()
     layout: str = "archive"
     only_windows: DataFrame | None = None
     known_targets: DataFrame | None = None
     only_spans: tuple[tuple[datetime, datetime], ...] = ()
+    known_trips: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
         """The session that reads the inputs."""
-        return self.source.spark
+        return self.source.spark if self.source else self.known_trips.sparkSession
 
     def with_settings(self, **changes) -> "Planning":
         """The same run with some settings changed."""
@@ -145,7 +150,10 @@ class Planning:
     @cached_property
     def trips(self) -> DataFrame:
         """The eligible trips."""
-        return self.eligible(self.all_trips)
+        if self.known_trips is not None:
+            return self.known_trips
+        spans = self.only_spans or [self.settings.schedule.span]
+        return self.eligible(read_trips(self.source, spans))
 
     @cached_property
     def search(self) -> TourSearch:
@@ -180,8 +188,24 @@ class Planning:
 
     def best_plan(self, *carry: str, rule: LoadRule = LoadRule.VARIABLE) -> DataFrame:
         """Every shortlisted tour with the decision of the optimiser."""
+        return self.optimised(self.shortlist, rule, *WINDOW, *assignment.DECISION_INPUTS, *carry)
+
+    def optimised(self, tours: DataFrame, rule: LoadRule, *keep: str) -> DataFrame:
+        """The columns ``keep`` of a shortlist of this run, with the decision of the optimiser.
+
+        A window is searched in one task, unless it has more than ``PAIRS_PER_TASK`` station pairs.
+        """
         terms, max_gap = self.settings.terms, self.settings.max_gap
-        return assignment.assign_optimal(self.tours(*carry), terms, rule, max_gap=max_gap)
+        if self.search.workload.most_pairs <= PAIRS_PER_TASK:
+            return assignment.assign_optimal(tours.selectExpr(*keep), terms, rule, max_gap=max_gap)
+        sizes = self.search.windows.selectExpr(*WINDOW, f"pairs > {PAIRS_PER_TASK} AS is_large")
+        placed = tours.selectExpr(*dict.fromkeys((*keep, *SURPLUS, *DEFICIT)))
+        placed = materialize(lookup_join(placed, sizes, WINDOW, measured_bytes(sizes), ["trip_id"]))
+        small = self.search.by_window(placed.where("NOT is_large"))
+        both = assignment.assign_optimal(small, terms, rule, max_gap=max_gap).unionByName(
+            assign_across_tasks(placed.where("is_large"), terms, rule, max_gap=max_gap)
+        )
+        return both.drop("is_large", *{*SURPLUS, *DEFICIT}.difference(keep))
 
     def audited(self, plan: DataFrame, rule: LoadRule) -> DataFrame:
         """An optimised plan, materialized and shown to keep its limits and its gap."""

@@ -32,7 +32,7 @@ REQUEST = ("request_id",)
 
 # Time buckets are an hour long, or longer by a power of this.
 _BUCKET_FACTOR = 8
-# Up to this depth Spark cuts a ranking within each task, before it shuffles.
+# A search cuts at the depth of its deepest request, and up to this one that takes no Python.
 _SHALLOW = "shortlist_depth <= 1000"
 
 _AMOUNTS = ("price", "vot", "max_pair_miles", "max_detour_miles")
@@ -104,7 +104,8 @@ def _shortlists(source: Source, lists: DataFrame, requests: DataFrame) -> DataFr
     """The tours of each request. Very deep shortlists are searched apart from the others."""
 
     def tours(some: DataFrame, extent: _Extent) -> DataFrame:
-        trips = filter_trips(_by_request(read_trips(source), "pickup_at", some, extent), area=None)
+        trips = read_trips(source, [(extent.start, extent.end)])
+        trips = filter_trips(_by_request(trips, "pickup_at", some, extent), area=None)
         search = TourSearch(trip_distances(trips), lists, OwnGrids(), "max_detour_miles", REQUEST)
         return (
             shortlist(search, extent.depth)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from dockhop.functions.expressions import instant
 from dockhop.functions.tours import WINDOW
 from dockhop.operators import reports
-from dockhop.operators.assignment import assign_optimal
 from dockhop.operators.shortlist import ranked_shortlist
 from dockhop.operators.stations import name_pairs
 from dockhop.plans.planning import Planning
@@ -31,8 +30,8 @@ def full_load_plan(planning: Planning, wide: bool = False) -> DataFrame:
         raise ValueError("a single-window run needs a schedule of exactly one window")
     if not wide:
         return planning.best_plan(*reports.EARNING_INPUTS, rule=LoadRule.FIXED)
-    tours = ranked_shortlist(planning.search, settings.depth).select(*WINDOW, *reports.WIDE_REPORT)
-    return assign_optimal(tours, settings.terms, LoadRule.FIXED, max_gap=settings.max_gap)
+    tours = ranked_shortlist(planning.search, settings.depth)
+    return planning.optimised(tours, LoadRule.FIXED, *WINDOW, *reports.WIDE_REPORT)
 
 
 def plan_kpis(planning: Planning, plan: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockhop.functions.geo import DEFICIT, SURPLUS
 from dockhop.functions.tours import TOUR_KEY, WINDOW
+from dockhop.network import values
 from dockhop.operators import assignment, reports
 from dockhop.operators.reports import EARNING_INPUTS
 from dockhop.queries.inputs import hourly
 from dockhop.queries.quality import stockout_episodes
-from dockhop.runtime import fresh_folder
+from dockhop.runtime import fresh_folder, materialize
 from dockhop.settings import LoadRule
 from dockhop.sources import exports, programmes
 from dockhop.sources.store import Table
@@ -135,3 +137,10 @@ def export_assignment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     planning, folder = hourly(spark, data_dir), fresh_folder(spark, "models")
     models = programmes.write_programmes(planning.tours(), folder, planning.settings)
     return programmes.read_programmes(models)
+
+
+def bottleneck_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hour's trips and station targets are worth, which bounds what any plan can gain."""
+    planning = hourly(spark, data_dir)
+    tours = materialize(planning.tours(*SURPLUS, *DEFICIT))
+    return values.bottleneck_values(tours, planning.quotas, planning.settings.terms)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dockhop.operators import reports
-from dockhop.plans import carryover, dispatch, history, requests, single_window
+from dockhop.plans import carryover, dispatch, history, requests, single_window, without_ids
 from dockhop.plans.planning import Planning
 from dockhop.queries.inputs import hourly, showcase
 from dockhop.runtime import fresh_folder, materialize
@@ -96,3 +96,13 @@ def plan_with_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_live_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves that taxis would make if each decided at its pickup, from the last hour's needs."""
     return dispatch.replay_dispatch(hourly(spark, data_dir))
+
+
+def plan_trips_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered trips of every hour, numbered within it, each with its tour if it has one."""
+    planning, folder = hourly(spark, data_dir), fresh_folder(spark, "rides")
+    rides = without_ids.load_rides(planning.source.table("trip_lines"), folder)
+    return without_ids.plan_without_ids(planning, rides.path, folder).selectExpr(
+        *("window_start", "trip_no", "pickup_datetime", "fare_amount AS fare", "orig_distance"),
+        *("surplus_id", "deficit_id", "detour", "bikes"),
+    )

@@ -71,6 +71,17 @@ class Schedule:
         """The end of the last window."""
         return self.next_start - self.step + self.length
 
+    @property
+    def span(self) -> tuple[datetime, datetime]:
+        """From the start of the first window to the end of the last."""
+        return self.first, self.last_instant
+
+    @property
+    def days(self) -> set[str]:
+        """The days of that span, as yyyy-MM-dd."""
+        first, last = self.first.date(), self.last_instant.date()
+        return {str(first + timedelta(days=n)) for n in range((last - first).days + 1)}
+
     def gap_free(self) -> "Schedule":
         """The same starts, with each window running up to, and not including, the next start."""
         return replace(self, length=self.step - MICROSECOND)

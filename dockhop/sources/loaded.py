@@ -1,7 +1,6 @@
 """Planning from the validated tables that the load jobs have saved."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +31,8 @@ class Loaded:
         saved = name in SAVED_AS and Table(self.spark, f"{self.folder}/{SAVED_AS[name]}")
         if not (saved and saved.exists):
             return self.raw.table(name)
-        first, last = self.schedule.first.date(), self.schedule.last_instant.date()
-        days = {str(first + timedelta(days=n)) for n in range((last - first).days + 1)}
         declared = (
             f"cast({COMMON_NAMES[c]} AS {kind}) AS {c}" if c in COMMON_NAMES else c
             for c, kind in SCHEMAS[name].items()
         )
-        return saved.read(days).selectExpr(*declared)
+        return saved.read(self.schedule.days).selectExpr(*declared)

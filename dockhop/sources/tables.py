@@ -1,13 +1,16 @@
 """The input tables: their declared layouts, and the common form that all jobs work on."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockhop.operators.skew import rank_rows
+from dockhop.operators.trip_ids import whole_hours, with_trip_ids
+from dockhop.operators.windows import Span
+from dockhop.sources.skipping import skipping_options
 
 _STATUS_COLUMNS = {
     "station_id": "bigint",
@@ -116,17 +119,17 @@ def stored_columns(name: str, found: list[str]) -> dict[str, str]:
 
 
 def with_bookkeeping(name: str, rows: DataFrame) -> DataFrame:
-    """Supply the arrival times and trip ids that a bare table lacks.
+    """Give a bare table the columns for arrival times and trip ids, marked as supplied.
 
-    Rows count as received when they happened. Trips are numbered in the order of their columns, so
-    equal rows stay separate trips; that sorts the whole table, which a load job does only once.
+    Rows count as received when they happened. The ids are null until ``read_trips`` fills them in,
+    which knows what hours are needed.
     """
     if rows.columns == list(SCHEMAS[name]):
         return rows
     if "received_at" not in rows.columns:
         rows = rows.select("*", F.col(EVENT_TIMES[name]).alias("received_at", metadata=_SUPPLIED))
     if name == "taxi_trips" and "trip_id" not in rows.columns:
-        rows = rank_rows(rows, (), rows.columns, "trip_id")
+        rows = rows.select("*", F.expr("bigint(NULL)").alias("trip_id", metadata=_SUPPLIED))
     return rows.select(*SCHEMAS[name])
 
 
@@ -141,15 +144,22 @@ def _ddl(columns: dict[str, str]) -> str:
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder that holds each table as ``NAME.parquet``, either a file or a folder of files."""
+    """A folder that holds each table as ``NAME.parquet``, either a file or a folder of files.
+
+    With ``spans``, readings and trips that happened outside them may be left out.
+    """
 
     spark: SparkSession
     path: str
+    spans: Sequence[Span] = ()
 
     def table(self, name: str) -> DataFrame:
-        location = f"{self.path}/{name}.parquet"
-        declared = stored_columns(name, self.spark.read.parquet(location).columns)
-        return with_bookkeeping(name, self.spark.read.schema(_ddl(declared)).parquet(location))
+        location, time = f"{self.path}/{name}.parquet", EVENT_TIMES.get(name)
+        stored = dict(self.spark.read.parquet(location).dtypes)
+        reader = self.spark.read.schema(_ddl(stored_columns(name, list(stored))))
+        if self.spans and stored.get(time) == "timestamp_ntz":
+            reader = reader.options(**skipping_options(self.spark, time, self.spans))
+        return with_bookkeeping(name, reader.parquet(location))
 
 
 @dataclass(frozen=True)
@@ -215,6 +225,16 @@ def read_status(source: Source, layout: str = "archive") -> DataFrame:
     return _in_common_form(source, _tables_of(layout)[1], "station_id")
 
 
-def read_trips(source: Source) -> DataFrame:
-    """Every taxi trip, with its times, riders, metered miles, fare and two ends."""
-    return _in_common_form(source, "taxi_trips", "trip_id")
+def read_trips(source: Source, spans: Sequence[Span] = ()) -> DataFrame:
+    """Every taxi trip, with its times, riders, metered miles, fare and two ends.
+
+    A table without ids gets those of ``with_trip_ids``. A caller that needs only the pickups within
+    some ``spans`` should say so: then no other hour is numbered, and its trips may be left out.
+    """
+    trips = _in_common_form(source, "taxi_trips", "trip_id")
+    if trips.schema["trip_id"].metadata != _SUPPLIED:
+        return trips
+    spans = [whole_hours(*span) for span in spans]
+    if isinstance(source, ParquetFolder):
+        trips = _in_common_form(replace(source, spans=spans), "taxi_trips", "trip_id")
+    return with_trip_ids(trips.drop("trip_id"), spans)

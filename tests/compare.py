@@ -61,3 +61,10 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first."""
     found = [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the file scans hand on when a frame without shuffles is computed."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

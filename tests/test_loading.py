@@ -1,6 +1,7 @@
 """Sources, loads and merges: nothing lost, nothing doubled, and clear failures."""
 
 import uuid
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dockhop import Schedule, Settings, cli
+from dockhop.operators.trip_ids import IDS_PER_HOUR
 from dockhop.plans import loading
 from dockhop.plans.planning import Planning
 from dockhop.queries.inputs import showcase
@@ -55,7 +57,10 @@ def test_bare_tables_get_trip_ids_and_arrival_times(spark, odd, tmp_path):
     bare.write.parquet(str(tmp_path / "taxi_trips.parquet"))
     trips = ParquetFolder(spark, str(tmp_path)).table("taxi_trips")
     assert_same_rows(trips.select(*bare.columns), bare)
-    assert rows(trips, "trip_id") == [(n + 1,) for n in range(bare.count())]
+    ids = rows(read_trips(ParquetFolder(spark, str(tmp_path))), "trip_id")
+    hours = Counter(trip_id // IDS_PER_HOUR for (trip_id,) in ids)
+    gapless = [(hour * IDS_PER_HOUR + n + 1,) for hour in hours for n in range(hours[hour])]
+    assert ids == gapless and len(gapless) == bare.count()
     assert trips.where("NOT received_at <=> pickup_datetime").isEmpty()
 
 
