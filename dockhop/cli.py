@@ -4,22 +4,36 @@ import argparse
 import json
 import os
 from collections.abc import Sequence
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockhop.plans import carryover, dispatch, history, loading, requests, single_window
+from dockhop.functions.geo import DEFICIT, SURPLUS
+from dockhop.network.values import bottleneck_values
+from dockhop.plans import (
+    areas,
+    carryover,
+    dispatch,
+    history,
+    loading,
+    network,
+    requests,
+    single_window,
+    solutions,
+    without_ids,
+)
 from dockhop.plans.planning import Planning
 from dockhop.queries.catalog import all_queries
-from dockhop.runtime import session_builder
-from dockhop.settings import SHOWCASE_WINDOW, Area, Schedule, Settings, Terms
+from dockhop.runtime import materialize, session_builder
+from dockhop.settings import SHOWCASE_WINDOW, Area, LoadRule, Schedule, Settings, Terms
 from dockhop.sources import exports, mapped, programmes, tables
 from dockhop.sources.database import Database
 from dockhop.sources.loaded import Loaded
+from dockhop.sources.solutions import SOLUTION_FILES
 from dockhop.sources.store import Table
-from dockhop.streaming import status, targets, tours
+from dockhop.streaming import closing, status, targets, tours
 
 # The environment variables that hold the database login, by the JDBC option that each fills.
 LOGIN_VARIABLES = {"user": "DOCKHOP_DB_USER", "password": "DOCKHOP_DB_PASSWORD"}
@@ -65,20 +79,24 @@ def _add_layout(parser: argparse.ArgumentParser, default: str) -> None:
     )
 
 
-def _add_settings(parser: argparse.ArgumentParser) -> None:
+def _add_terms(parser: argparse.ArgumentParser) -> None:
     add, terms = parser.add_argument, _DEFAULTS.terms
-    edges = ("MIN_LAT", "MAX_LAT", "MIN_LON", "MAX_LON")
-    add("--area", type=float, nargs=4, metavar=edges, default=astuple(Area()), help="degrees")
     add("--price", type=float, default=terms.price, help="dollars per bike delivered")
     add("--capacity", type=int, default=terms.capacity, help="bikes per taxi")
     add("--vot", type=float, default=terms.vot, help="dollars of cost per extra mile")
     add("--max-pair-miles", type=float, default=_DEFAULTS.max_pair_miles, help="pair radius")
     add("--max-detour-miles", type=float, default=_DEFAULTS.max_detour_miles, help="detour limit")
     add("--depth", type=int, default=_DEFAULTS.depth, help="tours shortlisted per station")
+    add("--max-gap", type=float, help="share of the best gain that a plan may give up")
+
+
+def _add_settings(parser: argparse.ArgumentParser) -> None:
+    _add_terms(parser)
+    add, edges = parser.add_argument, ("MIN_LAT", "MAX_LAT", "MIN_LON", "MAX_LON")
+    add("--area", type=float, nargs=4, metavar=edges, default=astuple(Area()), help="degrees")
     add("--passengers", type=int, help="use only trips with exactly this many riders")
     add("--exact-status", action="store_true", help="use only readings that are exactly Active")
     add("--loaded", metavar="FOLDER", help="plan from the tables that `load` saved there")
-    add("--max-gap", type=float, help="share of the best gain that a plan may give up")
 
 
 def _add_schedule(parser: argparse.ArgumentParser) -> None:
@@ -102,6 +120,12 @@ def build_parser() -> argparse.ArgumentParser:
         _add_folders(added, database)
         return added
 
+    def with_own_inputs(name: str, run) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__)
+        added.set_defaults(run=run)
+        added.add_argument("--out", required=True, help="folder for the results")
+        return added
+
     def scheduled(name: str, run, database: bool = True) -> argparse.ArgumentParser:
         added = command(name, run, database)
         _add_layout(added, "archive")
@@ -119,6 +143,11 @@ def build_parser() -> argparse.ArgumentParser:
     scheduled("history", _history)
     scheduled("publish", _publish)
     scheduled("models", _models)
+    solved = scheduled("solutions", _solutions)
+    solved.add_argument("folder", help="holds a file per window, named or placed like its model")
+    solved.add_argument("--pattern", default=SOLUTION_FILES, help="names of the solution files")
+    scheduled("values", _values)
+    scheduled("rides", _rides).add_argument("path", help="Parquet, or what `load rides` saved")
     scheduled("dispatch", _dispatch)
     scheduled("resume", _resume)
     scheduled("update", _update).add_argument("--until", type=time, help="rows received before")
@@ -127,18 +156,30 @@ def build_parser() -> argparse.ArgumentParser:
     )
     _add_layout(command("requests", _requests), "live")
 
-    bring = commands.add_parser("import", help=_import.__doc__)
-    bring.set_defaults(run=_import)
+    city, rules = with_own_inputs("network", _network), [rule.value for rule in LoadRule]
+    city.add_argument("--targets", required=True, help="Parquet of each window's station targets")
+    city.add_argument("--trips", required=True, help="Parquet of each window's trips")
+    city.add_argument("--rule", choices=rules, help="plan under this load rule only")
+    _add_terms(city)
+
+    arrange = with_own_inputs("arrange", _arrange)
+    arrange.add_argument("path", help="the table that `load trips` saved")
+    arrange.add_argument("--requests", help="Parquet of areas whose daily supply to report")
+    with_own_inputs("recover", _recover)
+
+    bring = with_own_inputs("import", _import)
     bring.add_argument("mapping", type=Path, help='JSON: {TABLE: {"path": ..., "columns": {...}}}')
-    bring.add_argument("--out", required=True, help="folder for the imported tables")
 
     load = command("load", _load)
-    load.add_argument("what", choices=("readings", "trips", "lines"))
+    load.add_argument("what", choices=("readings", "trips", "lines", "rides"))
     _add_layout(load, "archive")
 
     stream = scheduled("stream", _stream, database=False)
     stream.add_argument("what", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    add = stream.add_argument_group("history").add_argument
+    add("--grace", type=_minutes, default=closing.GRACE, help="minutes that a window stays open")
+    add("--only-closed", action="store_true", help="plan a window only once it has closed")
 
     query = command("query", _query, database=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
@@ -162,16 +203,21 @@ def _schedule(args: argparse.Namespace) -> Schedule:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(
-        schedule=_schedule(args),
-        area=Area(*args.area),
+    settings = Settings(
         terms=Terms(args.price, args.capacity, args.vot),
         max_pair_miles=args.max_pair_miles,
         max_detour_miles=args.max_detour_miles,
         depth=args.depth,
+        max_gap=args.max_gap,
+    )
+    if "area" not in args:
+        return settings
+    return replace(
+        settings,
+        schedule=_schedule(args),
+        area=Area(*args.area),
         passengers=args.passengers,
         exact_status=args.exact_status,
-        max_gap=args.max_gap,
     )
 
 
@@ -203,6 +249,48 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return programmes.write_programmes(tours, args.out, args.settings).read()
 
 
+def _solutions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """audit an outside solver's solutions to those programmes; write the sound ones as a plan"""
+    planning = _planning(spark, args)
+    written = solutions.import_solutions(planning, args.folder, args.out, args.pattern)
+    return written["verdicts"].read()
+
+
+def _values(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """put a dollar value on each window's trips and station targets"""
+    planning = _planning(spark, args)
+    shortlist = materialize(planning.tours(*SURPLUS, *DEFICIT))
+    values = bottleneck_values(shortlist, planning.quotas, args.settings.terms)
+    return exports.write_report(values, args.out, "values", args.settings)
+
+
+def _rides(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """like publish, from trips without ids; tours are written with their trips' values"""
+    return without_ids.plan_without_ids(_planning(spark, args), args.path, args.out)
+
+
+def _network(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """plan a network of any size from its targets and trips, within a proven gap"""
+    inputs = spark.read.parquet(args.targets), spark.read.parquet(args.trips)
+    rules = [LoadRule(args.rule)] if args.rule else list(LoadRule)
+    plans = network.plan_network(*inputs, args.out, args.settings, rules)
+    return plans[rules[-1]].where("selected")
+
+
+def _arrange(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """rewrite the loaded trips so that reading a small area skips most of them"""
+    table = areas.arrange_by_area(Table(spark, args.path), args.out)
+    if not args.requests:
+        return table.zones()
+    written = areas.study_areas(table, spark.read.parquet(args.requests), args.out)
+    return written["area_reads"].read()
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """finish publishing the reports of a run that died while it put them in place"""
+    return spark.sql("SELECT ? AS recovered", [exports.recover(spark, args.out)])
+
+
 def _dispatch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """replay the history with each taxi deciding at its pickup, from the last window's targets"""
     moves = dispatch.replay_dispatch(_planning(spark, args))
@@ -250,6 +338,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.what == "lines":
         load = loading.load_trip_lines(source.table("trip_lines"), args.out)
         return load.refused.groupBy("verdict").count()
+    if args.what == "rides":
+        return without_ids.load_rides(source.table("trip_lines"), args.out).read()
     if args.what == "trips":
         load = loading.load_trips(tables.read_trips(source), args.out)
     else:
@@ -269,7 +359,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         "trips": lambda: tables.read_trips(arriving),
     }
     start, needed, saved = _STREAMS[args.what]
-    start(*(inputs[name]() for name in needed), args.out, args.every).awaitTermination()
+    options = {"grace": args.grace, "only_closed": args.only_closed}
+    options = options if start is targets.start_planning else {}
+    start(*(inputs[name]() for name in needed), args.out, args.every, **options).awaitTermination()
     return saved(spark, args.out).read()
 
 
@@ -288,6 +380,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         except ValueError as error:
             parser.error(str(error))
     spark = spark or session_builder().getOrCreate()
+    if args.run is not _recover:
+        exports.recover(spark, args.out)
     args.run(spark, args).show(truncate=40)
     for name, folders in exports.current_folders(spark, args.out).items():
         more = f" and {len(folders) - 1} more folders" if len(folders) > 1 else ""

@@ -73,6 +73,7 @@ def test_a_rerun_of_the_window_command_replaces_its_reports(spark, worked_dir, t
         ("history --gap-free --stop 2014-05-02 --max-gap 0", "history"),
         ("publish --stop 2014-05-02", "selected_tours"),
         ("models", "models"),
+        ("values", "values"),
         ("dispatch", "dispatch"),
         ("resume --stop 2014-05-02", "history"),
         ("update --until 2014-05-02", "history"),
