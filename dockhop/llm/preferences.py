@@ -6,6 +6,8 @@ Texts are shuffled once, to gather a pair's turns.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from dockhop.llm.frames import Lookup
 
 SIDES = ("chosen", "rejected")
-_PART = ["pair_id", "part"]
+_MOST_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -30,129 +32,91 @@ class ChatTemplate:
     trained_roles: tuple[str, ...] = ("assistant",)
     missing_role: str = "unknown"
 
-    def _header(self, turn: Column) -> Column:
-        return F.concat(F.lit(self.opening), turn["role"], F.lit(self.separator))
+    def render(self, turn: Column) -> Column:
+        """The text of a turn."""
+        header = F.concat(F.lit(self.opening), turn["role"], F.lit(self.separator))
+        return F.concat(header, turn["text"], F.lit(self.closing + self.gap))
 
-    def render(self, turns: Column) -> Column:
-        """The text of an array of turns."""
-        ending = F.lit(self.closing + self.gap)
-        texts = F.transform(turns, lambda turn: F.concat(self._header(turn), turn["text"], ending))
-        return F.array_join(texts, "")
+    def loss_span(self, turn: Column, through: Column) -> Column:
+        """The trained ``[start, end)`` of a turn whose text ends at ``through``, if it has one."""
+        end = through - len(self.gap)
+        start = end - len(self.closing) - F.length(turn["text"])
+        span = F.struct(start.alias("start"), end.alias("end"))
+        return F.when(turn["role"].isin(*self.trained_roles), span)
 
-    def loss_spans(self, turns: Column) -> Column:
-        """The trained ``[start, end)`` of the rendered text, counted in code points."""
+    def has_markers(self, turn: Column) -> Column:
+        """Whether the turn holds a marker itself, by which it could pass for several."""
+        found = [turn["role"].contains(self.separator)] if self.separator else []
+        for marker in filter(None, (self.opening, self.closing)):
+            found += [turn["role"].contains(marker), turn["text"].contains(marker)]
+        return F.coalesce(reduce(or_, found, F.lit(False)), F.lit(False))
 
-        def advance(state: Column, turn: Column) -> Column:
-            start = state["length"] + F.length(self._header(turn))
-            end = start + F.length(turn["text"]) + len(self.closing)
-            span = F.struct(start.alias("start"), end.alias("end"))
-            longer = F.array_append(state["spans"], span)
-            spans = F.when(turn["role"].isin(*self.trained_roles), longer).otherwise(state["spans"])
-            return F.struct((end + len(self.gap)).alias("length"), spans.alias("spans"))
 
-        none = F.array().cast("array<struct<start: long, end: long>>")
-        nothing = F.struct(F.lit(0).cast("long").alias("length"), none.alias("spans"))
-        return F.aggregate(turns, nothing, advance)["spans"]
-
-
-def _placed(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    """``pair_id``, ``part``, ``side`` and what was ``said``, of the rows that have a place."""
+def _placed(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """``pair_id``, ``side``, ``turn`` and what was ``said``, of the rows that have a place."""
     said = F.struct(
-        F.col("turn").cast("long").alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role)).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    part = F.expr(f"bigint(turn) div {turns_per_part}")
-    placed = turns.select("pair_id", part.alias("part"), "side", said.alias("said"))
-    # A join on these keys would add this filter to one side only, and so repeat their shuffle.
-    return placed.where(F.isnotnull("pair_id") & F.isnotnull("part") & F.col("side").isin(*SIDES))
+    placed = turns.select("pair_id", "side", F.col("turn").cast("long"), said.alias("said"))
+    return placed.where(F.isnotnull("pair_id") & F.isnotnull("turn") & F.col("side").isin(*SIDES))
 
 
 def _bounded(placed: DataFrame, most_rows: int) -> DataFrame:
-    """Reduces each part that repeats swell beyond ``most_rows`` to the least row of every turn.
+    """Reduces each pair of more than ``most_rows`` to the least row of every turn.
 
-    Such parts are found without reading a text, and are combined before they are shuffled.
+    Such pairs are found without reading a text, and are combined before they are gathered.
     """
-    keyed = placed.withColumn("key", F.xxhash64(*_PART))
+    keyed = placed.withColumn("key", F.xxhash64("pair_id"))
     swollen = Lookup.of(keyed.groupBy("key").count().where(F.col("count") > most_rows))
     if not swollen.rows:
         return placed
     marked = swollen.joined_to(keyed, ["key"], "left")
-    repeats = marked.where(F.isnotnull("count")).groupBy(*_PART, "side", "said.turn")
-    least = repeats.agg(F.min("said").alias("said")).select(*placed.columns)
+    repeats = marked.where(F.isnotnull("count")).groupBy("pair_id", "side", "turn")
+    least = repeats.agg(F.min("said").alias("said"))
     return marked.where(F.isnull("count")).select(*placed.columns).union(least)
 
 
-def _side_by_side(placed: DataFrame) -> DataFrame:
-    """One row per part, with each side as an array of its turns in order, each turn once."""
-
-    def gathered(side: str) -> Column:
-        own = F.when(F.col("side") == side, F.col("said"))
-        return F.sort_array(F.collect_list(own)).alias(side)
-
-    def once(side: str) -> Column:
-        return F.filter(side, lambda said, at: ~said.turn.eqNullSafe(F.get(side, at - 1).turn))
-
-    parts = placed.groupBy(*_PART).agg(*map(gathered, SIDES))
-    return parts.withColumns({side: once(side) for side in SIDES})
-
-
-def _first_difference() -> Column:
-    """The number of the turn that ends the common prefix of the sides; null if they are equal."""
-
-    def differing(chosen: Column, rejected: Column) -> Column:
-        return F.when(~chosen.eqNullSafe(rejected), F.least(chosen["turn"], rejected["turn"]))
-
-    return F.array_min(F.zip_with(*SIDES, differing))
-
-
-def format_preferences(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
-) -> DataFrame:
+def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render pairs given as rows of ``pair_id``, ``side``, ``turn``, ``role`` and ``text``.
 
-    ``side`` is "chosen" or "rejected", and both sides number their turns alike. The result has
-    ``pair_id``, ``part``, ``prompt`` and ``prompt_turns``; for each side its completion and its
-    mask, as ``chosen`` and ``chosen_spans``; and ``usable``, which tells whether both completions
-    have a trained turn. The prompt is never trained, and prompt plus completion is the whole
-    conversation. Equal conversations have two empty completions.
+    ``side`` is "chosen" or "rejected", and both sides number their turns alike. Each pair gives one
+    row, however long it is: ``pair_id``, ``prompt`` and ``prompt_turns``, and for each side its
+    completion and its mask in code points, as ``chosen`` and ``chosen_spans``. The prompt is never
+    trained, and prompt plus completion is the whole conversation. Equal conversations have two
+    empty completions.
 
-    A pair is one row, part 0, unless its turn numbers reach ``turns_per_part``. Then each such run
-    of turns is a row, so that no task holds more; joined in order, the parts give the whole texts.
+    Texts are never altered. A pair in which one holds the template's own markers could forge turns,
+    and is flagged as ``has_markers``. It is ``usable`` only without that flag, and only if both
+    completions have a trained turn.
 
     Rows without a pair, a turn number or one of the two sides have no place and are left out. A
     null text is empty and a null role is the template's ``missing_role``. Of several rows for one
-    turn of one side, the least by role and text counts. Other columns are ignored.
+    turn of one side, the least by role and text counts. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    if turns_per_part < 1:
-        raise ValueError("turns_per_part must be positive")
-
-    def last_trained(side: str) -> Column:
-        trained = F.filter(side, lambda turn: turn["role"].isin(*template.trained_roles))
-        return F.array_max(trained["turn"]).alias(f"last_{side}")
-
-    placed = _placed(turns, template, turns_per_part)
-    parts = _side_by_side(_bounded(placed, len(SIDES) * turns_per_part))
-    outlines = parts.select(*_PART, _first_difference().alias("fork"), *map(last_trained, SIDES))
-    pair = Window.partitionBy("pair_id")
-    fork = F.min("fork").over(pair)
-    answered = [F.max(f"last_{side}").over(pair) >= fork for side in SIDES]
-    usable = F.coalesce(answered[0] & answered[1], F.lit(False))
-    forks = outlines.select(*_PART, fork.alias("fork"), usable.alias("usable"))
-
-    def in_prompt(turn: Column) -> Column:
-        return F.isnull("fork") | (turn["turn"] < F.col("fork"))
-
-    def completion(side: str) -> list[Column]:
-        own = F.filter(side, lambda turn: ~in_prompt(turn))
-        return [template.render(own).alias(side), template.loss_spans(own).alias(f"{side}_spans")]
-
-    prompt = F.filter("chosen", in_prompt)
-    return parts.join(forks, _PART).select(
-        *_PART,
-        template.render(prompt).alias("prompt"),
-        F.size(prompt).alias("prompt_turns"),
-        *completion("chosen"),
-        *completion("rejected"),
-        "usable",
+    sides = (F.min(F.when(F.col("side") == side, F.col("said"))).alias(side) for side in SIDES)
+    placed = _bounded(_placed(turns, template), _MOST_ROWS).repartition("pair_id")
+    so_far = Window.partitionBy("pair_id").orderBy("turn")
+    forked = F.bool_or(~F.col("chosen").eqNullSafe(F.col("rejected"))).over(so_far)
+    rows = placed.groupBy("pair_id", "turn").agg(*sides).withColumn("forked", forked)
+
+    def joined(text: Column) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("turn", text.alias("text"))))
+        return F.array_join(in_order["text"], "")
+
+    completions = []
+    for side in SIDES:
+        own = F.when(F.col("forked"), F.col(side))
+        through = F.sum(F.length(template.render(own))).over(so_far)
+        rows = rows.withColumn(f"{side}_span", template.loss_span(own, through))
+        spans = F.sort_array(F.collect_list(f"{side}_span"))
+        completions += [joined(template.render(own)).alias(side), spans.alias(f"{side}_spans")]
+    pairs = rows.groupBy("pair_id").agg(
+        joined(template.render(F.when(~F.col("forked"), F.col("chosen")))).alias("prompt"),
+        F.count_if(~F.col("forked")).cast("int").alias("prompt_turns"),
+        *completions,
+        F.bool_or(or_(*(template.has_markers(F.col(side)) for side in SIDES))).alias("has_markers"),
     )
+    answered = " AND ".join(f"size({side}_spans) > 0" for side in SIDES)
+    return pairs.withColumn("usable", F.expr(f"{answered} AND NOT has_markers"))
