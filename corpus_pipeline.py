@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of ``documents``.
+
+Every stage takes texts whole, however long, and gives no rows for an empty table. Further columns
+pass through all but the last unchanged, also if they are named like a stage's working columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +17,35 @@ from dockhop.runtime import fresh_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier learnt from ``labels`` accepts; null texts count as empty."""
+    """The documents that a classifier learnt from ``labels`` accepts; null texts count as empty.
+
+    Repeated rows all stay or all go. With no bad document among the labelled, this warns and keeps
+    everything; with only bad ones, it warns and keeps nothing.
+    """
     return keep_good(docs, quality_model(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates, and all wordless ones."""
+    """The document with the least id of each group of near duplicates, and all wordless ones.
+
+    Repeated rows are a group like any other, so one of them stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document none to two times, by its source's weight. Copies keep their ``doc_id``."""
+    """Each document none to two times, by its source's weight. Copies keep their ``doc_id``.
+
+    Repeated rows each count towards their source, and are all taken equally often.
+    """
     return mix_sources(docs, source_rates(docs, **MIX))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row, checked by decoding; a null text has none."""
+    """The SentencePiece ids of every row, checked by decoding; a null text has none.
+
+    Repeated rows are each encoded. Of the other columns, only ``doc_id`` and ``source`` stay.
+    """
     return verified_pieces(docs)
 
 
