@@ -1,8 +1,9 @@
 """Finding licence notices in texts, with Spark SQL functions alone.
 
 A text is covered by overlapping windows of four word pairs, and each window gets a MinHash
-signature. Its bands are looked up among those of the templates' windows. For the templates that
-this retrieves, the share of their three-word shingles that the text contains is counted exactly.
+signature. Its bands are looked up among those of the templates' windows. A hit says where in the
+text that template would begin, and the share of its three-word shingles that this span contains is
+counted exactly. Where verified notices overlap, the longest counts.
 
 Windows start at every second pair of a text and at every pair of a template. So four successive
 words of a template lie within one window on each side, and those windows are at least 3/5 alike;
@@ -15,10 +16,12 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 from functools import reduce
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockhop.functions.expressions import columns, number, over
 from dockhop.llm.frames import Lookup
 from dockhop.llm.license_notices import NOTICES, Template
 
@@ -29,9 +32,17 @@ ROWS_PER_BAND = 2
 # The most template text whose bands are broadcast at once; a larger catalogue takes several scans.
 _CHARACTERS_PER_SCAN = 100_000
 
-_WORDS = r"array_remove(split(lower(text), r'[^\p{L}\p{N}]+'), '')"
+# A notice that yields does so to any other that begins within this many words.
+_YIELDING_WORDS = 40
+
+# Each licence of an SPDX expression gets a tag of its own.
+_TAG = "spdx-license-identifier:"
+_TAGGED = rf"regexp_replace(text, r' (?:or|and) (?<={_TAG}[^\n]{{1,200}})', ' {_TAG} ')"
+_WORDS = rf"array_remove(split(if(contains(text, '{_TAG}'), {_TAGGED}, text), r'[^\pL\pN]+'), '')"
 _PAIRS = "transform(sequence(1, size(words) - 1), at -> hash(words[at - 1], words[at]))"
-_SHINGLES = "transform(sequence(1, size(words) - 2), at -> array_join(slice(words, at, 3), ' '))"
+_SHINGLES = "transform(sequence(1, size({0}) - 2), at -> array_join(slice({0}, at, 3), ' '))"
+_PHRASES = r"""transform(regexp_extract_all(lower(text), r'\[[^\]]+\]', 0),
+    phrase -> regexp_replace(phrase, r'[^\pL\pN]+', ' '))"""
 
 
 def bands_for(similarity: float, miss_probability: float) -> int:
@@ -41,12 +52,13 @@ def bands_for(similarity: float, miss_probability: float) -> int:
 
 def _with_words(texts: DataFrame) -> DataFrame:
     """The texts of three words or more. Exploding keeps the filter from splitting them again."""
-    worded = texts.selectExpr("*", f"explode(array({_WORDS})) AS words")
+    lowered = texts.withColumn("text", F.lower("text"))
+    worded = lowered.selectExpr("*", f"explode(array({_WORDS})) AS words")
     return worded.drop("text").where("size(words) >= 3")
 
 
 def _bands(worded: DataFrame, owner: str, stride: int, bands: int) -> DataFrame:
-    """``owner`` and the ``band`` keys of all its windows."""
+    """``owner``, and the ``start``, the pairs and the ``band`` keys of all its windows."""
     last_start = f"greatest(size(pairs) - {WINDOW_PAIRS - stride + 1}, 0)"
     pairs = [f"pairs[least(start + {at}, size(pairs) - 1)] AS p{at}" for at in range(WINDOW_PAIRS)]
 
@@ -58,16 +70,16 @@ def _bands(worded: DataFrame, owner: str, stride: int, bands: int) -> DataFrame:
     return (
         worded.selectExpr(owner, f"{_PAIRS} AS pairs")
         .selectExpr(owner, "pairs", f"explode(sequence(0, {last_start}, {stride})) AS start")
-        .selectExpr(owner, *pairs)
+        .selectExpr(owner, "start", *pairs)
         .selectExpr("*", f"explode(sequence(0, {bands - 1})) AS number")
-        .selectExpr(owner, f"xxhash64(number, {minima}) AS band")
+        .selectExpr("* EXCEPT (number)", f"xxhash64(number, {minima}) AS band")
     )
 
 
 def _catalogue(spark: SparkSession, templates: Sequence[dict]) -> DataFrame:
-    schema = "array<struct<template: int, license: string, family: string, text: string>>"
+    schema = "array<struct<template: int, license: string, text: string, yields: boolean>>"
     rows = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(templates)), schema)))
-    return _with_words(rows)
+    return _with_words(rows.withColumn("phrases", F.expr(_PHRASES)))
 
 
 def _least_similarity(catalogue: DataFrame, expected: int) -> float:
@@ -86,35 +98,79 @@ def _least_similarity(catalogue: DataFrame, expected: int) -> float:
     return similarity
 
 
-def _containments(texts: DataFrame, templates: Sequence[dict], miss_probability: float):
-    """Each retrieved template of each text, with the share of its shingles that the text holds."""
+def _candidates(texts: DataFrame, catalogue: DataFrame, bands: int) -> Lookup:
+    """Per text, the templates that its windows retrieve, and the word at which each would begin.
+
+    Windows that collide by a single pair share no shingle, and so place no template.
+    """
+    index = _bands(catalogue, "template", 1, bands).withColumnsRenamed(
+        {"start": "own_start"} | {f"p{at}": f"q{at}" for at in range(WINDOW_PAIRS)}
+    )
+    places = ", ".join(
+        f"if(p{i} = q{j} AND p{i + 1} = q{j + 1}, start + {i} - own_start - {j}, NULL)"
+        for i, j in product(range(WINDOW_PAIRS - 1), repeat=2)
+    )
+    return Lookup.of(
+        _bands(_with_words(texts), "key", STRIDE, bands)
+        .join(F.broadcast(index), "band")
+        .where(f"coalesce({places}) IS NOT NULL")
+        .selectExpr("key", "template", f"explode(array({places})) AS first")
+        .where("first IS NOT NULL")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("template", "first")).alias("found"))
+        .selectExpr("key", "found.template", "found.first")
+    )
+
+
+def _notices(texts: DataFrame, templates: Sequence[dict], least: float, miss_probability: float):
+    """Each span of a text that has a template's phrases and the ``least`` share of its shingles.
+
+    The span has room for as many added words as it may lack shingles.
+    """
     catalogue = _catalogue(texts.sparkSession, templates)
     bands = bands_for(_least_similarity(catalogue, len(templates)), miss_probability)
-    index = _bands(catalogue, "template", 1, bands).distinct()
-    hits = _bands(_with_words(texts), "key", STRIDE, bands).join(F.broadcast(index), "band")
-    retrieved = hits.select("key", "template").distinct()
-    candidates = Lookup.of(retrieved.groupBy("key").agg(F.collect_list("template").alias("found")))
-    wanted = catalogue.withColumn("wanted", F.array_distinct(F.expr(_SHINGLES))).drop("words")
-    containment = F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted")
+    wanted = catalogue.selectExpr(
+        "* EXCEPT (words)",
+        f"array_distinct({_SHINGLES.format('words')}) AS wanted",
+        "size(words) AS length",
+        f"int(size(words) * {number(1 - least)}) AS room",
+    )
+    low = "greatest(first - room, 0)"
+    span = f"slice(words, {low} + 1, greatest(first + length + room - {low}, 0))"
+    has_phrases = "forall(phrases, phrase -> contains(concat_ws(' ', '', span, ''), phrase))"
+    share = f"size(array_intersect({_SHINGLES.format('span')}, wanted)) / size(wanted)"
     return (
-        _with_words(candidates.joined_to(texts, ["key"]))
-        .selectExpr("doc_id", "found", f"{_SHINGLES} AS shingles")
-        .withColumn("template", F.explode("found"))
+        _with_words(_candidates(texts, catalogue, bands).joined_to(texts, ["key"]))
+        .selectExpr("key", "doc_id", "words", "inline(arrays_zip(template, first))")
         .join(F.broadcast(wanted), "template")
-        .withColumn("containment", containment)
-        .select("doc_id", "family", "license", "template", "containment")
+        .selectExpr("* EXCEPT (words)", f"explode(array({span})) AS span")
+        .withColumn("containment", F.expr(f"if(size(span) >= 3 AND {has_phrases}, {share}, 0D)"))
+        .where(F.col("containment") >= least)
+        .drop("span", "wanted", "phrases", "room")
+    )
+
+
+def _prevailing(notices: DataFrame) -> DataFrame:
+    """The notices whose middle word lies in no longer one, and that need not yield."""
+    words = f"explode(sequence(first - {_YIELDING_WORDS}, first + length - 1)) AS word"
+    here = over(["key", "word"])
+    rivals = columns(
+        longest=f"max(if(word >= first, length, 0)) {here}", granted=f"bool_or(NOT yields) {here}"
     )
+    claims = notices.selectExpr("*", words).withColumns(rivals)
+    middles = claims.where("word = first + length div 2")
+    return middles.where("length = longest AND license IS NOT NULL AND NOT (yields AND granted)")
 
 
 def _scans(templates: Sequence[Template]) -> Iterator[list[dict]]:
     scan, characters = [], 0
-    for number, template in enumerate(templates):
+    for place, template in enumerate(templates):
         if len(template.text) > _CHARACTERS_PER_SCAN:
             raise ValueError(f"a template may have {_CHARACTERS_PER_SCAN} characters at most")
         if characters + len(template.text) > _CHARACTERS_PER_SCAN:
             yield scan
             scan, characters = [], 0
-        scan.append({"template": number, **asdict(template)})
+        scan.append({"template": place, **asdict(template)})
         characters += len(template.text)
     yield scan
 
@@ -127,30 +183,23 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per ``doc_id`` and ``license`` found anywhere in its whole ``text``.
 
-    ``containment`` is the share of a template's shingles that the text has, at least
+    ``containment`` is the share of a template's shingles that one span of the text has, at least
     ``min_containment``, and ``template`` is the index of the licence's best one (ties: the first).
-    Within a family only the licences with the highest containment are reported, so that a notice
-    is not also taken for its sibling versions. Case, punctuation and line breaks do not matter.
+    The span must also hold the template's bracketed phrases, which tell it from its siblings. A
+    notice inside a longer one does not count, so version 2.1 is not also version 2. Case,
+    punctuation and line breaks do not matter.
 
     A template of which a text has four successive words, or all three, goes unchecked with at most
     ``miss_probability``; every further shared passage is another chance to retrieve it.
 
-    Null, empty and clean texts give no row. Rows that share a ``doc_id``, null included, are
-    scanned apart and reported together. Other columns are ignored.
+    Null, empty and clean texts give no row, and neither does an empty table. Rows that share a
+    ``doc_id``, null included, are scanned apart and reported together. Other columns are ignored.
     """
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment must lie in (0, 1] and miss_probability in (0, 1)")
     texts = documents.selectExpr("doc_id", "string(text) AS text")
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
-    scans = (_containments(texts, scan, miss_probability) for scan in _scans(templates))
+    scans = (_notices(texts, scan, min_containment, miss_probability) for scan in _scans(templates))
     best = F.max(F.struct("containment", (-F.col("template")).alias("earliness"))).alias("best")
-    family_best = F.max("best.containment").over(Window.partitionBy("doc_id", "family"))
-    return (
-        reduce(DataFrame.union, scans)
-        .where(F.col("containment") >= min_containment)
-        .groupBy("doc_id", "family", "license")
-        .agg(best)
-        .withColumn("family_best", family_best)
-        .where("best.containment = family_best")
-        .selectExpr("doc_id", "license", "best.containment", "-best.earliness AS template")
-    )
+    found = _prevailing(reduce(DataFrame.union, scans)).groupBy("doc_id", "license").agg(best)
+    return found.selectExpr("doc_id", "license", "best.containment", "-best.earliness AS template")

@@ -1,7 +1,5 @@
 """What some corpus queries return, as plain DuckDB SQL, for tests to compare them with."""
 
-from dockhop.llm.license_notices import NOTICES
-
 EXACT_NEIGHBOURS_SQL = """
 WITH scaled AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
@@ -87,34 +85,3 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (cut) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
-
-_TEMPLATE_ROWS = ", ".join(
-    f"({number}, '{notice.license}', '{notice.family}', $${notice.text}$$)"
-    for number, notice in enumerate(NOTICES)
-)
-
-
-def _shingles(table: str, key: str) -> str:
-    return rf"""
-    SELECT DISTINCT {key}, string_agg(word, ' ') OVER run AS shingle
-    FROM (SELECT {key}, unnest(words) AS word, generate_subscripts(words, 1) AS place
-          FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pN]+') AS words FROM {table}))
-    WINDOW run AS (PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
-    QUALIFY count(*) OVER run = 3"""
-
-
-LICENSE_SCAN_SQL = f"""
-WITH templates(template, license, family, text) AS (VALUES {_TEMPLATE_ROWS}),
-held AS ({_shingles("documents", "doc_id")}
-), wanted AS (
-    SELECT *, count(*) OVER (PARTITION BY template) AS size
-    FROM ({_shingles("templates", "template")}) JOIN templates USING (template)
-), contained AS (
-    SELECT doc_id, family, license, template, count(*) / any_value(size) AS containment
-    FROM held JOIN wanted USING (shingle) GROUP BY doc_id, family, license, template
-)
-SELECT doc_id, license, containment, template FROM contained
-WHERE containment >= 0.85
-QUALIFY containment = max(containment) OVER (PARTITION BY doc_id, family)
-    AND row_number() OVER (PARTITION BY doc_id, license ORDER BY containment DESC, template) = 1
-"""

@@ -1,14 +1,14 @@
 """Licence scans find notices anywhere and leave other texts alone. All texts here are made up."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from dockhop.llm import licenses, queries
 from dockhop.llm.license_notices import NOTICES, Template
 from dockhop.llm.licenses import bands_for, scan_licenses
-from dockhop.llm.statements import LICENSE_SCAN_SQL
-from tests.compare import assert_same_rows, rows
+from tests.compare import rows
 from tests.llm import corpus
 from tests.llm.corpus import ODD_DOCUMENTS, random_words
 
@@ -18,7 +18,7 @@ def test_every_notice_is_found_at_every_offset_and_taken_for_no_other(spark):
     for notice in NOTICES:
         for before, after in [(0, 0), (1, 0), (0, 1), (2, 1), (33, 40), (34, 0)]:
             words = [*random_words(rng, before), notice.text, *random_words(rng, after)]
-            expected.append((len(texts), notice.license, 1.0))
+            expected += [(len(texts), notice.license, 1.0)] if notice.license else []
             texts.append((len(texts), " ".join(words)))
     found = scan_licenses(corpus.documents(spark, texts))
     assert rows(found, "doc_id", "license", "containment") == expected
@@ -28,14 +28,85 @@ def test_every_notice_is_found_at_every_offset_and_taken_for_no_other(spark):
 def test_containment_is_exact_and_its_limit_inclusive(spark):
     words = random_words(random.Random(1), 22)
     texts = [(kept, " ".join(words[:kept]).upper().replace(" ", ",\n * ")) for kept in (18, 19, 21)]
-    found = scan_licenses(corpus.documents(spark, texts), [Template("X", "X", " ".join(words))])
+    found = scan_licenses(corpus.documents(spark, texts), [Template("X", " ".join(words))])
     assert rows(found) == [(19, "X", 0.85, 0), (21, "X", 0.95, 0)]
 
 
-def test_the_query_equals_its_sql(spark, medium_dir):
-    expected = corpus.stated(LICENSE_SCAN_SQL, medium_dir, "documents")
-    assert expected.num_rows > 0
-    assert_same_rows(queries.license_scan(spark, medium_dir), expected)
+def test_the_query_finds_the_licence_lines_of_the_sample_and_no_others(spark, medium_dir):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    }
+    texts = corpus.sample(medium_dir, "documents", "doc_id", "text")
+    expected = sorted((id_, lines[line]) for id_, text in texts for line in lines if line in text)
+    assert rows(queries.license_scan(spark, medium_dir), "doc_id", "license") == expected != []
+
+
+def gnu_header(title: str, version: str) -> str:
+    return f"""Copyright (C) Someone. All rights reserved.
+     * This library is free software; you can redistribute it and/or modify it under the terms of
+     * the GNU {title} Public License as published by the Free Software Foundation; {version}."""
+
+
+BSD_HEADER = """Copyright (c) Someone. All rights reserved.
+Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+   and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+   and the following disclaimer in the documentation and/or other materials provided with the
+   distribution.
+"""
+THIRD_CLAUSE = """3. Neither the name of Some Company Ltd. nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written
+permission."""
+OR_LATER = "of the License, or (at your option) any later version"
+READ_BY_HAND = {
+    gnu_header("Lesser General", f"either version 2 {OR_LATER}"): ["LGPL-2.0"],
+    gnu_header("Lesser General", f"either version 2.1 {OR_LATER}"): ["LGPL-2.1"],
+    gnu_header("General", "either version 1, or (at your option) any later version"): ["GPL-1.0"],
+    gnu_header("General", "version 2 of the License"): ["GPL-2.0"],
+    gnu_header("General", "either version 3 of the License"): ["GPL-3.0"],
+    gnu_header("General", f"either version 9 {OR_LATER}"): ["LicenseRef-All-Rights-Reserved"],
+    BSD_HEADER: ["BSD-2-Clause"],
+    BSD_HEADER + THIRD_CLAUSE: ["BSD-3-Clause"],
+    "// SPDX-License-Identifier: MIT OR GPL-3.0": ["GPL-3.0", "MIT"],
+    "SPDX-License-Identifier: (GPL-2.0-or-later AND ISC) or MIT\nthis or Unlicense": [
+        "GPL-2.0",
+        "ISC",
+        "MIT",
+    ],
+    "Text is available under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+    "Released under MIT license.": ["MIT"],
+    "GNU General Public License v2.0 or GNU General Public License v3.0": ["GPL-2.0", "GPL-3.0"],
+    (" word" * 2000 + " ").join(["Apache license version", "license version 2", "version 2.0"]): [],
+    "All rights reserved. " * 3000 + "Photo: CC BY 2.0": [
+        "CC-BY-2.0",
+        "LicenseRef-All-Rights-Reserved",
+    ],
+}
+
+
+def test_notices_as_people_write_them(spark):
+    found = scan_licenses(corpus.documents(spark, enumerate(READ_BY_HAND)))
+    expected = [(id_, name) for id_, names in enumerate(READ_BY_HAND.values()) for name in names]
+    assert rows(found, "doc_id", "license") == expected
+
+
+def test_whole_licences_are_not_taken_for_those_that_they_mention(spark):
+    spdx = {"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"}
+    spdx |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    spdx |= {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3")}
+    spdx |= {name: name for name in ("LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    files = [file for file in Path("/usr/share/common-licenses").glob("*") if file.name in spdx]
+    if not files:
+        pytest.skip("this system keeps no licence texts")
+    found = scan_licenses(corpus.documents(spark, enumerate(map(Path.read_text, files))))
+    named = {(files[id_].name, name) for id_, name in rows(found, "doc_id", "license")}
+    assert named == {(file.name, spdx[file.name]) for file in files}
 
 
 def test_odd_rows(spark):
@@ -54,14 +125,14 @@ def test_candidates_need_no_broadcast(spark):
 
 def test_empty_table_and_unusable_catalogues(spark):
     assert scan_licenses(corpus.documents(spark, [])).count() == 0
-    for templates in ([], [Template("X", "X", "too short")]):
+    for templates in ([], [Template("X", "too short")]):
         with pytest.raises(ValueError, match="three words"):
             scan_licenses(corpus.documents(spark, []), templates)
 
 
 def test_a_large_catalogue_takes_several_scans(spark, monkeypatch):
     monkeypatch.setattr(licenses, "_CHARACTERS_PER_SCAN", 20)
-    templates = [Template("A", "A", "one two three four"), Template("B", "B", "five six seven")]
+    templates = [Template("A", "one two three four"), Template("B", "five six seven")]
     frame = corpus.documents(spark, [(1, "five six seven one two three four")])
     found = scan_licenses(frame, templates)
     assert rows(found, "license", "template") == [("A", 0), ("B", 1)]
