@@ -77,11 +77,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 24 shards of nearly equal bytes, with a checksum of its text."""
+    """Each document's place in 24 shards of nearly equal bytes, with a checksum of its text.
+
+    A null text has no bytes, and so the checksum 0.
+    """
     return shard_documents(read_table(spark, data_dir, "documents"), shards=24).selectExpr(
         "doc_id",
         "size",
-        "crc32(text) AS text_crc32",
+        "crc32(nvl(text, '')) AS text_crc32",
         "'bytes' AS law",
         "shard",
         "slot",

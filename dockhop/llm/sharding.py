@@ -7,9 +7,9 @@ passes read a narrow table of keys and sizes; the rows themselves are exchanged
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -87,34 +87,67 @@ class _Splitters:
     blocked_by_ties: bool
 
 
-def _find_splitters(keys: DataFrame, width: int, shards: int, tolerance: float, part_size: int):
-    everything = _Cell((_LOWEST,) * width, (~_LOWEST,) * width, 0, 0)
-    probes = _probes(everything, _LEAST_PROBES)
-    while cells := _histogram(keys, probes):
+def _settle(
+    keys: DataFrame, cells: list[_Cell], goals: list[tuple], may_cut: Callable[[_Cell], bool]
+) -> tuple[list[_Cell], list[int], bool]:
+    """Refine the cells until an edge is near each of the ``(goal, allowed miss)``, or none can be.
+
+    Returns the cells, the first cell after each edge, and whether equal keys kept a goal out of
+    reach.
+    """
+    while True:
         below = [0, *accumulate(cell.size for cell in cells)]
-        per_shard = max(1, min(math.ceil(below[-1] / shards / part_size), _MOST_PARTS // shards))
-        share = below[-1] / (shards * per_shard)
-        edges, missed = [], []
-        for part in range(1, shards * per_shard):
-            goal = part * share
+        edges, holding, missed = [], [], []
+        for goal, allowed in goals:
             after = max(1, bisect_left(below, goal))
             edges.append(after if below[after] - goal < goal - below[after - 1] else after - 1)
-            allowed = _PART_TOLERANCE if part % per_shard else tolerance / 2 * per_shard
-            if abs(below[edges[-1]] - goal) > min(allowed, _PART_TOLERANCE) * share:
+            holding.append(after - 1)
+            if abs(below[edges[-1]] - goal) > allowed and may_cut(cells[after - 1]):
                 missed.append(after - 1)
         divisible = [at for at in missed if cells[at].least != cells[at].greatest]
         if not divisible:
-            rows = [0, *accumulate(cell.rows for cell in cells)]
-            edges = [edge for edge in edges if edge < len(cells)]
-            tied = any(cells[at].rows > 1 for at in missed)
-            before = [0, *(rows[edge] for edge in edges)]
-            return _Splitters([cells[edge].least for edge in edges], before, per_shard, tied)
-        kept = {*edges, *missed, *(at + 1 for at in missed)} - {len(cells)}
+            return cells, edges, any(cells[at].rows > 1 for at in missed)
+        kept = {*holding, *(at + 1 for at in holding)} - {len(cells)}
         probes = {cells[at].least for at in kept}
         each = max(_PROBES_PER_SPLITTER, _LEAST_PROBES // len(divisible))
-        for at, goals in zip(*np.unique(divisible, return_counts=True)):
-            probes |= _probes(cells[at], each * int(goals))
-    return _Splitters([], [0], 1, False)
+        for at, count in zip(*np.unique(divisible, return_counts=True)):
+            probes |= _probes(cells[at], each * int(count))
+        cells = _histogram(keys, probes)
+
+
+def _find_splitters(
+    keys: DataFrame, width: int, shards: int, tolerance: float, part_size: int, grouped: int
+) -> _Splitters:
+    """First the edges of the shards, which respect groups; then those within, which need not."""
+    everything = _Cell((_LOWEST,) * width, (~_LOWEST,) * width, 0, 0)
+    if not (cells := _histogram(keys, _probes(everything, _LEAST_PROBES))):
+        return _Splitters([], [0], 1, False)
+    share, oversized = sum(cell.size for cell in cells) / shards, set()
+
+    def may_cut(cell: _Cell) -> bool:
+        group = cell.least[:grouped]
+        if not grouped or group != cell.greatest[:grouped]:
+            return True
+        if cell.size > share:
+            oversized.add(group)
+        return group in oversized
+
+    allowed = min(tolerance / 2, _PART_TOLERANCE) * share
+    goals = [(shard * share, allowed) for shard in range(1, shards)]
+    cells, edges, tied = _settle(keys, cells, goals, may_cut)
+
+    per_shard = max(1, min(math.ceil(share / part_size), _MOST_PARTS // shards))
+    if per_shard > 1:
+        below, goals = [0, *accumulate(cell.size for cell in cells)], []
+        for low, high in pairwise(below[edge] for edge in (0, *edges, len(cells))):
+            part = (high - low) / per_shard
+            goals += [(low + n * part, _PART_TOLERANCE * part) for n in range(per_shard)]
+        cells, edges, tied_within = _settle(keys, cells, goals[1:], lambda cell: True)
+        tied |= tied_within
+    rows = [0, *accumulate(cell.rows for cell in cells)]
+    edges = [edge for edge in edges if edge < len(cells)]
+    before = [0, *(rows[edge] for edge in edges)]
+    return _Splitters([cells[edge].least for edge in edges], before, per_shard, tied)
 
 
 def shard_rows(
@@ -124,13 +157,15 @@ def shard_rows(
     size: Column,
     tolerance: float = 0.001,
     part_size: int = 128 << 20,
+    grouped: int = 0,
 ) -> DataFrame:
     """Every row with its ``size``, its ``shard`` from 0 and its gapless ``slot`` in that shard.
 
     Shards and slots follow ``order``, whose columns are integers; nulls come first. A shard's size
-    is within ``tolerance`` of the mean, or as near as whole rows allow. Rows that agree in the
-    leading columns are parted only if the tolerance demands it, and rows that agree in all of them
-    then go by their place in the input. A null or negative size counts as 0.
+    is within ``tolerance`` of the mean, or as near as whole rows and groups allow. A group is the
+    rows that agree in the first ``grouped`` columns, and it is parted only if it is larger than the
+    mean shard. Rows that agree in all columns go by their place in the input. A null or negative
+    size counts as 0, and an empty table gives no rows.
 
     A shard larger than ``part_size`` is sorted by several tasks. Each partition of the result is
     one run of slots of one shard. The results replace columns of the same names. The frame is read
@@ -140,7 +175,7 @@ def shard_rows(
         raise ValueError("shards and part_size must be positive, and tolerance not negative")
     fields = [F.coalesce(term.cast("long"), F.lit(_LOWEST)) for term in order]
     keyed = pack(frame, key=F.array(*fields), size=F.greatest(size.cast("long"), F.lit(0)))
-    goal = (shards, tolerance, part_size)
+    goal = (shards, tolerance, part_size, grouped)
     splitters = _find_splitters(materialize(keyed.drop("row")), len(fields), *goal)
     if splitters.blocked_by_ties:
         place = F.monotonically_increasing_id()
@@ -166,7 +201,8 @@ def shard_documents(documents: DataFrame, shards: int, header_bytes: int = 8, **
     """``shard_rows`` for texts: a row's size is its UTF-8 bytes (null: none) and a header.
 
     The order is a hash of the text, then ``doc_id``. So every shard is a fair mix of the corpus,
-    and equal texts share a shard unless they are too many for the tolerance.
+    and equal texts share a shard unless they are too many for one.
     """
     size = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + header_bytes
-    return shard_rows(documents, shards, [F.xxhash64("text"), F.col("doc_id")], size, **options)
+    order = [F.xxhash64("text"), F.col("doc_id")]
+    return shard_rows(documents, shards, order, size, grouped=1, **options)

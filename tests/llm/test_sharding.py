@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,9 +35,30 @@ def test_the_query_places_every_document(spark, medium_dir):
         (len(text.encode()) + 8, doc_id, zlib.crc32(text.encode()), "bytes", None)
         for doc_id, text in corpus.sample(medium_dir, "documents", "doc_id", "text")
     )
+    assert len({(row[4], row[0]) for row in placed}) == len({row[4] for row in placed})
     assert corpus.physical_plan(sharded).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("part_size", [1 << 30, 30_000])
+def test_shards_equal_a_plain_sort_and_prefix_sum_over_groups(spark, medium_dir, part_size):
+    documents = queries.read_table(spark, medium_dir, "documents")
+    sized = documents.selectExpr("xxhash64(text) AS key", "doc_id", "octet_length(text) + 8 AS n")
+    ordered = rows(sized)
+    groups = [list(group) for _, group in groupby(ordered, key=lambda row: row[0])]
+    below = [0, *accumulate(sum(row[2] for row in group) for group in groups)]
+    goals = (below[-1] * shard / 24 for shard in range(25))
+    edges = [min(range(len(below)), key=lambda at: abs(below[at] - goal)) for goal in goals]
+    members = (sum(groups[edges[shard] : edges[shard + 1]], []) for shard in range(24))
+    expected = [(n, slot, row[1]) for n, own in enumerate(members) for slot, row in enumerate(own)]
+    sharded = shard_documents(documents, 24, tolerance=0, part_size=part_size)
+    assert len(groups) < len(ordered) and rows(sharded, "shard", "slot", "doc_id") == expected
+
+
+def test_a_null_text_has_the_checksum_of_no_bytes(spark, tmp_path):
+    corpus.documents(spark, [(1, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(queries.balanced_shards(spark, str(tmp_path)), "size", "text_crc32") == [(8, 0)]
+
+
 @pytest.mark.parametrize("part_size", [1 << 30, 20_000])
 def test_clustered_keys_come_out_in_order_within_the_tolerance(spark, part_size):
     key = "if(id % 3 = 0, id, if(id % 3 = 1, xxhash64(id), shiftleft(id, 30))) AS key"
@@ -62,7 +84,7 @@ def test_small_groups_stay_together_under_any_partitioning(spark):
     results = []
     for partitions in (1, 6):
         random.Random(partitions).shuffle(texts)
-        sharded = shard_documents(corpus.documents(spark, texts, partitions), 4, tolerance=0.02)
+        sharded = shard_documents(corpus.documents(spark, texts, partitions), 6)
         results.append(rows(sharded, "text", "shard", "slot", "doc_id"))
     assert results[0] == results[1]
     assert len({row[:2] for row in results[0]}) == 700
