@@ -1,23 +1,42 @@
 """Exact top-k search by inner product with vector-approximation files (Weber et al. 1998).
 
-Each dimension is cut into cells of about equally many vectors, and a vector is approximated by its
-cells. Scanning those gives every vector a lower bound on its distance, the negated inner product.
-Exact vectors are then read in order of that bound, until the next one cannot beat the k-th result.
+Each dimension is cut into cells of about equally many vectors. A vector is approximated by its
+cells, a byte each, and by how far it lies from their centres. Scanning these gives every vector a
+ceiling on its score, which is a lower bound on its distance, the negated inner product.
+
+The exact vectors are a table of their own, and no scan touches it. Each query fetches those with
+the highest ceilings of all segments. Its k-th result is certain if the last of them could not have
+beaten it; otherwise the query also fetches every further vector that still could.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from dockhop.llm import segments
-from dockhop.llm.segments import Arrays, Best
+from dockhop.llm import batches, segments
+from dockhop.llm.frames import Lookup
+from dockhop.llm.segments import Arrays
+from dockhop.runtime import materialize
 
 _LARGEST = np.iinfo(np.int64).max
 _QUERIES_PER_SCAN = 64
-# Bounds are widened by this share of the largest possible product, which covers their rounding.
-_ROUNDING = 1e-12
+_FETCHED_PER_RESULT = 3
+# Ceilings are raised by this share of the largest possible product, which covers their rounding.
+_ROUNDING = 1e-11
+_CEILINGS = "query_id long, vec_id long, score double"
+
+
+class ApproximationFiles(NamedTuple):
+    """The index as two tables: a row of ``cells`` per segment, and the exact ``vectors``."""
+
+    cells: DataFrame
+    vectors: DataFrame
 
 
 def _element_type(frame: DataFrame) -> str:
@@ -25,72 +44,129 @@ def _element_type(frame: DataFrame) -> str:
     return "bigint" if isinstance(element, IntegralType) else "double"
 
 
-def _approximate(vectors: np.ndarray, bits: int) -> Arrays:
-    """Cell ``c`` of a dimension reaches from ``marks[c]`` to ``marks[c + 1]``."""
-    quantiles = np.linspace(0, len(vectors) - 1, (1 << bits) + 1).astype(np.int64)
-    marks = np.sort(vectors, axis=0)[quantiles]
-    cells = [np.searchsorted(own[1:-1], values, "right") for own, values in zip(marks.T, vectors.T)]
-    return {"marks": marks.astype(float), "cells": np.column_stack(cells).astype(np.uint8)}
-
-
-def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+def _approximate(segment: Arrays, bits: int) -> Arrays:
+    """A cell's centre is one of the dimension's quantiles, and a value goes to the nearest."""
+    vectors = segment["vectors"].astype(float)
+    quantiles = np.linspace(0, len(vectors) - 1, min(1 << bits, len(vectors))).astype(np.int64)
+    centres = np.sort(vectors, axis=0)[quantiles]
+    marks = centres[:-1] / 2 + centres[1:] / 2
+    cells = np.column_stack(list(map(np.searchsorted, marks.T, vectors.T)))
+    misses = segments.lengths(vectors - np.take_along_axis(centres, cells, axis=0))
+    misses += _ROUNDING * (misses + segments.lengths(vectors))
+    owners = {name: segment[name] for name in ("ids", "id_offsets")}
+    return owners | {"centres": centres, "cells": cells.astype(np.uint8), "misses": misses}
+
+
+def _ceilings(segment: Arrays, block: Arrays) -> Iterator[tuple[Arrays, np.ndarray]]:
+    """Some queries at a time, with the highest score that each vector's cells allow them."""
+    width = min(block["vectors"].shape[1], segment["cells"].shape[1])
+    rough = segment["centres"][segment["cells"][:, :width], np.arange(width)]
+    rough = np.column_stack([rough, segment["misses"]])
+    for start in range(0, len(block["vec_id"]), _QUERIES_PER_SCAN):
+        some = {name: own[start : start + _QUERIES_PER_SCAN] for name, own in block.items()}
+        queries = some["vectors"][:, :width]
+        ceilings = np.column_stack([queries, segments.lengths(queries)]) @ rough.T
+        if queries.dtype.kind == "i":
+            np.maximum(np.floor(ceilings, out=ceilings), -_LARGEST, out=ceilings)
+        yield some, np.fmin(ceilings, np.inf, out=ceilings)
+
+
+def _most_promising(_number: int, segment: Arrays, block: Arrays, count: int) -> Iterator[list]:
+    for some, ceilings in _ceilings(segment, block):
+        spare = max(ceilings.shape[1] - count - 1, 0)
+        query, place = np.nonzero(ceilings >= np.partition(ceilings, spare)[:, [spare]])
+        ids, own = segments.first_ids(segment, place, count + 1)
+        query, ceilings = query[own], ceilings[query, place][own]
+        yield segments.best_rows(some["vec_id"][query], ids, ceilings, count)
+
+
+def _still_possible(_number: int, segment: Arrays, block: Arrays, k: int) -> Iterator[list]:
+    """The rows that could beat each query's k-th so far, which is ``bar_id`` with ``bar``."""
+    for some, ceilings in _ceilings(segment, block):
+        query, place = np.nonzero(ceilings >= some["bar"][:, None])
+        ids, own = segments.first_ids(segment, place, k + 1)
+        query, ceilings = query[own], ceilings[query, place][own]
+        could = (ceilings > some["bar"][query]) | (ids < some["bar_id"][query])
+        yield [some["vec_id"][query][could], ids[could], ceilings[could]]
+
+
+def _products(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Exact inner products, added in order. Integer ones that would wrap around stop instead."""
-    products = np.cumsum(vectors * query, axis=1)[:, -1]
+    products = np.cumsum(vectors * queries, axis=1)[:, -1]
     if products.dtype.kind == "f":
         return products
-    rough = vectors.astype(float) @ query.astype(float)
+    rough = np.einsum("ij,ij->i", vectors.astype(float), queries.astype(float))
     wrapped = np.abs(rough - products) > _LARGEST / 2
     return np.where(wrapped, np.where(rough > 0, _LARGEST, -_LARGEST), products)
 
 
-def _ceilings(segment: Arrays, queries: np.ndarray) -> Iterator[np.ndarray]:
-    """Per query, the highest score that each vector's cells allow."""
-    cells, dimensions = segment["cells"].astype(np.intp), np.arange(queries.shape[1])
-    low, high = segment["marks"][cells, dimensions], segment["marks"][cells + 1, dimensions]
-    extent = np.abs(segment["marks"]).max(axis=0)
-    for start in range(0, len(queries), _QUERIES_PER_SCAN):
-        some = queries[start : start + _QUERIES_PER_SCAN].astype(float)
-        ceilings = np.maximum(some, 0) @ high.T + np.minimum(some, 0) @ low.T
-        ceilings += _ROUNDING * (np.abs(some) @ extent)[:, None]
-        yield from ceilings if queries.dtype.kind == "f" else np.maximum(ceilings, -_LARGEST)
+def _fetched(vectors: DataFrame, queries: Lookup, pairs: DataFrame) -> DataFrame:
+    """The pairs with their exact ``score``. A vector is fetched once, however many want it."""
 
+    @F.arrow_udf(_element_type(vectors))
+    def score(left: pa.Array, right: pa.Array) -> pa.Array:
+        sides = [(x.to_numpy(), offsets) for x, offsets in map(batches.from_lists, (left, right))]
+        shared = np.minimum(*(np.diff(offsets) for _, offsets in sides))
+        scores = np.zeros(len(left), sides[0][0].dtype)
+        for width in np.unique(shared[shared > 0]):
+            rows = np.flatnonzero(shared == width)
+            scores[rows] = _products(*(x[at[rows, None] + np.arange(width)] for x, at in sides))
+        return pa.array(scores)
 
-def _search(segment: Arrays, queries: np.ndarray, query_ids: np.ndarray, k: int):
-    if segment["vectors"].dtype != queries.dtype:
-        raise TypeError("index and queries must both hold integers or both hold fractions")
-    for query, query_id, ceilings in zip(queries, query_ids, _ceilings(segment, queries)):
-        best, unread, step = Best(segment, query_id, k), np.arange(len(ceilings)), 2 * (k + 1)
-        while len(unread):
-            order = np.argpartition(-ceilings[unread], min(step, len(unread)) - 1)
-            places, unread = unread[order[:step]], unread[order[step:]]
-            best.offer(places, _products(segment["vectors"][places], query))
-            unread, step = unread[ceilings[unread] >= best.bar], 2 * step
-        yield best.ids, best.scores
+    wanted = Lookup.of(pairs.select("vec_id").distinct()).joined_to(vectors, ["vec_id"])
+    both = queries.joined_to(Lookup.of(wanted).joined_to(pairs, ["vec_id"]), ["query_id"])
+    return both.select("query_id", "vec_id", score("embedding", "query").alias("score"))
 
 
 def build_approximation_files(
-    vectors: DataFrame, bits: int = 6, segment_values: int = segments.SEGMENT_VALUES
-) -> DataFrame:
+    vectors: DataFrame, bits: int = 8, segment_values: int = segments.SEGMENT_VALUES
+) -> ApproximationFiles:
     """Index all rows of ``vec_id`` and ``embedding``, with ``2 ** bits`` cells per dimension.
 
     A row whose id or vector is null, or that has a null or non-finite component, takes no part.
-    Shorter vectors are padded with zeros. Of rows that share an id, the least vector counts. Other
-    columns are ignored. ``segment_values`` is the number of components that a task indexes.
+    Shorter vectors count as padded with zeros, and a very long one costs only its own bytes. Of
+    rows that share an id, the least vector counts. Other columns are ignored, and in an empty table
+    nothing is found. ``segment_values`` is the number of components that a task indexes.
     """
     if not 1 <= bits <= 8:
         raise ValueError("bits must lie between 1 and 8")
-    usable = segments.usable_vectors(vectors, _element_type(vectors))
-    return segments.build_segments(usable, lambda own: _approximate(own, bits), segment_values)
+    usable = segments.one_per_id(segments.usable_vectors(vectors, _element_type(vectors)))
+    cells = segments.build_segments(usable, segment_values, cells=partial(_approximate, bits=bits))
+    return ApproximationFiles(cells, usable)
 
 
 def exact_top_k(
-    index: DataFrame, queries: DataFrame, k: int, block_values: int = segments.QUERY_BLOCK_VALUES
+    index: ApproximationFiles,
+    queries: DataFrame,
+    k: int,
+    block_values: int = segments.QUERY_BLOCK_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries follow the same rules as indexed rows, and never find their own id. Ranks start at 1,
     and ties go to the smaller ``vec_id``. Integer vectors have exact long scores, which stop at the
-    largest long and its negative; other vectors have double scores.
+    largest long and its negative; other vectors have double scores. No queries give no rows.
     """
-    usable = segments.usable_vectors(queries, _element_type(queries))
-    return segments.search_segments(index, usable, k, _search, block_values)
+    if k < 1:
+        raise ValueError("k must be positive")
+    if _element_type(index.vectors) != (element := _element_type(queries)):
+        raise TypeError("index and queries must both hold integers or both hold fractions")
+    queries = segments.one_per_id(segments.usable_vectors(queries, element))
+    asked, count = Lookup.of(queries.toDF("query_id", "query")), _FETCHED_PER_RESULT * k
+
+    def scanned(some: DataFrame, scan) -> DataFrame:
+        return segments.scan_summaries(index.cells, some, scan, _CEILINGS, block_values)
+
+    first = segments.ranked(scanned(queries, partial(_most_promising, count=count)), count)
+    first = materialize(first)
+    best = materialize(segments.ranked(_fetched(index.vectors, asked, first), k))
+
+    kth = best.where(f"rank = {k}").selectExpr("query_id", "score AS bar", "vec_id AS bar_id")
+    unsure = kth.join(first.where(f"rank = {count}"), "query_id").where("score >= bar")
+    unsure = unsure.selectExpr("query_id AS vec_id", "double(bar) AS bar", "bar_id")
+    unsure = materialize(queries.join(unsure, "vec_id"))
+    if unsure.isEmpty():
+        return best
+    further = scanned(unsure, partial(_still_possible, k=k)).where("query_id != vec_id")
+    further = materialize(further.join(first, ["query_id", "vec_id"], "left_anti"))
+    return segments.ranked(_fetched(index.vectors, asked, further).union(best.drop("rank")), k)

@@ -8,6 +8,12 @@ once any vector that beats the current k-th would have been met with the wanted
 
 One extra coordinate gives all vectors of a segment the same length (Neyshabur and Srebro 2015),
 which makes a larger inner product a smaller angle.
+
+Each segment has a forest of its own. Segments are runs of one more hash string, so that similar
+vectors share few of them, and a few balls that hold all its vectors say where a segment lies. A
+query first visits the most promising segment. The k-th score that it finds there is its bar: it
+then visits only the segments with a ball that reaches the bar, and ascends no further than the bar
+demands. Where vectors form no clusters, every segment reaches it, and routing saves nothing.
 """
 
 import math
@@ -15,41 +21,82 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dockhop.functions.expressions import columns, named
 from dockhop.llm import batches, segments
-from dockhop.llm.segments import Arrays, Best
+from dockhop.llm.frames import Lookup
+from dockhop.llm.segments import Arrays, lengths
+from dockhop.runtime import materialize
 
 HASH_BITS = 32
 _QUERIES_PER_ASCENT = 32
+_DIMENSIONS_PER_DRAW = 1024
+_MOST_BALLS, _LEAST_PER_BALL = 256, 4
+_SEGMENTS_PER_TILE = 64
+# A segment with more blocks of visitors than this is copied, so that each has a task of its own.
+_BLOCKS_PER_TASK = 4
+# Bars and balls are eased by this share of the largest possible score, which covers rounding.
+_ROUNDING = 1e-11
 
 
-def _hash_strings(points: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """Per tree and point: the tree's number followed by the point's bits, as one integer."""
-    strings = [np.packbits(points @ own > 0, axis=1).view(">u4").ravel() for own in planes]
-    return np.array(strings, np.int64) | np.arange(len(planes))[:, None] << HASH_BITS
-
+def _hash_strings(points: np.ndarray, extra, trees: int, seed: int) -> np.ndarray:
+    """Per tree and point: the tree's number followed by the point's bits, as one integer.
 
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    """Euclidean lengths that neither overflow nor vanish on the way."""
-    return np.hypot.reduce(vectors, axis=1, initial=0.0)
+    The hyperplanes are drawn from the seed as they are needed, the ``extra`` coordinate's first.
+    """
+    strings = np.empty((trees, len(points)), np.int64)
+    for tree in range(trees):
+        dice = np.random.RandomState([seed, tree])
+        sides = np.zeros((len(points), 1)) + np.outer(extra, dice.normal(size=HASH_BITS))
+        for start in range(0, points.shape[1], _DIMENSIONS_PER_DRAW):
+            some = points[:, start : start + _DIMENSIONS_PER_DRAW]
+            sides += some @ dice.normal(size=(some.shape[1], HASH_BITS))
+        strings[tree] = np.packbits(sides > 0, axis=1).view(">u4").ravel()
+    return strings | np.arange(trees)[:, None] << HASH_BITS
 
 
-def _plant(vectors: np.ndarray, trees: int, seed: int) -> Arrays:
-    lengths = _lengths(vectors)
-    radius = lengths.max()
-    points = np.column_stack([vectors / radius, np.sqrt(1 - np.square(lengths / radius))])
-    planes = np.random.default_rng(seed).normal(size=(trees, points.shape[1], HASH_BITS))
-    strings = _hash_strings(points, planes)
+def _plant(segment: Arrays, trees: int, seed: int) -> Arrays:
+    own = lengths(segment["vectors"])
+    radius = own.max()
+    extra = np.sqrt(1 - np.square(own / radius))
+    strings = _hash_strings(segment["vectors"] / radius, extra, trees, seed)
     order = np.argsort(strings, axis=1, kind="stable")
-    return {
+    return segment | {
         "strings": np.take_along_axis(strings, order, axis=1).astype(np.uint32),
-        "places": order.astype(np.min_scalar_type(len(vectors))),
-        "planes": planes[:, :-1],
+        "places": order.astype(np.min_scalar_type(len(own))),
         "radius": radius,
+        "seed": seed,
     }
 
 
+def _balls(segment: Arrays) -> Arrays:
+    """Balls that hold all vectors; each next one starts from the farthest (Gonzalez 1985)."""
+    scale = lengths(segment["vectors"]).max()
+    points = segment["vectors"] / scale
+    rough, squares = points.astype(np.float32), np.einsum("ij,ij->i", points, points)
+    ball, distance = np.zeros(len(points), np.intp), np.full(len(points), np.inf)
+    for number in range(min(_MOST_BALLS, math.ceil(len(points) / _LEAST_PER_BALL))):
+        farthest = distance.argmax()
+        own = squares - 2 * (rough @ rough[farthest]) + squares[farthest]
+        ball[own < distance], distance = number, np.minimum(own, distance)
+    _, ball, members = np.unique(ball, return_inverse=True, return_counts=True)
+    centres, radii = np.zeros((len(members), points.shape[1])), np.zeros(len(members))
+    np.add.at(centres, ball, points / members[ball, None])
+    np.maximum.at(radii, ball, lengths(points - centres[ball]) + _ROUNDING)
+    return {"centres": centres * scale, "radii": radii * scale}
+
+
+def _reach(balls: Arrays, block: Arrays, stretch: float) -> np.ndarray:
+    """Per query, its best score in any of the balls, with their radii times ``stretch``."""
+    width = min(block["vectors"].shape[1], balls["centres"].shape[1])
+    queries = block["vectors"][:, :width]
+    scores = queries @ balls["centres"][:, :width].T
+    return (scores + np.outer(stretch * lengths(queries), balls["radii"])).max(axis=1)
+
+
 def _covered_cosine(depth: int, trees: int, recall: float) -> float:
     """The cosine above which a vector shares ``depth`` bits in some tree as often as ``recall``."""
     if not depth:
@@ -72,58 +119,83 @@ def _levels(strings: np.ndarray, asked: np.ndarray) -> Iterator[tuple[int, np.nd
         yield HASH_BITS - free, np.searchsorted(strings, [prefixes << free, prefixes + 1 << free])
 
 
-def _ascend(forest: Arrays, queries: np.ndarray, hashed: np.ndarray, rows: int, recall: float):
-    """Per query, the places and scores of the best vectors that its own ascent meets.
+def _ascend(forest: Arrays, queries: np.ndarray, hashed, bars, rows: int, recall: float):
+    """The best vectors that each query's own ascent meets, as pairs of place and query.
 
-    A query stops at the first depth that covers ``rows`` of the rows it has met. Whatever any of
-    the queries meets is read once, for one matrix product.
+    A query's bar rises to the score that ``rows`` of the rows it has met reach, and it stops at the
+    first depth that covers its bar. Whatever any query meets is read once, for one matrix product.
     """
     vectors, copies, trees = forest["vectors"], np.diff(forest["id_offsets"]), len(hashed)
-    reaches = np.maximum(_lengths(queries) * forest["radius"], np.finfo(float).tiny)
-    shape = (len(vectors), len(queries))
-    scores, met, read = np.zeros(shape), np.zeros(shape, bool), np.zeros(len(vectors), bool)
-    going, found = np.ones(len(queries), bool), [None] * len(queries)
+    reaches = np.maximum(lengths(queries) * forest["radius"], np.finfo(float).tiny)
+    scores, read = np.zeros((len(vectors), len(queries))), np.zeros(len(vectors), bool)
+    bars, going, kept = bars - _ROUNDING * reaches, np.ones(len(queries), bool), np.zeros(0, int)
     askers = np.tile(np.arange(len(queries)), 2 * trees)
     low = high = np.searchsorted(forest["strings"], hashed)
     for depth, (lower, higher) in _levels(forest["strings"], hashed):
         gains = (np.array([low - lower, higher - high]) * going).ravel()
         places = forest["places"].take(batches.ranges(np.ravel([lower, high]), gains))
-        met.ravel()[places * len(queries) + np.repeat(askers, gains)] = True
         low, high, unread = lower, higher, ~read
-        read[places] = True
-        new = np.flatnonzero(read & unread)
-        scores[new] = vectors.take(new, axis=0) @ queries.T
-
-        bars = np.where(going, reaches * _covered_cosine(depth, trees, recall), np.inf)
-        covered, owners = np.divmod(np.flatnonzero(met & (scores >= bars)), len(queries))
-        enough = np.bincount(owners, copies[covered], len(queries)) >= (rows if depth else 0)
-        for query in np.flatnonzero(going & enough):
-            own = covered[owners == query]
-            found[query], going[query] = (own, scores[own, query]), False
+        if unread.any():
+            read[places] = True
+            new = np.flatnonzero(read & unread)
+            scores[new] = vectors.take(new, axis=0)[:, : queries.shape[1]] @ queries.T
+        met = places * len(queries) + askers.repeat(gains)
+        kept = np.union1d(kept, met[scores.take(met) >= bars[askers].repeat(gains)])
+
+        kept = kept[np.lexsort((-scores.take(kept), kept % len(queries)))]
+        place, query = np.divmod(kept, len(queries))
+        before = batches.offsets_of(copies[place])[:-1]
+        before = before - before[np.searchsorted(query, query)]
+        last = (before < rows) & (before + copies[place] >= rows)
+        bars[query[last]] = scores.take(kept[last])
+        kept = kept[scores.take(kept) >= bars[query]]
+        going &= bars < reaches * _covered_cosine(depth, trees, recall)
         if not going.any():
             break
-    return found
+    return np.divmod(kept, len(queries))
 
 
-def _search(segment: Arrays, queries: np.ndarray, query_ids: np.ndarray, k: int, recall: float):
-    tree_numbers = np.arange(len(segment["planes"]))[:, None] << HASH_BITS
+def _search(segment: Arrays, block: Arrays, k: int, recall: float) -> Iterator[list]:
+    trees, queries = len(segment["strings"]), block["vectors"][:, : segment["vectors"].shape[1]]
     forest = segment | {
-        "strings": (segment["strings"] | tree_numbers).ravel(),
+        "strings": (segment["strings"] | np.arange(trees)[:, None] << HASH_BITS).ravel(),
         "places": segment["places"].ravel().astype(np.intp),
     }
-    hashed = _hash_strings(queries, segment["planes"])
+    hashed = _hash_strings(queries, 0, trees, int(segment["seed"]))
     for start in range(0, len(queries), _QUERIES_PER_ASCENT):
         some = slice(start, start + _QUERIES_PER_ASCENT)
         # One of the rows that a query meets may be its own.
-        found = _ascend(forest, queries[some], hashed[:, some], k + 1, recall)
-        for query, query_id, candidates in zip(queries[some], query_ids[some], found):
-            best = Best(segment, query_id, k)
-            best.offer(*candidates)
-            yield best.ids, np.cumsum(segment["vectors"][best.places] * query, axis=1)[:, -1]
+        asked = queries[some], hashed[:, some], block["bar"][some]
+        place, query = _ascend(forest, *asked, k + 1, recall)
+        products = segment["vectors"][place, : queries.shape[1]] * queries[start + query]
+        ids, own = segments.first_ids(segment, place, k + 1)
+        scores = np.cumsum(products, axis=1)[own, -1]
+        yield segments.best_rows(block["vec_id"][start + query[own]], ids, scores, k)
+
+
+def _visit(forest: DataFrame, visits: DataFrame, k: int, recall: float, block_values: int):
+    """What each query finds in the segment of that ``number`` from its ``bar`` up."""
+
+    def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (pair for batch in rows for pair in zip(batch["trees"], batch["block"])):
+            for found in _search(*(segments.unpacked(x.as_py()) for x in pair), k, recall):
+                yield pa.record_batch(found, ["query_id", "vec_id", "score"])
+
+    visits = materialize(visits.withColumns(columns(breadth=segments.BREADTH)))
+    kind, needed = ["number", "breadth"], named(shares=f"ceil(sum(breadth) / {block_values})")
+    shares = Lookup.of(visits.groupBy(*kind).agg(*needed))
+    dealt = shares.joined_to(visits, kind).withColumns(columns(share="pmod(hash(vec_id), shares)"))
+    blocks = dealt.groupBy(*kind, "share")
+    blocks = Lookup.of(blocks.applyInArrow(segments.packed_block, "number long, block binary"))
+    pairs = blocks.joined_to(forest.select("number", "trees"), ["number"])
+    if not shares.frame.where(f"shares > {_BLOCKS_PER_TASK}").isEmpty():
+        pairs = pairs.repartition(blocks.rows, F.xxhash64("block"))
+    return pairs.mapInArrow(search, "query_id long, vec_id long, score double")
 
 
 def _directed(frame: DataFrame) -> DataFrame:
-    return segments.usable_vectors(frame, "double").where("exists(embedding, x -> x != 0)")
+    usable = segments.usable_vectors(frame, "double")
+    return segments.one_per_id(usable.where("exists(embedding, x -> x != 0)"))
 
 
 def build_forest(
@@ -135,13 +207,26 @@ def build_forest(
     """Index all rows of ``vec_id`` and ``embedding``. More ``trees`` mean fewer candidates.
 
     A row whose id is null, or whose vector is null, zero or has a null or non-finite component,
-    takes no part. Shorter vectors are padded with zeros. Of rows that share an id, the least vector
-    counts. Other columns are ignored. ``segment_values`` is the number of components per task.
+    takes no part. Shorter vectors count as padded with zeros, and a very long one costs only its
+    own bytes. Of rows that share an id, the least vector counts. Other columns are ignored, and in
+    an empty table nothing is found. ``segment_values`` is the number of components per task.
     """
     if trees < 1:
         raise ValueError("a forest needs a tree")
-    plant = partial(_plant, trees=trees, seed=seed)
-    return segments.build_segments(_directed(vectors), plant, segment_values)
+
+    @F.arrow_udf("long")
+    def string(embeddings: pa.Array) -> pa.Array:
+        values, offsets = batches.from_lists(embeddings)
+        values, widths = values.to_numpy(), np.diff(offsets)
+        strings = np.zeros(len(widths), np.int64)
+        for width in np.unique(widths):
+            rows = np.flatnonzero(widths == width)
+            points = values[offsets[rows, None] + np.arange(width)]
+            strings[rows] = _hash_strings(points, 0, 1, seed + 1)[0]
+        return pa.array(strings)
+
+    parts = {"trees": partial(_plant, trees=trees, seed=seed), "balls": _balls}
+    return segments.build_segments(_directed(vectors), segment_values, string("embedding"), **parts)
 
 
 def nearest_neighbours(
@@ -156,9 +241,32 @@ def nearest_neighbours(
     Each true neighbour is found with probability ``recall`` at least; 1 makes the search exact.
     Queries follow the same rules as indexed rows, never find their own id, and get all other rows
     if those are fewer than ``k``. The score is the exact inner product in doubles. Ranks start at
-    1, and ties go to the smaller ``vec_id``.
+    1, and ties go to the smaller ``vec_id``. No queries give no rows.
     """
-    if not 0 < recall <= 1:
-        raise ValueError("recall must lie in (0, 1]")
-    search = partial(_search, recall=recall)
-    return segments.search_segments(forest, _directed(queries), k, search, block_values)
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be positive, and recall must lie in (0, 1]")
+
+    def promise(number: int, balls: Arrays, block: Arrays) -> Iterator[list]:
+        yield [block["vec_id"], np.full(len(block["vec_id"]), number), _reach(balls, block, 0)]
+
+    def within_reach(number: int, balls: Arrays, block: Arrays) -> Iterator[list]:
+        going = ~(_reach(balls, block, 1) < block["bar"]) & (block["home"] != number)
+        yield [block["vec_id"][going], np.full(going.sum(), number), block["bar"][going]]
+
+    def routes(asked: DataFrame, scan, value: str) -> DataFrame:
+        balls = forest.select("number", "balls")
+        schema = f"vec_id long, number long, {value} double"
+        return segments.scan_summaries(balls, asked, scan, schema, block_values, _SEGMENTS_PER_TILE)
+
+    queries = _directed(queries)
+    visit = partial(_visit, k=k, recall=recall, block_values=block_values)
+    home = named(home="max(struct(promise, number)).number")
+    homes = routes(queries, promise, "promise").groupBy("vec_id").agg(*home)
+    placed = materialize(queries.join(homes, "vec_id"))
+    first = placed.selectExpr("vec_id", "embedding", "home AS number", "double('-inf') AS bar")
+    nearby = materialize(visit(forest, first))
+
+    bars = nearby.groupBy("query_id").agg(*named(bar=f"if(count(*) = {k}, min(score), NULL)"))
+    barred = placed.join(bars.toDF("vec_id", "bar"), "vec_id", "left").fillna(-math.inf, ["bar"])
+    onward = routes(materialize(barred), within_reach, "bar").join(queries, "vec_id")
+    return segments.ranked(nearby.union(visit(forest, onward)), k)

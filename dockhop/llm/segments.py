@@ -1,10 +1,9 @@
-"""Vector indexes as DataFrames of bounded segments, and searching them block by block.
+"""Vector tables as DataFrames of bounded segments, and taking blocks of queries to them.
 
 Spark deals the vectors into segments, each of which is indexed by one task and kept as one row, so
-that an index can be saved like any table. Queries are dealt into blocks likewise. Blocks that fit
-the broadcast budget go to the segments, which then stay where they are; beyond it, every block
-meets every segment in a shuffled tile. The segments' best rows are merged per query. A task's
-memory is bounded either way, however many vectors, queries or equal vectors there are.
+that an index can be saved like any table. Only vectors of similar width share a segment, and each
+width gets as many segments as its own components need. Queries are dealt into blocks likewise. A
+task's memory is bounded, however many vectors, queries or equal vectors there are.
 """
 
 import io
@@ -13,25 +12,25 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dockhop.functions.expressions import named
 from dockhop.llm import batches
 from dockhop.llm.frames import Lookup
+from dockhop.operators.skew import rank_rows
 from dockhop.runtime import materialize
 
 Arrays = dict[str, np.ndarray]
-# Gets a segment, queries of its width, their ids and k; gives each query's best ids and scores.
-Search = Callable[[Arrays, np.ndarray, np.ndarray, int], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 SEGMENT_VALUES = 1 << 20
 QUERY_BLOCK_VALUES = 1 << 17
-# Narrower vectors count as this wide, since an index also has a cost per row.
-_LEAST_WIDTH = 64
+# A vector's width, rounded up to a power of two. An index also has a cost per row, hence the 64.
+BREADTH = "shiftleft(1L, length(bin(greatest(size(embedding), 64) - 1)))"
 _MOST_TASKS = 100_000
 _NOT_FINITE = "array(double('nan'), double('inf'), double('-inf'))"
-_SCORES = {"bigint": pa.int64(), "double": pa.float64()}
 # By NumPy's kind of number: the types in which vectors are stored, narrowest first.
 _STORED_TYPES = {"i": (np.int8, np.int16, np.int32, np.int64), "f": (np.float32, np.float64)}
 
@@ -46,147 +45,178 @@ def usable_vectors(frame: DataFrame, element: str) -> DataFrame:
     return typed.where(f"vec_id IS NOT NULL AND {finite}")
 
 
-def _grouped(frame: DataFrame, key: str, count: int):
-    """Groups by a key that is numbered from 0, dealt evenly over the tasks."""
-    tasks = min(count, _MOST_TASKS)
-    dealt = frame.withColumn("task", (F.col(key) % tasks).cast("int"))
-    return dealt.repartitionById(tasks, "task").groupBy("task", key)
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """The vectors, materialized. Of rows that share an id, the least counts."""
+    vectors = materialize(vectors)
+    if vectors.selectExpr("count(*) = count(DISTINCT vec_id)").first()[0]:
+        return vectors
+    return materialize(vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
-def _packed(arrays: Arrays) -> bytes:
-    """The arrays as bytes, with ``vectors`` in the narrowest type that holds them exactly."""
-    vectors, packed = arrays["vectors"], io.BytesIO()
-    with np.errstate(over="ignore"):
-        forms = map(vectors.astype, _STORED_TYPES[vectors.dtype.kind])
-        narrowest = next(form for form in forms if np.array_equal(form, vectors))
-    np.savez(packed, **arrays | {"vectors": narrowest})
-    return packed.getvalue()
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths that neither overflow nor vanish on the way."""
+    return np.hypot.reduce(vectors, axis=1, initial=0.0, dtype=float)
 
 
-def _unpacked(packed: bytes) -> Arrays:
-    """The arrays again, with ``vectors`` as longs or doubles."""
-    arrays = dict(np.load(io.BytesIO(packed)))
-    vectors = arrays["vectors"]
-    return arrays | {"vectors": vectors.astype(_STORED_TYPES[vectors.dtype.kind][-1])}
+def packed(arrays: Arrays) -> bytes:
+    """The arrays as bytes, with any ``vectors`` in the narrowest type that holds them exactly."""
+    if (vectors := arrays.get("vectors")) is not None:
+        with np.errstate(over="ignore"):
+            forms = map(vectors.astype, _STORED_TYPES[vectors.dtype.kind])
+            arrays = arrays | {"vectors": next(x for x in forms if np.array_equal(x, vectors))}
+    np.savez(saved := io.BytesIO(), **arrays)
+    return saved.getvalue()
 
 
-def _blocks(vectors: DataFrame, most_values: int, convert: Callable[..., Arrays]) -> DataFrame:
-    """``number`` and packed ``arrays`` per block. Of rows that share an id, the least counts."""
-    vectors = materialize(vectors)
-    ids = vectors.groupBy("vec_id").agg(*named(rows="count(*)", width="max(size(embedding))"))
-    rows, width, repeated = ids.selectExpr("count(*)", "max(width)", "max(rows) > 1").first()
-    if repeated:
-        vectors = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    count = max(1, min(rows, math.ceil(rows * max(width or 0, _LEAST_WIDTH) / most_values)))
+def unpacked(saved: bytes) -> Arrays:
+    """The arrays again, with any ``vectors`` as longs or doubles."""
+    arrays = dict(np.load(io.BytesIO(saved)))
+    if (vectors := arrays.get("vectors")) is not None:
+        arrays["vectors"] = vectors.astype(_STORED_TYPES[vectors.dtype.kind][-1])
+    return arrays
+
+
+def as_arrays(rows: pa.Table) -> Arrays:
+    """The rows by ``vec_id``: their embeddings as ``vectors``, padded with zeros, and the rest."""
+    rows = rows.sort_by("vec_id")
+    values, offsets = batches.from_lists(rows["embedding"].combine_chunks())
+    values, widths = values.to_numpy(), np.diff(offsets)
+    matrix = np.zeros((len(widths), max(widths.max(), 1)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < widths[:, None]] = values
+    rest = rows.drop_columns("embedding")
+    return {"vectors": matrix} | {name: rest[name].to_numpy() for name in rest.column_names}
 
-    def block(table: pa.Table) -> pa.Table:
-        table = table.sort_by("vec_id")
-        values, offsets = batches.from_lists(table["embedding"].combine_chunks())
-        values, lengths = values.to_numpy(), np.diff(offsets)
-        matrix = np.zeros((len(lengths), max(lengths.max(), 1)), values.dtype)
-        matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-        packed = _packed(convert(table["vec_id"].to_numpy(), matrix))
-        return pa.table({"number": table["number"][:1], "arrays": [packed]})
 
-    numbered = vectors.withColumn("number", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
-    return _grouped(numbered, "number", count).applyInArrow(block, "number long, arrays binary")
+def _grouped(frame: DataFrame, key: str, count: int):
+    """Groups by a key that is numbered from 0, dealt evenly over the tasks."""
+    tasks = min(max(count, 1), _MOST_TASKS)
+    dealt = frame.withColumn("task", (F.col(key) % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", key)
+
+
+def _dealt(vectors: DataFrame, most_values: int, order: Column | None = None):
+    """Groups by a ``number`` from 0: runs of the ``order``, or else random shares."""
+    vectors = vectors.withColumn("breadth", F.expr(BREADTH))
+    share, cases, first = "pmod(xxhash64(vec_id), {count})", ["WHEN 0 THEN 0L"], 0
+    breadths = sorted(vectors.groupBy("breadth").count().collect())
+    if order is not None and any(breadth * rows > most_values for breadth, rows in breadths):
+        keys = materialize(vectors.select("vec_id", "breadth", order.alias("key")))
+        ranks = rank_rows(keys, ["breadth"], ["key", "vec_id"], "rank").select("vec_id", "rank")
+        vectors = Lookup.of(ranks).joined_to(vectors, ["vec_id"])
+        share = "(rank - 1) div {each}"
+    for breadth, rows in breadths:
+        count = min(rows, math.ceil(rows * breadth / most_values))
+        own = share.format(count=count, each=math.ceil(rows / count))
+        cases.append(f"WHEN {breadth} THEN {first} + {own}")
+        first += count
+    numbered = vectors.withColumn("number", F.expr(f"CASE breadth {' '.join(cases)} END"))
+    return _grouped(numbered.drop("breadth", "rank"), "number", first)
 
 
 def build_segments(
-    vectors: DataFrame, index: Callable[[np.ndarray], Arrays], most_values: int
+    vectors: DataFrame,
+    most_values: int,
+    order: Column | None = None,
+    **parts: Callable[[Arrays], Arrays],
 ) -> DataFrame:
-    """Segments that hold their distinct ``vectors``, the ids of each, and what ``index`` adds."""
+    """A ``number`` per segment of ``one_per_id``, and a column of bytes for each of the ``parts``.
 
-    def segment(ids: np.ndarray, matrix: np.ndarray) -> Arrays:
-        rows = matrix.view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
-        _, first, distinct = np.unique(rows, return_index=True, return_inverse=True)
-        return {
+    Each is made from the segment's distinct ``vectors`` and the ``ids`` of each, which are in order
+    and parted by ``id_offsets``.
+    """
+
+    def index(rows: pa.Table) -> pa.Table:
+        ids, matrix = map(as_arrays(rows).get, ("vec_id", "vectors"))
+        spelled = matrix.view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+        _, first, distinct = np.unique(spelled, return_index=True, return_inverse=True)
+        segment = {
             "vectors": matrix[first],
             "ids": ids[np.argsort(distinct, kind="stable")],
             "id_offsets": batches.offsets_of(np.bincount(distinct)),
-            **index(matrix[first]),
         }
+        made = {name: [packed(part(segment))] for name, part in parts.items()}
+        return pa.table({"number": rows["number"][:1], **made})
+
+    schema = ", ".join(["number long", *(f"{name} binary" for name in parts)])
+    return materialize(_dealt(vectors, most_values, order).applyInArrow(index, schema))
 
-    return materialize(_blocks(vectors, most_values, segment))
-
-
-class Best:
-    """The ``k`` best rows of one segment that a query has met, ties to the smaller id."""
-
-    def __init__(self, segment: Arrays, query_id: int, k: int):
-        self.segment, self.query_id, self.k = segment, query_id, k
-        self.ids = self.places = np.zeros(0, np.int64)
-        self.scores = np.zeros(0, segment["vectors"].dtype)
-
-    @property
-    def bar(self) -> float:
-        """The score that a further row has to reach."""
-        return self.scores[-1] if len(self.scores) == self.k else -math.inf
-
-    def offer(self, places: np.ndarray, scores: np.ndarray) -> None:
-        """Consider the rows of the distinct vectors at ``places``, none of them offered before."""
-        spare = len(scores) - self.k - 1
-        if spare > 0:
-            good = scores >= np.partition(scores, spare)[spare]
-            places, scores = places[good], scores[good]
-        starts = self.segment["id_offsets"][places]
-        copies = np.minimum(self.segment["id_offsets"][places + 1] - starts, self.k + 1)
-        ids = np.concatenate([self.ids, self.segment["ids"][batches.ranges(starts, copies)]])
-        places = np.concatenate([self.places, np.repeat(places, copies)])
-        scores = np.concatenate([self.scores, np.repeat(scores, copies)])
-        order = np.lexsort((ids, -scores))
-        order = order[ids[order] != self.query_id][: self.k]
-        self.ids, self.places, self.scores = ids[order], places[order], scores[order]
-
-
-def _tiles(index: DataFrame, blocks: DataFrame):
-    """A group for each segment with each block, whose two rows differ in ``is_query``."""
-    segment_count, block_count = (
-        (side.agg(F.max("number")).first()[0] or 0) + 1 for side in (index, blocks)
+
+def first_ids(segment: Arrays, places: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` smallest ids of each of these distinct vectors, and whose each of them is."""
+    starts = segment["id_offsets"][places]
+    copies = np.minimum(segment["id_offsets"][places + 1] - starts, most)
+    return segment["ids"][batches.ranges(starts, copies)], np.arange(len(places)).repeat(copies)
+
+
+def best_rows(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> list:
+    """Of these rows, each query's ``k`` best other than itself; ties go to the smaller id."""
+    order = np.lexsort((ids, -scores, query_ids))
+    order = order[ids[order] != query_ids[order]]
+    asked = query_ids[order]
+    order = order[np.arange(len(order)) - np.searchsorted(asked, asked) < k]
+    return [query_ids[order], ids[order], scores[order]]
+
+
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best rows."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+
+
+def packed_block(queries: pa.Table) -> pa.Table:
+    """One row with the ``number`` of a group of queries, and their ``as_arrays`` as ``block``."""
+    return pa.table({"number": queries["number"][:1], "block": [packed(as_arrays(queries))]})
+
+
+def _tiles(bundles: DataFrame, blocks: DataFrame):
+    """A group for each bundle with each block, in which one row has the one and one the other."""
+    bundle_count, block_count = (
+        (side.agg(F.max("number")).first()[0] or 0) + 1 for side in (bundles, blocks)
     )
-    tiles = segment_count * block_count
-    down = f"explode(sequence(number, {tiles - 1}L, {segment_count}L)) AS tile"
-    across = f"explode(sequence(number * {segment_count}, (number + 1) * {segment_count} - 1))"
-    sides = index.selectExpr(down, "false AS is_query", "arrays").union(
-        blocks.selectExpr(across, "true", "arrays")
+    tiles = bundle_count * block_count
+    down = f"explode(sequence(number, {tiles - 1}L, {bundle_count}L)) AS tile"
+    across = f"explode(sequence(number * {bundle_count}, (number + 1) * {bundle_count} - 1))"
+    sides = bundles.selectExpr(down, "summaries").unionByName(
+        blocks.selectExpr(f"{across} AS tile", "block"), allowMissingColumns=True
     )
     return _grouped(sides, "tile", tiles)
 
 
-def search_segments(
-    index: DataFrame, queries: DataFrame, k: int, search: Search, most_values: int
+def scan_summaries(
+    summaries: DataFrame,
+    queries: DataFrame,
+    scan: Callable[[int, Arrays, Arrays], Iterable[list]],
+    schema: str,
+    block_values: int,
+    bundled: int = 1,
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best rows."""
-    if k < 1:
-        raise ValueError("k must be positive")
-    score_type = queries.schema["embedding"].dataType.elementType.simpleString()
-    schema = f"query_id long, vec_id long, score {score_type}"
-    result = pa.schema({"query_id": "int64", "vec_id": "int64", "score": _SCORES[score_type]})
-    blocks = Lookup.of(_blocks(queries, most_values, lambda ids, own: {"ids": ids, "vectors": own}))
-
-    def answer(packed_segment: bytes, packed_blocks: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
-        segment = _unpacked(packed_segment)
-        width = segment["vectors"].shape[1]
-        for block in map(_unpacked, packed_blocks):
-            asked = block["vectors"][:, :width]
-            asked = np.pad(asked, ((0, 0), (0, width - asked.shape[1])))
-            ids, scores = zip(*search(segment, asked, block["ids"], k))
-            query_ids = np.repeat(block["ids"], [len(own) for own in ids])
-            yield pa.record_batch([query_ids, *map(np.concatenate, (ids, scores))], schema=result)
-
-    def search_in_place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for segment, every_block in zip(*batch.columns):
-                yield from answer(segment.as_py(), every_block.as_py())
-
-    def search_tile(tile: pa.Table) -> pa.Table:
-        segment, *block = tile.sort_by("is_query")["arrays"].to_pylist()
-        return pa.Table.from_batches(answer(segment, block), result)
+    """The columns that ``scan`` yields for each segment's number and summary and each query block.
+
+    Blocks that fit the broadcast budget go to the ``summaries``, which stay where they are. Beyond
+    it, every block meets the summaries in shuffled tiles, ``bundled`` of them at a time.
+    """
+    result = to_arrow_schema(StructType.fromDDL(schema))
+    blocks = _dealt(queries, block_values).applyInArrow(packed_block, "number long, block binary")
+    blocks, summaries = Lookup.of(blocks), summaries.toDF("number", "summary")
+
+    def answers(pairs: list[dict], every_block: list[bytes]) -> Iterator[pa.RecordBatch]:
+        for pair in pairs:
+            summary = unpacked(pair["summary"])
+            for block in map(unpacked, every_block):
+                for found in scan(pair["number"], summary, block):
+                    yield pa.record_batch(found, schema=result)
+
+    def in_place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, rows):
+            yield from answers(batch.drop_columns("blocks").to_pylist(), batch["blocks"][0].as_py())
+
+    def in_tile(tile: pa.Table) -> pa.Table:
+        bundle, block = (tile[name].drop_null().to_pylist() for name in ("summaries", "block"))
+        return pa.Table.from_batches(answers(sum(bundle, []), block), result)
 
     if blocks.is_broadcast:
-        every_block = blocks.frame.agg(F.collect_list("arrays")).scalar().alias("blocks")
-        found = index.select("arrays", every_block).mapInArrow(search_in_place, schema)
-    else:
-        found = _tiles(index, blocks.frame).applyInArrow(search_tile, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+        every_block = blocks.frame.agg(F.collect_list("block")).scalar().alias("blocks")
+        return summaries.select("*", every_block).mapInArrow(in_place, schema)
+    bundles = summaries.groupBy(*named(bundle=f"number div {bundled}"))
+    bundles = bundles.agg(F.collect_list(F.struct("number", "summary"))).toDF("number", "summaries")
+    return _tiles(bundles, blocks.frame).applyInArrow(in_tile, schema)

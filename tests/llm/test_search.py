@@ -119,37 +119,85 @@ def test_nothing_to_find(spark, indexed, asked):
 )
 def test_vectors_are_stored_as_narrow_as_they_stay_exact(value, width):
     vectors = np.full((100, 100), value)
-    packed = segments._packed({"vectors": vectors})
+    packed = segments.packed({"vectors": vectors})
     assert len(packed) // vectors.size == width
-    np.testing.assert_array_equal(segments._unpacked(packed)["vectors"], vectors, strict=True)
+    np.testing.assert_array_equal(segments.unpacked(packed)["vectors"], vectors, strict=True)
 
 
-def test_both_searches_read_few_exact_vectors(monkeypatch):
+def clusters(count: int, members: int) -> np.ndarray:
     rng = np.random.default_rng(0)
-    matrix = np.repeat(rng.normal(size=(200, 32)), 20, axis=0) + rng.normal(0, 0.2, (4000, 32))
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    segment = {"vectors": matrix, "ids": np.arange(4000), "id_offsets": np.arange(4001)}
-    segment |= exact_search._approximate(matrix, 6) | prefix_forest._plant(matrix, 64, 0)
-    read = []
+    matrix = rng.normal(np.tile(rng.normal(size=(count, 32)), (members, 1)), 0.2)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def ascended(matrix: np.ndarray, step: int, trees: int, k: int, wanted: float, kind=np.ndarray):
+    """``(query_id, vec_id, score)`` from the forest of a single segment."""
+    ids = np.arange(len(matrix))
+    segment = {"vectors": matrix, "ids": ids, "id_offsets": np.arange(len(matrix) + 1)}
+    segment = prefix_forest._plant(segment, trees, 0) | {"vectors": matrix.view(kind)}
+    block = {"vectors": matrix[::step], "vec_id": ids[::step], "bar": ids[::step] - math.inf}
+    return [row for some in prefix_forest._search(segment, block, k, wanted) for row in zip(*some)]
+
+
+def test_an_ascent_reads_few_exact_vectors():
+    matrix, read = clusters(200, 20), []
 
     class Watched(np.ndarray):
         def take(self, places, axis):
             read.extend(places)
             return matrix.take(places, axis)
 
-    offer = segments.Best.offer
-    monkeypatch.setattr(segments.Best, "offer", lambda *own: (read.extend(own[1]), offer(*own)))
-    asked = (segment | {"vectors": matrix.view(Watched)}, matrix[::100], segment["ids"][::100], 5)
-    for search in (exact_search._search(*asked), prefix_forest._search(*asked, 0.9)):
-        read.clear()
-        assert all(len(ids) == 5 for ids, _ in search)
-        assert len(read) < 0.02 * 40 * 4000
+    assert len(ascended(matrix, 101, 64, 5, 0.9, Watched)) == 40 * 5
+    assert len(read) < 0.02 * 40 * 4000
 
 
 def test_full_recall_makes_the_forest_exact():
     matrix = np.random.default_rng(1).integers(-9, 10, (700, 12)).astype(float)
-    segment = {"vectors": matrix, "ids": np.arange(700), "id_offsets": np.arange(701)}
-    segment |= prefix_forest._plant(matrix, 4, 0)
-    found = prefix_forest._search(segment, matrix[::10], segment["ids"][::10], 7, 1.0)
     best = every_pair(list(enumerate(matrix.tolist())), 10, 7)
-    assert [row for ids, scores in found for row in zip(ids, scores)] == [row[2:] for row in best]
+    assert ascended(matrix, 10, 4, 7, 1.0) == [(row[0], *row[2:]) for row in best]
+
+
+def test_few_vectors_are_fetched_and_few_segments_visited(spark, monkeypatch):
+    fetch, visit, fetched, visited = exact_search._fetched, prefix_forest._visit, [], []
+
+    def counted_fetch(vectors, asked, pairs):
+        fetched.append(pairs.count())
+        return fetch(vectors, asked, pairs)
+
+    def counted_visit(forest, visits, **options):
+        visited.append(visits.count())
+        return visit(forest, visits, **options)
+
+    monkeypatch.setattr(exact_search, "_fetched", counted_fetch)
+    monkeypatch.setattr(prefix_forest, "_visit", counted_visit)
+    listed = list(enumerate(clusters(80, 200).tolist()))
+    frame, best = corpus.vectors(spark, listed), every_pair(listed, 161, 5)
+    asked, size = frame.where("vec_id % 161 = 0"), {"segment_values": 64 * 500}
+    assert rows(exact_top_k(build_approximation_files(frame, **size), asked, 5)) == best
+    assert sum(fetched) < 0.01 * 100 * len(listed)
+    forest = build_forest(frame, **size)
+    assert recall(rows(nearest_neighbours(forest, asked, 5)), best) >= 0.9
+    assert forest.count() == 32 and sum(visited) < 6 * 100
+
+
+def test_one_very_long_vector_leaves_the_other_segments_as_they_were(spark):
+    rng = np.random.default_rng(2)
+    listed = list(enumerate(rng.normal(size=(200, 64)).tolist()))
+    listed.append((-50, rng.normal(size=20_000).tolist()))
+    usual, frame = corpus.vectors(spark, listed[:-1]), corpus.vectors(spark, listed)
+    files, forest = build_approximation_files(frame), build_forest(frame)
+    without = build_approximation_files(usual).cells, build_forest(usual)
+    for index, before in zip((files.cells, forest), without):
+        same, added = rows(index)
+        assert [same] == rows(before) and sum(map(len, added[1:])) < 3 * 8 * 20_000
+    asked, best = frame.where("vec_id % 50 = 0"), every_pair(listed, 50, 150)
+    assert rows(exact_top_k(files, asked, 150)) == best
+    assert rows(nearest_neighbours(forest, asked, 150, recall=1)) == best
+
+
+def test_a_segment_that_all_queries_visit_is_searched_by_many_tasks(spark):
+    listed = list(enumerate(clusters(1, 300).tolist()))
+    frame = corpus.vectors(corpus.cramped(spark), listed)
+    forest = build_forest(frame, segment_values=64 * 150)
+    found = nearest_neighbours(forest, frame.where("vec_id % 3 = 0"), 4, 1, block_values=64 * 8)
+    assert rows(found) == every_pair(listed, 3, 4)
