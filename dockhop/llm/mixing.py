@@ -113,7 +113,8 @@ def mix_sources(
     """Each row as often as the ``source_rates`` of its ``source`` say, with its columns unchanged.
 
     The extra copy depends on ``seed`` and ``doc_id`` alone (on ``text`` where the id is null), so
-    reruns agree, and repeated rows are all treated alike. A source without a rate is left out.
+    reruns agree, and repeated rows are all treated alike. A source without a rate is left out. An
+    empty table gives no rows.
 
     With ``explain``, rows also get ``source_size``, ``target``, ``copies`` and their ``copy``
     number from 1, in place of columns of those names, and a row that is left out appears once, as

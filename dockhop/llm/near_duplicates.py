@@ -261,7 +261,8 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
     linked with nothing. Every link is confirmed on the full sets, held as 64-bit hashes.
 
     Rows that share an id are documents of their own. A null id counts as greater than all others.
-    Other columns are ignored. The documents are read twice and must be the same both times.
+    Other columns are ignored, and an empty table gives no rows. The documents are read twice and
+    must be the same both times.
     """
     least = "if(least_id_key IS NULL, doc_id, least_doc_id)"
     return _groups(documents, rule).selectExpr(

@@ -7,6 +7,7 @@ once per distinct part of a batch, for all of them in step. Nothing is shuffled.
 Texts are not normalised, so decoding gives back exactly what was encoded.
 """
 
+import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,28 @@ from dockhop.llm.trie import DoubleArrayTrie
 SPACE_MARKER = "▁"
 # How far below the rarest piece a character without a piece scores.
 _FALLBACK_PENALTY = 10.0
+# Where a model file states its type, the two types that have scores, and the widths of its floats.
+_TRAINER_FIELD, _TYPE_FIELD = 2, 3
+_UNIGRAM, _BPE = 1, 2
+_FIXED_BYTES = {1: 8, 5: 4}
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The numbers and values in a protocol buffer, of which a model file is one."""
+    stream = io.BytesIO(message)
+
+    def varint() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 0x80 else byte & 0x7F | varint() << 7
+
+    while stream.tell() < len(message):
+        number, kind = divmod(varint(), 8)
+        yield number, stream.read(_FIXED_BYTES.get(kind) or varint()) if kind else varint()
+
+
+def _model_type(model: bytes) -> int:
+    trainer = dict(_fields(model)).get(_TRAINER_FIELD, b"")
+    return dict(_fields(trainer)).get(_TYPE_FIELD, _UNIGRAM)
 
 
 def _zipf_log_scores(negated_ranks: np.ndarray) -> np.ndarray:
@@ -74,8 +97,8 @@ class PieceModel:
     def load(cls, model_file: str) -> "PieceModel":
         """The vocabulary of a SentencePiece model file that has byte fallback.
 
-        A unigram file's log scores are taken as they are. A BPE file holds negated merge ranks in
-        their place, which become log probabilities by Zipf's law.
+        The file says which type it is. A unigram file's log scores are taken as they are. A BPE
+        file holds negated merge ranks in their place, which become log probabilities by Zipf's law.
         """
         source = SentencePieceProcessor(model_file=model_file)
 
@@ -87,7 +110,7 @@ class PieceModel:
 
         pieces = [piece(id_) for id_ in range(len(source))]
         scores = np.array([source.get_score(id_) for id_ in range(len(source))])
-        if np.array_equal(scores, scores.round()):
+        if _model_type(source.serialized_model_proto()) == _BPE:
             textual = np.array([isinstance(entry, str) for entry in pieces])
             scores[textual] = _zipf_log_scores(scores[textual])
         return cls.of(pieces, scores)
@@ -162,8 +185,10 @@ def encode_pieces(documents: DataFrame, model: PieceModel, verify: bool = False)
 
     A null or empty text has no ids. A character without a piece becomes its UTF-8 bytes, and so
     does a space marker in the text itself. With ``verify``, the ids are decoded again in the same
-    task, and ``round_trip`` tells whether that gave the text. Results replace columns of the same
-    names.
+    task, and ``round_trip`` tells whether that gave the text. It is false for invalid UTF-8, which
+    comes back as U+FFFD. Among segmentations of equal score, the same one is always taken, so
+    repeated rows get equal ids. Results replace columns of the same names, and an empty table gives
+    no rows.
     """
     names = ["ids", "n_byte_ids", "round_trip"]
 

@@ -7,6 +7,7 @@ only those sums are collected.
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -96,11 +97,18 @@ def fit_quality(
     ``pooling`` is the weight of the shared covariance, and ``shrinkage`` that of the diagonal.
     Other and null labels are ignored, repeated label rows count once, and a document that has both
     labels is an example of both classes.
+
+    If a class has no example, as with an empty table, this warns. The model then accepts every text
+    if no bad one was seen, and otherwise rejects every text.
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must lie in [0, 1] and shrinkage in (0, 1]")
     moments = _moments(documents, labels)
-    examples = moments[:, 0, 0].sum()
+    bad, good = moments[:, 0, 0]
+    if not (bad and good):
+        found = f"{good:.0f} good and {bad:.0f} bad documents have labels"
+        warnings.warn(f"only {found}, so all texts will score alike", stacklevel=2)
+    examples = bad + good
 
     def scatter(sums: np.ndarray) -> np.ndarray:
         return sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:]) / max(sums[0, 0], 1)
@@ -133,7 +141,7 @@ def score_quality(
     """Every row with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` up, else 0).
 
     Only ``text`` is looked at; a null text scores like an empty one. The two results replace
-    columns of the same names, and nothing is shuffled.
+    columns of the same names, and nothing is shuffled. An empty table gives no rows.
     """
     predicted = (F.col("score") >= threshold).cast("int")
     scored = _scored(documents, model).withColumn("predicted", predicted)

@@ -118,7 +118,8 @@ def write_token_files(
     words once. ``files`` defaults to the session's number of shuffle partitions.
 
     A null text counts as empty, and invalid UTF-8 as U+FFFD. Null ids come first. Rows that share
-    an id are all written, in an order that their texts fix. Other columns are ignored.
+    an id are all written, in an order that their texts fix. Other columns are ignored, and an empty
+    table gives a store without documents.
     """
     spark = documents.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

@@ -2,6 +2,7 @@
 
 import math
 import struct
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -102,6 +103,18 @@ def test_the_query_agrees_with_the_sentencepiece_library(spark, small_dir, tmp_p
     np.testing.assert_allclose(reloaded.scores, model.scores, rtol=1e-6)
 
 
+def test_a_unigram_file_with_whole_scores_keeps_them(tmp_path):
+    whole = replace(public_model(), scores=public_model().scores.round())
+    (tmp_path / "whole.model").write_bytes(as_unigram_file(whole))
+    assert np.array_equal(PieceModel.load(str(tmp_path / "whole.model")).scores, whole.scores)
+
+
+def test_invalid_utf8_is_encoded_but_does_not_come_back(spark):
+    damaged = spark.sql("SELECT string(X'61FF62') AS text")
+    (row,) = encode_pieces(damaged, public_model(), verify=True).drop("text").collect()
+    assert row.n_byte_ids == 1 and not row.round_trip
+
+
 def test_merge_ranks_become_a_distribution():
     scores = public_model().scores
     assert math.isclose(np.exp(scores[scores < 0]).sum(), 1)

@@ -1,12 +1,13 @@
 """The quality classifier is accurate on held-out documents and is the discriminant it claims."""
 
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from dockhop.llm import queries
+from dockhop.llm import quality, queries
 from dockhop.llm.quality import fit_quality, keep_good, score_quality
 from dockhop.llm.text_statistics import STATISTICS, measure
 from tests.compare import assert_same_rows, rows
@@ -86,6 +87,13 @@ def test_a_missing_class(spark, labels, score):
     assert rows(score_quality(frame, model), "score") == [(score,)]
 
 
+def test_labels_that_match_no_document_give_a_warning(spark, monkeypatch):
+    monkeypatch.setattr(quality, "warnings", warnings := Mock())
+    labels = spark.createDataFrame([(7, 0), (8, 1)], LABELS)
+    fit_quality(corpus.documents(spark, [(1, "some words")]), labels)
+    assert "only 0 good and 0 bad documents" in warnings.warn.call_args.args[0]
+
+
 def test_empty_table(spark):
     empty = corpus.documents(spark, [])
     model = fit_quality(empty, spark.createDataFrame([(1, 0), (2, 1)], LABELS))
