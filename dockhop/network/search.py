@@ -7,7 +7,8 @@ whole plan always keeps its limits and never gets worse. It is done once the pri
 enough.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,11 +27,15 @@ from dockhop.operators.assignment import (
     in_tour_order,
 )
 from dockhop.operators.skew import lookup_join, measured_bytes
+from dockhop.operators.tours import TourSearch
 from dockhop.runtime import materialize
 from dockhop.settings import LoadRule, Terms
 from dockhop.solver.greedy import Tours, total_gain
 from dockhop.solver.search import optimise
 
+# At a mile's radius, about the pairs of one district of stations in a dense city.
+PAIRS_PER_TASK = 1000
+
 _MOVE = (*TOUR_KEY, "detour", "bikes")
 # A district tries the tours that the prices rank among these first at either station. The bound
 # covers all tours, so this can delay a proof but not falsify it.
@@ -155,3 +160,35 @@ def assign_across_tasks(
     bounds = parts.groupBy(*keys).agg(*named(upper_bound=exact_sum("upper_bound")))
     plan, size = attach_decisions(tours, moves, keys), measured_bytes(bounds, network.size)
     return lookup_join(plan, bounds, keys, size, TOUR_KEY, how="left").fillna(0.0, ["upper_bound"])
+
+
+def assign_by_size(
+    search: TourSearch,
+    tours: DataFrame,
+    keep: Sequence[str],
+    terms: Terms | None,
+    rule: LoadRule,
+    max_gap: float | None = None,
+) -> DataFrame:
+    """The columns ``keep`` of a search's shortlist, and what ``assign_optimal`` adds to them.
+
+    A window with more than ``PAIRS_PER_TASK`` station pairs is planned across tasks, and any other
+    in one. With ``terms=None``, the large windows are planned together where their terms agree.
+    """
+    keys, positions = search.keys, (*SURPLUS, *DEFICIT)
+    if search.workload.most_pairs <= PAIRS_PER_TASK:
+        return assign_optimal(tours.select(*keep), terms, rule, keys, max_gap)
+    sizes = search.windows.selectExpr(*keys, f"pairs > {PAIRS_PER_TASK} AS is_large")
+    placed = tours.select(*dict.fromkeys((*keep, *positions)))
+    placed = materialize(lookup_join(placed, sizes, keys, measured_bytes(sizes), ["trip_id"]))
+    small, large = search.by_window(placed.where("NOT is_large")), placed.where("is_large")
+    plans = [assign_optimal(small, terms, rule, keys, max_gap)]
+    for own, some in [(terms, large)] if terms else _by_terms(large):
+        plans.append(assign_across_tasks(some, own, rule, keys, max_gap))
+    return reduce(DataFrame.unionByName, plans).select(*keep, "bikes", "upper_bound", "selected")
+
+
+def _by_terms(tours: DataFrame) -> Iterator[tuple[Terms, DataFrame]]:
+    for price, capacity, vot in tours.select("price", "capacity", "vot").distinct().collect():
+        same = f"price = {number(price)} AND capacity = {capacity} AND vot = {number(vot)}"
+        yield Terms(price, capacity, vot), tours.where(same)

@@ -110,7 +110,7 @@ class _Received:
 
 
 def _after_last_arrival(planning: Planning) -> datetime:
-    arrivals = planning.status.select("received_at").union(planning.all_trips.select("received_at"))
+    arrivals = planning.status.select("received_at").union(planning.all_rides.select("received_at"))
     (last,) = arrivals.selectExpr("max(received_at)").first()
     return (last or datetime.min) + MICROSECOND
 
@@ -148,7 +148,7 @@ def update_history(planning: Planning, folder: str, until: datetime | None = Non
     new arrivals nothing is planned or written. Readings and trips must record their arrival: by the
     time that they happened, a late row cannot be told from an old one.
     """
-    if not (has_arrival_times(planning.status) and has_arrival_times(planning.all_trips)):
+    if not (has_arrival_times(planning.status) and has_arrival_times(planning.all_rides)):
         raise ValueError("an update needs readings and trips with a recorded received_at")
     table = Table(planning.spark, f"{folder}/history", CSV)
     table.require_settings(planning.settings)

@@ -6,9 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockhop.functions.geo import DEFICIT, STATION, SURPLUS
+from dockhop.functions.geo import STATION
 from dockhop.functions.tours import WINDOW
-from dockhop.network.search import assign_across_tasks
+from dockhop.network.search import assign_by_size
 from dockhop.operators import assignment, stations, trips
 from dockhop.operators.grid import Grid
 from dockhop.operators.passes import assign_in_passes
@@ -18,10 +18,7 @@ from dockhop.operators.tours import TourSearch
 from dockhop.operators.windows import assign_windows, filter_spans, spans_of
 from dockhop.runtime import ROWS_PER_TASK, knob, materialize
 from dockhop.settings import MICROSECOND, LoadRule, Settings
-from dockhop.sources.tables import Source, read_stations, read_status, read_trips
-
-# At a mile's radius, about the pairs of one district of stations in a dense city.
-PAIRS_PER_TASK = 1000
+from dockhop.sources.tables import Source, read_stations, read_status, read_trips, unnumbered_trips
 
 
 @dataclass(frozen=True, eq=False)
@@ -109,6 +106,11 @@ class Planning:
         """All trips, as recorded."""
         return read_trips(self.source)
 
+    @cached_property
+    def all_rides(self) -> DataFrame:
+        """All trips, without ids."""
+        return unnumbered_trips(self.source)
+
     @cached_property
     def readings(self) -> DataFrame:
         """The active readings by window, wherever their station is."""
@@ -191,21 +193,9 @@ class Planning:
         return self.optimised(self.shortlist, rule, *WINDOW, *assignment.DECISION_INPUTS, *carry)
 
     def optimised(self, tours: DataFrame, rule: LoadRule, *keep: str) -> DataFrame:
-        """The columns ``keep`` of a shortlist of this run, with the decision of the optimiser.
-
-        A window is searched in one task, unless it has more than ``PAIRS_PER_TASK`` station pairs.
-        """
+        """The columns ``keep`` of a shortlist of this run, with the decision of the optimiser."""
         terms, max_gap = self.settings.terms, self.settings.max_gap
-        if self.search.workload.most_pairs <= PAIRS_PER_TASK:
-            return assignment.assign_optimal(tours.selectExpr(*keep), terms, rule, max_gap=max_gap)
-        sizes = self.search.windows.selectExpr(*WINDOW, f"pairs > {PAIRS_PER_TASK} AS is_large")
-        placed = tours.selectExpr(*dict.fromkeys((*keep, *SURPLUS, *DEFICIT)))
-        placed = materialize(lookup_join(placed, sizes, WINDOW, measured_bytes(sizes), ["trip_id"]))
-        small = self.search.by_window(placed.where("NOT is_large"))
-        both = assignment.assign_optimal(small, terms, rule, max_gap=max_gap).unionByName(
-            assign_across_tasks(placed.where("is_large"), terms, rule, max_gap=max_gap)
-        )
-        return both.drop("is_large", *{*SURPLUS, *DEFICIT}.difference(keep))
+        return assign_by_size(self.search, tours, keep, terms, rule, max_gap)
 
     def audited(self, plan: DataFrame, rule: LoadRule) -> DataFrame:
         """An optimised plan, materialized and shown to keep its limits and its gap."""

@@ -15,6 +15,7 @@ from dockhop.functions.clock import seconds_between, time_bucket
 from dockhop.functions.expressions import is_finite, named
 from dockhop.functions.geo import STATION, in_area
 from dockhop.functions.tours import TOUR_KEY, gain
+from dockhop.network.search import assign_by_size
 from dockhop.operators import assignment, stations
 from dockhop.operators.grid import OwnGrids
 from dockhop.operators.reports import plan_totals
@@ -100,23 +101,21 @@ def _pairs(source: Source, layout: str, requests: DataFrame) -> DataFrame:
     return stations.station_pairs(targets, OwnGrids(), "max_pair_miles", REQUEST)
 
 
-def _shortlists(source: Source, lists: DataFrame, requests: DataFrame) -> DataFrame:
-    """The tours of each request. Very deep shortlists are searched apart from the others."""
+def _plans(source: Source, lists: DataFrame, requests: DataFrame) -> DataFrame:
+    """The best full loads of each request. Very deep shortlists are searched apart."""
 
-    def tours(some: DataFrame, extent: _Extent) -> DataFrame:
+    def plan(some: DataFrame, extent: _Extent) -> DataFrame:
         trips = read_trips(source, [(extent.start, extent.end)])
         trips = filter_trips(_by_request(trips, "pickup_at", some, extent), area=None)
         search = TourSearch(trip_distances(trips), lists, OwnGrids(), "max_detour_miles", REQUEST)
-        return (
-            shortlist(search, extent.depth)
-            .where("best_rank <= shortlist_depth")
-            .select(*REQUEST, *assignment.DECISION_INPUTS, "price", "capacity", "vot")
-        )
+        tours = shortlist(search, extent.depth).where("best_rank <= shortlist_depth")
+        keep = (*REQUEST, *assignment.DECISION_INPUTS, "price", "capacity", "vot")
+        return assign_by_size(search, tours, keep, None, LoadRule.FIXED)
 
     shallow, deep = requests.where(_SHALLOW), requests.where(f"NOT {_SHALLOW}")
-    parts = [tours(shallow, _extent(shallow))]
+    parts = [plan(shallow, _extent(shallow))]
     if (extent := _extent(deep)).requests:
-        parts.append(tours(deep, extent))
+        parts.append(plan(deep, extent))
     return reduce(DataFrame.union, parts)
 
 
@@ -131,9 +130,8 @@ def plan_requests(
     checked = requests.withColumn("valid", F.expr(f"({IS_VALID}) IS TRUE"))
     valid = _prepared(checked.where("valid").drop("valid"))
     lists = materialize(stations.partner_lists(_pairs(source, layout, valid)))
-    rule = LoadRule.FIXED
-    plan = assignment.assign_optimal(_shortlists(source, lists, valid), None, rule, REQUEST)
-    plan = assignment.check_limits(materialize(plan), REQUEST, max_gap=rule.default_gap)
+    plan = materialize(_plans(source, lists, valid))
+    assignment.check_limits(plan, REQUEST, max_gap=LoadRule.FIXED.default_gap)
 
     moves = assignment.selected_tours(plan, None)
     moves = moves.select(*REQUEST, *TOUR_KEY, "bikes", "detour", "gain")

@@ -47,7 +47,7 @@ def assign_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window with its number of raw readings and trips."""
     planning = hourly(spark, data_dir)
-    return windows.window_volumes(planning.status, planning.all_trips, planning.settings.schedule)
+    return windows.window_volumes(planning.status, planning.all_rides, planning.settings.schedule)
 
 
 def active_readings(spark: SparkSession, data_dir: str) -> DataFrame:

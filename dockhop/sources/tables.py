@@ -225,6 +225,11 @@ def read_status(source: Source, layout: str = "archive") -> DataFrame:
     return _in_common_form(source, _tables_of(layout)[1], "station_id")
 
 
+def unnumbered_trips(source: Source) -> DataFrame:
+    """``read_trips`` without the ids, for work that needs none and so should not wait for them."""
+    return _in_common_form(source, "taxi_trips", "trip_id").drop("trip_id")
+
+
 def read_trips(source: Source, spans: Sequence[Span] = ()) -> DataFrame:
     """Every taxi trip, with its times, riders, metered miles, fare and two ends.
 
@@ -236,5 +241,5 @@ def read_trips(source: Source, spans: Sequence[Span] = ()) -> DataFrame:
         return trips
     spans = [whole_hours(*span) for span in spans]
     if isinstance(source, ParquetFolder):
-        trips = _in_common_form(replace(source, spans=spans), "taxi_trips", "trip_id")
+        trips = unnumbered_trips(replace(source, spans=spans))
     return with_trip_ids(trips.drop("trip_id"), spans)

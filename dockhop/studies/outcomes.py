@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from dockhop.functions.clock import seconds_between, time_bucket
 from dockhop.functions.expressions import columns, named
+from dockhop.functions.geo import DEFICIT, SURPLUS
 from dockhop.functions.tours import TOUR_KEY, WINDOW, gain
-from dockhop.operators.assignment import assign_optimal, with_gap
+from dockhop.operators.assignment import DECISION_INPUTS, with_gap
 from dockhop.operators.readings import readings_as_of
 from dockhop.operators.reports import plan_totals
 from dockhop.operators.skew import rank_rows
@@ -21,11 +22,11 @@ from dockhop.settings import LoadRule
 
 def optimality_gaps(planning: Planning) -> DataFrame:
     """Per window and load rule, the optimiser's gain against a bound that no plan can exceed."""
-    terms, max_gap = planning.settings.terms, planning.settings.max_gap
-    tours = materialize(planning.tours())
+    terms = planning.settings.terms
+    tours = planning.search.by_window(materialize(planning.tours(*SURPLUS, *DEFICIT)))
     totals = named(gain=f"sum(if(selected, {gain(terms)}, 0D))", upper_bound="max(upper_bound)")
     fixed, variable = (
-        assign_optimal(planning.search.by_window(tours), terms, rule, max_gap=max_gap)
+        planning.optimised(tours, rule, *WINDOW, *DECISION_INPUTS)
         .groupBy(*WINDOW, F.lit(rule.value).alias("load_rule"))
         .agg(*totals)
         for rule in LoadRule
@@ -111,8 +112,8 @@ def trip_funnel(planning: Planning) -> DataFrame:
     trip = (*WINDOW, "trip_id", "pickup_at")
     decided = planning.quick_plan("pickup_at").groupBy(*trip).agg(*named(chosen="any(selected)"))
     return (
-        tally(planning.all_trips.where("pickup_at IS NOT NULL"), trips="true")
-        .union(tally(assign_windows(planning.all_trips, "pickup_at", schedule), in_window="true"))
+        tally(planning.all_rides.where("pickup_at IS NOT NULL"), trips="true")
+        .union(tally(assign_windows(planning.all_rides, "pickup_at", schedule), in_window="true"))
         .union(tally(planning.trips, eligible="true"))
         .union(tally(planning.search.candidates().select(*trip).distinct(), with_tour="true"))
         .union(tally(decided, shortlisted="true", selected="chosen"))

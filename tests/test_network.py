@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from dockhop.network import districts, parts, search
 from dockhop.network.values import bottleneck_values
 from dockhop.operators.assignment import assign_optimal
 from dockhop.plans.network import network_planning, plan_network
+from dockhop.plans.requests import plan_requests
 from dockhop.queries import assignments
 from dockhop.queries.inputs import hourly
 from dockhop.runtime import ROWS_PER_TASK, materialize, side_by_side
@@ -133,6 +135,37 @@ def test_small_windows_against_trying_every_plan(spark, rule):
     assert parts.undominated(paying, least).count() < 0.9 * paying.count()
 
 
+def test_the_independent_districts_of_a_window_run_in_separate_tasks(spark, monkeypatch):
+    windows, tours, targets, tasks = random_windows(30), [], {}, []
+    for first, (own_tours, own_targets) in zip(range(0, 300, 10), windows):
+        tours += [(*(first + id_ for id_ in tour[:3]), tour[3]) for tour in own_tours]
+        targets |= {first + station: target for station, target in own_targets.items()}
+
+    def watched(own, *terms):
+        tasks.append(own.selectExpr("spark_partition_id()").distinct().count())
+        return assign_optimal(own, *terms)
+
+    monkeypatch.setattr(search, "assign_optimal", watched)
+    window = shortlists(spark, [(tours, targets)])
+    plan = search.assign_across_tasks(window, Terms(), LoadRule.FIXED)
+    best = sum(brute_force.best_gain(*own, Terms(), 4) for own in windows)
+    assert gains_and_bounds(plan, LoadRule.FIXED)[0][0] >= 0.98 * best and tasks[0] > 1
+
+
+def test_large_requests_are_planned_across_tasks_on_their_own_terms(spark, tmp_path, monkeypatch):
+    terms = [(2.0, 4, 6.0, 1.0), (3.0, 2, 1.0, 1.0), (2.0, 4, 6.0, 0.7)]
+    asked = [(n, at(), at(1), *tables.STUDY_AREA, *own, 1.0, 50) for n, own in enumerate(terms)]
+    data_dir = tables.write(tmp_path / "data", **tables.worked_example(), run_requests=asked)
+    source = hourly(spark, data_dir).source
+    whole = plan_requests(source, source.table("run_requests"), str(tmp_path), "archive")
+    monkeypatch.setattr(search, "PAIRS_PER_TASK", 2)
+    spy = Mock(wraps=search.assign_across_tasks)
+    monkeypatch.setattr(search, "assign_across_tasks", spy)
+    spread = plan_requests(source, source.table("run_requests"), str(tmp_path), "archive")
+    assert_same_rows(spread, whole)
+    assert spy.call_count == 2 and rows(whole, "pairs") == [(2,), (3,), (3,)]
+
+
 def test_a_mass_of_copies_is_cut_to_what_could_be_used(spark):
     """Three loads can keep only three copies busy, and trip 888 is always free for station 1."""
     copies = [(trip, giver, 9, 0.1) for trip in range(500) for giver in (1, 2)]

@@ -228,7 +228,7 @@ def test_one_vast_request_leaves_the_others_their_cut_and_their_grid(spark, crow
     assert rows(prepared, "request_id", "level", "cell_height") == sizes
     source = ParquetFolder(spark, crowded_dir)
     lists = requests.stations.partner_lists(requests._pairs(source, "archive", prepared))
-    plan = physical_plan(requests._shortlists(source, lists, prepared))
+    plan = physical_plan(requests._plans(source, lists, prepared))
     assert "row_number(), 50, Partial" in plan
 
 
