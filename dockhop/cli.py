@@ -31,7 +31,6 @@ from dockhop.settings import SHOWCASE_WINDOW, Area, LoadRule, Schedule, Settings
 from dockhop.sources import exports, mapped, programmes, tables
 from dockhop.sources.database import Database
 from dockhop.sources.loaded import Loaded
-from dockhop.sources.solutions import SOLUTION_FILES
 from dockhop.sources.store import Table
 from dockhop.streaming import closing, status, targets, tours
 
@@ -145,7 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     scheduled("models", _models)
     solved = scheduled("solutions", _solutions)
     solved.add_argument("folder", help="holds a file per window, named or placed like its model")
-    solved.add_argument("--pattern", default=SOLUTION_FILES, help="names of the solution files")
+    solved.add_argument("--pattern", help="read only the files named so, such as '*.sol'")
     scheduled("values", _values)
     scheduled("rides", _rides).add_argument("path", help="Parquet, or what `load rides` saved")
     scheduled("dispatch", _dispatch)

@@ -5,9 +5,10 @@ from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import named, number
-from dockhop.functions.geo import DROPOFF, PICKUP, z_order
+from dockhop.functions.geo import DROPOFF, PICKUP, Point, z_order
 from dockhop.operators.trips import stays_in_area, trip_distances
 from dockhop.settings import Area
 from dockhop.sources.arranged import ArrangedTable
@@ -91,8 +92,10 @@ def study_areas(table: ArrangedTable, requests: DataFrame, folder: str) -> dict[
     boxes = requests.dropna(subset=list(_EDGES)).select("request_id", *named(**_ON_THE_GLOBE))
     area = f"min(request_id) OVER (PARTITION BY {', '.join(_EDGES)}) AS area"
     boxes = boxes.where("min_lat <= max_lat AND min_lon <= max_lon").selectExpr("*", area)
-    distinct = boxes.where("area = request_id").select("area", *_EDGES).toLocalIterator()
-    areas = {name: Area(*edges) for name, *edges in distinct}
+    # Areas become filters of scans, and neighbours should share theirs.
+    by_corner = map(F.expr, z_order(Point("min_lat", "min_lon")))
+    distinct = boxes.where("area = request_id").select("area", *_EDGES).orderBy(*by_corner)
+    areas = {name: Area(*edges) for name, *edges in distinct.toLocalIterator()}
 
     def by_request(rows: DataFrame) -> DataFrame:
         return boxes.select("area", "request_id").join(rows, "area").drop("area")

@@ -17,7 +17,7 @@ from dockhop.plans.planning import Planning
 from dockhop.runtime import materialize
 from dockhop.settings import Terms
 from dockhop.sources.exports import Export, publish_csv, require_settings
-from dockhop.sources.solutions import SOLUTION_FILES, SolutionFiles, read_solutions
+from dockhop.sources.solutions import SolutionFiles, read_solutions
 
 # Why a solution is refused; of several reasons, the first in this list counts.
 REFUSALS = ("unreadable", "unknown", "fractional", "overdrawn")
@@ -103,7 +103,7 @@ def audit_solutions(tours: DataFrame, solutions: SolutionFiles, terms: Terms) ->
 
 
 def import_solutions(
-    planning: Planning, solution_folder: str, folder: str, pattern: str = SOLUTION_FILES
+    planning: Planning, solution_folder: str, folder: str, pattern: str | None = None
 ) -> dict[str, Export]:
     """Audit the solution files, and publish the outcome as CSV reports in the folder.
 

@@ -15,8 +15,10 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-SOLUTION_FILES = "*.{sol,txt}"
+from dockhop.sources.files import Folder
+from dockhop.sources.store import REPORT_MARK
 
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?)$"
 _STAMP = r"regexp_extract(file, r'.*(\d{8}T\d{6}(?:\.\d{6})?)')"
 _READABLE = f"regexp_replace({_STAMP}, '(....)(..)(..)T(..)(..)(.+)', '$1-$2-$3 $4:$5:$6')"
 _WINDOW = f"try_cast({_READABLE} AS timestamp_ntz) AS window_start"
@@ -36,18 +38,22 @@ class SolutionFiles(NamedTuple):
     lines: DataFrame
 
 
-def read_solutions(
-    spark: SparkSession, folder: str, pattern: str = SOLUTION_FILES
-) -> SolutionFiles:
-    """The files at any depth of the folder whose names match ``pattern``, whatever they hold."""
+def read_solutions(spark: SparkSession, folder: str, pattern: str | None = None) -> SolutionFiles:
+    """The files at any depth of the folder whose names match ``pattern``, whatever they hold.
+
+    By default those are all files, or ``*.sol`` if the folder is the export of the models itself.
+    A compressed file counts as malformed, since unpacking a damaged one would stop the whole job.
+    """
+    pattern = pattern or ("*.sol" if Folder(spark, folder).has(REPORT_MARK) else "*")
     text = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern).text(folder)
     # An empty file is a solution too, but only the listing shows it.
     listed = spark.createDataFrame(pa.table({"file": pa.array(text.inputFiles(), pa.string())}))
+    content = f"regexp_replace(value, r'{_IGNORED}', '') AS line"
     lines = (
-        text.selectExpr(
-            "_metadata.file_path AS file", f"regexp_replace(value, r'{_IGNORED}', '') AS line"
-        )
+        text.where(f"_metadata.file_name NOT RLIKE r'{_COMPRESSED}'")
+        .selectExpr("_metadata.file_path AS file", content)
         .where("line != ''")
+        .union(listed.where(f"file RLIKE r'{_COMPRESSED}'").selectExpr("file", "'(compressed)'"))
         .selectExpr(
             _WINDOW,
             "line",

@@ -26,6 +26,7 @@ ACCEPTED = {
 }
 REFUSED = {
     None: ("unreadable", "0 files"),
+    "no archive": ("unreadable", "compressed"),
     f"{FULL}bikes_{TWO}": ("unreadable", "malformed line"),
     f"bikes_{ONE} 4 4": ("unreadable", "malformed line"),
     f"bikes_{ONE} nan": ("unreadable", "malformed line"),
@@ -53,6 +54,7 @@ def test_every_kind_of_file_gets_its_verdict(spark, tmp_path):
     data_dir = tables.write(tmp_path / "data", **joined)
     (folder / "again").mkdir(parents=True)
     names = [f"{at(hour, 1):%Y%m%dT%H%M%S}.sol" for hour in range(len(texts))]
+    names[texts.index("no archive")] += ".gz"
     for hour, text in enumerate(texts):
         if text is not None:
             trip_ids = range(10 * hour, 10 * hour + 3)
@@ -73,8 +75,8 @@ def test_every_kind_of_file_gets_its_verdict(spark, tmp_path):
         entry = faults[row.window_start]
         assert row[1:] == (verdict, *[None] * 7), entry
         assert entry.verdict == verdict and fault in entry.fault and len(entry.fault) < 300
-        assert fault == "0 files" or entry.file.endswith(f"{row.window_start:%Y%m%dT%H%M%S}.sol")
-    assert [row.verdict for row in quarantine].count("unmatched") == 2
+        assert fault == "0 files" or f"/{row.window_start:%Y%m%dT%H%M%S}.sol" in entry.file
+    assert [row.verdict for row in quarantine].count("unmatched") == 3
     assert len(csv_rows(out / "kpis")) == len(ACCEPTED)
     assert sorted(row["bikes"] for row in csv_rows(out / "selected_tours")) == list("0234444")
 
@@ -90,9 +92,9 @@ def test_the_way_to_a_solver_and_back(spark, odd_dir, tmp_path):
         values = (loads[x] if kind == "bikes" else loads[x] > 0 for kind, x in named)
         model.with_name("best.sol").write_text("".join(map("{} {:e}\n".format, names, values)))
 
-    kpis = import_solutions(planning, models.path, out, "*.sol")["kpis"].read().drop("gain")
+    kpis = import_solutions(planning, models.path, out)["kpis"].read().drop("gain")
     assert_same_rows(kpis, reports.window_kpis(plan, Terms()))
-    cli.main(["solutions", models.path, "--pattern=*.sol", "--data", odd_dir, "--out", out], spark)
+    cli.main(["solutions", models.path, "--data", odd_dir, "--out", out], spark)
     assert len(csv_rows(tmp_path / "selected_tours")) == plan.where("selected").count()
     assert csv_rows(tmp_path / "quarantine") == []
     assert "models" in exports.current_folders(spark, out)

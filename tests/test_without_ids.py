@@ -72,6 +72,15 @@ def test_a_window_alone_and_among_more_trips_is_the_same(spark, planned, tmp_pat
     assert len(moves) == own.where("bikes > 0").count() > 0 and set(TRIP_FIELDS) < set(moves[0])
 
 
+def test_the_rides_command_takes_a_plain_table(spark, worked_dir, tmp_path):
+    trips = tables.worked_example()["taxi_trips"]
+    tables.add_file(tmp_path, "taxi_trips", trips, without=["trip_id", "received_at"])
+    folders = ["--data", worked_dir, "--out", str(tmp_path)]
+    cli.main(["rides", f"{tmp_path}/taxi_trips.parquet", *folders], spark)
+    traced = {(row["trip_no"], row["fare_amount"]) for row in csv_rows(tmp_path / "selected_tours")}
+    assert traced == {("2", "7.5"), ("3", "8.0"), ("4", "9.0")}
+
+
 def test_a_window_reads_little_more_than_the_hours_it_touches(spark, tmp_path):
     lines = as_lines([trip for hour in range(48) for trip in busy_day(hour)])
     data_dir = tables.write(tmp_path, trip_lines=random.Random(0).sample(lines, len(lines)))
