@@ -111,7 +111,8 @@ def test_the_sketch_never_counts_too_few():
 def test_few_single_windows_and_two_of_a_mass_reach_the_grouping():
     rng = random.Random(2)
     texts = [" ".join(corpus.random_words(rng, 204)) for _ in range(100)] + 5000 * ["v w x y z"]
-    bundle = pa.table({"doc_id": range(len(texts)), "text": texts, "bundle": [0] * len(texts)})
+    ones = [1] * len(texts)
+    bundle = pa.table({"doc_id": range(len(texts)), "text": texts, "copies": ones, "bundle": ones})
     steps = passages._Steps(window=5, shards=1, depth=3, counters_per_window=4)
     suspects = steps.suspects(bundle, steps.estimate(steps.sketch(bundle)))
     assert 2 < len(passages._entries(suspects, passages._SUSPECT)[0]) < 0.02 * 100 * 200
