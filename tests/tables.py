@@ -214,6 +214,7 @@ def odd_world(seed: int = 7) -> dict[str, list[tuple]]:
     archive = _odd_readings(dice, ids[:-1] + [555], _BLOCKS[:-1])
     feed = [(n, at(30 * n), text) for n, (text, _) in enumerate(PAYLOAD_REASONS)]
     terms = [(2, 4, 6), (0.5, 1, 3), (3, 7, 0), (2, 0, 6), (nan, 4, 6), (2, 4, inf)]
+    areas = [STUDY_AREA, STUDY_AREA, (40.72, 40.74, -inf, -73.99), (40.7, nan, -75, -73)]
     return {
         "stations": stations + stations[:3],
         "live_stations": 2 * changed + stations[1:4] + stations[5:-1],
@@ -223,6 +224,7 @@ def odd_world(seed: int = 7) -> dict[str, list[tuple]]:
         "trip_lines": [(n, "delivery.csv", text) for n, (text, _) in enumerate(LINE_VERDICTS)],
         "status_feed": feed + feed[:5],
         "price_scenarios": [(n, *row) for n, row in enumerate([*terms, (-1.0, 4, 6.0)])],
+        "run_requests": [(n, at(), at(1), *x, 2, 4, 6, 1, 1, 50) for n, x in enumerate(areas)],
     }
 
 

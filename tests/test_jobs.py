@@ -194,7 +194,7 @@ def test_each_request_is_planned_as_if_alone(spark, tmp_path):
     faults = [(1, noon - 2 * hour), (2, 41.0), (6, nan), (7, 0), (8, -1.0), (9, inf), (11, 0)]
     invalid = [(*usual[:place], value, *usual[place + 1 :]) for place, value in faults]
     requests = [(n, *request) for n, request in enumerate([*valid, usual, no_data, *invalid])]
-    data_dir = tables.write(tmp_path / "data", **tables.odd_world(), run_requests=requests)
+    data_dir = tables.write(tmp_path / "data", **tables.odd_world() | {"run_requests": requests})
     source = ParquetFolder(spark, data_dir)
 
     outcomes = plan_requests(source, source.table("run_requests"), str(tmp_path))
