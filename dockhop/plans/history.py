@@ -17,7 +17,7 @@ from dockhop.plans.planning import Planning
 from dockhop.settings import MICROSECOND, LoadRule
 from dockhop.sources.exports import Export, publish_csv
 from dockhop.sources.store import CSV, Table
-from dockhop.sources.tables import Source, has_arrival_times
+from dockhop.sources.tables import Source, has_arrival_times, narrowed
 
 WINDOWS_PER_SAVE = 31 * 24
 
@@ -100,8 +100,11 @@ class _Received:
     def spark(self):
         return self.source.spark
 
+    def narrowed(self, **spans) -> "_Received":
+        return replace(self, source=narrowed(self.source, **spans))
+
     def table(self, name: str) -> DataFrame:
-        rows = self.source.table(name)
+        rows = narrowed(self.source, arrived=[(self.since, self.until)]).table(name)
         if "received_at" not in rows.columns:
             return rows
         return rows.where(

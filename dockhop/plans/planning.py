@@ -18,7 +18,14 @@ from dockhop.operators.tours import TourSearch
 from dockhop.operators.windows import assign_windows, filter_spans, spans_of
 from dockhop.runtime import ROWS_PER_TASK, knob, materialize
 from dockhop.settings import MICROSECOND, LoadRule, Settings
-from dockhop.sources.tables import Source, read_stations, read_status, read_trips, unnumbered_trips
+from dockhop.sources.tables import (
+    Source,
+    narrowed,
+    read_stations,
+    read_status,
+    read_trips,
+    unnumbered_trips,
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,6 +50,11 @@ class Planning:
         """The session that reads the inputs."""
         return self.source.spark if self.source else self.known_trips.sparkSession
 
+    @property
+    def spans(self) -> tuple[tuple[datetime, datetime], ...]:
+        """The stretches of time whose readings and trips the run needs."""
+        return self.only_spans or (self.settings.schedule.span,)
+
     def with_settings(self, **changes) -> "Planning":
         """The same run with some settings changed."""
         return replace(self, settings=replace(self.settings, **changes))
@@ -59,8 +71,8 @@ class Planning:
             schedule = replace(schedule, first=spans[0][0], stop=stop)
         else:
             schedule = replace(schedule, stop=schedule.first)
-        narrowed = self.with_settings(schedule=schedule)
-        return replace(narrowed, only_windows=windows, only_spans=spans)
+        shortened = self.with_settings(schedule=schedule)
+        return replace(shortened, only_windows=windows, only_spans=spans)
 
     def _in_windows(self, rows: DataFrame, time: str) -> DataFrame:
         if len(self.only_spans) > 1:
@@ -114,7 +126,8 @@ class Planning:
     @cached_property
     def readings(self) -> DataFrame:
         """The active readings by window, wherever their station is."""
-        return self.usable_readings(self.status)
+        source = narrowed(self.source, happened=self.spans)
+        return self.usable_readings(read_status(source, self.layout))
 
     @cached_property
     def occupancy(self) -> DataFrame:
@@ -154,8 +167,7 @@ class Planning:
         """The eligible trips."""
         if self.known_trips is not None:
             return self.known_trips
-        spans = self.only_spans or [self.settings.schedule.span]
-        return self.eligible(read_trips(self.source, spans))
+        return self.eligible(read_trips(self.source, self.spans))
 
     @cached_property
     def search(self) -> TourSearch:

@@ -2,14 +2,15 @@
 
 Spark applies a filter on such a time at the scan, but does not hand it on to Parquet, which then
 decodes every group of rows. The options here tell Parquet directly. They yield to any filter on
-another column that Spark does hand on, so they can only save work, and never replace a filter.
+another column that Spark does hand on, unless that column is ``shielded``. They can only save work,
+and never replace a filter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dockhop.operators.windows import Span
 
@@ -17,22 +18,39 @@ _EPOCH = datetime(1970, 1, 1)
 # Each file stores its times in one of these units.
 _UNITS = (timedelta(milliseconds=1), timedelta(microseconds=1))
 _INT_LIMIT = 1 << 31
+# Rows are stored about as they arrive, so a month of them skips more than any area or state does.
+_LONGEST_BRIEF = timedelta(days=32)
 
 
-def skipping_options(spark: SparkSession, time: str, spans: Sequence[Span]) -> dict[str, str]:
-    """Options with which a Parquet reader skips groups that have no ``time`` within the spans."""
+def skipping_options(spark: SparkSession, spans: Mapping[str, Sequence[Span]]) -> dict[str, str]:
+    """Options with which a Parquet reader skips groups in which a named time misses its spans."""
     apache = spark._jvm.org.apache
     filters = apache.parquet.filter2.predicate.FilterApi
-    column = filters.longColumn(time)
+    both, either = getattr(filters, "and"), getattr(filters, "or")
 
-    def within(span: Span, unit: timedelta):
+    def within(column, span: Span, unit: timedelta):
         low, high = ((moment - _EPOCH) // unit for moment in span)
         # A number that fits an int would reach Java as one, so such ends are moved outwards.
         low = low if abs(low) > _INT_LIMIT else -_INT_LIMIT - 1
         high = high if abs(high) > _INT_LIMIT else _INT_LIMIT + 1
-        return getattr(filters, "and")(filters.gtEq(column, low), filters.ltEq(column, high))
+        return both(filters.gtEq(column, low), filters.ltEq(column, high))
+
+    def wanted(time: str):
+        column = filters.longColumn(time)
+        return reduce(either, (within(column, x, unit) for x in spans[time] for unit in _UNITS))
 
-    wanted = reduce(getattr(filters, "or"), (within(x, unit) for x in spans for unit in _UNITS))
     options = apache.hadoop.conf.Configuration(False)
-    apache.parquet.hadoop.ParquetInputFormat.setFilterPredicate(options, wanted)
+    predicate = reduce(both, map(wanted, spans))
+    apache.parquet.hadoop.ParquetInputFormat.setFilterPredicate(options, predicate)
     return dict(options.getPropsWithPrefix(""))
+
+
+def is_brief(spans: Sequence[Span]) -> bool:
+    """Whether skipping by these spans is worth more than skipping by any other filter."""
+    return sum((end - start for start, end in spans), timedelta()) <= _LONGEST_BRIEF
+
+
+def shielded(rows: DataFrame, times: Collection[str]) -> DataFrame:
+    """The same rows, but Spark keeps filters on columns other than ``times`` to itself."""
+    opaque = (x if x in times else f"coalesce({x}, {x}) AS {x}" for x in rows.columns)
+    return rows.selectExpr(*opaque)

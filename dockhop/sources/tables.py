@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dockhop.operators.trip_ids import whole_hours, with_trip_ids
 from dockhop.operators.windows import Span
-from dockhop.sources.skipping import skipping_options
+from dockhop.sources.skipping import is_brief, shielded, skipping_options
 
 _STATUS_COLUMNS = {
     "station_id": "bigint",
@@ -108,6 +108,14 @@ class Source(Protocol):
         """The table with the columns and types that ``SCHEMAS`` declares for it."""
 
 
+def narrowed(source: Source, **spans: Sequence[Span]) -> Source:
+    """The source, told that only rows that ``happened`` or ``arrived`` within spans are needed.
+
+    That is a hint. A source with a ``narrowed`` method of its own may then leave other rows out.
+    """
+    return source.narrowed(**spans) if hasattr(source, "narrowed") else source
+
+
 def stored_columns(name: str, found: list[str]) -> dict[str, str]:
     """The declared columns that a table has. Fails on a missing one, which would read as null."""
     present = {column.lower() for column in found}
@@ -146,20 +154,29 @@ def _ddl(columns: dict[str, str]) -> str:
 class ParquetFolder:
     """A folder that holds each table as ``NAME.parquet``, either a file or a folder of files.
 
-    With ``spans``, readings and trips that happened outside them may be left out.
+    Readings and trips outside the spans ``happened`` or ``arrived``, if given, may be left out.
     """
 
     spark: SparkSession
     path: str
-    spans: Sequence[Span] = ()
+    happened: Sequence[Span] = ()
+    arrived: Sequence[Span] = ()
+
+    def narrowed(self, **spans: Sequence[Span]) -> "ParquetFolder":
+        return replace(self, **spans)
 
     def table(self, name: str) -> DataFrame:
-        location, time = f"{self.path}/{name}.parquet", EVENT_TIMES.get(name)
+        location = f"{self.path}/{name}.parquet"
         stored = dict(self.spark.read.parquet(location).dtypes)
         reader = self.spark.read.schema(_ddl(stored_columns(name, list(stored))))
-        if self.spans and stored.get(time) == "timestamp_ntz":
-            reader = reader.options(**skipping_options(self.spark, time, self.spans))
-        return with_bookkeeping(name, reader.parquet(location))
+        wanted = {EVENT_TIMES.get(name): self.happened, "received_at": self.arrived}
+        spans = {time: x for time, x in wanted.items() if x and stored.get(time) == "timestamp_ntz"}
+        if spans:
+            reader = reader.options(**skipping_options(self.spark, spans))
+        rows = reader.parquet(location)
+        if any(map(is_brief, spans.values())):
+            rows = shielded(rows, spans)
+        return with_bookkeeping(name, rows)
 
 
 @dataclass(frozen=True)
@@ -234,12 +251,10 @@ def read_trips(source: Source, spans: Sequence[Span] = ()) -> DataFrame:
     """Every taxi trip, with its times, riders, metered miles, fare and two ends.
 
     A table without ids gets those of ``with_trip_ids``. A caller that needs only the pickups within
-    some ``spans`` should say so: then no other hour is numbered, and its trips may be left out.
+    some ``spans`` should say so: then other hours may be left out, and are never numbered.
     """
-    trips = _in_common_form(source, "taxi_trips", "trip_id")
+    spans = [whole_hours(*span) for span in spans]
+    trips = _in_common_form(narrowed(source, happened=spans), "taxi_trips", "trip_id")
     if trips.schema["trip_id"].metadata != _SUPPLIED:
         return trips
-    spans = [whole_hours(*span) for span in spans]
-    if isinstance(source, ParquetFolder):
-        trips = unnumbered_trips(replace(source, spans=spans))
     return with_trip_ids(trips.drop("trip_id"), spans)
