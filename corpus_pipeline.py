@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dockhop.llm.mixing import mix_sources, source_rates
 from dockhop.llm.near_duplicates import drop_near_duplicates
 from dockhop.llm.quality import keep_good
-from dockhop.llm.queries import MIX, quality_model, read_table, verified_pieces
+from dockhop.llm.queries import MIX, quality_model, verified_pieces
+from dockhop.llm.stages import run_stages
 from dockhop.runtime import fresh_folder
 
 
@@ -57,11 +58,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``. Each result is written to the shared folder and read again."""
-    folder = fresh_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over ``documents``. Each result is written as Parquet and read again.
+
+    Results go to a new place in the shared folder, or to ``folder``. Given the same ``folder``
+    again, a run goes on after the last stage that finished, and fails if the inputs have changed.
+    """
+    if folder is None:
+        return run_stages(spark, STAGES, sf_dir, fresh_folder(spark, "corpus"), watched=())
+    return run_stages(spark, STAGES, sf_dir, folder, watched=("documents", "labels"))
