@@ -2,7 +2,8 @@
 
 A text becomes the sequence of pieces with the highest sum of log scores. It is first cut wherever
 no piece could span the cut, which leaves parts about as long as words. The Viterbi search then runs
-once per distinct part of a batch, for all of them in step. Nothing is shuffled.
+once per distinct part of a batch, for all of them in step; the few longest finish one by one.
+Nothing is shuffled.
 
 Texts are not normalised, so decoding gives back exactly what was encoded.
 """
@@ -29,6 +30,9 @@ _FALLBACK_PENALTY = 10.0
 _TRAINER_FIELD, _TYPE_FIELD = 2, 3
 _UNIGRAM, _BPE = 1, 2
 _FIXED_BYTES = {1: 8, 5: 4}
+# An array step over fewer parts than this costs more than a plain loop over their pieces.
+_FEWEST_IN_STEP = 16
+_EDGES_PER_LOOP = 1 << 16
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -55,6 +59,45 @@ def _zipf_log_scores(negated_ranks: np.ndarray) -> np.ndarray:
     return np.log(weights / weights.sum())
 
 
+def _arrivals(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, scores: np.ndarray):
+    """By last byte, the lattice edge with which the best path from the part's start ends there."""
+    best, arrival = np.full(offsets[-1], -np.inf), np.zeros(offsets[-1], np.int64)
+    depths = starts - offsets[batches.row_numbers(offsets)[starts]]
+    order = np.argsort(depths, kind="stable")
+    lengths = np.sort(np.diff(offsets))
+    crowded_depth = lengths[-_FEWEST_IN_STEP] if len(lengths) >= _FEWEST_IN_STEP else 1
+    in_step, alone = np.split(order, [np.count_nonzero(depths < crowded_depth)])
+    steps = np.flatnonzero(batches.first_of_run(depths[in_step]))
+    for step, edges in enumerate(np.split(in_step, steps[1:])):
+        total = scores[edges] + (best[starts[edges] - 1] if step else 0)
+        better = total > best[ends[edges] - 1]
+        last = ends[edges[better]] - 1
+        best[last], arrival[last] = total[better], edges[better]
+    best_at, arrival_at = memoryview(best), memoryview(arrival)
+    for low in range(0, len(alone), _EDGES_PER_LOOP):
+        edges = alone[low : low + _EDGES_PER_LOOP]
+        columns = (edges, starts[edges] - 1, ends[edges] - 1, scores[edges])
+        for edge, before, last, score in zip(*(column.tolist() for column in columns)):
+            if (total := score + best_at[before]) > best_at[last]:
+                best_at[last], arrival_at[last] = total, edge
+    return arrival
+
+
+def _path_ends(offsets: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """Marks the bytes that ``previous`` leads through, from each part's last byte backwards."""
+    on_path = np.zeros(offsets[-1], bool)
+    first, last = offsets[:-1], offsets[1:] - 1
+    while len(last) >= _FEWEST_IN_STEP:
+        on_path[last] = True
+        last = previous[last]
+        first, last = first[last >= first], last[last >= first]
+    for low, place in zip(first, last):
+        while place >= low:
+            on_path[place] = True
+            place = previous[place]
+    return on_path
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A vocabulary of pieces with log scores, and one fallback id for each byte."""
@@ -134,25 +177,9 @@ class PieceModel:
     def _best_paths(self, parts: pa.Array) -> pa.ListArray:
         """The Viterbi path of each non-empty part; ties go to the longer last piece."""
         data, offsets = batches.from_binary(parts)
-        part_of = batches.row_numbers(offsets)
-        starts, ends, ids, scores = self._lattice(data, offsets[1:][part_of])
-        # Both are indexed by a piece's last byte, so that neighbouring parts share no entry.
-        best, arrival = np.full(len(data), -np.inf), np.zeros(len(data), np.int64)
-        depths = starts - offsets[part_of[starts]]
-        order = np.argsort(depths, kind="stable")
-        steps = np.flatnonzero(batches.first_of_run(depths[order]))
-        for low, high in zip(steps, np.append(steps[1:], len(order))):
-            edges = order[low:high]
-            total = scores[edges] + (best[starts[edges] - 1] if low else 0)
-            better = total > best[ends[edges] - 1]
-            last = ends[edges[better]] - 1
-            best[last], arrival[last] = total[better], edges[better]
-        on_path = np.zeros(len(data), bool)
-        first, last = offsets[:-1], offsets[1:] - 1
-        while len(last):
-            on_path[last] = True
-            last = starts[arrival[last]] - 1
-            first, last = first[last >= first], last[last >= first]
+        starts, ends, ids, scores = self._lattice(data, offsets[1:][batches.row_numbers(offsets)])
+        arrival = _arrivals(offsets, starts, ends, scores)
+        on_path = _path_ends(offsets, starts[arrival] - 1)
         return batches.to_lists(ids[arrival[on_path]], batches.offsets_of(on_path)[offsets])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -1,6 +1,7 @@
 """The unigram encoder finds the best segmentation, and decoding undoes it."""
 
 import math
+import random
 import struct
 from dataclasses import replace
 from functools import cache
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from dockhop.llm import queries
+from dockhop.llm import pieces, queries
 from dockhop.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from dockhop.llm.trie import DoubleArrayTrie
 from tests.compare import rows
@@ -143,3 +144,18 @@ def test_empty_table(spark):
 def test_a_vocabulary_without_byte_fallback_is_refused():
     with pytest.raises(ValueError, match="256 bytes"):
         PieceModel.of(["a"], [-1.0])
+
+
+@pytest.mark.parametrize("fewest_in_step", [1, 10**9], ids=["all in step", "each alone"])
+def test_a_part_gets_the_same_ids_in_step_and_alone(monkeypatch, fewest_in_step):
+    rng, alphabets = random.Random(0), ("a", "ab", "eé𝄞")
+    runs = ["".join(rng.choices(letters, k=9 * n)) for letters in alphabets for n in range(40)]
+    expected = public_model().encode(pa.array(runs))
+    monkeypatch.setattr(pieces, "_FEWEST_IN_STEP", fewest_in_step)
+    assert public_model().encode(pa.array(runs)).equals(expected)
+
+
+def test_a_million_letters_without_a_cut_come_back_whole():
+    texts = pa.array(["a" * 1_000_000, "and a few words"])
+    ids = public_model().encode(texts)
+    assert public_model().decode(ids).equals(texts) and len(ids[0]) <= 250_001
