@@ -6,6 +6,7 @@ group holds at most ``depth`` tours per station and does not grow with trips or
 
 import json
 from collections.abc import Callable, Sequence
+from operator import call
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from dockhop.functions.expressions import columns, named
 from dockhop.functions.tours import TOUR_KEY, WINDOW, gain, in_billionths
+from dockhop.runtime import side_by_side
 from dockhop.settings import LoadRule, Terms
 from dockhop.solver.greedy import Tours, walk
 from dockhop.solver.search import optimise
@@ -168,6 +170,18 @@ def with_gap(totals: DataFrame) -> DataFrame:
     )
 
 
+def _refuse(faults: DataFrame) -> None:
+    (found,) = faults.selectExpr("min(to_json(struct(*)))").first()
+    if found is not None:
+        raise LimitViolation(f"the plan exceeds a limit: {json.loads(found)}")
+
+
+def check_gaps(windows: DataFrame, max_gap: float) -> DataFrame:
+    """Return the rows that ``with_gap`` made, unless one has a ``gap`` beyond ``max_gap``."""
+    _refuse(windows.where(F.col("gap") > max_gap + OPTIMAL_GAP))
+    return windows
+
+
 def check_limits(
     plan: DataFrame,
     keys: Sequence[str] = WINDOW,
@@ -178,12 +192,9 @@ def check_limits(
 
     With ``max_gap``, each window's gain on the ``terms`` must be that near its ``upper_bound`` too.
     """
-    fault = "to_json(struct(*))"
-    faults = plan_usage(plan.where("selected"), keys=keys).where("slack < 0").selectExpr(fault)
+    audits = [lambda: _refuse(plan_usage(plan.where("selected"), keys=keys).where("slack < 0"))]
     if max_gap is not None:
         totals = named(gain=f"sum(if(selected, {gain(terms)}, 0D))", upper_bound="max(upper_bound)")
-        gaps = with_gap(plan.groupBy(*keys).agg(*totals))
-        faults = faults.union(gaps.where(F.col("gap") > max_gap + OPTIMAL_GAP).selectExpr(fault))
-    if (found := faults.first()) is not None:
-        raise LimitViolation(f"the plan exceeds a limit: {json.loads(found[0])}")
+        audits.append(lambda: check_gaps(with_gap(plan.groupBy(*keys).agg(*totals)), max_gap))
+    side_by_side(plan.sparkSession, call, audits)
     return plan

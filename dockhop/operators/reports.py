@@ -17,6 +17,12 @@ EARNING_INPUTS = ("fare", "orig_distance", "new_distance")
 PER_MILE = ("benchmark_per_mile", "operator_per_mile", "distance_ratio")
 KPIS = ("selected_tours", "delivered_bikes", "mean_detour", *PER_MILE)
 COVERAGE = ("trips", "surplus_stations", "deficit_stations", "tours")
+SUMMARY = (*WINDOW, *COVERAGE, *KPIS)
+RUN_RECORD = (
+    *WINDOW,
+    *("price", "capacity", "vot", "max_pair_miles", "max_detour_miles", "shortlist_depth"),
+    *("tours", "selected_tours", "delivered_bikes", "gain", "upper_bound", "gap", "status"),
+)
 
 NARROW_REPORT = ("orig_distance", "fare", "new_distance")
 WIDE_REPORT = (
@@ -119,25 +125,34 @@ def window_kpis(plan: DataFrame, terms: Terms) -> DataFrame:
 def window_summary(plan: DataFrame, quotas: DataFrame, terms: Terms) -> DataFrame:
     """Coverage and KPIs together: one row of the KPI history per window with a tour."""
     kpis = with_kpis(plan_totals(plan, trips=_DISTINCT_TRIPS), terms)
-    return _with_station_counts(kpis, quotas).select(*WINDOW, *COVERAGE, *KPIS)
+    return _with_station_counts(kpis, quotas).select(*SUMMARY)
 
 
-def run_record(plan: DataFrame, settings: Settings) -> DataFrame:
-    """Per window of an optimised plan: its terms, its gain, and whether that is proven the best."""
+def _with_terms_and_gap(totals: DataFrame, settings: Settings) -> DataFrame:
     terms = settings.terms
-    totals = plan_totals(plan, upper_bound="max(upper_bound)").selectExpr(
-        *WINDOW,
-        f"{number(terms.price)} AS price",
-        f"int({terms.capacity}) AS capacity",
-        f"{number(terms.vot)} AS vot",
-        f"{number(settings.max_pair_miles)} AS max_pair_miles",
-        f"{number(settings.max_detour_miles)} AS max_detour_miles",
-        f"int({settings.depth}) AS shortlist_depth",
-        *("tours", "selected_tours", "delivered_bikes"),
-        f"{gain(terms, 'delivered_bikes')} AS gain",
-        "upper_bound",
+    stated = columns(
+        price=number(terms.price),
+        capacity=f"int({terms.capacity})",
+        vot=number(terms.vot),
+        max_pair_miles=number(settings.max_pair_miles),
+        max_detour_miles=number(settings.max_detour_miles),
+        shortlist_depth=f"int({settings.depth})",
+        gain=gain(terms, "delivered_bikes"),
     )
-    return with_gap(totals)
+    return with_gap(totals.withColumns(stated))
+
+
+def run_record(plan: DataFrame, settings: Settings) -> DataFrame:
+    """Per window of an optimised plan: its terms, its gain, and whether that is proven the best."""
+    totals = plan_totals(plan, upper_bound="max(upper_bound)")
+    return _with_terms_and_gap(totals, settings).select(*RUN_RECORD)
+
+
+def window_results(plan: DataFrame, quotas: DataFrame, settings: Settings) -> DataFrame:
+    """The columns of ``window_summary`` and of ``run_record``, from one pass over the plan."""
+    totals = plan_totals(plan, trips=_DISTINCT_TRIPS, upper_bound="max(upper_bound)")
+    results = _with_terms_and_gap(with_kpis(totals, settings.terms), settings)
+    return _with_station_counts(results, quotas).select(*dict.fromkeys(SUMMARY + RUN_RECORD))
 
 
 def append_summary(history: DataFrame, new: DataFrame) -> DataFrame:

@@ -5,15 +5,18 @@ Windows are independent, so a window planned alone gets the same row as in a run
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from operator import call
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import instant
 from dockhop.functions.tours import TOUR_KEY, WINDOW
-from dockhop.operators.assignment import selected_tours
-from dockhop.operators.reports import EARNING_INPUTS, run_record, window_summary
+from dockhop.operators.assignment import check_gaps, check_limits, selected_tours
+from dockhop.operators.reports import EARNING_INPUTS, RUN_RECORD, SUMMARY, window_results
 from dockhop.plans.planning import Planning
+from dockhop.runtime import materialize, side_by_side
 from dockhop.settings import MICROSECOND, LoadRule
 from dockhop.sources.exports import Export, publish_csv
 from dockhop.sources.store import CSV, Table
@@ -22,34 +25,46 @@ from dockhop.sources.tables import Source, has_arrival_times, narrowed
 WINDOWS_PER_SAVE = 31 * 24
 
 
-def checked_plan(planning: Planning) -> DataFrame:
-    """The audited plan of every window with variable loads, with what its earnings need."""
-    return planning.audited(planning.best_plan(*EARNING_INPUTS), LoadRule.VARIABLE)
+class CheckedRun(NamedTuple):
+    """An audited ``plan`` and its ``window_results``, both materialized."""
 
+    plan: DataFrame
+    windows: DataFrame
 
-def checked_summary(planning: Planning) -> DataFrame:
-    """Plan every window with variable loads, audit the plans, and sum each up in one row."""
-    return window_summary(checked_plan(planning), planning.quotas, planning.settings.terms)
+    def reports(self) -> dict[str, DataFrame]:
+        """Each window's KPIs as ``history``, and its terms, gain and proven gap as ``run``."""
+        return {"history": self.windows.select(*SUMMARY), "run": self.windows.select(*RUN_RECORD)}
 
 
-def run_reports(planning: Planning, plan: DataFrame) -> dict[str, DataFrame]:
-    """Each window's KPIs as ``history``, and its terms, gain and proven gap as ``run``."""
-    return {
-        "history": window_summary(plan, planning.quotas, planning.settings.terms),
-        "run": run_record(plan, planning.settings),
-    }
+def checked_run(planning: Planning) -> CheckedRun:
+    """Plan every window with variable loads, and show that the plans keep their limits and gap.
+
+    The plan is summed once, while its limits are audited; gaps and reports come from those sums.
+    """
+    plan = materialize(planning.best_plan(*EARNING_INPUTS))
+
+    def sum_up() -> DataFrame:
+        windows = materialize(window_results(plan, planning.quotas, planning.settings))
+        return check_gaps(windows, planning.allowed_gap(LoadRule.VARIABLE))
+
+    return CheckedRun(*side_by_side(planning.spark, call, [lambda: check_limits(plan), sum_up]))
+
+
+def checked_summary(planning: Planning) -> DataFrame:
+    """Plan every window with variable loads, audit the plans, and sum each up in one row."""
+    return checked_run(planning).reports()["history"]
 
 
 def publish_run(planning: Planning, folder: str, with_tours: bool = True) -> dict[str, Export]:
-    """Plan and audit every window with variable loads, and publish the ``run_reports`` as CSV.
+    """Plan and audit every window with variable loads, and publish the run's ``reports`` as CSV.
 
     ``with_tours`` adds the ``selected_tours``. Windows without tours get no row, and no report of
     an earlier run stays in the folder. Returns the reports by name.
     """
-    plan, settings = checked_plan(planning), planning.settings
-    reports = run_reports(planning, plan)
+    run, settings = checked_run(planning), planning.settings
+    reports = run.reports()
     if with_tours:
-        moves = selected_tours(plan, settings.terms)
+        moves = selected_tours(run.plan, settings.terms)
         reports["selected_tours"] = moves.select(*WINDOW, *TOUR_KEY, "bikes", "detour", "gain")
     return publish_csv(reports, folder, settings)
 

@@ -209,11 +209,14 @@ class Planning:
         terms, max_gap = self.settings.terms, self.settings.max_gap
         return assign_by_size(self.search, tours, keep, terms, rule, max_gap)
 
+    def allowed_gap(self, rule: LoadRule) -> float:
+        """How far below its upper bound a plan of this run may stay."""
+        return rule.default_gap if self.settings.max_gap is None else self.settings.max_gap
+
     def audited(self, plan: DataFrame, rule: LoadRule) -> DataFrame:
         """An optimised plan, materialized and shown to keep its limits and its gap."""
-        max_gap = rule.default_gap if self.settings.max_gap is None else self.settings.max_gap
         plan = materialize(plan)
         if self.settings.schedule.count == 1:
             # One task has held this plan already, and on one partition its sums need no shuffle.
             plan = plan.coalesce(1)
-        return assignment.check_limits(plan, WINDOW, self.settings.terms, max_gap)
+        return assignment.check_limits(plan, WINDOW, self.settings.terms, self.allowed_gap(rule))

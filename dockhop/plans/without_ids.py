@@ -10,7 +10,7 @@ from dockhop.functions.tours import WINDOW
 from dockhop.operators.assignment import selected_tours
 from dockhop.operators.skew import lookup_join, measured_bytes
 from dockhop.operators.trip_ids import number_by_window
-from dockhop.plans.history import checked_plan, run_reports
+from dockhop.plans.history import checked_run
 from dockhop.plans.planning import Planning
 from dockhop.runtime import materialize
 from dockhop.settings import Schedule
@@ -62,9 +62,9 @@ def plan_without_ids(planning: Planning, rides_path: str, folder: str) -> DataFr
     settings = planning.settings
     rides = read_rides(planning.spark, rides_path, settings.schedule)
     planning = replace(planning, known_trips=number_by_window(planning.eligible(rides), "trip_id"))
-    plan, trip = checked_plan(planning), [*WINDOW, "trip_id"]
+    run, trip = checked_run(planning), [*WINDOW, "trip_id"]
 
-    moves = selected_tours(plan, settings.terms).select(*trip, *_MOVE)
+    moves = selected_tours(run.plan, settings.terms).select(*trip, *_MOVE)
     values = (f"{COMMON_NAMES[name]} AS {name}" for name in TRIP_FIELDS)
     trips = (
         lookup_join(planning.trips, moves, trip, measured_bytes(moves), ["trip_id"], how="left")
@@ -72,5 +72,5 @@ def plan_without_ids(planning: Planning, rides_path: str, folder: str) -> DataFr
         .fillna(0, ["bikes"])
     )
     chosen = {"selected_tours": trips.where("surplus_id IS NOT NULL")}
-    publish_csv(run_reports(planning, plan) | chosen, folder, settings)
+    publish_csv(run.reports() | chosen, folder, settings)
     return trips

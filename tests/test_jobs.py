@@ -9,6 +9,7 @@ from math import inf, nan
 import pytest
 
 from dockhop import Area, LoadRule, Schedule, Terms, cli
+from dockhop.operators import reports
 from dockhop.operators.assignment import LimitViolation
 from dockhop.operators.reports import EARNING_INPUTS, window_kpis
 from dockhop.plans import history, loading, single_window
@@ -181,6 +182,26 @@ def test_the_audit_refuses_a_plan_outside_its_gap(spark, worked_dir):
         planning.audited(plan.withColumn("upper_bound", plan.upper_bound * 1.1), LoadRule.VARIABLE)
 
 
+def test_reports_from_shared_sums_equal_those_summed_apart(spark, odd_dir):
+    planning = hourly(spark, odd_dir)
+    run, settings = history.checked_run(planning), planning.settings
+    summary = reports.window_summary(run.plan, planning.quotas, settings.terms)
+    assert_same_rows(run.reports()["history"], summary)
+    assert_same_rows(run.reports()["run"], reports.run_record(run.plan, settings))
+
+
+@pytest.mark.parametrize("column, fault", [("upper_bound", "gap"), ("bikes", "slack")])
+def test_a_faulty_plan_is_not_published(spark, worked_dir, tmp_path, column, fault):
+    class Faulty(Planning):
+        def best_plan(self, *carry):
+            plan = super().best_plan(*carry)
+            return plan.withColumn(column, 3 * plan[column])
+
+    with pytest.raises(LimitViolation, match=fault):
+        history.publish_run(Faulty(ParquetFolder(spark, worked_dir)), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_each_request_is_planned_as_if_alone(spark, tmp_path):
     noon, hour = datetime(2014, 8, 27, 12), timedelta(hours=1)
     usual = (noon - hour, noon, *STUDY_AREA, 2.0, 4, 6.0, 1.0, 1.0, 50)
