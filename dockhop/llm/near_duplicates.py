@@ -9,10 +9,12 @@
    2008) proves that most of its nodes, such as those that only share boilerplate, can have no link
    into another component. The rest meet once more, now everyone with everyone.
 
-A meeting of any size is cut into tiles of bounded size, and a tile returns a spanning forest rather
-than pairs. So no bucket is capped, and none lands in one task.
+A meeting of any size is cut into tiles, each within a memory bound and near one task's share of all
+comparisons. A tile returns a spanning forest rather than pairs. So no bucket is capped, and none
+lands in one task.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -31,6 +33,8 @@ from dockhop.runtime import materialize
 
 # What a set weighs in a block besides its shingles, which bounds the number of sets in a tile.
 _SET_OVERHEAD = 512
+# Smaller blocks would cost more in repeated sets than they save in waiting.
+_FEWEST_SETS_PER_BLOCK = 48
 _SMALL_BUCKETS_VISITED = 3
 _ROW_KEY = ["id_key", "text_key"]
 _DIGEST = ["digest_high", "digest_low"]
@@ -132,32 +136,45 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": labels[joined != labels], "b": joined[joined != labels]})
 
 
-def _meet(seats: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Links between the components of ``seats`` (meeting, node, component, size, roams).
+def _tiles(seats: DataFrame, rule: Similarity) -> DataFrame:
+    """Each ``node`` and ``component`` of the ``seats`` with the ``tiles`` that it goes to.
 
     Each meeting's roaming nodes and its other nodes are dealt into blocks, and a tile pairs a
     roaming block with any block. So a roaming node is compared with everyone at its meeting.
     """
     seats = materialize(seats)
 
-    def blocks(who: str) -> str:
+    def crowd(who: str) -> str:
         load = f"sum(if({who}, size + {_SET_OVERHEAD}, 0))"
-        return f"least(count_if({who}), ceil({load} / {rule.block_shingles}))"
+        return f"struct(count_if({who}) AS sets, {load} AS load)"
+
+    crowds = named(roaming=crowd("roams"), seated=crowd("NOT roams"))
+    meetings = materialize(seats.groupBy("meeting").agg(*crowds).where("roaming.sets > 0"))
+    work = "nvl(sum(double(roaming.sets) * (roaming.sets / 2 + seated.sets)), 0D)"
+    (comparisons,) = meetings.selectExpr(work).first()
+    tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_sets = max(math.ceil(math.sqrt(comparisons / tasks)), _FEWEST_SETS_PER_BLOCK)
+
+    def blocks(who: str) -> str:
+        wanted = f"greatest({who}.load / {rule.block_shingles}, {who}.sets / {block_sets})"
+        return f"least({who}.sets, ceil({wanted})) AS {who}"
 
-    counts = named(roaming=blocks("roams"), seated=blocks("NOT roams"))
-    layouts = seats.groupBy("meeting").agg(*counts)
     block = "if(roams, pmod(xxhash64(node), roaming), roaming + pmod(xxhash64(node), seated))"
     others = "explode(sequence(0L, roaming + if(roams, seated, 0L) - 1))"
     tile = "xxhash64(meeting, least(own, other), greatest(own, other))"
-    tiles = (
-        Lookup.of(layouts.where("roaming > 0"))
+    return (
+        Lookup.of(meetings.selectExpr("meeting", blocks("roaming"), blocks("seated")))
         .joined_to(seats, ["meeting"])
         .selectExpr("*", f"{block} AS own", f"{others} AS other")
         .where("own != other OR roaming + seated = 1")
         .groupBy("node", "component")
         .agg(*named(tiles=f"collect_list({tile})"))
     )
-    placed = Lookup.of(tiles).joined_to(sets.select("node", "shingles"), ["node"])
+
+
+def _meet(seats: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Links between the components of ``seats`` (meeting, node, component, size, roams)."""
+    placed = Lookup.of(_tiles(seats, rule)).joined_to(sets.select("node", "shingles"), ["node"])
     dealt = placed.selectExpr("explode(tiles) AS tile", "component", "shingles").groupBy("tile")
     return dealt.applyInArrow(lambda rows: _spanning_links(rows, rule.percent), "a long, b long")
 

@@ -1,11 +1,13 @@
 """Near-duplicate groups equal those from comparing all pairs. All texts here are made up."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from dockhop.llm import queries, shingles
+from dockhop.llm import near_duplicates, queries, shingles
 from dockhop.llm.components import connected_components
 from dockhop.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from dockhop.llm.statements import NEAR_DUPLICATES_SQL
@@ -98,3 +100,18 @@ def test_senseless_rules_are_refused():
     for options in ({"bands": 3}, {"percent": 0}, {"shingle_words": 0}):
         with pytest.raises(ValueError):
             Similarity(**options)
+
+
+def test_a_meeting_that_would_fit_one_task_is_still_shared_out_and_loses_no_pair(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    seats = session.range(600).selectExpr(
+        "0L AS meeting", "id AS node", "id AS component", "20L AS size", "id < 500 AS roams"
+    )
+    members = defaultdict(list)
+    for node, tiles in rows(near_duplicates._tiles(seats, Similarity()), "node", "tiles"):
+        for tile in tiles:
+            members[tile].append(node)
+    assert len(members) >= 32 and max(map(len, members.values())) <= 600 / 4
+    compared = {pair for nodes in members.values() for pair in combinations(nodes, 2)}
+    assert compared >= {(a, b) for a, b in combinations(range(600), 2) if a < 500}
