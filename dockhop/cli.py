@@ -48,6 +48,7 @@ _STREAMS = {
     "offers": (tours.start_offers, ["planning", "trips"], tours.saved_offers),
     "shortlist": (tours.start_shortlist, ["planning", "trips"], tours.saved_shortlist),
 }
+_CLOSING_STREAMS = ("targets", "history", "balance")
 _DEFAULTS = Settings()
 
 
@@ -176,9 +177,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream = scheduled("stream", _stream, database=False)
     stream.add_argument("what", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    add = stream.add_argument_group("history").add_argument
+    add = stream.add_argument_group(", ".join(_CLOSING_STREAMS)).add_argument
     add("--grace", type=_minutes, default=closing.GRACE, help="minutes that a window stays open")
-    add("--only-closed", action="store_true", help="plan a window only once it has closed")
+    add("--only-closed", action="store_true", help="show a window only once it has closed")
 
     query = command("query", _query, database=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
@@ -359,7 +360,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     }
     start, needed, saved = _STREAMS[args.what]
     options = {"grace": args.grace, "only_closed": args.only_closed}
-    options = options if start is targets.start_planning else {}
+    options = options if args.what in _CLOSING_STREAMS else {}
     start(*(inputs[name]() for name in needed), args.out, args.every, **options).awaitTermination()
     return saved(spark, args.out).read()
 

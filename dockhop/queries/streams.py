@@ -36,6 +36,14 @@ def stream_station_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.saved_targets(spark, folder).read()
 
 
+def stream_closed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The targets of the hours that have closed: readings from over 15 minutes later have come."""
+    readings, folder = read_status(ParquetStream(spark, data_dir)), fresh_folder(spark, "stream")
+    planning = hourly(spark, data_dir)
+    targets.start_targets(planning, readings, folder, only_closed=True).awaitTermination()
+    return targets.saved_targets(spark, folder).read()
+
+
 def plan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly KPI history, planned as readings arrive."""
     readings, folder = read_status(ParquetStream(spark, data_dir)), fresh_folder(spark, "stream")

@@ -25,7 +25,8 @@ GRACE = timedelta(minutes=15)
 
 _KEY = ["start", "station_id"]
 # What is kept of a station's readings in a window, and how two such values combine.
-_SUMS = {"max_bikes": "max", "max_docks": "max", "sizes": "sum", "total_size": "sum"}
+_ADDED = ("readings", "sizes", "total_size", "trips")
+_SUMS = {"max_bikes": "max", "max_docks": "max", **dict.fromkeys(_ADDED, "sum")}
 _STATE = [*_KEY, *_SUMS]
 _AS_LONGS = ", ".join(f"{name} bigint" for name in _STATE)
 # Stands for a missing count, below any real one, so that sums stay whole numbers in pandas.
@@ -47,14 +48,22 @@ def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     while some := list(islice(batches, _BATCHES_PER_SUM)):
         readings = pd.concat(some, ignore_index=True)
         yield _combined([readings]).assign(seen=None)
-        yield readings.loc[[readings["seen"].idxmax()]].assign(sizes=0, total_size=0)
+        yield readings.loc[[readings["seen"].idxmax()]].assign(**dict.fromkeys(_ADDED, 0))
 
 
-def window_sums(readings: DataFrame, schedule: Schedule, grace: timedelta = GRACE) -> DataFrame:
+def window_sums(
+    readings: DataFrame,
+    schedule: Schedule,
+    grace: timedelta = GRACE,
+    trips: DataFrame | None = None,
+) -> DataFrame:
     """A stream of sums per ``window_start`` and station, from a stream of readings by window.
 
     An open window that has ``changed`` gives all its sums so far. Sums that are ``closed`` are
     given once only: all of a window's when its timer fires, and later those of late readings.
+
+    A stream of ``trips`` by window is counted along, in the sums of station 0, to whose readings it
+    adds nothing. Whichever stream runs ahead then closes the windows.
     """
     length = schedule.length // MICROSECOND
 
@@ -64,7 +73,7 @@ def window_sums(readings: DataFrame, schedule: Schedule, grace: timedelta = GRAC
         for part in () if state.hasTimedOut else parts:
             sums = _combined([sums, part[_STATE]])
         over_at = int(key[0] + length) // 1000 + 1
-        closed = state.hasTimedOut or over_at <= state.getCurrentWatermarkMs()
+        closed = state.hasTimedOut or over_at < state.getCurrentWatermarkMs()
         if closed:
             state.remove()
         else:
@@ -74,12 +83,17 @@ def window_sums(readings: DataFrame, schedule: Schedule, grace: timedelta = GRAC
 
     # Timers need times with a zone. Counting from the first window gives some that no zone affects.
     first, tick = instant(schedule.first), interval(MICROSECOND)
-    counts = readings.selectExpr(
+    events = readings.selectExpr(*WINDOW, "station_id", "observed_at", "bikes", "docks", "0L trips")
+    if trips is not None:
+        events = events.union(trips.selectExpr(*WINDOW, "0L", "pickup_at", "NULL", "NULL", "1L"))
+    counts = events.selectExpr(
         f"(window_start - {first}) DIV {tick} AS start",
         "station_id",
         *(f"nvl({side}, {_NO_COUNT}L) AS max_{side}" for side in ("bikes", "docks")),
+        "1 - trips AS readings",
         "bigint(bikes + docks IS NOT NULL) AS sizes",
         "nvl(bikes + docks, 0L) AS total_size",
+        "trips",
         f"(observed_at - {first}) DIV {tick} AS seen",
     )
     result = f"{_AS_LONGS}, closed boolean, changed boolean"
@@ -101,6 +115,17 @@ def _added_up(sums: DataFrame) -> DataFrame:
     return sums.groupBy(*WINDOW, "station_id").agg(*named(**combined))
 
 
+def occupancy_of(totals: DataFrame) -> DataFrame:
+    """How full and how empty each station with a reading got, from all its sums of a window."""
+    reported = totals.where("readings > 0").selectExpr(
+        *WINDOW,
+        "station_id",
+        *(f"nullif({name}, {_NO_COUNT}L) AS {name}" for name in ("max_bikes", "max_docks")),
+        "try_divide(total_size, sizes) AS mean_size",
+    )
+    return with_fill_ratios(reported)
+
+
 class ClosedWindows:
     """The table that takes over the sums of closed windows: one row per window and station."""
 
@@ -115,14 +140,12 @@ class ClosedWindows:
             added = _added_up(self.table.read(days).union(closed))
             self.table.replace(added, days, batch_id=batch_id)
 
-    def occupancy(self, windows: DataFrame, sums: DataFrame) -> DataFrame:
-        """The occupancy of some windows of a micro-batch that has been taken over."""
+    def totals(self, windows: DataFrame, sums: DataFrame) -> DataFrame:
+        """All sums so far of some windows of a micro-batch that has been taken over."""
         saved = self.table.read(self.table.days_of(windows))
         both = saved.union(sums.where("NOT closed").select(*saved.columns))
-        totals = _added_up(both.join(windows, list(WINDOW), "left_semi")).selectExpr(
-            *WINDOW,
-            "station_id",
-            *(f"nullif({name}, {_NO_COUNT}L) AS {name}" for name in ("max_bikes", "max_docks")),
-            "try_divide(total_size, sizes) AS mean_size",
-        )
-        return with_fill_ratios(totals)
+        return _added_up(both.join(windows, list(WINDOW), "left_semi"))
+
+    def occupancy(self, windows: DataFrame, sums: DataFrame) -> DataFrame:
+        """The occupancy that follows from those ``totals``."""
+        return occupancy_of(self.totals(windows, sums))

@@ -1,6 +1,7 @@
 """Streams that follow the stations' targets: the targets, the KPI history, and supply and need.
 
-Occupancy is a streaming aggregate, so a late reading updates its window without a rescan.
+All three keep state for their open windows only, and a late row updates the sums of its window
+without a rescan; see ``closing``.
 """
 
 from dataclasses import replace
@@ -11,25 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockhop.functions.expressions import named
 from dockhop.functions.tours import WINDOW
-from dockhop.operators.stations import station_occupancy, station_targets, with_targets
+from dockhop.operators.stations import station_targets, with_targets
 from dockhop.plans.history import checked_summary
 from dockhop.plans.planning import Planning
 from dockhop.runtime import materialize
 from dockhop.sources.store import Table
-from dockhop.streaming.closing import GRACE, ClosedWindows, window_sums
-from dockhop.streaming.sink import save_batches, save_changes
-
-_STATION_WINDOW = (*WINDOW, "station_id")
-_TARGET = "window_start timestamp_ntz, station_id bigint, surplus bigint, deficit bigint"
-
-
-def _by_day(spark: SparkSession, path: str, schema: str) -> Table:
-    return Table(spark, path, schema=schema, day_of="window_start")
+from dockhop.streaming.closing import GRACE, ClosedWindows, occupancy_of, window_sums
+from dockhop.streaming.sink import save_batches
 
 
 def saved_targets(spark: SparkSession, folder: str) -> Table:
     """The imbalanced stations of every window."""
-    return _by_day(spark, f"{folder}/targets", _TARGET)
+    schema = "window_start timestamp_ntz, station_id bigint, surplus bigint, deficit bigint"
+    return Table(spark, f"{folder}/targets", schema=schema, day_of="window_start")
 
 
 def saved_history(spark: SparkSession, folder: str) -> Table:
@@ -48,19 +43,36 @@ def saved_balance(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/supply_and_need", schema=schema)
 
 
+def _due(sums: DataFrame, only_closed: bool) -> DataFrame:
+    """The sums of a micro-batch whose windows have to be worked out again."""
+    return sums.where("closed" if only_closed else "changed")
+
+
 def start_targets(
-    planning: Planning, status: DataFrame, folder: str, every: str | None = None
+    planning: Planning,
+    status: DataFrame,
+    folder: str,
+    every: str | None = None,
+    grace: timedelta = GRACE,
+    only_closed: bool = False,
 ) -> StreamingQuery:
-    """Keep the targets current; a station that late readings bring into balance loses its row."""
+    """Keep the targets current; a station that late readings bring into balance loses its row.
+
+    ``grace`` and ``only_closed`` are as in ``start_planning``.
+    """
     table = saved_targets(planning.spark, folder)
     table.require_settings(planning.settings)
+    closed = ClosedWindows(planning.spark, f"{table.path}_closed")
 
-    def save(changed: DataFrame) -> None:
-        targets = station_targets(planning.located(changed), planning.settings.tiers)
-        table.merge(targets, scope=changed.select(*_STATION_WINDOW))
+    def save(sums: DataFrame, batch_id: int) -> None:
+        closed.take_over(sums, batch_id)
+        windows = _due(sums, only_closed).select(*WINDOW).distinct()
+        if not windows.isEmpty():
+            occupancy = planning.located(closed.occupancy(windows, sums))
+            table.merge(station_targets(occupancy, planning.settings.tiers), scope=windows)
 
-    occupancy = station_occupancy(planning.usable_readings(status))
-    return save_changes(occupancy, save, table, every)
+    sums = window_sums(planning.usable_readings(status), planning.settings.schedule, grace)
+    return save_batches(sums, save, table, every)
 
 
 def start_planning(
@@ -83,8 +95,7 @@ def start_planning(
 
     def save(sums: DataFrame, batch_id: int) -> None:
         closed.take_over(sums, batch_id)
-        due = sums.where("closed" if only_closed else "changed")
-        touched = planning.restricted_to(planning.located(due))
+        touched = planning.restricted_to(planning.located(_due(sums, only_closed)))
         if touched.only_spans:
             occupancy = planning.located(closed.occupancy(touched.only_windows, sums))
             targets = station_targets(occupancy, planning.settings.tiers)
@@ -96,36 +107,40 @@ def start_planning(
 
 
 def start_balance(
-    planning: Planning, status: DataFrame, trips: DataFrame, folder: str, every: str | None = None
+    planning: Planning,
+    status: DataFrame,
+    trips: DataFrame,
+    folder: str,
+    every: str | None = None,
+    grace: timedelta = GRACE,
+    only_closed: bool = False,
 ) -> StreamingQuery:
     """Keep, per window, how many bikes could move at most given its targets and its taxis.
 
-    Trips are counted in the same aggregate as the readings, as rows without a station. With one
-    query and one checkpoint it does not matter which of the two inputs runs ahead.
+    Trips are counted in the same sums as the readings. With one query and one checkpoint it does
+    not matter which of the two inputs runs ahead. ``grace`` and ``only_closed`` are as in
+    ``start_planning``.
     """
-    balance = saved_balance(planning.spark, folder)
-    balance.require_settings(planning.settings)
-    schema = f"{_TARGET}, of_trips boolean, trips bigint"
-    parts = _by_day(planning.spark, f"{balance.path}_parts", schema)
-    capacity = planning.settings.terms.capacity
-
-    def save(changed: DataFrame) -> None:
-        need = with_targets(planning.located(changed), planning.settings.tiers).selectExpr(
-            *_STATION_WINDOW, "surplus", "deficit", "false AS of_trips", "0L AS trips"
-        )
-        supply = changed.where("station_id IS NULL")
-        rows = need.union(supply.selectExpr(*WINDOW, "0L", "0L", "0L", "true", "readings"))
-        parts.merge(rows, scope=rows.select(*_STATION_WINDOW, "of_trips"))
-        totals = named(
-            trips="sum(trips)",
-            total_surplus="sum(surplus)",
-            total_deficit="sum(deficit)",
-            movable_bikes=f"least(sum(surplus), sum(deficit), {capacity} * sum(trips))",
-        )
-        windows = materialize(parts.read(parts.days_of(changed)).groupBy(*WINDOW).agg(*totals))
-        balance.merge(windows, scope=windows.select(*WINDOW))
-
-    events = planning.usable_readings(status).unionByName(
-        planning.eligible(trips).select(*WINDOW), allowMissingColumns=True
+    balance, settings = saved_balance(planning.spark, folder), planning.settings
+    balance.require_settings(settings)
+    closed = ClosedWindows(planning.spark, f"{balance.path}_closed")
+    per_window = named(
+        trips="sum(trips)",
+        total_surplus="sum(surplus)",
+        total_deficit="sum(deficit)",
+        movable_bikes=f"least(sum(surplus), sum(deficit), {settings.terms.capacity} * sum(trips))",
     )
-    return save_changes(station_occupancy(events), save, balance, every)
+
+    def save(sums: DataFrame, batch_id: int) -> None:
+        closed.take_over(sums, batch_id)
+        windows = _due(sums, only_closed).select(*WINDOW).distinct()
+        if not windows.isEmpty():
+            totals = closed.totals(windows, sums)
+            need = with_targets(planning.located(occupancy_of(totals)), settings.tiers)
+            supply = totals.where("trips > 0").selectExpr(*WINDOW, "0L", "0L", "trips")
+            both = need.selectExpr(*WINDOW, "surplus", "deficit", "0L AS trips").union(supply)
+            balance.merge(both.groupBy(*WINDOW).agg(*per_window), scope=windows)
+
+    readings, eligible = planning.usable_readings(status), planning.eligible(trips)
+    sums = window_sums(readings, settings.schedule, grace, eligible)
+    return save_batches(sums, save, balance, every)

@@ -1,4 +1,4 @@
-"""The planning stream keeps state for open windows only, and late readings still count."""
+"""The streams of targets keep state for open windows only, and late readings still count."""
 
 import random
 from datetime import timedelta
@@ -10,10 +10,10 @@ from dockhop.operators.stations import station_occupancy
 from dockhop.queries import jobs
 from dockhop.queries.inputs import hourly
 from dockhop.sources.store import Table
-from dockhop.sources.tables import ParquetStream, read_status
+from dockhop.sources.tables import ParquetStream, read_status, read_trips
 from dockhop.streaming import closing, sink, targets
 from tests import tables
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, rows, stated
 from tests.tables import at, reading
 from tests.test_scale import tuned
 
@@ -49,6 +49,27 @@ def test_state_stays_flat_over_months_and_no_reading_is_lost(spark, tmp_path):
     assert_same_rows(found, expected.select(*found.columns))
 
 
+@pytest.mark.parametrize("name", ["stream_station_targets", "stream_supply_and_need"])
+def test_targets_and_supply_hold_one_window_however_late_their_inputs(spark, tmp_path, name):
+    spark, out = tuned(spark, FEW_TASKS), str(tmp_path / "out")
+    days = [tables.worked_example(at(24 * day, 30), 10 * day + 1) for day in range(40)]
+    inbox = tables.write(tmp_path / "inbox", stations=days[0]["stations"])
+    planning, arriving = hourly(spark, inbox), ParquetStream(spark, inbox)
+    if name == "stream_station_targets":
+        start, saved, inputs = targets.start_targets, targets.saved_targets, [read_status]
+    else:
+        start, saved = targets.start_balance, targets.saved_balance
+        inputs = [read_status, read_trips]
+
+    for reported, driven in ((days[0:20:2], days[10:30]), (days[1::2], days[:10] + days[35:])):
+        tables.add_file(inbox, "station_status", [x for y in reported for x in y["station_status"]])
+        tables.add_file(inbox, "taxi_trips", [x for y in driven for x in y["taxi_trips"]])
+        query = start(planning, *(read(arriving) for read in inputs), out)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+        assert_same_rows(saved(spark, out).read(), stated(name, inbox))
+
+
 def deliver(spark, data_dir: str, folder: Path, readings: list[tuple], **options):
     tables.add_file(folder / "inbox", "station_status", readings)
     arriving = read_status(ParquetStream(spark, f"{folder}/inbox"))
