@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockhop.functions.geo import DEFICIT, SURPLUS
 from dockhop.functions.tours import TOUR_KEY, WINDOW
-from dockhop.network import values
+from dockhop.network import parts, values
 from dockhop.operators import assignment, reports
 from dockhop.operators.reports import EARNING_INPUTS
 from dockhop.queries.inputs import hourly
@@ -144,3 +144,12 @@ def bottleneck_values(spark: SparkSession, data_dir: str) -> DataFrame:
     planning = hourly(spark, data_dir)
     tours = materialize(planning.tours(*SURPLUS, *DEFICIT))
     return values.bottleneck_values(tours, planning.quotas, planning.settings.terms)
+
+
+def independent_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tours that a best plan of full loads may need, each with the part it is planned in."""
+    planning = hourly(spark, data_dir)
+    terms = planning.settings.terms
+    paying = materialize(parts.paying_tours(planning.tours(), terms, terms.capacity))
+    needed = parts.undominated(paying, terms.capacity)
+    return parts.with_parts(needed).select(*_TOUR, "detour", "part")
