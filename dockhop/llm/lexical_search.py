@@ -7,9 +7,9 @@ exactly from their texts, so the signatures decide only the work.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,9 @@ class Bm25:
     def damping(self, lengths: np.ndarray, documents: int, terms: int) -> np.ndarray:
         """k1 times each document's length against the mean, in thousandths."""
         b = self.b_percent
-        return self.k1_tenths * (100 - b + b * lengths * documents // terms)
+        # A long document in a large corpus takes the product beyond 64 bits, but not the quotient.
+        relative = (lengths.astype(object) * (b * documents) // max(terms, 1)).astype(np.int64)
+        return self.k1_tenths * (100 - b + relative)
 
     @staticmethod
     def worth(counts: np.ndarray, damping: np.ndarray) -> np.ndarray:
@@ -62,10 +64,9 @@ class Bm25:
 
 
 @dataclass(frozen=True)
-class _Chunk:
-    """Queries that are scored together: ``queries[query[i]]`` has ``term[i]`` at ``weight[i]``."""
+class _Terms:
+    """A bounded vocabulary, of which query ``query[i]`` has ``term[i]`` at ``weight[i]``."""
 
-    queries: np.ndarray
     vocabulary: pa.Array
     hashes: np.ndarray
     query: np.ndarray
@@ -74,22 +75,41 @@ class _Chunk:
 
     @classmethod
     def of(cls, vocabulary: pa.Array, query: np.ndarray, term: np.ndarray, weight: np.ndarray):
-        queries, query = np.unique(query, return_inverse=True)
         terms, term = np.unique(term, return_inverse=True)
         own = vocabulary.take(terms)
-        return cls(queries, own, term_hashes(own), query, term, weight)
+        return cls(own, term_hashes(own), query, term, weight)
 
-    def sums(self, terms: np.ndarray, worth: np.ndarray) -> np.ndarray:
-        """Per query and document, the weighted sum of ``worth``, which has a row per held term."""
+    def add_to(self, sums: np.ndarray, terms: np.ndarray, worth: np.ndarray) -> None:
+        """Per query and document, add the weighted sum of ``worth``: a row for each held term."""
         row = np.full(len(self.hashes), -1)
         row[terms] = np.arange(len(terms))
         held = np.flatnonzero(row[self.term] >= 0)
-        sums = np.zeros((len(self.queries), worth.shape[1]), np.int64)
         for start in range(0, len(held), _TERMS_PER_SUM):
             some = held[start : start + _TERMS_PER_SUM]
             firsts = np.flatnonzero(batches.first_of_run(self.query[some]))
             weighted = worth[row[self.term[some]]] * self.weight[some, None]
             sums[self.query[some[firsts]]] += np.add.reduceat(weighted, firsts)
+
+
+@dataclass(frozen=True)
+class _Chunk:
+    """Queries that are scored together. A very long one makes several ``parts`` of their terms."""
+
+    queries: np.ndarray
+    parts: list[_Terms]
+
+    @classmethod
+    def of(cls, vocabulary: pa.Array, query: np.ndarray, term: np.ndarray, weight: np.ndarray):
+        queries, query = np.unique(query, return_inverse=True)
+        parts = max(len(term) // _TERMS_PER_CHUNK, 1)
+        entries = np.array_split(np.stack([query, term, weight]), parts, axis=1)
+        return cls(queries, [_Terms.of(vocabulary, *own) for own in entries])
+
+    def sums(self, documents: int, worth_of: Callable[[_Terms], tuple]) -> np.ndarray:
+        """A row of sums per query, from each part's held terms and their worth in each document."""
+        sums = np.zeros((len(self.queries), documents), np.int64)
+        for part in self.parts:
+            part.add_to(sums, *worth_of(part))
         return sums
 
 
@@ -103,18 +123,31 @@ class _Scorer:
     corpus: tuple[int, int]
     k: int
 
+    def _most_worth(self, block: Block, damping: np.ndarray, part: _Terms) -> tuple:
+        levels = block.holders(part.hashes)
+        terms, flags, most = next(levels)
+        reached = self.ranking.worth(most, damping).astype(np.int32)
+        worth = flags * reached
+        for further, flags, most in levels:
+            below, reached = reached, self.ranking.worth(most, damping).astype(np.int32)
+            worth[np.searchsorted(terms, further)] += flags * (reached - below)
+        return terms, worth
+
+    @staticmethod
+    def _exact_worth(counts: TermCounts, earned: np.ndarray, part: _Terms) -> tuple:
+        known = pc.index_in(counts.vocabulary, part.vocabulary).fill_null(-1)
+        term = known.to_numpy()[counts.term]
+        terms, row = np.unique(term[term >= 0], return_inverse=True)
+        worth = np.zeros((len(terms), len(counts.lengths)), np.int32)
+        worth[row, counts.row[term >= 0]] = earned[term >= 0]
+        return terms, worth
+
     def _bounds(self, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for block in Block.all_in(rows):
             damping = self.ranking.damping(block.lengths, *self.corpus)
+            worth_of = partial(self._most_worth, block, damping)
             for number, chunk in enumerate(self.chunks):
-                levels = block.holders(chunk.hashes)
-                terms, flags, most = next(levels)
-                reached = self.ranking.worth(most, damping).astype(np.int32)
-                worth = flags * reached
-                for further, flags, most in levels:
-                    below, reached = reached, self.ranking.worth(most, damping).astype(np.int32)
-                    worth[np.searchsorted(terms, further)] += flags * (reached - below)
-                yield number, block.doc_ids, chunk.sums(terms, worth)
+                yield number, block.doc_ids, chunk.sums(len(block.doc_ids), worth_of)
 
     def _scores(self, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in bounded_batches(rows, batches.SLICE_VALUES):
@@ -123,14 +156,10 @@ class _Scorer:
                 counts = TermCounts.of(some["text"])
                 damping = self.ranking.damping(counts.lengths, *self.corpus)
                 earned = self.ranking.worth(counts.count, damping[counts.row])
+                worth_of = partial(self._exact_worth, counts, earned)
                 for number in np.unique(some["chunks"].flatten()):
-                    chunk = self.chunks[number]
-                    known = pc.index_in(counts.vocabulary, chunk.vocabulary).fill_null(-1)
-                    term = known.to_numpy()[counts.term]
-                    terms, row = np.unique(term[term >= 0], return_inverse=True)
-                    worth = np.zeros((len(terms), len(some)), np.int32)
-                    worth[row, counts.row[term >= 0]] = earned[term >= 0]
-                    yield number, some["doc_id"].to_numpy(), chunk.sums(terms, worth)
+                    scores = self.chunks[number].sums(len(some), worth_of)
+                    yield number, some["doc_id"].to_numpy(), scores
 
     def _best(self, scored: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         """A task's ``k`` best per query; its bars rise as it goes, so little is ever sorted."""

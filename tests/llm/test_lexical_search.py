@@ -3,8 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from dockhop.llm import lexical_search, queries
@@ -100,6 +103,37 @@ def test_few_texts_are_scored_exactly(spark, monkeypatch):
     assert len(wanted) == 2 and sum(wanted) < 0.05 * len(given)
 
 
+def test_an_item_with_a_huge_vocabulary_counts_whole(spark):
+    given = [(n, " ".join(f"w{40 * n + x // 2}" for x in range(n % 200))) for n in range(600)]
+    items = [(1, "w40 w81"), (2, " ".join(f"w{n}" for n in range(25_000))), (3, "w8040")]
+    index = build_signatures(corpus.documents(spark, given))
+    found = search_documents(index, spark.createDataFrame(items, ITEMS), k=7)
+    assert rows(found) == ranked_plainly(given, items, 7)
+
+
+def test_memory_does_not_grow_with_an_items_terms_times_a_batchs_documents():
+    documents, each = 500, 400
+    words = np.array([f"w{n}" for n in range(documents * each)])
+    term, one = np.arange(len(words)), np.ones(len(words), np.int64)
+    chunk = lexical_search._Chunk.of(pa.array(words).cast(pa.large_binary()), one - 1, term, one)
+    scorer = lexical_search._Scorer([chunk], one[:1], Bm25(), (documents, len(words)), k=1)
+    texts = [" ".join(own) for own in words.reshape(documents, each)]
+    columns = {"doc_id": term[:documents], "text": texts, "chunks": [[0]] * documents}
+    tracemalloc.start()
+    try:
+        (best,) = scorer.highest_scores([pa.record_batch(columns)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert best.to_pylist() == [{"query": 0, "doc_id": 0, "score": each * 454_545}]
+    assert peak < documents * len(words)
+
+
+def test_a_long_document_in_a_huge_corpus_overflows_nothing():
+    damping = Bm25(12, 75).damping(np.array([10**7, 500]), documents=10**11, terms=500 * 10**11)
+    assert damping.tolist() == [12 * (25 + 75 * 20_000), 1200]
+
+
 def test_odd_rows(spark):
     items = [(1, None), (2, ""), (3, "ONE"), (3, "ONE"), (3, "text"), (None, "漢字 it S ΟΔΟΣ")]
     items += [(4, "unheard"), (5, corpus.ODD_DOCUMENTS[-2][1]), (6, "x" * 20_000)]
