@@ -41,7 +41,7 @@ _COUNTED = {
     "illegal": "(?!s.u|u.a|a.u)[suao](?=..)",
 }
 # A task's automaton starts afresh at this size; its signatures come sorted, so little is lost.
-_MOST_NODES = 250_000
+_MOST_NODES = 4_000_000
 
 
 class Repair(NamedTuple):

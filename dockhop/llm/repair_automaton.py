@@ -5,13 +5,19 @@ other) and the fault (``B`` blank, ``D`` duplicate, ``T`` truncated, or ``-``).
 entered from their end into an automaton in which equal suffixes are one node. What a suffix costs
 depends only on the state in which the grammar ``(s?(ua)+)?`` reaches it, so each node keeps its
 cost-to-go and best edit for the four states, and all conversations that end alike share them.
+
+The best edits before a suffix depend only on how its four costs differ, and they can differ in few
+ways. Nodes that agree in this share one table of edits, which leaves about 30 bytes to each node.
 """
 
+from array import array
 from dataclasses import dataclass
+from itertools import product
 from math import inf
 from typing import NamedTuple
 
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = STATES = range(4)
+_SYMBOLS = {"".join(pair): code for code, pair in enumerate(product("suao", "BDT-"))}
 _COMPLETE = (START, AFTER_ASSISTANT)
 _AFTER = {
     (START, "s"): AFTER_SYSTEM,
@@ -38,47 +44,79 @@ class EditCosts:
             raise ValueError("edits must cost something, and a truncated turn cannot pay")
 
 
-class _Step(NamedTuple):
-    """The best way on: its cost, first edit and the step after it, which is its audit as a chain.
+class _Way(NamedTuple):
+    """The best way past a turn: the cost up to the end, the edits, and the state that they lead to.
 
     From one state no two edits have the same letter, so the first letter settles ties of audits.
     """
 
     cost: float
-    edit: str
-    then: "_Step | None"
+    edits: str
+    then: int
+
+
+class _Choices(NamedTuple):
+    """The best way from each state. Its cost is counted from the least of the suffix behind it."""
+
+    ways: tuple[_Way, ...]
+    least: int
+    above_least: tuple[int, ...]
 
 
 class SuffixAutomaton:
-    """Grows with the signatures that it is asked to repair."""
+    """Grows with the signatures that it is asked to repair.
+
+    Node 0 is the empty suffix. Any other is a symbol before a shorter suffix, its ``rest``. The
+    nodes with one rest form a chain, from that node's ``longer`` through their ``sibling``.
+    """
 
     def __init__(self, costs: EditCosts):
         self.costs = costs
-        self._nodes: dict[tuple[str, int], int] = {}
-        at_end = [_Step(0 if state in _COMPLETE else inf, "", None) for state in STATES]
-        self._steps = [self._with_insertions(at_end)]
+        self._symbol, self._least_behind = array("B", [0]), array("q", [0])
+        self._rest, self._longer, self._sibling = (array("I", [0]) for _ in range(3))
+        at_end = [_Way(0 if state in _COMPLETE else inf, "", state) for state in STATES]
+        self._choices = [self._with_insertions(at_end)]
+        self._tables: dict[tuple[str, tuple[int, ...]], _Choices] = {}
 
     def __len__(self) -> int:
         """The number of nodes: one per distinct suffix so far, the empty one included."""
-        return len(self._steps)
+        return len(self._choices)
 
     def repair(self, signature: str) -> tuple[int, str]:
         """The least cost, and of the audits with that cost the one that sorts first."""
         node = 0
         for place in range(len(signature) - 2, -1, -2):
-            key = signature[place : place + 2], node
-            if key not in self._nodes:
-                self._nodes[key] = len(self._steps)
-                self._steps.append(self._before(*key[0], self._steps[node]))
-            node = self._nodes[key]
-        edits, step = [], self._steps[node][START]
-        while step:
-            edits.append(step.edit)
-            step = step.then
-        return self._steps[node][START].cost, "".join(edits)
-
-    def _before(self, role: str, fault: str, rest: list[_Step]) -> list[_Step]:
-        costs, steps = self.costs, []
+            node = self._node(signature[place : place + 2], node)
+        way = self._choices[node].ways[START]
+        cost, edits = self._least_behind[node] + way.cost, [way.edits]
+        while node:
+            node = self._rest[node]
+            way = self._choices[node].ways[way.then]
+            edits.append(way.edits)
+        return cost, "".join(edits)
+
+    def _node(self, symbol: str, rest: int) -> int:
+        """The node of a symbol before a suffix, worked out when it is first asked for."""
+        code, node = _SYMBOLS[symbol], self._longer[rest]
+        while node and self._symbol[node] != code:
+            node = self._sibling[node]
+        if node:
+            return node
+        node, behind = len(self._choices), self._choices[rest]
+        key = symbol, behind.above_least
+        if key not in self._tables:
+            self._tables[key] = self._before(*symbol, behind.above_least)
+        self._choices.append(self._tables[key])
+        self._least_behind.append(self._least_behind[rest] + behind.least)
+        self._symbol.append(code)
+        self._rest.append(rest)
+        self._longer.append(0)
+        self._sibling.append(self._longer[rest])
+        self._longer[rest] = node
+        return node
+
+    def _before(self, role: str, fault: str, to_go: tuple[int, ...]) -> _Choices:
+        costs, best = self.costs, []
         extra = costs.truncated if fault == "T" else 0
         for state in STATES:
             ways = [(costs.delete, "D", state)]
@@ -86,12 +124,13 @@ class SuffixAutomaton:
                 ways.append((costs.rerole + extra, "R", _AFTER_DUE[state]))
                 if (state, role) in _AFTER:
                     ways.append((extra, "K", _AFTER[state, role]))
-            steps.append(min(_Step(own + rest[to].cost, edit, rest[to]) for own, edit, to in ways))
-        return self._with_insertions(steps)
+            best.append(min(_Way(own + to_go[to], edit, to) for own, edit, to in ways))
+        return self._with_insertions(best)
 
-    def _with_insertions(self, steps: list[_Step]) -> list[_Step]:
+    def _with_insertions(self, ways: list[_Way]) -> _Choices:
         """Inserting in a circle never pays, so one sweep in this order settles every state."""
         for state in (AFTER_USER, AFTER_ASSISTANT, AFTER_SYSTEM, START):
-            then = steps[_AFTER_DUE[state]]
-            steps[state] = min(steps[state], _Step(self.costs.insert + then.cost, "I", then))
-        return steps
+            cost, edits, then = ways[_AFTER_DUE[state]]
+            ways[state] = min(ways[state], _Way(self.costs.insert + cost, "I" + edits, then))
+        least = min(way.cost for way in ways)
+        return _Choices(tuple(ways), least, tuple(way.cost - least for way in ways))
