@@ -31,6 +31,7 @@ from dockhop.settings import SHOWCASE_WINDOW, Area, LoadRule, Schedule, Settings
 from dockhop.sources import exports, mapped, programmes, tables
 from dockhop.sources.database import Database
 from dockhop.sources.loaded import Loaded
+from dockhop.sources.solutions import DIALECTS
 from dockhop.sources.store import Table
 from dockhop.streaming import closing, status, targets, tours
 
@@ -142,10 +143,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     scheduled("history", _history)
     scheduled("publish", _publish)
-    scheduled("models", _models)
+    scheduled("models", _models).add_argument(
+        "--beyond-gap", type=float, help="plan first; export only windows with a larger proven gap"
+    )
     solved = scheduled("solutions", _solutions)
     solved.add_argument("folder", help="holds a file per window, named or placed like its model")
     solved.add_argument("--pattern", help="read only the files named so, such as '*.sol'")
+    solved.add_argument("--dialect", choices=DIALECTS, default="plain", help="the files' layout")
+    solved.add_argument(
+        "--complete", action="store_true", help="also plan each window, and keep the better plan"
+    )
     scheduled("values", _values)
     scheduled("rides", _rides).add_argument("path", help="Parquet, or what `load rides` saved")
     scheduled("dispatch", _dispatch)
@@ -245,15 +252,18 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """write each window's integer programme as an MPS file for an outside solver"""
-    tours = _planning(spark, args).tours()
-    return programmes.write_programmes(tours, args.out, args.settings).read()
+    planning = _planning(spark, args)
+    if args.beyond_gap is not None:
+        return solutions.hand_over(planning, args.out, args.beyond_gap).read()
+    return programmes.write_programmes(planning.tours(), args.out, args.settings).read()
 
 
 def _solutions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """audit an outside solver's solutions to those programmes; write the sound ones as a plan"""
-    planning = _planning(spark, args)
-    written = solutions.import_solutions(planning, args.folder, args.out, args.pattern)
-    return written["verdicts"].read()
+    given = _planning(spark, args), args.folder, args.out, args.pattern, args.dialect
+    if args.complete:
+        return solutions.complete_solutions(*given)["sources"].read()
+    return solutions.import_solutions(*given)["verdicts"].read()
 
 
 def _values(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -36,12 +36,13 @@ class CheckedRun(NamedTuple):
         return {"history": self.windows.select(*SUMMARY), "run": self.windows.select(*RUN_RECORD)}
 
 
-def checked_run(planning: Planning) -> CheckedRun:
+def checked_run(planning: Planning, plan: DataFrame | None = None) -> CheckedRun:
     """Plan every window with variable loads, and show that the plans keep their limits and gap.
 
     The plan is summed once, while its limits are audited; gaps and reports come from those sums.
+    A ``plan`` of the same tours, with their upper bounds, is audited in place of the optimiser's.
     """
-    plan = materialize(planning.best_plan(*EARNING_INPUTS))
+    plan = materialize(planning.best_plan(*EARNING_INPUTS) if plan is None else plan)
 
     def sum_up() -> DataFrame:
         windows = materialize(window_results(plan, planning.quotas, planning.settings))

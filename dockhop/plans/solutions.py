@@ -2,6 +2,10 @@
 
 Nothing that a file claims is trusted. Each is held against its window's model, which is worked out
 again from the inputs, and a window with any fault is refused whole without stopping the others.
+
+A solver need not do all the work either. ``hand_over`` gives it only the windows that the library's
+own search has not proven, with the plans found so far, and ``complete_solutions`` keeps the better
+plan of each window, so that a solver which fails or runs out of time leaves no hole in the history.
 """
 
 from functools import reduce
@@ -9,14 +13,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from dockhop.functions.expressions import is_finite, named, number
+from dockhop.functions.expressions import exact_sum, is_finite, named, number
 from dockhop.functions.tours import TOUR_ID, TOUR_KEY, WINDOW, gain
 from dockhop.operators import reports
-from dockhop.operators.assignment import attach_decisions, plan_usage, selected_tours
+from dockhop.operators.assignment import OPTIMAL_GAP, attach_decisions, plan_usage, selected_tours
+from dockhop.plans.history import checked_run
 from dockhop.plans.planning import Planning
 from dockhop.runtime import materialize
 from dockhop.settings import Terms
 from dockhop.sources.exports import Export, publish_csv, require_settings
+from dockhop.sources.programmes import write_programmes
 from dockhop.sources.solutions import SolutionFiles, read_solutions
 
 # Why a solution is refused; of several reasons, the first in this list counts.
@@ -24,6 +30,7 @@ REFUSALS = ("unreadable", "unknown", "fractional", "overdrawn")
 # Solvers return whole numbers only to this precision.
 WHOLE_WITHIN = 1e-5
 _QUOTED_CHARACTERS = 200
+_HANDED_OVER = ("models", "starts")
 
 
 class Audit(NamedTuple):
@@ -102,34 +109,105 @@ def audit_solutions(tours: DataFrame, solutions: SolutionFiles, terms: Terms) ->
     return Audit(verdicts, plan.join(verdicts.where("faults = 0"), list(WINDOW), "left_semi"))
 
 
+def _moves(plan: DataFrame, terms: Terms) -> DataFrame:
+    moves = reports.tour_economics(selected_tours(plan, terms), terms)
+    return moves.select(*WINDOW, *TOUR_KEY, "bikes", "detour", "gain", *reports.PER_MILE)
+
+
+def _quarantine(verdicts: DataFrame, solutions: SolutionFiles) -> DataFrame:
+    strays = solutions.files.join(verdicts, list(WINDOW), "left_anti")
+    strays = strays.selectExpr("*", "'unmatched'", "'the path names no window with a model'", "1L")
+    refused = verdicts.where("faults > 0").select(*WINDOW, "file", "verdict", "fault", "faults")
+    return refused.union(strays)
+
+
 def import_solutions(
-    planning: Planning, solution_folder: str, folder: str, pattern: str | None = None
+    planning: Planning,
+    solution_folder: str,
+    folder: str,
+    pattern: str | None = None,
+    dialect: str = "plain",
 ) -> dict[str, Export]:
     """Audit the solution files, and publish the outcome as CSV reports in the folder.
 
     ``selected_tours`` and ``kpis`` cover the accepted windows. ``quarantine`` lists each refused
     solution with its file and fault, and as ``unmatched`` the files that belong to no model.
     ``verdicts`` has a row for every model, with its objective's value as ``gain`` and its KPIs if
-    it was accepted. Exported ``models`` in the folder stay. Solutions that lie among models
-    exported with other settings are an error, since they answer other questions.
+    it was accepted. Exported ``models`` and ``starts`` in the folder stay. Solutions that lie among
+    models exported with other settings are an error, since they answer other questions.
     """
     settings, terms = planning.settings, planning.settings.terms
     require_settings(planning.spark, solution_folder, settings)
-    solutions = read_solutions(planning.spark, solution_folder, pattern)
+    solutions = read_solutions(planning.spark, solution_folder, pattern, dialect)
     tours = materialize(planning.tours(*reports.EARNING_INPUTS))
     verdicts, plan = audit_solutions(tours, solutions, terms)
 
     totals = reports.with_kpis(reports.plan_totals(plan), terms)
     kpis = totals.selectExpr(*WINDOW, f"{gain(terms, 'delivered_bikes')} AS gain", *reports.KPIS)
-    moves = reports.tour_economics(selected_tours(plan, terms), terms)
-    strays = solutions.files.join(verdicts, list(WINDOW), "left_anti")
-    strays = strays.selectExpr("*", "'unmatched'", "'the path names no window with a model'", "1L")
     written = {
-        "selected_tours": moves.select(
-            *WINDOW, *TOUR_KEY, "bikes", "detour", "gain", *reports.PER_MILE
-        ),
+        "selected_tours": _moves(plan, terms),
         "kpis": kpis,
-        "quarantine": verdicts.where("faults > 0").union(strays),
+        "quarantine": _quarantine(verdicts, solutions),
         "verdicts": verdicts.select(*WINDOW, "verdict").join(kpis, list(WINDOW), "left"),
     }
-    return publish_csv(written, folder, settings, keep=["models"])
+    return publish_csv(written, folder, settings, keep=_HANDED_OVER)
+
+
+def hand_over(planning: Planning, folder: str, beyond_gap: float = 0.0) -> Export:
+    """Plan every window, and publish the ``models`` of those whose proven gap is beyond that one.
+
+    Their plans are published as ``starts``, so a solver has only to improve them or to prove them.
+    """
+    run = checked_run(planning)
+    unproven = run.windows.where(f"gap > {number(beyond_gap + OPTIMAL_GAP)}")
+    plan = run.plan.join(unproven, list(WINDOW), "left_semi")
+    return write_programmes(plan, folder, planning.settings, with_starts=True)
+
+
+def better_plans(own: DataFrame, solutions: SolutionFiles, terms: Terms) -> Audit:
+    """Per window of the plan ``own``, its solution if that is sound and gains no less, else itself.
+
+    The verdicts also have both gains and the ``source`` that was taken, ``solver`` or ``search``.
+    An ``upper_bound`` holds for every plan of its window, so it stays either way.
+    """
+    verdicts, solved = audit_solutions(own.drop("bikes", "selected"), solutions, terms)
+    total = exact_sum(f"if(selected, {gain(terms)}, 0D)")
+    plans = {"search": own, "solver": solved}
+    for source, plan in plans.items():
+        gains = plan.groupBy(*WINDOW).agg(*named(**{f"{source}_gain": total}))
+        verdicts = verdicts.join(gains, list(WINDOW), "left")
+    taken = "if(solver_gain >= search_gain, 'solver', 'search') AS source"
+    verdicts = materialize(verdicts.selectExpr("*", taken))
+    chosen = (
+        plan.join(verdicts.where(f"source = '{source}'"), list(WINDOW), "left_semi")
+        for source, plan in plans.items()
+    )
+    return Audit(verdicts, reduce(DataFrame.unionByName, chosen))
+
+
+def complete_solutions(
+    planning: Planning,
+    solution_folder: str,
+    folder: str,
+    pattern: str | None = None,
+    dialect: str = "plain",
+) -> dict[str, Export]:
+    """Publish a plan for every window: the better of a sound solution and the optimiser's own.
+
+    ``history``, ``run`` and ``selected_tours`` describe that plan, whose limits and gap are audited
+    like any other's. ``sources`` gives each window's verdict, both gains and which was taken.
+    ``quarantine`` is as in ``import_solutions``, but a window without a file is no fault here.
+    """
+    settings, terms = planning.settings, planning.settings.terms
+    require_settings(planning.spark, solution_folder, settings)
+    solutions = read_solutions(planning.spark, solution_folder, pattern, dialect)
+    own = materialize(planning.best_plan(*reports.EARNING_INPUTS))
+    verdicts, plan = better_plans(own, solutions, terms)
+
+    run, verdict = checked_run(planning, plan), "if(file IS NULL, 'absent', verdict) AS verdict"
+    written = run.reports() | {
+        "selected_tours": _moves(run.plan, terms),
+        "quarantine": _quarantine(verdicts, solutions).where("file IS NOT NULL"),
+        "sources": verdicts.selectExpr(*WINDOW, verdict, "search_gain", "solver_gain", "source"),
+    }
+    return publish_csv(written, folder, settings, keep=_HANDED_OVER)

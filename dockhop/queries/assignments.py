@@ -11,7 +11,7 @@ from dockhop.queries.inputs import hourly
 from dockhop.queries.quality import stockout_episodes
 from dockhop.runtime import fresh_folder, materialize
 from dockhop.settings import LoadRule
-from dockhop.sources import exports, programmes
+from dockhop.sources import exports, programmes, solutions
 from dockhop.sources.store import Table
 from dockhop.studies import outcomes
 
@@ -139,6 +139,14 @@ def export_assignment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return programmes.read_programmes(models)
 
 
+def export_solver_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every variable's value in the quick plan, as the files that a solver starts from hold it."""
+    planning, folder = hourly(spark, data_dir), fresh_folder(spark, "models")
+    programmes.write_programmes(planning.quick_plan(), folder, planning.settings, with_starts=True)
+    starts = solutions.read_solutions(spark, f"{folder}/starts", pattern="*")
+    return starts.lines.selectExpr(*WINDOW, "name AS variable", "bigint(value) AS start_value")
+
+
 def bottleneck_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hour's trips and station targets are worth, which bounds what any plan can gain."""
     planning = hourly(spark, data_dir)

@@ -62,7 +62,9 @@ class Export(NamedTuple):
     def read(self) -> DataFrame:
         """The rows as the files hold them, under the schema that they were written with."""
         reader = self.spark.read.format(self.file_format.name).schema(self.schema)
-        return reader.options(**self.file_format.read_options).load(self.path)
+        rows = reader.options(**self.file_format.read_options).load(self.path)
+        # A split report without rows has no subfolder, so a reader would seek that column in files.
+        return rows if rows.inputFiles() else rows.limit(0)
 
 
 def _draft(run: str, name: str) -> str:

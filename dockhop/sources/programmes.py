@@ -53,9 +53,28 @@ def _terms(tours: DataFrame, terms: Terms) -> DataFrame:
     )
 
 
-def write_programmes(tours: DataFrame, folder: str, settings: Settings) -> Export:
-    """Publish ``models`` in the folder: per window of the shortlist, a folder with one file."""
-    terms = _terms(materialize(tours), settings.terms)
+def _file_per_window(lines: DataFrame, *order: str) -> Report:
+    placed = lines.withColumn("window", window_folder()).repartition("window")
+    in_order = placed.sortWithinPartitions("window", *order, "line").select("window", "line")
+    return Report(in_order, TEXT, split_by="window")
+
+
+def _start_lines(plan: DataFrame) -> DataFrame:
+    values = "stack(2, 'bikes', bikes, 'selected', bigint(selected)) AS (kind, value)"
+    both = plan.selectExpr(*WINDOW, f"{TOUR_ID} AS tour", values)
+    return both.selectExpr(*WINDOW, "concat(kind, '_', tour, ' ', value) AS line")
+
+
+def write_programmes(
+    tours: DataFrame, folder: str, settings: Settings, with_starts: bool = False
+) -> Export:
+    """Publish ``models`` in the folder: per window of the shortlist, a folder with one file.
+
+    ``with_starts`` needs the tours to be a plan, which is then published likewise as ``starts``: a
+    plain solution file per window that names every variable, for the solver to begin from.
+    """
+    tours = materialize(tours)
+    terms = _terms(tours, settings.terms)
 
     def section(rows: DataFrame, place: int, *fields: str) -> DataFrame:
         line = f"concat_ws(' ', '', {', '.join(fields)}) AS line"
@@ -75,23 +94,16 @@ def write_programmes(tours: DataFrame, folder: str, settings: Settings) -> Expor
         section(variables, 7, "'UP bounds'", "variable", f"if(kind = 'bikes', {most}, 1)"),
         terms.select(*WINDOW).distinct().select(*WINDOW, F.inline(F.array(*fixed))),
     ]
-    lines = (
-        reduce(DataFrame.union, sections)
-        .withColumn("window", window_folder())
-        .repartition("window")
-        .sortWithinPartitions("window", "place", "position", "line")
-        .select("window", "line")
-    )
-    return publish({"models": Report(lines, TEXT, split_by="window")}, folder, settings)["models"]
+    written = {"models": _file_per_window(reduce(DataFrame.union, sections), "place", "position")}
+    if with_starts:
+        written["starts"] = _file_per_window(_start_lines(tours))
+    return publish(written, folder, settings)["models"]
 
 
 def read_programmes(models: Export) -> DataFrame:
     """One row per term of the files, with its variable's maximum and its row's limit."""
     start = F.to_timestamp_ntz("window", F.lit(_FOLDER_TIME)).alias("window_start")
-    lines = models.read()
-    # Without a window there is no subfolder, and the text reader would look for its name in files.
-    lines = lines if lines.inputFiles() else lines.limit(0)
-    lines = lines.select(start, F.split(F.trim("line"), " +").alias("field"))
+    lines = models.read().select(start, F.split(F.trim("line"), " +").alias("field"))
     limits = lines.where("field[0] = 'limits'").selectExpr(
         *WINDOW, "get(field, 1) AS row", "bigint(field[2]) AS row_limit"
     )

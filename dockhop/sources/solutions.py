@@ -6,6 +6,8 @@ A line holds a variable's name and its value, and variables that are not named a
     bikes_t7t_s1s_s3s     4.0000000e+00
     selected_t7t_s1s_s3s  1
 
+That is the ``plain`` dialect; ``DIALECTS`` also has the layouts that some solvers write by default.
+
 A file belongs to the window whose start comes last in its path, written as in the export. So it
 may lie beside its model, or be called something like ``20140501T080100.sol``.
 """
@@ -22,9 +24,45 @@ _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?)$"
 _STAMP = r"regexp_extract(file, r'.*(\d{8}T\d{6}(?:\.\d{6})?)')"
 _READABLE = f"regexp_replace({_STAMP}, '(....)(..)(..)T(..)(..)(.+)', '$1-$2-$3 $4:$5:$6')"
 _WINDOW = f"try_cast({_READABLE} AS timestamp_ntz) AS window_start"
-# A byte order mark, comments as solvers mark them, and the line that states the objective's value.
-_IGNORED = r"(?s)^﻿?\s*(?:(?:[#*\\]|//|=obj=\s).*)?|#.*"
-_ASSIGNMENT = r"^(\S++)\s++([-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?)\s*+\z"
+_NUMBER = r"[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?"
+_PAIR = rf"([^\s#]++)\s++({_NUMBER})"
+_MODEL_ROW = r"(?:objective|(?:surplus|deficit|trip|link)_\S++)\s.*"
+_INDEX = r"(?:\*\*\s*+)?\d++\s++"
+_STATUS = r"(?:Optimal|Stopped on) .*objective value.*"
+
+
+class Dialect(NamedTuple):
+    """A solver's layout, as patterns of whole lines.
+
+    An ``assignment`` captures a name and a value, and any other line must be ``ignored``. A file
+    without the ``required`` line holds no solution or was cut short; it is not an empty solution.
+    """
+
+    assignment: str
+    ignored: str
+    required: str | None = None
+
+
+# The headings, comments and status lines are those that each solver puts in its solution files.
+DIALECTS = {
+    "plain": Dialect(rf"{_PAIR}\s*+(?:#.*)?", r"(?:[#*\\]|//|=obj=\s).*"),
+    "cbc": Dialect(rf"{_INDEX}{_PAIR}\s++{_NUMBER}", f"{_STATUS}|{_INDEX}{_MODEL_ROW}", _STATUS),
+    "cplex": Dialect(
+        rf'<variable\s++name="([^"]++)"[^>]*?\svalue="({_NUMBER})"[^>]*/>',
+        r"(?!.*<variable\s).*",
+        "</CPLEXSolution>",
+    ),
+    "highs": Dialect(
+        _PAIR,
+        rf"(?:#|Objective\s|HiGHS).*|Model status|Optimal|Feasible|None|.* reached|{_MODEL_ROW}",
+        r"# Rows \d++",
+    ),
+    "scip": Dialect(
+        rf"{_PAIR}\s*+(?:\(obj:[^)]*+\))?",
+        "(?:solution status|objective value):.*",
+        "objective value:.*",
+    ),
+}
 
 
 class SolutionFiles(NamedTuple):
@@ -38,27 +76,41 @@ class SolutionFiles(NamedTuple):
     lines: DataFrame
 
 
-def read_solutions(spark: SparkSession, folder: str, pattern: str | None = None) -> SolutionFiles:
+def _whole_line(pattern: str) -> str:
+    return rf"r'(?s)^(?:{pattern})\s*+\z'"
+
+
+def read_solutions(
+    spark: SparkSession, folder: str, pattern: str | None = None, dialect: str = "plain"
+) -> SolutionFiles:
     """The files at any depth of the folder whose names match ``pattern``, whatever they hold.
 
     By default those are all files, or ``*.sol`` if the folder is the export of the models itself.
     A compressed file counts as malformed, since unpacking a damaged one would stop the whole job.
+    So does one that lacks the line which its ``dialect`` requires.
     """
+    if dialect not in DIALECTS:
+        raise ValueError(f"the dialect must be one of {', '.join(DIALECTS)}")
+    assignment, ignored, required = DIALECTS[dialect]
     pattern = pattern or ("*.sol" if Folder(spark, folder).has(REPORT_MARK) else "*")
     text = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern).text(folder)
     # An empty file is a solution too, but only the listing shows it.
     listed = spark.createDataFrame(pa.table({"file": pa.array(text.inputFiles(), pa.string())}))
-    content = f"regexp_replace(value, r'{_IGNORED}', '') AS line"
-    lines = (
+    files = listed.selectExpr(_WINDOW, "file")
+
+    content = r"regexp_replace(value, r'^\x{FEFF}?\s*', '') AS line"
+    written = (
         text.where(f"_metadata.file_name NOT RLIKE r'{_COMPRESSED}'")
         .selectExpr("_metadata.file_path AS file", content)
-        .where("line != ''")
-        .union(listed.where(f"file RLIKE r'{_COMPRESSED}'").selectExpr("file", "'(compressed)'"))
-        .selectExpr(
-            _WINDOW,
-            "line",
-            f"nullif(regexp_extract(line, r'{_ASSIGNMENT}', 1), '') AS name",
-            f"try_cast(regexp_extract(line, r'{_ASSIGNMENT}', 2) AS double) AS value",
-        )
+        .selectExpr(_WINDOW, "line")
     )
-    return SolutionFiles(listed.selectExpr(_WINDOW, "file"), lines)
+    packed = files.where(f"file RLIKE r'{_COMPRESSED}'")
+    lines = written.where(f"line != '' AND line NOT RLIKE {_whole_line(ignored)}")
+    lines = lines.union(packed.selectExpr("window_start", "'(compressed)'"))
+    if required:
+        complete = written.where(f"line RLIKE {_whole_line(required)}")
+        lacking = files.join(complete, "window_start", "left_anti")
+        lines = lines.union(lacking.selectExpr("window_start", "'(no whole solution)'"))
+    name, value = (f"regexp_extract(line, {_whole_line(assignment)}, {group})" for group in (1, 2))
+    parsed = (f"nullif({name}, '') AS name", f"try_cast({value} AS double) AS value")
+    return SolutionFiles(files, lines.selectExpr("*", *parsed))

@@ -4,11 +4,14 @@ import pytest
 
 from dockhop import LoadRule, Terms, cli
 from dockhop.operators import reports
-from dockhop.plans.solutions import import_solutions
+from dockhop.plans.history import checked_run
+from dockhop.plans.solutions import better_plans, complete_solutions, hand_over, import_solutions
 from dockhop.queries.inputs import hourly
+from dockhop.runtime import materialize
 from dockhop.sources import exports, programmes
+from dockhop.sources.solutions import read_solutions
 from tests import tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows
 from tests.tables import at
 from tests.test_exports import csv_rows
 
@@ -45,13 +48,114 @@ REFUSED = {
     f"{FULL}selected_{TWO} 1\nbikes_{TWO} 3": ("overdrawn", "deficit_3: 7 used of 6"),
     f"{FULL}selected_{RIVAL} 1": ("overdrawn", "2 used of 1"),
 }
+# Per dialect: a file with four bikes on one tour, and one from a solver that found no solution.
+LAYOUTS = {
+    "cbc": (
+        "Stopped on time - objective value 6.50000000\n      0 surplus_1   4   0\n"
+        "      0 bikes_t1t_s1s_s3s    4    2\n**     12 selected_t1t_s1s_s3s  1  -1.5\n",
+        "Integer infeasible - objective value 0.00000000\n",
+    ),
+    "cplex": (
+        '<?xml version = "1.0"?>\n<CPLEXSolution version="1.2">\n <header\n objectiveValue="6"/>\n'
+        ' <constraint name="surplus_1" index="0" slack="2"/>\n <variables>\n'
+        '  <variable name="bikes_t1t_s1s_s3s" index="0" value="4"/>\n'
+        '  <variable name="selected_t1t_s1s_s3s" value="1e+00" reducedCost="7"/>\r\n'
+        " </variables>\n</CPLEXSolution>\n",
+        '<CPLEXSolution version="1.2">\n <variables>\n  <variable name="x" index="0" value="0"/>\n',
+    ),
+    "highs": (
+        "Model status\nTime limit reached\n\n# Primal solution values\nFeasible\nObjective 6.5\n"
+        "# Columns 2\nbikes_t1t_s1s_s3s 4\nselected_t1t_s1s_s3s 1\n# Rows 2\ntrip_1 1\n"
+        "link_t1t_s1s_s3s -996\n\n# Dual solution values\nNone\n\n# Basis\nHiGHS v1\nNone\n",
+        "Model status\nTime limit reached\n\n# Primal solution values\nNone\n",
+    ),
+    "scip": (
+        "solution status: optimal solution found\nobjective value:       6.5\n"
+        "bikes_t1t_s1s_s3s        4 \t(obj:2)\nselected_t1t_s1s_s3s     1 \t(obj:-1.5)\n",
+        "solution status: time limit reached\nno solution available\n",
+    ),
+}
+
+
+def worked_hours(folder, hours: int) -> str:
+    """The worked example once an hour; the trips of hour ``h`` are numbered from ``10 * h + 1``."""
+    worlds = [tables.worked_example(at(hour, 30), 10 * hour + 1) for hour in range(hours)]
+    joined = {name: [row for world in worlds for row in world[name]] for name in worlds[0]}
+    return tables.write(folder, **joined)
+
+
+def write_hours(folder, texts: list[str]) -> str:
+    folder.mkdir()
+    for hour, text in enumerate(texts):
+        (folder / f"{at(hour, 1):%Y%m%dT%H%M%S}.sol").write_text(text)
+    return str(folder)
+
+
+@pytest.mark.parametrize("dialect", LAYOUTS)
+def test_a_solvers_own_layout_is_read_and_its_failures_are_no_empty_plans(spark, tmp_path, dialect):
+    solved, unsolved = LAYOUTS[dialect]
+    others = [texts[0] for name, texts in LAYOUTS.items() if name != dialect]
+    damaged = [unsolved, "", solved.replace("4", "four"), *others]
+    folder = write_hours(tmp_path / "files", [solved, *damaged])
+    lines = read_solutions(spark, folder, dialect=dialect).lines.collect()
+    found = sorted((line.name, line.value) for line in lines if line.window_start == at(0, 1))
+    assert found == [("bikes_t1t_s1s_s3s", 4), ("selected_t1t_s1s_s3s", 1)]
+    malformed = {line.window_start for line in lines if line.name is None}
+    assert malformed == {at(hour + 1, 1) for hour in range(len(damaged))}
+
+
+def test_each_window_keeps_the_better_of_two_plans(spark, tmp_path):
+    more, too_many = (f"{FULL}selected_{TWO} 1\nbikes_{TWO} {bikes}" for bikes in (2, 3))
+    texts = [more, FULL, f"selected_{ONE} 1\nbikes_{ONE} 3", too_many]
+    texts = [text.format(*range(10 * hour, 10 * hour + 3)) for hour, text in enumerate(texts)]
+    tours = hourly(spark, worked_hours(tmp_path / "data", 5)).tours()
+    first = "trip_id % 10 = 1 AND surplus_id = 1 AND deficit_id = 3"
+    own = materialize(tours.selectExpr("*", f"if({first}, 4L, 0L) bikes", f"{first} AS selected"))
+    solutions = read_solutions(spark, write_hours(tmp_path / "files", texts))
+    verdicts, plan = better_plans(own, solutions, Terms())
+    sources = [source for _, source in rows(verdicts, "window_start", "source")]
+    assert sources == ["solver", "solver", "search", "search", "search"]
+    assert [bikes for _, bikes in rows(plan.groupBy("window_start").sum("bikes"))] == [6, *[4] * 4]
+    assert plan.count() == own.count()
+
+
+def test_only_unproven_windows_are_handed_over_and_none_is_lost(spark, small_dir, tmp_path):
+    planning, out = hourly(spark, small_dir), str(tmp_path)
+    own = checked_run(planning)
+    gaps = dict(rows(own.windows, "window_start", "gap"))
+    unproven = [start for start, gap in gaps.items() if gap > 0.005]
+    assert 2 <= len(unproven) < len(gaps)
+    models = hand_over(planning, out, beyond_gap=0.005)
+    starts = sorted(tmp_path.glob("starts/*/part-*"))
+    assert len(starts) == len(list(tmp_path.glob("models/*/part-*"))) == len(unproven)
+    for start in starts:
+        text = "out of memory" if start == starts[0] else start.read_text()
+        (tmp_path / "models" / start.parent.name / "best.sol").write_text(text)
+
+    written = complete_solutions(planning, models.path, out)
+    expected = dict.fromkeys(gaps, ("absent", "search"))
+    expected |= dict.fromkeys(unproven, ("accepted", "solver"))
+    expected[unproven[0]] = ("unreadable", "search")
+    found = rows(written["sources"].read(), "window_start", "verdict", "source")
+    assert found == [(start, *outcome) for start, outcome in expected.items()]
+    assert_same_rows(written["history"].read(), own.reports()["history"])
+    assert [row["verdict"] for row in csv_rows(tmp_path / "quarantine")] == ["unreadable"]
+    assert {"models", "starts", "run"} <= set(exports.current_folders(spark, out))
+
+
+def test_commands_with_nothing_to_hand_over_and_a_solvers_layout(spark, worked_dir, tmp_path):
+    folders = ["--data", worked_dir, "--out", str(tmp_path / "out")]
+    cli.main(["models", "--beyond-gap", "1", *folders], spark)
+    assert list(tmp_path.glob("out/*/*/part-*")) == []
+    solved = write_hours(tmp_path / "files", [LAYOUTS["scip"][0]])
+    cli.main(["solutions", solved, "--dialect", "scip", "--complete", *folders], spark)
+    (window,) = csv_rows(tmp_path / "out" / "sources")
+    assert (window["verdict"], window["source"]) == ("accepted", "search")
 
 
 def test_every_kind_of_file_gets_its_verdict(spark, tmp_path):
     texts, folder = [*ACCEPTED, *REFUSED, FULL], tmp_path / "their solutions"
-    worlds = [tables.worked_example(at(hour, 30), 10 * hour + 1) for hour in range(len(texts))]
-    joined = {name: [row for world in worlds for row in world[name]] for name in worlds[0]}
-    data_dir = tables.write(tmp_path / "data", **joined)
+    data_dir = worked_hours(tmp_path / "data", len(texts))
     (folder / "again").mkdir(parents=True)
     names = [f"{at(hour, 1):%Y%m%dT%H%M%S}.sol" for hour in range(len(texts))]
     names[texts.index("no archive")] += ".gz"
