@@ -221,14 +221,18 @@ def encode_pieces(documents: DataFrame, model: PieceModel, verify: bool = False)
 
     @F.arrow_udf("ids array<int>, n_byte_ids long, round_trip boolean")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches.bounded_slices(columns, batches.SLICE_VALUES // 2):
+        for some in batches.bounded_slices(columns, batches.SLICE_VALUES // 2):
+            # Copies that lie side by side, as those of a mix do, are encoded once.
+            distinct = some.fill_null("").dictionary_encode()
+            texts = distinct.dictionary
             lists = model.encode(texts)
             ids, offsets = batches.from_lists(lists)
             fallbacks = batches.row_sums(np.isin(ids.to_numpy(), model.byte_ids), offsets)
             same = pa.nulls(len(texts), pa.bool_())
             if verify:
-                same = pc.equal(model.decode(lists), texts.fill_null(""))
-            yield pa.StructArray.from_arrays([lists, pa.array(fallbacks), same], names)
+                same = pc.equal(model.decode(lists), texts)
+            results = pa.StructArray.from_arrays([lists, pa.array(fallbacks), same], names)
+            yield results.take(distinct.indices)
 
     encoded = pack(documents, encoded=encode(F.col("text").cast("string")))
     return unpack(encoded.select("row", "encoded.*"), *(names if verify else names[:2]))

@@ -128,6 +128,14 @@ def test_odd_rows_come_back(spark):
     assert rows(decoded, "doc_id", "text", "encoded") == in_order(expected)
 
 
+def test_copies_in_a_batch_each_get_the_ids_of_their_text(spark):
+    texts = ["one text", "one text", None, "another 𝄞", "", "one text", "another 𝄞"]
+    frame = corpus.documents(spark, list(enumerate(texts))).coalesce(1)
+    found = rows(encode_pieces(frame, public_model(), verify=True), "doc_id", "ids", "round_trip")
+    alone = (public_model().encode(pa.array([text or ""]))[0].as_py() for text in texts)
+    assert found == [(doc_id, ids, True) for doc_id, ids in enumerate(alone)]
+
+
 def test_odd_ids_decode(spark):
     model = public_model()
     word, lone_byte = model.encode(pa.array(["word"]))[0].as_py(), int(model.byte_ids[0xC3])
