Write and read back the models in one pass each

Symptom: export_assignment_models scanned its tours once per file section, shuffled every finished text line, and read the written files three times to join terms, bounds and limits.
Evidence: at sf0.01 the plans had 3 text scans, 8 checkpoint scans, 16 exchanges and 2 sort-merge joins, with 66.9 MB shuffled and 46.7 CPU seconds; at sf0.1, 169 MB were shuffled before the files were written.
Fix: shuffle the narrow tours once by window and make the lines in the task that writes them; read the files once and find each term's bound and limit within its window. Task counts follow the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2447 -> 2017 s, shuffle 4.62 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 5.28 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 4135 -> 3350 s, shuffle 6.58 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 25.27 -> 17.91 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 2662 -> 1866 s, shuffle 4.62 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 5.28 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -5,14 +5,15 @@ A tour named ``t7t_s1s_s3s`` has the whole-number variables ``bikes_t7t_s1s_s3s`
 ``surplus_1``, ``deficit_3``, ``trip_7`` and ``link_t7t_s1s_s3s``.
 """
 
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockhop.functions.expressions import number
+from dockhop.functions.expressions import named, number, over
 from dockhop.functions.tours import TOUR_ID, TOUR_KEY, WINDOW
-from dockhop.runtime import materialize
+from dockhop.operators.assignment import by_resource
+from dockhop.runtime import ROWS_PER_TASK, knob, materialize
 from dockhop.settings import Settings, Terms
 from dockhop.sources.exports import Export, Report, publish
 from dockhop.sources.store import TEXT
@@ -28,6 +29,9 @@ _FRAME = {
     6: ("BOUNDS",),
     8: ("ENDATA",),
 }
+_ROWS, _COLUMNS, _RHS, _BOUNDS = 1, 3, 5, 7
+# A tour is sorted as three rows and as up to 17 lines, each as wide as two ordinary rows.
+_ROWS_PER_TOUR = 40
 _FOLDER_TIME = "yyyyMMdd'T'HHmmss.SSSSSS"
 
 
@@ -36,33 +40,79 @@ def window_folder() -> Column:
     return F.to_csv(F.struct(*WINDOW), {"timestampNTZFormat": _FOLDER_TIME}).alias("window")
 
 
+def _by_window(tours: DataFrame, windows: int) -> DataFrame:
+    """Partition the tours by window, into enough tasks for the lines that they will unfold into."""
+    spark = tours.sparkSession
+    needed = math.ceil(tours.count() * _ROWS_PER_TOUR / knob(spark, ROWS_PER_TASK))
+    tasks = max(min(needed, windows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tours.repartition(tasks, *WINDOW)
+
+
 def _terms(tours: DataFrame, terms: Terms) -> DataFrame:
+    """Seven terms per tour. The first in a row is ``new_row``, and with a limit ``new_limit``."""
+    order = ("role", "resource_id", "quota", *TOUR_KEY)
+
+    def is_new(*key: str) -> str:
+        values = f"struct({', '.join(key)})"
+        return f"NOT {values} <=> lag({values}) {over(WINDOW, 'ORDER BY ' + ', '.join(order))}"
+
+    firsts = named(
+        new_role=is_new("role"),
+        new_resource=is_new("role", "resource_id"),
+        new_quota=is_new("role", "resource_id", "quota"),
+        new_tour=is_new(*order),
+    )
     link = number(-max(LINK_BIKES, terms.capacity))
-    seven = f"""stack(7,
-        'bikes', 'objective', {number(terms.price)}, bigint(NULL),
-        'selected', 'objective', {number(-terms.vot)} * detour, NULL,
-        'bikes', 'surplus_' || surplus_id, 1D, surplus,
-        'bikes', 'deficit_' || deficit_id, 1D, deficit,
-        'selected', 'trip_' || trip_id, 1D, 1L,
-        'bikes', 'link_' || tour, 1D, 0L,
-        'selected', 'link_' || tour, {link}, 0L) AS (kind, row, coefficient, row_limit)"""
+    # A tour's stations give one term each, and the other five go with its trip.
+    five = f"""stack(5,
+        true, if(role = 'trip', 'selected', 'bikes'), role || '_' || resource_id, 1D, quota,
+            new_resource, new_quota,
+        role = 'trip', 'bikes', 'objective', {number(terms.price)}, NULL, new_role, false,
+        role = 'trip', 'selected', 'objective', {number(-terms.vot)} * detour, NULL, false, false,
+        role = 'trip', 'bikes', 'link_' || tour, 1D, 0L, new_tour, new_tour,
+        role = 'trip', 'selected', 'link_' || tour, {link}, 0L, false, false
+    ) AS (is_term, kind, row, coefficient, row_limit, new_row, new_limit)"""
     return (
-        tours.selectExpr("*", f"{TOUR_ID} AS tour")
-        .selectExpr(*WINDOW, "tour", seven)
+        by_resource(tours, *WINDOW, *TOUR_KEY, "detour")
+        .select("*", *firsts)
+        .select("*", window_folder(), *named(tour=TOUR_ID))
+        .selectExpr("window", "tour", five)
+        .where("is_term")
         .selectExpr("*", "concat(kind, '_', tour) AS variable")
     )
 
 
+def _model_lines(terms: DataFrame, capacity: int) -> DataFrame:
+    """Each term's own line, and those of the variable, row or file that it introduces."""
+    sections = {
+        _ROWS: "'L', row",
+        _COLUMNS: "variable, row, coefficient",
+        _RHS: "'limits', row, row_limit",
+        _BOUNDS: f"'UP bounds', variable, if(kind = 'bikes', {capacity}, 1)",
+    }
+    frame = ", ".join(map(str, _FRAME))
+    places = f"""
+        CASE WHEN row = 'objective' AND new_row THEN array({_COLUMNS}, {_BOUNDS}, {frame})
+             WHEN row = 'objective' THEN array({_COLUMNS}, {_BOUNDS})
+             WHEN row IS NOT NULL AND new_row THEN array({_COLUMNS}, {_ROWS}, {_RHS})
+             WHEN row IS NOT NULL AND new_limit THEN array({_COLUMNS}, {_RHS})
+             ELSE array({_COLUMNS}) END"""
+    texts = {place: F.expr(f"concat_ws(' ', '', {fields})") for place, fields in sections.items()}
+    texts |= {place: F.lit("\n".join(lines)) for place, lines in _FRAME.items()}
+    line = F.coalesce(*(F.when(F.col("place") == place, text) for place, text in texts.items()))
+    return terms.selectExpr("*", f"explode({places}) AS place").withColumn("line", line)
+
+
 def _file_per_window(lines: DataFrame, *order: str) -> Report:
-    placed = lines.withColumn("window", window_folder()).repartition("window")
-    in_order = placed.sortWithinPartitions("window", *order, "line").select("window", "line")
+    """The lines must be partitioned by window already."""
+    in_order = lines.sortWithinPartitions("window", *order, "line").select("window", "line")
     return Report(in_order, TEXT, split_by="window")
 
 
 def _start_lines(plan: DataFrame) -> DataFrame:
     values = "stack(2, 'bikes', bikes, 'selected', bigint(selected)) AS (kind, value)"
-    both = plan.selectExpr(*WINDOW, f"{TOUR_ID} AS tour", values)
-    return both.selectExpr(*WINDOW, "concat(kind, '_', tour, ' ', value) AS line")
+    both = plan.select("*", window_folder()).selectExpr("window", f"{TOUR_ID} AS tour", values)
+    return both.selectExpr("window", "concat(kind, '_', tour, ' ', value) AS line")
 
 
 def write_programmes(
@@ -72,56 +122,49 @@ def write_programmes(
 
     ``with_starts`` needs the tours to be a plan, which is then published likewise as ``starts``: a
     plain solution file per window that names every variable, for the solver to begin from.
+    Only tours are shuffled; their lines are made in the task that writes them.
     """
-    tours = materialize(tours)
-    terms = _terms(tours, settings.terms)
-
-    def section(rows: DataFrame, place: int, *fields: str) -> DataFrame:
-        line = f"concat_ws(' ', '', {', '.join(fields)}) AS line"
-        return rows.selectExpr(*WINDOW, f"{place} AS place", "0 AS position", line)
-
-    limited, most = terms.where("row != 'objective'"), settings.terms.capacity
-    variables = terms.where("row = 'objective'")
-    fixed = (
-        F.struct(*map(F.lit, (place, position, line)))
-        for place, lines in _FRAME.items()
-        for position, line in enumerate(lines)
-    )
-    sections = [
-        section(limited, 1, "'L'", "row").distinct(),
-        section(terms, 3, "variable", "row", "coefficient"),
-        section(limited, 5, "'limits'", "row", "row_limit").distinct(),
-        section(variables, 7, "'UP bounds'", "variable", f"if(kind = 'bikes', {most}, 1)"),
-        terms.select(*WINDOW).distinct().select(*WINDOW, F.inline(F.array(*fixed))),
-    ]
-    written = {"models": _file_per_window(reduce(DataFrame.union, sections), "place", "position")}
+    tours = _by_window(materialize(tours), settings.schedule.count)
+    lines = _model_lines(_terms(tours, settings.terms), settings.terms.capacity)
+    written = {"models": _file_per_window(lines, "place")}
     if with_starts:
         written["starts"] = _file_per_window(_start_lines(tours))
     return publish(written, folder, settings)["models"]
 
 
+def _look_up(entries: DataFrame, key: str, other: str, name: str) -> DataFrame:
+    """The entries that have ``other``, left-joined by ``key`` to the values of those without."""
+    values = f"collect_list(if({other} IS NULL, bigint(value), NULL)) {over([*WINDOW, key])}"
+    return (
+        entries.withColumn(name, F.expr(values))
+        .where(f"{other} IS NOT NULL")
+        .withColumn(name, F.explode_outer(name))
+    )
+
+
 def read_programmes(models: Export) -> DataFrame:
-    """One row per term of the files, with its variable's maximum and its row's limit."""
+    """One row per term of the files, with its variable's maximum and its row's limit.
+
+    The files are read once. A term has a variable's ``name`` and a ``row``, a bound only the name
+    and a limit only the row, and they meet in the task of their window.
+    """
     start = F.to_timestamp_ntz("window", F.lit(_FOLDER_TIME)).alias("window_start")
-    lines = models.read().select(start, F.split(F.trim("line"), " +").alias("field"))
-    limits = lines.where("field[0] = 'limits'").selectExpr(
-        *WINDOW, "get(field, 1) AS row", "bigint(field[2]) AS row_limit"
-    )
-    bounds = lines.where("field[0] = 'UP'").selectExpr(
-        *WINDOW, "get(field, 2) AS name", "bigint(field[3]) AS variable_max"
-    )
-    terms = lines.where("field[0] RLIKE '^(bikes|selected)_'").selectExpr(
-        *WINDOW, "field[0] AS name", "get(field, 1) AS row", "double(field[2]) AS coefficient"
+    lines = models.read().where("line RLIKE '^ *(bikes_|selected_|UP |limits )'")
+    entries = lines.select(start, F.split(F.trim("line"), " +").alias("field")).selectExpr(
+        *WINDOW,
+        "CASE field[0] WHEN 'limits' THEN NULL WHEN 'UP' THEN field[2] ELSE field[0] END AS name",
+        "if(field[0] = 'UP', NULL, field[1]) AS row",
+        "if(field[0] = 'UP', field[3], field[2]) AS value",
     )
+    # As many tasks as read the files, so that their number grows with the export.
+    entries = entries.repartition(max(lines.rdd.getNumPartitions(), 1), *WINDOW)
+    bounded = _look_up(entries, "name", "row", "variable_max")
+    terms = _look_up(bounded, "row", "name", "row_limit").where("variable_max IS NOT NULL")
     ids = "regexp_extract_all(name, '(-?[0-9]+)')"
-    return (
-        terms.join(bounds, [*WINDOW, "name"])
-        .join(limits, [*WINDOW, "row"], "left")
-        .selectExpr(
-            *WINDOW,
-            *(f"bigint({ids}[{place}]) AS {name}" for place, name in enumerate(TOUR_KEY)),
-            "substring_index(row, '_', 1) AS model_row",
-            "substring_index(name, '_', 1) AS variable",
-            *("coefficient", "variable_max", "row_limit"),
-        )
+    return terms.selectExpr(
+        *WINDOW,
+        *(f"bigint({ids}[{place}]) AS {name}" for place, name in enumerate(TOUR_KEY)),
+        "substring_index(row, '_', 1) AS model_row",
+        "substring_index(name, '_', 1) AS variable",
+        *("double(value) AS coefficient", "variable_max", "row_limit"),
     )
