@@ -11,12 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockhop.functions.expressions import named, number
+from dockhop.functions.expressions import columns, named, number
 from dockhop.functions.tours import RESOLUTION, ROLES, TOUR_KEY, TOUR_ORDER, WINDOW, in_billionths
 from dockhop.operators.skew import count_below, lookup_join, measured_bytes, rank_rows
 from dockhop.operators.stations import by_station, listed_pairs
 from dockhop.operators.top import first_per_key
-from dockhop.operators.tours import TourSearch, in_hash_sample
+from dockhop.operators.tours import TourSearch, in_hash_sample, in_share, per_share
 from dockhop.runtime import materialize
 
 # Looking for cut-offs first pays once the mean window has this many trips per shortlist place,
@@ -27,16 +27,49 @@ _DENSE_FOR_FULL_RANKS = 10
 _BINS = 3
 
 
-def _rank_within(*partition: str) -> str:
+def _rank_within(*partition: str, share: int | None = None) -> str:
+    """A tour's rank among all tours of the partition, or among those of a share of the trips."""
     order = ", ".join(term for term in TOUR_ORDER if term not in partition)
-    return f"row_number() OVER (PARTITION BY {', '.join(partition)} ORDER BY {order})"
+    window = f"PARTITION BY {', '.join(partition)} ORDER BY {order}"
+    if share is None:
+        return f"row_number() OVER ({window})"
+    return f"count_if({in_share(share)}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+
+
+def _keep_best_of_shares(
+    tours: DataFrame, depth: int, keys: Sequence[str], shares: Sequence[int]
+) -> DataFrame:
+    """More trips only push a tour back, so it stays from its own share up to some last one."""
+    for role in ROLES:
+        station = (*keys, f"{role}_id")
+        order = (F.expr(term) for term in TOUR_ORDER if term not in station)
+        cases = (
+            f"WHEN {_rank_within(*station, share=share)} <= {depth} THEN {share}"
+            for share in reversed(shares)
+        )
+        # Sorting first keeps the tests of all the shares out of the rows that are sorted.
+        in_order = tours.sortWithinPartitions(*station, *order)
+        tours = in_order.selectExpr("*", f"CASE {' '.join(cases)} END AS last_{role}_share")
+    last = "greatest(last_surplus_share, last_deficit_share)"
+    return (
+        tours.where(in_share(last))
+        .withColumn("share_pct", F.explode(F.lit(list(shares))))
+        .where(f"{in_share('share_pct')} AND share_pct <= {last}")
+        .drop("last_surplus_share", "last_deficit_share")
+    )
 
 
-def keep_best(tours: DataFrame, depth: int, keys: Sequence[str] = WINDOW) -> DataFrame:
+def keep_best(
+    tours: DataFrame, depth: int, keys: Sequence[str] = WINDOW, shares: Sequence[int] = ()
+) -> DataFrame:
     """Rank the given tours at both stations and keep those within ``depth`` at either.
 
-    A station's tours are sorted in one task, so they must be limited in number already.
+    A station's tours are sorted in one task, so they must be limited in number already. With
+    ascending ``shares``, the same two sorts rank them within each share, and instead of its ranks
+    a tour gets a row for every ``share_pct`` that keeps it.
     """
+    if shares:
+        return _keep_best_of_shares(tours, depth, keys, shares)
     ranks = (f"bigint({_rank_within(*keys, f'{role}_id')}) AS {role}_rank" for role in ROLES)
     return tours.selectExpr("*", *ranks).where(f"least(surplus_rank, deficit_rank) <= {depth}")
 
@@ -61,13 +94,17 @@ def rank_all(search: TourSearch, role: str) -> DataFrame:
 
 def _bounded_pairs(search: TourSearch, cutoffs: DataFrame, otherwise: str) -> DataFrame:
     """The pairs, each with the larger ``cutoff`` of its two stations as its ``bound``."""
-    pairs = listed_pairs(search.lists)
+    pairs, cuts = listed_pairs(search.lists), per_share("cutoff", search.shares)
     for role in reversed(ROLES):
-        side = cutoffs.selectExpr(*search.keys, f"station_id AS {role}_id", f"cutoff AS {role}_cut")
+        own = (f"{cut} AS {role}_{cut}" for cut in cuts)
+        side = cutoffs.selectExpr(*search.keys, f"station_id AS {role}_id", *own)
         pairs = pairs.join(side, [*search.keys, f"{role}_id"], "left")
-    larger = f"greatest(nvl(surplus_cut, {otherwise}), nvl(deficit_cut, {otherwise}))"
-    bound = f"{larger} + {number(2 * RESOLUTION)} AS bound"
-    return pairs.selectExpr("* EXCEPT (surplus_cut, deficit_cut)", bound)
+    bounds = (
+        f"greatest(nvl(surplus_{cut}, {otherwise}), nvl(deficit_{cut}, {otherwise}))"
+        f" + {number(2 * RESOLUTION)} AS {bound}"
+        for cut, bound in zip(cuts, per_share("bound", search.shares))
+    )
+    return pairs.selectExpr("*", *bounds).drop(*(f"{role}_{cut}" for role in ROLES for cut in cuts))
 
 
 def _cutoffs(search: TourSearch, depth: int) -> DataFrame:
@@ -75,17 +112,30 @@ def _cutoffs(search: TourSearch, depth: int) -> DataFrame:
 
     Any subset of the trips proves such a cut-off, since more trips only add tours below it. So the
     histogram may come from a pilot sample and still loses nothing; a station with too few tours in
-    it gets no cut-off. The sample balances its own cost against the tours left to sort.
+    it gets no cut-off. The sample balances its own cost against the tours left to sort. With
+    shares, the one histogram proves a cut-off ``per_share``.
     """
     keys, rate = search.keys, math.sqrt(10 * depth / max(search.workload.mean_trips, 1))
     pilot = search.spread(search.trips.where(in_hash_sample(rate)))
     binned = f"ceil(ln(greatest(detour, {number(RESOLUTION)})) * {_BINS})"
-    station = ", ".join((*keys, "station_id"))
+    up_to_bin = f"OVER (PARTITION BY {', '.join(keys)}, station_id ORDER BY bin)"
+    tours = search.candidates(pilot).withColumn("bin", F.expr(binned))
+    bins = by_station(tours, *keys, "bin", "trip_id").groupBy(*keys, "station_id", "bin")
+    if search.shares:
+        counts = dict(zip(per_share("tours", search.shares), map(in_share, search.shares)))
+        cuts = {
+            cut: f"exp(min(bin) FILTER (WHERE {so_far} >= {depth}) / {_BINS})"
+            for cut, so_far in zip(per_share("cutoff", search.shares), counts)
+        }
+        return (
+            bins.agg(*named(**{name: f"count_if({test})" for name, test in counts.items()}))
+            .withColumns(columns(**{name: f"sum({name}) {up_to_bin}" for name in counts}))
+            .groupBy(*keys, "station_id")
+            .agg(*named(**cuts))
+        )
     return (
-        by_station(search.candidates(pilot).withColumn("bin", F.expr(binned)), *keys, "bin")
-        .groupBy(*keys, "station_id", "bin")
-        .agg(*named(tours="count(*)"))
-        .withColumn("so_far", F.expr(f"sum(tours) OVER (PARTITION BY {station} ORDER BY bin)"))
+        bins.agg(*named(tours="count(*)"))
+        .withColumn("so_far", F.expr(f"sum(tours) {up_to_bin}"))
         .where(f"so_far >= {depth} AND so_far - tours < {depth}")
         .selectExpr(*keys, "station_id", f"exp(bin / {_BINS}) AS cutoff")
     )
@@ -102,21 +152,27 @@ def _contenders(search: TourSearch, depth: int, use_cutoffs: bool) -> DataFrame:
         # Each task cuts its own tours, so no hot window or mass of equal detours is ever gathered.
         tours, pair = search.candidates(crowded, pairs), [*search.keys, "surplus_id", "deficit_id"]
         order = [term for term in TOUR_ORDER if term not in pair]
-        parts.append(search.by_window(first_per_key(tours, pair, order, depth)))
+        if search.shares:
+            # A tour must give way only to those that are in all of its shares.
+            in_shares = " + ".join(f"int({in_share(share)})" for share in search.shares)
+            tours, pair = tours.withColumn("in_shares", F.expr(in_shares)), [*pair, "in_shares"]
+        parts.append(search.by_window(first_per_key(tours, pair, order, depth).drop("in_shares")))
     return reduce(DataFrame.unionByName, parts)
 
 
 def shortlist(search: TourSearch, depth: int) -> DataFrame:
     """The tours within the first ``depth`` of either station, with their ``best_rank``.
 
-    Tours are ordered by detour to nine decimals, then by trip and stations.
+    Tours are ordered by detour to nine decimals, then by trip and stations. A search with shares
+    gives the shortlist of each, with its ``share_pct`` instead of the rank.
     """
-    dense = search.workload.mean_trips > _DENSE * depth
-    return (
-        keep_best(_contenders(search, depth, dense), depth, search.keys)
-        .withColumn("best_rank", F.least("surplus_rank", "deficit_rank"))
-        .drop("surplus_rank", "deficit_rank")
-    )
+    places = depth * max(len(search.shares), 1)
+    dense = search.workload.mean_trips * search.shares_per_trip > _DENSE * places
+    kept = keep_best(_contenders(search, depth, dense), depth, search.keys, search.shares)
+    if search.shares:
+        return kept
+    ranks = ("surplus_rank", "deficit_rank")
+    return kept.withColumn("best_rank", F.least(*ranks)).drop(*ranks)
 
 
 def ranked_shortlist(search: TourSearch, depth: int) -> DataFrame:

@@ -21,6 +21,7 @@ from dockhop.runtime import ROWS_PER_TASK, TRIPS_PER_TASK, knob, materialize
 # The size of a partner list in Spark's row format: that of its row, and that of each entry.
 _BYTES_PER_LIST = 96
 _BYTES_PER_PAIR = 64
+_BYTES_PER_BOUND = 8
 
 
 class Workload(NamedTuple):
@@ -38,13 +39,35 @@ class Workload(NamedTuple):
         return self.trips / max(self.windows, 1)
 
 
-def window_workloads(trips: DataFrame, lists: DataFrame, keys: Sequence[str] = WINDOW) -> DataFrame:
-    """The number of ``trips``, partner ``lists`` and ``pairs`` in each window that has any."""
+def in_share(percent: int | str) -> str:
+    """Whether a trip is among so many percent. Each such share contains the smaller ones."""
+    return f"pmod(trip_id, 100) < {percent}"
+
+
+def per_share(name: str, shares: Sequence[int]) -> list[str]:
+    """The columns that hold a value for each of the shares; without shares, just ``name``."""
+    return [f"{name}_{place}" for place in range(len(shares))] or [name]
+
+
+def _of_own_share(name: str, shares: Sequence[int]) -> str:
+    """Of the columns ``per_share``, that of the smallest share which a trip is in."""
+    cases = (f"WHEN {in_share(x)} THEN {own}" for x, own in zip(shares, per_share(name, shares)))
+    return f"CASE {' '.join(cases)} END" if shares else name
+
+
+def window_workloads(
+    trips: DataFrame, lists: DataFrame, keys: Sequence[str] = WINDOW, shares: Sequence[int] = ()
+) -> DataFrame:
+    """The number of ``trips``, partner ``lists`` and ``pairs`` in each window that has any.
+
+    With ``shares``, the trips are also counted ``per_share``.
+    """
+    parts = {name: f"int({in_share(x)})" for x, name in zip(shares, per_share("trips", shares))}
     return (
-        trips.selectExpr(*keys, "1 AS trips", "0 AS lists", "0 AS pairs")
-        .union(lists.selectExpr(*keys, "0", "1", "size(partners)"))
+        trips.select(*keys, *named(trips="1", lists="0", pairs="0", **parts))
+        .union(lists.selectExpr(*keys, "0", "1", "size(partners)", *["0"] * len(parts)))
         .groupBy(*keys)
-        .agg(*named(trips="sum(trips)", lists="sum(lists)", pairs="sum(pairs)"))
+        .agg(*named(**{name: f"sum({name})" for name in ("trips", "lists", "pairs", *parts)}))
     )
 
 
@@ -60,6 +83,9 @@ class TourSearch:
     along. ``lists`` are the pairs as ``partner_lists``; they are read more than once and should be
     materialized. ``max_detour`` is a number or the name of a column of the trips. The inputs are
     counted once, up front, and that decides how work is spread and whether lists are broadcast.
+
+    ``shares`` are ascending percentages of the trips, by ``in_share``, that each want a shortlist
+    of their own. A trip is still searched once, however many of them it is in.
     """
 
     def __init__(
@@ -69,13 +95,16 @@ class TourSearch:
         grid: Grid,
         max_detour: float | str,
         keys: Sequence[str] = WINDOW,
+        shares: Sequence[int] = (),
     ):
         self.trips = trips
         self.lists = lists
         self.grid = grid
         self.max_detour = number(max_detour)
         self.keys = tuple(keys)
-        self.windows = materialize(window_workloads(trips, lists, keys))
+        self.shares = tuple(shares)
+        self.shares_per_trip = max(sum(shares) / max([*shares, 1]), 1)
+        self.windows = materialize(window_workloads(trips, lists, keys, shares))
         totals = self.windows.coalesce(1).selectExpr(
             f"sum(lists * {_BYTES_PER_LIST} + pairs * {_BYTES_PER_PAIR})",
             "max(pairs)",
@@ -99,7 +128,8 @@ class TourSearch:
 
         Keeping each window's rows together lets the later sorts work within the processor's cache.
         """
-        tasks = min(math.ceil(self.workload.trips / self._trips_per_task), self.workload.windows)
+        trips = self.workload.trips * self.shares_per_trip
+        tasks = min(math.ceil(trips / self._trips_per_task), self.workload.windows)
         partitioned = rows.repartition(max(tasks, self._cores), *self.keys)
         return partitioned.sortWithinPartitions(*self.keys)
 
@@ -138,21 +168,27 @@ class TourSearch:
 
         A trip meets only the surplus stations in the cells along its way, and only those that it
         can reach unfold into their partners. ``trips`` narrows the search to trips from ``spread``
-        or ``split``, and ``bounded_pairs`` to detours up to the ``bound`` of each pair.
+        or ``split``, and ``bounded_pairs`` to detours up to the ``bound`` of each pair. With shares
+        there is a bound ``per_share``, and a trip is held to that of the smallest one it is in.
         """
         trips = self.spread(self.trips) if trips is None else trips
         lists, station_limit, pair_limit = self.lists, self.max_detour, self.max_detour
+        bounds, widest = per_share("bound", self.shares), per_share("widest_bound", self.shares)
+        list_bytes = self.workload.list_bytes
         if bounded_pairs is not None:
-            lists = partner_lists(bounded_pairs, "bound")
-            lists = lists.selectExpr("*", "array_max(partners.bound) AS widest_bound")
-            station_limit = f"least({self.max_detour}, widest_bound)"
-            pair_limit = f"least({self.max_detour}, bound)"
+            maxima = (f"array_max(partners.{x}) AS {name}" for x, name in zip(bounds, widest))
+            lists = partner_lists(bounded_pairs, *bounds).selectExpr("*", *maxima)
+            list_bytes += list_bytes * (len(bounds) - 1) * _BYTES_PER_BOUND // _BYTES_PER_PAIR
+            station_limit, pair_limit = (
+                f"least({self.max_detour}, {_of_own_share(name, self.shares)})"
+                for name in ("widest_bound", "bound")
+            )
 
         visits = lookup_join(
             self.grid.cover(trips, PICKUP, DROPOFF, f"orig_distance + {self.max_detour}"),
             self.grid.place(lists, SURPLUS).drop(*self.grid.carried),
             on=[*self.keys, "cell"],
-            lookup_bytes=self.workload.list_bytes,
+            lookup_bytes=list_bytes,
             salt_by=["trip_id"],
             rows_per_task=self._trips_per_task,
         )
@@ -169,5 +205,5 @@ class TourSearch:
             .selectExpr("*", "distance AS middle_leg", f"{last_leg} AS last_leg")
             .selectExpr("*", f"{driven} AS new_distance", f"{driven} - orig_distance AS detour")
             .where(f"detour <= {pair_limit}")
-            .drop("cell", "lon_scale", "distance", "bound", "widest_bound")
+            .drop("cell", "lon_scale", "distance", *bounds, *widest)
         )

@@ -1,5 +1,6 @@
 """The stages from stations, readings and trips to a plan, for all windows of a schedule at once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
@@ -97,11 +98,13 @@ class Planning:
         """Keep the rows of stations in the area and add their positions."""
         return occupancy.join(self.stations.select("station_id", *STATION), "station_id")
 
-    def search_for(self, eligible_trips: DataFrame, lists: DataFrame | None = None) -> TourSearch:
+    def search_for(
+        self, eligible_trips: DataFrame, lists: DataFrame | None = None, shares: Sequence[int] = ()
+    ) -> TourSearch:
         """A search for the tours of the given trips over this run's pairs, or other ``lists``."""
         limit = self.settings.max_detour_miles
         grid = Grid(self.settings.area, limit)
-        return TourSearch(eligible_trips, lists or self.partner_lists, grid, limit)
+        return TourSearch(eligible_trips, lists or self.partner_lists, grid, limit, shares=shares)
 
     @cached_property
     def stations(self) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -15,9 +14,8 @@ from dockhop.functions.tours import ROLES, WINDOW, gain
 from dockhop.operators.assignment import DECISION_INPUTS, assign_greedy, in_tour_order
 from dockhop.operators.reports import plan_totals
 from dockhop.operators.shortlist import shortlist
-from dockhop.operators.tours import TourSearch
+from dockhop.operators.tours import in_share, per_share
 from dockhop.plans.planning import Planning
-from dockhop.runtime import BROADCAST_BYTES, knob
 from dockhop.settings import LoadRule, Terms
 from dockhop.solver.greedy import Tours, walk
 
@@ -159,30 +157,21 @@ def participation_sweep(
     """The outcome of the quick plan when only some percent of the trips take part.
 
     The last two digits of its id decide whether a trip does, so each share contains the smaller
-    ones. Every share gets its own shortlist. As many shares are searched together as the broadcast
-    budget has room for copies of the partner lists.
+    ones. Every share gets its own shortlist, but all are cut from one search and one ranking.
     """
     settings, keys = planning.settings, (*WINDOW, "share_pct")
-    everyone, shares = planning.search, sorted(set(shares))
-
-    def taking_part(some: Sequence[int]) -> DataFrame:
-        by_share = planning.trips.selectExpr("*", _each_of(some, "share_pct"))
-        return by_share.where("pmod(trip_id, 100) < share_pct")
-
-    def outcome(some: Sequence[int]) -> DataFrame:
-        lists = everyone.lists.selectExpr("*", _each_of(some, "share_pct"))
-        search = TourSearch(taking_part(some), lists, everyone.grid, everyone.max_detour, keys)
-        tours = shortlist(search, settings.depth).select(*keys, *DECISION_INPUTS)
-        plan = assign_greedy(tours, settings.terms, LoadRule.VARIABLE, keys)
-        return _outcome(plan, "share_pct", settings.terms)
-
-    together = max(1, knob(planning.spark, BROADCAST_BYTES) // (everyone.workload.list_bytes + 1))
-    outcomes = [outcome(shares[n : n + together]) for n in range(0, len(shares), together)]
-    trips = taking_part(shares)
+    shares = sorted({int(share) for share in shares})
+    search = planning.search_for(planning.trips.where(in_share(shares[-1])), shares=shares)
+    tours = shortlist(search, settings.depth).select(*keys, *DECISION_INPUTS)
+    plan = assign_greedy(tours, settings.terms, LoadRule.VARIABLE, keys)
+
+    counted = per_share("trips", shares)
+    own = " ".join(f"WHEN {share} THEN {name}" for share, name in zip(shares, counted))
     return (
-        planning.spark.sql(f"SELECT {_each_of(shares, 'share_pct')}")
-        .join(trips.groupBy("share_pct").agg(*named(trips="count(*)")), "share_pct", "left")
-        .join(reduce(DataFrame.union, outcomes), "share_pct", "left")
+        search.windows.agg(*(F.sum(name).alias(name) for name in counted))
+        .selectExpr("*", _each_of(shares, "share_pct"))
+        .selectExpr("share_pct", f"CASE share_pct {own} END AS trips")
+        .join(_outcome(plan, "share_pct", settings.terms), "share_pct", "left")
         .select("share_pct", "trips", "selected_tours", "delivered_bikes", "gain")
         .fillna(0)
     )
