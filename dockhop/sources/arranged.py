@@ -6,7 +6,8 @@ many groups, which is what a table here arranges.
 """
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,23 @@ def rows_per_group(day_sizes: Sequence[int]) -> int:
     return min(max(usual // GROUPS_PER_DAY, _FEWEST_ROWS), _MOST_ROWS)
 
 
+def tasks_for_whole_days(day_sizes: Mapping[int, int], tasks: int) -> int | None:
+    """How many tasks must take the numbered days in turn, if up to twice ``tasks`` are enough.
+
+    None of them may get more rows than an even split over ``tasks`` would give it.
+    """
+    room = math.ceil(sum(day_sizes.values()) / tasks)
+    if max(day_sizes.values()) > room:
+        return None
+    for count in range(tasks, 2 * tasks + 1):
+        loads = Counter()
+        for day, rows in day_sizes.items():
+            loads[day % count] += rows
+        if max(loads.values()) <= room:
+            return count
+    return None
+
+
 def _census(names: Sequence[str]) -> dict[str, str]:
     """Aggregates that change if a row is lost, doubled or changed, but not if it is moved."""
     values = ", ".join(f"{name}, isnull({name})" for name in names)
@@ -37,9 +55,9 @@ def _census(names: Sequence[str]) -> dict[str, str]:
 class ArrangedTable(Table):
     """A table by day with each day sorted by the expressions in ``order``.
 
-    A write reads its rows three times, and splits a busy day over many tasks. It is read back and
-    compared with its input before it is committed. That pass also notes the range of the columns in
-    ``zoned`` for each group of rows.
+    A write reads its rows twice, and a third time only to split a busy day over many tasks. It is
+    read back and compared with its input before it is committed. That pass also notes the range of
+    the columns in ``zoned`` for each group of rows.
     """
 
     def __init__(
@@ -70,31 +88,43 @@ class ArrangedTable(Table):
         day = named(day=f"string(date({self.day_of}))")
         return stored.groupBy(*day, "file", "group").agg(*named(**_census(own), **ranges))
 
+    def _in_order(self, rows: DataFrame, day_sizes: Mapping[int, int]) -> DataFrame:
+        """The rows with their day, spread over tasks and sorted within each.
+
+        Ranges have to be found by sampling all rows, while whole days need only their sizes.
+        """
+        cores = min(self.spark.sparkContext.defaultParallelism, len(day_sizes))
+        tasks = max(math.ceil(sum(day_sizes.values()) / knob(self.spark, ROWS_PER_TASK)), cores)
+        keys = columns(**{f"order_{place}": term for place, term in enumerate(self.order)})
+        dated = rows.withColumn(self.day_column, F.expr(f"date({self.day_of})"))
+        if enough := tasks_for_whole_days(day_sizes, tasks):
+            spread = dated.repartitionById(enough, F.unix_date(self.day_column)).withColumns(keys)
+        else:
+            spread = dated.withColumns(keys).repartitionByRange(tasks, self.day_column, *keys)
+        return spread.sortWithinPartitions(self.day_column, *keys).drop(*keys)
+
     def _write(self, rows: DataFrame, version: str) -> list[str]:
         rows, location = rows.drop(self.day_column), f"{self.path}/{version}"
-        days = rows.groupBy(*named(day=f"string(date({self.day_of}))"))
-        expected = days.agg(*named(**_census(rows.columns))).collect()
-        if not expected:
+        days = rows.groupBy(*named(day=f"date({self.day_of})")).agg(*named(**_census(rows.columns)))
+        census = days.selectExpr(
+            "string(day) AS day", "rows", "checksum", "nvl(unix_date(day), 0) AS day_no"
+        ).collect()
+        if not census:
             return []
-        sizes = [day.rows for day in expected]
-        group_rows = rows_per_group(sizes)
-        cores = min(self.spark.sparkContext.defaultParallelism, len(sizes))
-        tasks = max(math.ceil(sum(sizes) / knob(self.spark, ROWS_PER_TASK)), cores)
-
-        keys = {f"order_{place}": term for place, term in enumerate(self.order)}
-        (
-            rows.withColumns(columns(**{self.day_column: f"date({self.day_of})"}, **keys))
-            .repartitionByRange(tasks, self.day_column, *keys)
-            .sortWithinPartitions(self.day_column, *keys)
-            .drop(*keys)
-            .write.option("parquet.block.row.count.limit", group_rows)
-            .parquet(location, partitionBy=self.day_column)
+        day_sizes = Counter()
+        for day in census:
+            day_sizes[day.day_no] += day.rows
+        group_rows = rows_per_group([day.rows for day in census])
+        writer = self._in_order(rows, day_sizes).write
+        writer.option("parquet.block.row.count.limit", group_rows).parquet(
+            location, partitionBy=self.day_column
         )
 
         stored = self.spark.read.schema(rows.schema).parquet(location)
         place = ("_metadata.file_path AS file", f"_metadata.row_index div {group_rows} AS group")
         self._zones(stored.selectExpr("*", *place)).write.parquet(f"{location}/{_ZONES}")
         found = self.spark.read.parquet(f"{location}/{_ZONES}").groupBy("day")
-        if differing := set(found.sum("rows", "checksum").collect()) ^ set(expected):
-            raise RuntimeError(f"{location} does not hold the rows of {differing.pop().day}")
+        expected = {(day.day, day.rows, day.checksum) for day in census}
+        if differing := set(found.sum("rows", "checksum").collect()) ^ expected:
+            raise RuntimeError(f"{location} does not hold the rows of {differing.pop()[0]}")
         return [f"{version}/{name}" for name in self._files.names_in(version) if "=" in name]
