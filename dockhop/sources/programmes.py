Count the tours of a model export while saving them

Symptom: export_assignment_models read all its saved tours back once just to count them and size the writing tasks.
Evidence: at sf0.01 its plans had 5 checkpoint scans, 11 exchanges and 14 hash aggregates, of which one scan, one exchange and two aggregates served only that count.
Fix: observe the count in the job that saves the tours; the number of writing tasks is worked out from it as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2447 -> 2017 s, shuffle 4.62 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 5.28 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 4135 -> 3350 s, shuffle 6.58 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 25.27 -> 17.91 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 2662 -> 1866 s, shuffle 4.62 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 5.28 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -7,7 +7,7 @@ A tour named ``t7t_s1s_s3s`` has the whole-number variables ``bikes_t7t_s1s_s3s`
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dockhop.functions.expressions import named, number, over
@@ -41,9 +41,13 @@ def window_folder() -> Column:
 
 
 def _by_window(tours: DataFrame, windows: int) -> DataFrame:
-    """Partition the tours by window, into enough tasks for the lines that they will unfold into."""
-    spark = tours.sparkSession
-    needed = math.ceil(tours.count() * _ROWS_PER_TOUR / knob(spark, ROWS_PER_TASK))
+    """Partition the tours by window, into enough tasks for the lines that they will unfold into.
+
+    They are materialized first, and counted on the way.
+    """
+    spark, saved = tours.sparkSession, Observation()
+    tours = materialize(tours.observe(saved, *named(tours="count(*)")))
+    needed = math.ceil(saved.get["tours"] * _ROWS_PER_TOUR / knob(spark, ROWS_PER_TASK))
     tasks = max(min(needed, windows), int(spark.conf.get("spark.sql.shuffle.partitions")))
     return tours.repartition(tasks, *WINDOW)
 
@@ -124,7 +128,7 @@ def write_programmes(
     plain solution file per window that names every variable, for the solver to begin from.
     Only tours are shuffled; their lines are made in the task that writes them.
     """
-    tours = _by_window(materialize(tours), settings.schedule.count)
+    tours = _by_window(tours, settings.schedule.count)
     lines = _model_lines(_terms(tours, settings.terms), settings.terms.capacity)
     written = {"models": _file_per_window(lines, "place")}
     if with_starts:

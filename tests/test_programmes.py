@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+from dockhop.runtime import ROWS_PER_TASK
 from dockhop.settings import Settings
 from dockhop.sources import exports, programmes
 from tests.compare import rows
 from tests.tables import at
+from tests.test_scale import tuned
 
 COLUMNS = (
     "window_start timestamp_ntz, trip_id long, surplus_id long, deficit_id long,"
@@ -40,6 +42,19 @@ def test_tours_are_shuffled_once_and_lines_never(spark, tmp_path, monkeypatch):
     assert "Generate" not in plan.partition("Exchange")[2]
 
 
+def test_tours_are_counted_by_the_job_that_saves_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(programmes, "publish", lambda reports, *_: reports)
+    own, context = tuned(spark, {ROWS_PER_TASK: 2}), spark.sparkContext
+    context.addJobTag(tmp_path.name)
+    try:
+        lines = written(own, tmp_path, TOUR, TOUR, (None,) * len(TOUR)).rows
+    finally:
+        context.removeJobTag(tmp_path.name)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context._jsc.sc().statusTracker().getJobIdsForTag(tmp_path.name)) == 1
+    assert lines.rdd.getNumPartitions() == 60
+
+
 def test_a_repeated_tour_repeats_its_terms_and_bounds_but_no_row(spark, tmp_path):
     other_target, other_window = (at(0, 1), 8, 1, 3, 9, 5, 0.5), (at(1, 1), 7, 1, 3, 2, 2, 0.25)
     models = written(spark, tmp_path, TOUR, other_target, TOUR, other_window)
@@ -74,3 +89,10 @@ def test_a_null_id_declares_no_row(spark, tmp_path):
 
 def test_no_tours_give_no_terms(spark, tmp_path):
     assert programmes.read_programmes(written(spark, tmp_path)).collect() == []
+
+
+def test_tours_that_turn_out_empty_give_no_terms(spark, tmp_path):
+    tours = spark.createDataFrame([TOUR], COLUMNS)
+    for none in (tours.limit(0), tours.join(tours.where("trip_id < 0"), "trip_id", "left_semi")):
+        models = programmes.write_programmes(none, str(tmp_path), Settings())
+        assert programmes.read_programmes(models).collect() == []
